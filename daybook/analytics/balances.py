@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -14,7 +13,7 @@ from daybook.ledger import Ledger
 from daybook.operators.intervals import holds, latest, merge_adjacent, with_run_start
 from daybook.operators.sets import stack
 from daybook.periods import Period
-from daybook.plans.balances import balances_on
+from daybook.plans.balances import opening_balances
 from daybook.plans.legs import legs
 from daybook.plans.marts import Marts
 from daybook.plans.turnover import account_turnover, daily_sums
@@ -117,7 +116,7 @@ def ageing(ledger: Ledger, period: Period) -> DataFrame:
         .where("used > 0")
         .groupBy("account_rk", "balance")
         .agg(
-            *(total("used", F.expr(ages)).alias(band) for band, ages in AGE_BANDS.items()),
+            *(total("used", band, where=ages) for band, ages in AGE_BANDS.items()),
             F.min("on_date").alias("oldest_date"),
         )
     )
@@ -136,15 +135,11 @@ def dormant_accounts(ledger: Ledger, period: Period, idle_days: int) -> DataFram
         .join(last_posted, "account_rk", "left")
         .where(F.isnull("last_posted_on") | (F.col("last_posted_on") <= idle_after))
     )
-
     # Only these accounts need balances, and they have no turnover in the idle days.
-    def of_dormant(rows: DataFrame) -> DataFrame:
-        return rows.join(dormant, "account_rk", "left_semi")
-
-    marts = replace(
-        Marts.of(ledger, period),
-        accounts=of_dormant(ledger.accounts),
-        turnover=of_dormant(account_turnover(ledger, Period(period.first, idle_after))),
+    marts = Marts(
+        period,
+        ledger.accounts.join(dormant, "account_rk", "left_semi"),
+        opening_balances(ledger, period.eve),
+        account_turnover(ledger, Period(period.first, idle_after)),
     )
-    closing = balances_on(marts.spans(), [period.last]).select("account_rk", *BALANCE_AMOUNTS)
-    return dormant.join(closing, "account_rk")
+    return dormant.join(marts.balances([period.last]).drop("on_date"), "account_rk")

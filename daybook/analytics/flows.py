@@ -74,7 +74,7 @@ def circular_flows(postings: DataFrame) -> DataFrame:
 
     Each ring is listed once, beginning with its least account.
     """
-    flows = _transfers(postings).groupBy("oper_date", *map(F.expr, _ENDS)).agg(total("debet_amount").alias("weight"))
+    flows = _transfers(postings).groupBy("oper_date", *map(F.expr, _ENDS)).agg(total("debet_amount", "weight"))
     from_least = "slice(concat(ring, ring), int(array_position(ring.node, array_min(ring.node))), 3) AS ring"
     return (
         graph.directed_triangles(stage(flows), within="oper_date")

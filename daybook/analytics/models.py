@@ -48,8 +48,8 @@ def account_profiles(postings: DataFrame) -> DataFrame:
         .groupBy(*ACCOUNT_DAY)
         .agg(
             *(F.expr(f"{tally} AS {name}") for name, tally in tallies.items()),
-            total(F.abs("debet_amount")).alias("debit_volume"),
-            total(F.abs("credit_amount")).alias("credit_volume"),
+            total("abs(debet_amount)", "debit_volume"),
+            total("abs(credit_amount)", "credit_volume"),
         )
         .groupBy("account_rk")
         .agg(

@@ -25,9 +25,14 @@ def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.explode(F.when(as_column(first) <= as_column(last), F.sequence(first, last)))
 
 
+def each_of(days: Iterable[date]) -> Column:
+    """Generate a row for each distinct one of ``days``."""
+    return F.expr(f"explode(CAST(array({_literals(days)}) AS array<date>))")
+
+
 def is_one_of(column: str, days: Iterable[date]) -> Column:
     """Whether a date column is among ``days``."""
-    listed = ", ".join(f"DATE '{day}'" for day in days)
+    listed = _literals(days)
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
@@ -40,3 +45,7 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def utc_now() -> Column:
     """The time at which the query started, in UTC."""
     return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
+def _literals(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in sorted(set(days)))

@@ -18,15 +18,15 @@ def or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
-def total(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Sum an amount, or its rows that meet ``where``. Nulls and no rows at all give 0."""
-    counted = amount if where is None else F.when(where, as_column(amount))
-    return money(or_zero(F.sum(counted)))
+def total(amount: str, name: str, where: str | None = None) -> Column:
+    """Sum an SQL expression, or its rows that meet ``where``. Nulls and no rows at all give 0."""
+    counted = f"sum({amount})" if where is None else f"sum({amount}) FILTER (WHERE {where})"
+    return F.expr(f"CAST(coalesce({counted}, 0) AS {MONEY}) AS {name}")
 
 
 def totals(*names: str) -> list[Column]:
     """The total of each named column, under the same name."""
-    return [total(name).alias(name) for name in names]
+    return [total(name, name) for name in names]
 
 
 def applied_rate(rate: ColumnOrName) -> Column:
@@ -44,4 +44,5 @@ def at_rate(amount: ColumnOrName, rate: ColumnOrName) -> Column:
 
 
 def to_roubles(amount: ColumnOrName, rate: ColumnOrName) -> Column:
-    return at_rate(amount, applied_rate(rate))
+    """Convert an amount; without a rate it is taken to be roubles already."""
+    return F.coalesce(at_rate(amount, rate), money(amount))

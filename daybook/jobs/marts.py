@@ -16,7 +16,7 @@ from daybook.operators.intervals import END, START, passed_over
 from daybook.operators.sets import stack
 from daybook.parallel import run_together
 from daybook.periods import Period
-from daybook.plans.balances import balance_spans, daily_balances, opening_balances, roll_forward
+from daybook.plans.balances import balance_entries, balance_spans, daily_balances, opening_balances, roll_forward
 from daybook.plans.form101 import account_figures, balance_days, form101
 from daybook.plans.marts import Marts
 from daybook.plans.rates import RateOverlap
@@ -109,8 +109,8 @@ class MartBuilder:
         Overlapping rates and versions that don't count are listed in ``PASSED_OVER``.
         """
         with self._step("account_balance_f", period):
-            stored = self.turnover.read(period.days), self.balances.read([period.eve])
-            rows = daily_balances(balance_spans(self.ledger.accounts, *stored, period))
+            entries = balance_entries(self.turnover.read(period.days), self.balances.read([period.eve]), period)
+            rows = daily_balances(balance_spans(self.ledger.accounts, entries, period))
             run_together(
                 self.warehouse.spark,
                 partial(self.balances.replace, rows, period.days, marks),
@@ -148,7 +148,7 @@ class MartBuilder:
             )
         ]
         return stack(parts).groupBy("mart", "on_date").agg(
-            F.count("*").alias("row_count"), total("amount").alias("total_rub")
+            F.count("*").alias("row_count"), total("amount", "total_rub")
         )
 
     def _report_overlaps(self, period: Period) -> None:

@@ -53,6 +53,6 @@ def progress_report(marts: MartBuilder) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("balance_out")).alias("null_balances"),
-            total("balance_out_rub").alias("total_rub"),
+            total("balance_out_rub", "total_rub"),
         )
     )

@@ -52,7 +52,7 @@ def changed_sums(states: DataFrame, keys: Sequence[str], amounts: Mapping[str, s
     ``amounts`` maps each column to compare to the name of its difference, new less old. One
     aggregation does the work of a full join, and null keys match each other.
     """
-    differences = [total(F.expr(f"IF(is_new, {name}, -{name})")).alias(to) for name, to in amounts.items()]
+    differences = [total(f"IF(is_new, {name}, -{name})", to) for name, to in amounts.items()]
     moved = " OR ".join(f"{name} <> 0" for name in amounts.values())
     change = f"CASE WHEN only_new THEN 'added' WHEN only_old THEN 'removed' WHEN {moved} THEN 'changed' END"
     return (

@@ -50,13 +50,13 @@ class HotKeys:
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left", **options) -> DataFrame:
         """Join with each hot key's rows dealt into pieces, and its lookup rows copied to all.
 
-        A row's piece depends on its values and its input partition, never on its position.
+        A row's piece depends only on its input partition, not on its values or its position.
         So exact copies are spread too, and a recomputed task deals its rows the same way.
         """
         if not self:
             return join_on(rows, lookup, self.keys, how, **options)
         pieces = F.coalesce("_pieces", F.lit(1))
-        one_piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces)
+        one_piece = F.pmod(F.spark_partition_id(), pieces)
         every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
         dealt = self._match(rows, "left").withColumn("_piece", one_piece).drop("_pieces")
         copied = self._match(lookup, "left").withColumn("_piece", every_piece).drop("_pieces")

@@ -4,6 +4,9 @@ The rule is a recurrence: a day's balance is the previous day's plus the day's t
 by the account's type. An account has a balance only on days on which it is valid, an unknown
 type makes the balance null, and a missing or null previous balance counts as 0. Rouble
 balances accumulate rouble turnover and are never revalued.
+
+So a balance is the sum of the movements since its *run* began: the unbroken stretch of days on
+which the account was valid and of a known type. That solves any period without a loop over days.
 """
 
 from __future__ import annotations
@@ -15,22 +18,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.accounts import balance_change, has_known_type
-from daybook.functions.dates import each_day
-from daybook.functions.money import money, or_zero, to_roubles
+from daybook.functions.dates import each_day, each_of
+from daybook.functions.money import money, to_roubles
 from daybook.ledger import Ledger
 from daybook.operators.intervals import END, START, holds, with_run_start, without_overlaps
+from daybook.operators.sets import stack
+from daybook.operators.skew import join_on
 from daybook.periods import ONE_DAY, Period
 from daybook.plans.rates import RATE_KEY, RateOverlap, daily_rates
-from daybook.schemas import BALANCE_MART
-
-# Balances and turnover come in account currency and in roubles, told apart by this suffix.
-_UNITS = ("", "_rub")
+from daybook.schemas import BALANCE_AMOUNTS, BALANCE_MART
 
 
 def opening_balances(ledger: Ledger, day: date, overlap: RateOverlap = RateOverlap.LATEST) -> DataFrame:
     """The source system's balances of a day, with their rouble value at that day's rate."""
-    snapshot = ledger.balances.where(F.col("on_date") == day)
-    priced = snapshot.join(daily_rates(ledger.rates, Period.of_day(day), overlap), RATE_KEY, "left")
+    period = Period.of_day(day)
+    snapshot = ledger.balances.where(period.holds("on_date"))
+    priced = snapshot.join(daily_rates(ledger.rates, period, overlap), RATE_KEY, "left")
     return BALANCE_MART.conform(priced.withColumn("balance_out_rub", to_roubles("balance_out", "rate")))
 
 
@@ -40,60 +43,90 @@ def roll_forward(accounts: DataFrame, turnover: DataFrame, balances: DataFrame,
     There is a row for each combination of a valid version, a turnover row and a previous
     balance, so overlapping versions or rates repeat an account.
     """
-    rows = (
+
+    def rows_of(mart: DataFrame, on_date: date) -> DataFrame:
+        return mart.where(Period.of_day(on_date).holds("on_date")).drop("on_date")
+
+    return BALANCE_MART.conform(
         accounts.where(holds(day))
-        .join(_rows_of(turnover, day), "account_rk", "left")
-        .join(_rows_of(balances, day - ONE_DAY), "account_rk", "left")
+        .join(rows_of(turnover, day), "account_rk", "left")
+        .join(rows_of(balances, day - ONE_DAY), "account_rk", "left")
+        .withColumns({"on_date": F.lit(day), **_movements()})
     )
-    moved = {f"balance_out{unit}": _carried_plus_turnover("char_type", unit) for unit in _UNITS}
-    return BALANCE_MART.conform(rows.withColumns({"on_date": F.lit(day), **moved}))
 
 
-def balance_spans(
-    accounts: DataFrame,
-    turnover: DataFrame,
-    balances: DataFrame,
-    period: Period,
-    describe: Sequence[str] = (),
-) -> DataFrame:
-    """Solve the recurrence for a whole period, starting from the ``balances`` of its eve.
+def balance_entries(turnover: DataFrame, balances: DataFrame, period: Period) -> DataFrame:
+    """All that a period's balances are made of: its turnover and the balances of its eve."""
+    carried = balances.where(Period.of_day(period.eve).holds("on_date"))
+    return stack([turnover.where(period.holds("on_date")), carried])
 
-    A balance can change only when a version starts or the account is posted to. So the result
-    has one row for each such event, valid from ``first_day`` to ``last_day``, and idle days
-    cost nothing. It also holds the rouble turnover of ``first_day``, and ``char_type`` and the
-    ``describe`` columns of the latest-starting version, which alone counts where several overlap.
 
-    The inputs meet in a single shuffle by account, with at most three events for each day.
+def account_runs(accounts: DataFrame, period: Period, describe: Sequence[str] = ()) -> DataFrame:
+    """The period's versions without overlaps, each with ``run_start`` and ``run_end``.
+
+    Days of unknown type form runs of their own, whose movements are all null.
     """
     attributes = list(dict.fromkeys(["char_type", *describe]))
-    events = _events(accounts, turnover, balances, period, attributes)
-
-    in_order = Window.partitionBy("account_rk").orderBy("on_date", "step")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.withColumns(
-        {
-            "version": F.last("version", ignorenulls=True).over(so_far),
-            "next_day": F.lead("on_date").over(in_order),
-            "next_step": F.lead("step").over(in_order),
-        }
-    ).where(f"on_date <= version.{END}")
-
-    in_run = so_far.partitionBy("account_rk", "version.run_start")
-    running = {
-        f"balance_out{unit}": money(F.sum(_carried_plus_turnover("version.char_type", unit)).over(in_run))
-        for unit in _UNITS
-    }
+    pieces = without_overlaps(accounts, "account_rk", attributes, period)
+    run_end = F.max(END).over(Window.partitionBy("account_rk", "run_start"))
+    return with_run_start(pieces, "account_rk", alike=[has_known_type()]).withColumn("run_end", run_end)
+
+
+def enters_version(period: Period) -> Column:
+    """Whether an entry falls to a version. The eve's balance enters on the period's first day."""
+    return F.expr(f"greatest(on_date, DATE '{period.first}') BETWEEN {START} AND {END}")
+
+
+def movement(unit: str) -> Column:
+    """What an entry adds to its balance, in account currency for '' and in roubles for '_rub'."""
+    net_debit = F.expr(f"coalesce(debet_amount{unit}, 0) - coalesce(credit_amount{unit}, 0)")
+    return F.expr(f"coalesce(balance_out{unit}, 0)") + balance_change("char_type", net_debit)
+
+
+def balances_on(accounts: DataFrame, entries: DataFrame, period: Period, days: Collection[date]) -> DataFrame:
+    """The balance mart's rows for a few days of the period, by plain sums and without a sort."""
+    return BALANCE_MART.conform(
+        _booked(accounts, entries, period)
+        .withColumn("on_date", each_of(days))
+        .where("on_date BETWEEN booked_on AND run_end")
+        .groupBy("on_date", "account_rk")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in BALANCE_AMOUNTS))
+    )
+
+
+def balance_spans(accounts: DataFrame, entries: DataFrame, period: Period, describe: Sequence[str] = ()) -> DataFrame:
+    """The balances of every day of the period, as running sums over at most three rows a day.
+
+    A balance can change only when a version starts or the account is posted to. So the result
+    has one row for each such event, valid from ``first_day`` to ``last_day``, and idle days
+    cost nothing. It also holds the rouble turnover of ``first_day``, and the version's
+    ``char_type`` and ``describe`` columns.
+    """
+    # Within a day a version starts, then the balance is carried in, then turnover is added.
+    tick = "3 * unix_date(booked_on) + CASE WHEN on_date IS NULL THEN 0 WHEN on_date < booked_on THEN 1 ELSE 2 END"
+    in_run = Window.partitionBy("account_rk", "run_start").orderBy("tick")
+    so_far = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    repeated = """raise_error(concat('account ', account_rk, ' has repeated mart rows at ', on_date,
+                                     '; rebuild them with only the latest of overlapping rates'))"""
     return (
-        events.withColumns(running)
-        .where(_is_last_event_of_day())
+        _booked(accounts, entries, period, describe)
+        .withColumn("tick", F.expr(tick))
+        .withColumns(
+            {
+                **{name: money(F.sum(name).over(so_far)) for name in BALANCE_AMOUNTS},
+                "next_day": F.lead("booked_on").over(in_run),
+                "next_tick": F.lead("tick").over(in_run),
+            }
+        )
+        .where(f"IF(next_tick = tick, {repeated}, next_day IS DISTINCT FROM booked_on)")
         .selectExpr(
             "account_rk",
-            "on_date AS first_day",
-            f"least(date_sub(next_day, 1), version.{END}) AS last_day",
-            *running,
+            "booked_on AS first_day",
+            f"least(next_day - 1, {END}) AS last_day",
+            *BALANCE_AMOUNTS,
             "debet_amount_rub",
             "credit_amount_rub",
-            *(f"version.{name} AS {name}" for name in attributes),
+            *dict.fromkeys(["char_type", *describe]),
         )
     )
 
@@ -103,49 +136,17 @@ def daily_balances(spans: DataFrame) -> DataFrame:
     return spans.withColumn("on_date", each_day("first_day", "last_day"))
 
 
-def balances_on(spans: DataFrame, days: Collection[date]) -> DataFrame:
-    """Like ``daily_balances``, but only for the chosen days."""
-    chosen = F.array(*map(F.lit, sorted(set(days)))).cast("array<date>")
-    return spans.withColumn("on_date", F.explode(chosen)).where(holds("on_date", "first_day", "last_day"))
+def _booked(accounts: DataFrame, entries: DataFrame, period: Period, describe: Sequence[str] = ()) -> DataFrame:
+    """Entries with their version, as movements dated ``booked_on``; those without one are dropped.
 
-
-def _events(
-    accounts: DataFrame, turnover: DataFrame, balances: DataFrame, period: Period, attributes: list[str]
-) -> DataFrame:
-    """Version starts, carried balances and turnover; ``step`` orders them within a day.
-
-    A balance carries on through a run of adjacent versions of known type. A gap or an unknown
-    type starts a new run, and with it a new sum.
+    Each account also gets an empty entry without a date. It matches all of the account's
+    versions, so that idle accounts have balances too.
     """
-    pieces = without_overlaps(accounts, "account_rk", attributes, period)
-    starts = with_run_start(pieces, "account_rk", alike=[has_known_type()]).selectExpr(
-        "account_rk",
-        f"{START} AS on_date",
-        "0 AS step",
-        f"struct({END}, run_start, {', '.join(attributes)}) AS version",
-    )
-    carried = _rows_of(balances, period.eve).selectExpr("*", f"DATE '{period.first}' AS on_date", "1 AS step")
-    posted = turnover.where(period.holds("on_date")).selectExpr("*", "2 AS step")
-    return starts.unionByName(carried, allowMissingColumns=True).unionByName(posted, allowMissingColumns=True)
-
-
-def _is_last_event_of_day() -> Column:
-    """Also fails the job on two events of one kind, which would be counted twice for good."""
-    return F.expr(
-        """
-        CASE WHEN next_day IS DISTINCT FROM on_date THEN true
-             WHEN next_step > step THEN false
-             ELSE raise_error(concat('account ', account_rk, ' has repeated mart rows at ', on_date,
-                                     '; rebuild them with only the latest of overlapping rates'))
-        END
-        """
-    )
-
-
-def _carried_plus_turnover(char_type: str, unit: str) -> Column:
-    net_debit = or_zero(f"debet_amount{unit}") - or_zero(f"credit_amount{unit}")
-    return or_zero(f"balance_out{unit}") + balance_change(char_type, net_debit)
+    entries = stack([entries, accounts.select("account_rk").distinct()])
+    matches = F.isnull("on_date") | enters_version(period)
+    rows = join_on(entries, account_runs(accounts, period, describe), ["account_rk"], "inner", matches)
+    return rows.withColumns({"booked_on": F.greatest("on_date", START), **_movements()})
 
 
-def _rows_of(mart: DataFrame, day: date) -> DataFrame:
-    return mart.where(F.col("on_date") == day).drop("on_date")
+def _movements() -> dict[str, Column]:
+    return {"balance_out": movement(""), "balance_out_rub": movement("_rub")}

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from daybook.functions.accounts import is_rouble, ledger_label, ledger_number, ledger_prefix
 from daybook.functions.money import money, or_zero, total, totals
 from daybook.operators.intervals import END, START, latest, overlaps
+from daybook.operators.sets import stack
 from daybook.periods import Period
+from daybook.plans.balances import movement
 from daybook.schemas import ACCOUNTS, FIGURES, FORM101, REPORT_ROW
 
 PERIOD = ["from_date", "to_date"]
+_IN_PERIOD = "on_date BETWEEN from_date AND to_date"
 
 # Each total of the report, and the name of its difference between two states.
 TOTAL_CHANGES = {f"{figure}_total": f"{figure}_change" for figure in FIGURES}
@@ -30,28 +33,50 @@ def balance_days(periods: Sequence[Period]) -> set[date]:
 
 
 def account_figures(turnover: DataFrame, balances: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """The four report figures and ``active_days`` for each period and account.
+    """From the two marts, the four report figures and ``active_days`` of each period and account.
 
-    Both marts are stacked and summed in one aggregation instead of being joined three times.
+    The marts are stacked and summed in one aggregation instead of being joined three times.
     """
-    posted = turnover.select("*", _each(periods)).where("on_date BETWEEN from_date AND to_date")
-    posted = posted.selectExpr(
-        *PERIOD, "account_rk", "debet_amount_rub AS turn_deb", "credit_amount_rub AS turn_cre", "1 AS active"
-    )
-    held = balances.select("*", _each(periods)).where("on_date IN (date_sub(from_date, 1), to_date)")
-    held = held.selectExpr(
+    posted = turnover.select("*", _each(periods)).where(_IN_PERIOD)
+    held = balances.select("*", _each(periods)).where("on_date IN (from_date - 1, to_date)")
+    rows = stack([posted.selectExpr("*", "1 AS active_days"), held]).selectExpr(
         *PERIOD,
         "account_rk",
+        "on_date",
+        "active_days",
         "IF(on_date < from_date, balance_out_rub, NULL) AS balance_in",
+        "debet_amount_rub AS turn_deb",
+        "credit_amount_rub AS turn_cre",
         "IF(on_date = to_date, balance_out_rub, NULL) AS balance_out",
     )
-    return (
-        posted.unionByName(held, allowMissingColumns=True)
-        .groupBy(*PERIOD, "account_rk")
-        .agg(*totals(*FIGURES), F.count("active").cast("int").alias("active_days"))
+    return summed_by_account(rows)
+
+
+def with_figures(entries: DataFrame, opening_day: date, periods: Sequence[Period]) -> DataFrame:
+    """Repeat balance entries for each period, with what they add to its four figures.
+
+    Entries come with their version's ``char_type`` and ``run_end``, until which they stay in
+    the balance. Opening balances count on the opening day itself whatever the versions say.
+    """
+
+    def balance_on(day: str) -> str:
+        held = f"IF({day} BETWEEN on_date AND run_end, moved, NULL)"
+        return f"IF({day} = DATE '{opening_day}', balance_out_rub, {held})"
+
+    return entries.select("*", movement("_rub").alias("moved"), _each(periods)).selectExpr(
+        "*",
+        f"{balance_on('from_date - 1')} AS balance_in",
+        f"IF({_IN_PERIOD}, debet_amount_rub, NULL) AS turn_deb",
+        f"IF({_IN_PERIOD}, credit_amount_rub, NULL) AS turn_cre",
+        f"{balance_on('to_date')} AS balance_out",
     )
 
 
+def summed_by_account(figures: DataFrame) -> DataFrame:
+    active_days = F.expr(f"int(coalesce(sum(active_days) FILTER (WHERE {_IN_PERIOD}), 0)) AS active_days")
+    return figures.groupBy(*PERIOD, "account_rk").agg(*totals(*FIGURES), active_days)
+
+
 def versions_by_period(accounts: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Each account version once for every period that it overlaps."""
     return accounts.select("*", _each(periods)).where(f"{START} <= to_date AND {END} >= from_date")
@@ -94,10 +119,8 @@ def form101(accounts: DataFrame, chart: DataFrame, figures: DataFrame, periods:
         .groupBy(*PERIOD, ledger_prefix().alias("account_number"), "char_type", is_rouble().alias("rouble"))
         .agg(*totals(*FIGURES))
     )
-    classes = {"rub": F.col("rouble"), "val": ~F.col("rouble"), "total": None}
-    measures = [
-        total(figure, where).alias(f"{figure}_{kind}") for figure in FIGURES for kind, where in classes.items()
-    ]
+    classes = {"rub": "rouble", "val": "NOT rouble", "total": None}
+    measures = [total(figure, f"{figure}_{kind}", where) for figure in FIGURES for kind, where in classes.items()]
     return FORM101.conform(place_in_chart(by_ledger, chart).groupBy(*REPORT_ROW).agg(*measures))
 
 

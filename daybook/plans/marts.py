@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from daybook.functions.money import totals
 from daybook.ledger import Ledger
+from daybook.operators.skew import join_on
 from daybook.periods import Period
-from daybook.plans.balances import balance_spans, balances_on, opening_balances
-from daybook.plans.form101 import account_figures, balance_days, form101
+from daybook.plans import balances
+from daybook.plans.form101 import balance_days, form101, summed_by_account, with_figures
 from daybook.plans.turnover import account_turnover
-from daybook.schemas import BALANCE_MART
 
 
 @dataclass(frozen=True)
@@ -32,20 +34,35 @@ class Marts:
     @classmethod
     def of(cls, ledger: Ledger, period: Period) -> Marts:
         """Open on the period's eve; of overlapping rates or versions the latest-starting counts."""
-        opening = opening_balances(ledger, period.eve)
+        opening = balances.opening_balances(ledger, period.eve)
         return cls(period, ledger.accounts, opening, account_turnover(ledger, period))
 
     def spans(self, *describe: str) -> DataFrame:
-        """The period's balances as ``balance_spans`` gives them."""
-        return balance_spans(self.accounts, self.turnover, self.opening, self.period, describe)
+        """The balances of every day, as ``balance_spans`` gives them."""
+        return balances.balance_spans(self.accounts, self._entries(), self.period, describe)
 
     def balances(self, days: Collection[date]) -> DataFrame:
-        """The balance mart's rows for some days of the period or for its eve."""
-        rows = BALANCE_MART.conform(balances_on(self.spans(), days))
-        return rows.unionByName(self.opening) if self.period.eve in days else rows
+        """The balance mart's rows for a few days of the period."""
+        return balances.balances_on(self.accounts, self._entries(), self.period, days)
 
     def figures(self, periods: Sequence[Period]) -> DataFrame:
-        return account_figures(self.turnover, self.balances(balance_days(periods)), periods)
+        """What ``account_figures`` makes of stored marts, in one pass over the turnover."""
+        # No report tells the days between two of its balance days apart, so they are summed first.
+        limits = " ".join(f"WHEN on_date <= DATE '{day}' THEN DATE '{day}'" for day in sorted(balance_days(periods)))
+        runs = balances.account_runs(self.accounts, self.period)
+        entries = (
+            join_on(self._entries(), runs, ["account_rk"], "left", balances.enters_version(self.period))
+            .groupBy("account_rk", "char_type", "run_end", F.expr(f"CASE {limits} END AS up_to"))
+            .agg(
+                F.expr("min(on_date) AS on_date"),
+                F.expr("count(debet_amount_rub) AS active_days"),
+                *totals("debet_amount_rub", "credit_amount_rub", "balance_out_rub"),
+            )
+        )
+        return summed_by_account(with_figures(entries, self.period.eve, periods))
 
     def form101(self, chart: DataFrame, periods: Sequence[Period]) -> DataFrame:
         return form101(self.accounts, chart, self.figures(periods), periods)
+
+    def _entries(self) -> DataFrame:
+        return balances.balance_entries(self.turnover, self.opening, self.period)

@@ -215,7 +215,8 @@ def join_ledger_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_period_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rouble balances that open and close January, for the accounts that have either."""
-    balances = Marts.of(Ledger.from_folder(spark, data_dir), JANUARY).balances([JANUARY.eve, JANUARY.last])
+    marts = Marts.of(Ledger.from_folder(spark, data_dir), JANUARY)
+    balances = marts.opening.unionByName(marts.balances([JANUARY.last]))
     figures = account_figures(TURNOVER_MART.empty(spark), balances, [JANUARY])
     return figures.select("account_rk", "balance_in", "balance_out")
 

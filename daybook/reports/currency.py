@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.accounts import ACTIVE, PASSIVE, has_known_type, is_rouble
-from daybook.functions.dates import each_day
+from daybook.functions.dates import each_day, each_of
 from daybook.functions.money import applied_rate, at_rate, money, total, totals
 from daybook.ledger import Ledger
+from daybook.operators.intervals import holds, latest
 from daybook.periods import Period
-from daybook.plans.balances import balances_on, daily_balances
+from daybook.plans.balances import daily_balances
 from daybook.plans.legs import with_account_version
 from daybook.plans.marts import Marts
 from daybook.plans.rates import RATE_KEY, RateOverlap, daily_rates, last_known_rates
@@ -69,10 +71,14 @@ def default_rate_exposure(ledger: Ledger, period: Period) -> DataFrame:
 
 def revaluation(marts: Marts, rates: DataFrame, days: Collection[date]) -> DataFrame:
     """Foreign accounts' booked rouble balances beside their value at each day's last known rate."""
-    foreign = marts.spans("currency_rk", "currency_code").where(~is_rouble())
+    ever_foreign = marts.accounts.join(marts.accounts.where(~is_rouble()), "account_rk", "left_semi")
+    valid = ever_foreign.withColumn("on_date", each_of(days)).where(holds("on_date"))
+    foreign = latest(valid, ACCOUNT_DAY, ["currency_rk", "currency_code"]).where(~is_rouble())
     revalued = at_rate("balance_out", "last_known_rate")
     return (
-        balances_on(foreign, days)
+        replace(marts, accounts=ever_foreign)
+        .balances(days)
+        .join(foreign, ACCOUNT_DAY)
         .join(last_known_rates(rates, Period.spanning(days)), RATE_KEY, "left")
         .select(
             *ACCOUNT_DAY,
@@ -92,8 +98,8 @@ def position(marts: Marts) -> DataFrame:
         marts.spans("currency_rk")
         .groupBy("currency_rk", "first_day", "last_day")
         .agg(
-            total("balance_out", F.col("char_type") == ACTIVE).alias("assets"),
-            total("balance_out", F.col("char_type") == PASSIVE).alias("liabilities"),
+            total("balance_out", "assets", where=f"char_type = '{ACTIVE}'"),
+            total("balance_out", "liabilities", where=f"char_type = '{PASSIVE}'"),
             F.count_if(~has_known_type()).alias("untyped"),
         )
     )

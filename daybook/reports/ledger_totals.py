@@ -28,15 +28,14 @@ def daily_trial_balance(marts: Marts) -> DataFrame:
         .groupBy(*group, "first_day", "last_day")
         .agg(F.count("*").alias("accounts"), *totals(*_ROUBLE_SIDES, "balance_out_rub"))
     )
-    posted_today = F.expr("on_date = first_day")
     return (
         daily_balances(spans)
         .groupBy("on_date", *group)
         .agg(
             F.sum("accounts").alias("accounts"),
-            total("debet_amount_rub", posted_today).alias("turn_deb"),
-            total("credit_amount_rub", posted_today).alias("turn_cre"),
-            total("balance_out_rub").alias("balance_out"),
+            total("debet_amount_rub", "turn_deb", where="on_date = first_day"),
+            total("credit_amount_rub", "turn_cre", where="on_date = first_day"),
+            total("balance_out_rub", "balance_out"),
         )
     )
 

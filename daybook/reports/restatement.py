@@ -11,19 +11,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.accounts import balance_change, has_known_type, ledger_number
+from daybook.functions.accounts import ledger_number
 from daybook.functions.money import money, or_zero, to_roubles, total, totals
 from daybook.ledger import Ledger
-from daybook.operators.intervals import END, START, holds, overlaps, with_run_start, without_overlaps
+from daybook.operators.intervals import START, overlaps
 from daybook.operators.sets import changed_rows, old_and_new, stack
-from daybook.operators.skew import join_lookup
+from daybook.operators.skew import HotKeys, join_lookup
 from daybook.parallel import run_together
 from daybook.periods import Period
-from daybook.plans.balances import opening_balances
-from daybook.plans.form101 import place_in_chart, reported_versions, versions_by_period
+from daybook.plans.balances import account_runs, enters_version, opening_balances
+from daybook.plans.form101 import PERIOD, place_in_chart, reported_versions, versions_by_period, with_figures
 from daybook.plans.legs import SIDES, legs
 from daybook.plans.marts import Marts
 from daybook.plans.rates import RATE_KEY, account_currencies, changed_rates
@@ -63,7 +63,7 @@ class Restatement:
         return (
             stack([by_accounts, by_chart, self._in_reports(stack(movements))])
             .groupBy(*REPORT_ROW, "table_name", "line.file_id", "line.line_no", "account_rk")
-            .agg(*(total(figure).alias(change) for figure, change in zip(FIGURES, changes, strict=True)))
+            .agg(*(total(figure, change) for figure, change in zip(FIGURES, changes, strict=True)))
             .where(" OR ".join(f"{change} <> 0" for change in changes))
         )
 
@@ -133,42 +133,20 @@ class Restatement:
         )
         rounding = priced.groupBy(*ACCOUNT_DAY).agg(
             F.max("line").alias("line"),
-            *(money(F.max(f"whole_{name}") - total(f"{name}_rub")).alias(f"{name}_rub") for name in amounts),
+            *(money(F.max(f"whole_{name}") - or_zero(F.sum(f"{name}_rub"))).alias(f"{name}_rub") for name in amounts),
         )
         return stack([priced.select(*rounding.columns), rounding]).withColumn("table_name", F.lit(POSTINGS.name))
 
-    def _in_reports(self, movements: DataFrame) -> DataFrame:
-        """What movements add to each report row under the new accounts and chart.
-
-        A movement stays in the balance until its account's run of valid, typed days ends.
-        """
-        accounts, size = self.after.accounts, self.after.accounts.count()
-        typed = without_overlaps(accounts, "account_rk", ["char_type"], self.period).where(has_known_type())
-        runs = with_run_start(typed, "account_rk").withColumn(
-            "run_end", F.max(END).over(Window.partitionBy("account_rk", "run_start"))
-        )
-        booked_on = F.greatest("on_date", F.lit(self.period.first))
-        net_debit = or_zero("debet_amount_rub") - or_zero("credit_amount_rub")
-        carried = (
-            join_lookup(movements, runs, ["account_rk"], size=2 * size, where=holds(booked_on))
-            .withColumn("carried", or_zero("balance_out_rub") + balance_change("char_type", net_debit))
-            .drop(START, END, "char_type")
-        )
-
-        def balance_on(day: str) -> str:
-            held = f"IF({day} BETWEEN on_date AND run_end, carried, NULL)"
-            return f"IF({day} = DATE '{self.period.eve}', balance_out_rub, {held})"
-
-        in_month = "on_date BETWEEN from_date AND to_date"
+    def _in_reports(self, entries: DataFrame) -> DataFrame:
+        """What changed entries add to each report row under the new accounts and chart."""
+        accounts, account = self.after.accounts, ["account_rk"]
+        size, hot = accounts.count(), HotKeys(entries, account)
+        runs = account_runs(accounts, self.period)
+        entries = join_lookup(entries, runs, account, size=2 * size, hot=hot, where=enters_version(self.period))
+        figures = with_figures(entries, self.period.eve, self.months).select(*PERIOD, *_CAUSE, *FIGURES)
         versions = versions_by_period(accounts, self.months)
-        figures = join_lookup(carried, versions, ["account_rk"], "inner", size=size * len(self.months)).selectExpr(
-            "*",
-            f"{balance_on('from_date - 1')} AS balance_in",
-            f"IF({in_month}, debet_amount_rub, NULL) AS turn_deb",
-            f"IF({in_month}, credit_amount_rub, NULL) AS turn_cre",
-            f"{balance_on('to_date')} AS balance_out",
-        )
-        return place_in_chart(figures, self.after.chart).select(*REPORT_ROW, *_CAUSE, *FIGURES)
+        counted = join_lookup(figures, versions, [*PERIOD, *account], "inner", size=size * len(self.months))
+        return place_in_chart(counted, self.after.chart).select(*REPORT_ROW, *_CAUSE, *FIGURES)
 
     def _versions(self, accounts: DataFrame) -> DataFrame:
         """The reported versions of some accounts, with figures from the old balances and turnover."""
@@ -208,6 +186,6 @@ def _difference(old: DataFrame, new: DataFrame, keys: Sequence[str], amounts: Se
     return (
         old_and_new(old.select(*keys, *amounts), new.select(*keys, *amounts))
         .groupBy(*keys)
-        .agg(*(total(F.expr(f"IF(is_new, {name}, -{name})")).alias(name) for name in amounts))
+        .agg(*(total(f"IF(is_new, {name}, -{name})", name) for name in amounts))
         .where(" OR ".join(f"{name} <> 0" for name in amounts))
     )
