@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from daybook.operators.intervals import latest
 from daybook.operators.sets import stack
 from daybook.parallel import run_together
 from daybook.plans.legs import legs
-from daybook.plans.turnover import ACCOUNT_DAY
 from daybook.storage.scratch import checkpoint
 
 PROFILE = ("debits", "credits", "debit_volume", "credit_volume", "active_days")
@@ -40,33 +38,34 @@ def account_profiles(postings: DataFrame) -> DataFrame:
         "debits": "count_if(is_debit)",
         "credits": "count_if(NOT is_debit)",
         "weekend_legs": "count_if(weekday(on_date) >= 5)",
+        # One bit for each of 64 days counts distinct days without shuffling a row for each.
+        "active_days": "bit_count(bit_or(shiftleft(1L, unix_date(on_date) & 63)))",
         "debit_size": "sum(coalesce(log1p(abs(debet_amount)), 0))",
         "credit_size": "sum(coalesce(log1p(abs(credit_amount)), 0))",
     }
     return (
         legs(postings)
-        .groupBy(*ACCOUNT_DAY)
+        .groupBy("account_rk", F.expr("shiftright(unix_date(on_date), 6)"))
         .agg(
             *(F.expr(f"{tally} AS {name}") for name, tally in tallies.items()),
             total("abs(debet_amount)", "debit_volume"),
             total("abs(credit_amount)", "credit_volume"),
         )
         .groupBy("account_rk")
-        .agg(
-            *(F.sum(name).alias(name) for name in tallies),
-            *totals("debit_volume", "credit_volume"),
-            F.count("*").cast("int").alias("active_days"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in tallies), *totals("debit_volume", "credit_volume"))
+        .withColumn("active_days", F.col("active_days").cast("int"))
     )
 
 
 def segments(postings: DataFrame, count: int, seed: int = 1) -> DataFrame:
     """Sort accounts into ``count`` segments by k-means over their standardised log profiles."""
     profiles = checkpoint(account_profiles(postings).select("account_rk", *PROFILE))
-    if profiles.isEmpty():
+    moments = profiles.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in _LOG_PROFILE)).first()
+    scaled = [f"({x} - {mean}D) / {spread}D" for x, (mean, spread) in zip(_LOG_PROFILE, moments) if spread]
+    if not scaled:
+        # All accounts are alike, which k-means can't handle.
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("raw", _vector(*_LOG_PROFILE))
-    points = StandardScaler(withMean=True, inputCol="raw", outputCol="features").fit(points).transform(points)
+    points = profiles.withColumn("features", _vector(*scaled))
     model = KMeans(k=count, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).select(*profiles.columns, "segment")
 

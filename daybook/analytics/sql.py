@@ -8,7 +8,8 @@ from daybook.quarter import QUARTER
 
 AVERAGE_DAILY_BALANCE = f"""
     SELECT date_trunc('month', on_date)::DATE AS month, account_rk, count(balance_out_rub)::INT AS days,
-           avg(balance_out_rub)::DOUBLE AS average_rub, min(balance_out_rub) AS min_rub, max(balance_out_rub) AS max_rub,
+           avg(balance_out_rub)::DOUBLE AS average_rub,
+           min(balance_out_rub) AS min_rub, max(balance_out_rub) AS max_rub,
            first(on_date ORDER BY balance_out_rub DESC, on_date) FILTER (balance_out_rub IS NOT NULL) AS max_on
     FROM {QUARTER_BALANCES} GROUP BY ALL"""
 
@@ -101,7 +102,8 @@ _RANK_STEPS = ", ".join(
 
 ACCOUNT_FLOW_RANK = f"""
     WITH edges AS MATERIALIZED (
-        SELECT debet_account_rk AS a, credit_account_rk AS b, count(*) AS weight FROM ft_posting_f WHERE a <> b GROUP BY ALL),
+        SELECT debet_account_rk AS a, credit_account_rk AS b, count(*) AS weight FROM ft_posting_f
+        WHERE a <> b GROUP BY ALL),
     rank0 AS MATERIALIZED (
         SELECT account_rk, sent, count(*) OVER () AS n, 1::DOUBLE / count(*) OVER () AS score
         FROM (SELECT DISTINCT account_rk FROM {legs()})
@@ -119,7 +121,8 @@ TRACE_UNKNOWN_FUNDS = """
         UNION ALL
         (SELECT account_rk, min(day), hops + 1, min(day) IS DISTINCT FROM min(day) FILTER (was_known) AS is_earlier
          FROM (SELECT account_rk, day, hops, true AS was_known FROM within_hops
-               UNION ALL SELECT b, f.day, hops, false FROM within_hops w JOIN flows f ON a = account_rk AND f.day >= w.day)
+               UNION ALL
+               SELECT b, f.day, hops, false FROM within_hops w JOIN flows f ON a = account_rk AND f.day >= w.day)
          GROUP BY account_rk, hops QUALIFY bool_or(is_earlier) OVER ()))
     SELECT account_rk, min(day) AS first_reached, min(hops) AS hops FROM within_hops
     WHERE account_rk IN (SELECT account_rk FROM md_account_d) GROUP BY account_rk"""

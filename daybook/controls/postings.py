@@ -11,10 +11,11 @@ from daybook.functions.dates import day_of, month_of
 from daybook.functions.money import money, totals
 from daybook.ledger import Ledger
 from daybook.operators.ordered import with_running_sum
+from daybook.operators.sets import candidate_groups
 from daybook.operators.skew import HotKeys, join_lookup
 from daybook.periods import Period
 from daybook.plans.legs import DEBIT, PostingDetails
-from daybook.plans.mirrors import MIRROR_KEY, TERMS, reversible, with_mirror_key
+from daybook.plans.mirrors import BOTH_WAYS, MIRROR_KEY, TERMS, reversible, with_mirror_key
 from daybook.schemas import POSTINGS
 from daybook.storage.scratch import checkpoint
 
@@ -40,7 +41,8 @@ def double_entry(ledger: Ledger, tolerance_rub: Decimal | int = 1) -> DataFrame:
 def repeated(postings: DataFrame) -> DataFrame:
     """The postings that occur more than once, apart from their arrival, and may be booked twice."""
     return (
-        postings.groupBy(*POSTINGS.columns)
+        candidate_groups(postings, POSTINGS.columns, having="count(*) > 1")
+        .groupBy(*POSTINGS.columns)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("received_at").alias("arrivals"),
@@ -58,7 +60,8 @@ def reversed_within(postings: DataFrame, days: int) -> DataFrame:
 
     Copies are merged first, which leaves a posting and its mirror at most two rows a day.
     """
-    distinct = with_mirror_key(reversible(postings).select(*POSTINGS.columns).distinct())
+    keyed = with_mirror_key(reversible(postings).select(*POSTINGS.columns))
+    distinct = candidate_groups(keyed, MIRROR_KEY, having=BOTH_WAYS).distinct()
     soon = Window.partitionBy(*MIRROR_KEY).orderBy(F.unix_date("oper_date")).rangeBetween(0, days)
     next_forward, next_backward = (
         F.min(F.expr(f"IF({direction}, oper_date, NULL)")).over(soon) for direction in ("forward", "NOT forward")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import micros_between
 from daybook.operators.ordered import with_next
-from daybook.operators.skew import join_lookup
+from daybook.operators.skew import HotKeys, join_lookup
 from daybook.storage.scratch import checkpoint
 
 # The wordings of messages, in the order in which they are tried, and whether each starts a step.
@@ -36,9 +36,10 @@ def step_messages(log: DataFrame) -> DataFrame:
 
 def step_runs(log: DataFrame) -> DataFrame:
     """One row for each start. It is ``completed`` if the step's next message is an end."""
-    messages = with_next(step_messages(log), ["step"], "log_id", ["log_id", "log_date_time", "is_start"])
+    messages = step_messages(log)
     return (
-        messages.where("is_start")
+        with_next(messages, HotKeys(messages, ["step"]), "log_id", ["log_id", "log_date_time", "is_start"])
+        .where("is_start")
         .withColumn("ending", F.expr("IF(next.is_start, NULL, next)"))
         .select(
             F.col("log_id").alias("start_log_id"),

@@ -24,7 +24,8 @@ ACCOUNT_HISTORY_REPAIR = f"""
               UNION SELECT account_rk, data_actual_end_date + 1 FROM md_account_d)
         WINDOW w AS (PARTITION BY account_rk ORDER BY day)),
     described AS (
-        SELECT * FROM cuts JOIN md_account_d USING (account_rk) WHERE day BETWEEN data_actual_date AND data_actual_end_date
+        SELECT * FROM cuts JOIN md_account_d USING (account_rk)
+        WHERE day BETWEEN data_actual_date AND data_actual_end_date
         QUALIFY row_number() OVER (PARTITION BY account_rk, day ORDER BY data_actual_date DESC) = 1)
     SELECT min(day) AS data_actual_date, max(until) AS data_actual_end_date, account_rk, {", ".join(_ATTRIBUTES)}
     FROM (SELECT *, n - row_number() OVER (PARTITION BY account_rk, {", ".join(_ATTRIBUTES)} ORDER BY day) AS run
@@ -72,7 +73,10 @@ REFERENTIAL_INTEGRITY_REPORT = " UNION ALL ".join(
         _dangling("md_account_d.currency_rk", "md_currency_d.currency_rk"),
         _dangling("md_exchange_rate_d.currency_rk", "md_currency_d.currency_rk"),
         _dangling(
-            "md_account_d.account_number", "md_ledger_account_s.ledger_account", "left(account_number, 5)", LEDGER_NUMBER
+            "md_account_d.account_number",
+            "md_ledger_account_s.ledger_account",
+            value="left(account_number, 5)",
+            key=LEDGER_NUMBER,
         ),
     ]
 )
@@ -81,7 +85,9 @@ REFERENTIAL_INTEGRITY_REPORT = " UNION ALL ".join(
 def _constraints(spec: TableSpec) -> list[tuple[str, str, str]]:
     rules = [("not_null", f.name, f"count(*) - count({f.name})") for f in spec.fields if f.required]
     rules += [
-        ("max_length", f.name, f"count(*) FILTER (length({f.name}) > {f.max_length})") for f in spec.fields if f.max_length
+        ("max_length", f.name, f"count(*) FILTER (length({f.name}) > {f.max_length})")
+        for f in spec.fields
+        if f.max_length
     ]
     key = ", ".join(spec.key)
     return rules + ([("unique", key, f"count(*) - count(DISTINCT ({key}))")] if key else [])

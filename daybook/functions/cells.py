@@ -57,7 +57,8 @@ def split_cells(line: ColumnOrName, separator: str) -> Column:
     marked = F.concat(F.lit(separator), line)
     # No cell holds a line break, so one can stand in for the separators outside quotes.
     one_per_line = F.replace(F.regexp_replace(marked, cell, "\n$1$2"), F.lit('""'), F.lit('"'))
-    return F.when(~line.rlike(r'["\r\n]'), F.split(line, between)).when(
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    return F.when(is_plain, F.split(line, between)).when(
         marked.rlike(rf"\A(?:{cell})++\z"), F.split(F.substr(one_per_line, F.lit(2)), "\n")
     )
 

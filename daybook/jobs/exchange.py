@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from daybook.jobs.load import check_and_record
+from daybook.jobs.load import LoadResult, check_and_record
 from daybook.schemas import FORM101, FORM101_COPY
 from daybook.sources.csv_export import export_csv
 from daybook.sources.deliveries import FolderDelivery
 from daybook.sources.feeds import REPORT_FEED
-from daybook.sources.validation import CheckedFiles
 from daybook.storage.warehouse import Warehouse
 
 
@@ -17,7 +16,7 @@ def export_form101(warehouse: Warehouse, folder: object, single_file: bool = Fal
         export_csv(warehouse.table(FORM101).read(), FORM101, folder, single_file)
 
 
-def import_form101(warehouse: Warehouse, folder: object) -> CheckedFiles:
+def import_form101(warehouse: Warehouse, folder: object) -> LoadResult:
     """Append the good report files of ``folder`` to the copy of the report table.
 
     The copy has no key: importing a file again adds its rows again.
@@ -25,7 +24,8 @@ def import_form101(warehouse: Warehouse, folder: object) -> CheckedFiles:
     copy = warehouse.table(FORM101_COPY)
     with warehouse.log.step(f"importing into {FORM101_COPY.name}"):
         copy.create()
+        before = copy.read()
         delivered = FolderDelivery(warehouse.spark, folder).files(REPORT_FEED)
         _, files = check_and_record(warehouse, delivered, REPORT_FEED)
         copy.append(files.rows)
-    return files
+    return LoadResult(FORM101_COPY.name, files, before, copy.read())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
 
@@ -52,7 +53,8 @@ PASSED_OVER = TableSpec(
     partition_by=("from_date", "to_date"),
 )
 
-MART_STEP = "calculating Data Mart"
+# How the log words a mart step, after "Start" or "End".
+MART_STEP = "calculating Data Mart: {mart}. For the period: {period}"
 
 
 class MartBuilder:
@@ -108,6 +110,8 @@ class MartBuilder:
 
         Overlapping rates and versions that don't count are listed in ``PASSED_OVER``.
         """
+        if not period.days:
+            return
         with self._step("account_balance_f", period):
             entries = balance_entries(self.turnover.read(period.days), self.balances.read([period.eve]), period)
             rows = daily_balances(balance_spans(self.ledger.accounts, entries, period))
@@ -138,18 +142,13 @@ class MartBuilder:
 
     def control_totals(self) -> DataFrame:
         """Rows and rouble totals of each stored mart and day, to tick off a run."""
-        columns = "'{}' AS mart", "{} AS on_date", "{} AS amount"
         parts = [
-            table.read().selectExpr(*map(str.format, columns, names))
-            for table, *names in (
-                (self.turnover, "turnover", "on_date", "debet_amount_rub"),
-                (self.balances, "balance", "on_date", "balance_out_rub"),
-                (self.reports, "form101", "to_date", "balance_out_total"),
-            )
+            self.turnover.read().selectExpr("'turnover' AS mart", "on_date", "debet_amount_rub AS amount"),
+            self.balances.read().selectExpr("'balance' AS mart", "on_date", "balance_out_rub AS amount"),
+            self.reports.read().selectExpr("'form101' AS mart", "to_date AS on_date", "balance_out_total AS amount"),
         ]
-        return stack(parts).groupBy("mart", "on_date").agg(
-            F.count("*").alias("row_count"), total("amount", "total_rub")
-        )
+        by_day = stack(parts).groupBy("mart", "on_date")
+        return by_day.agg(F.count("*").alias("row_count"), total("amount", "total_rub"))
 
     def _report_overlaps(self, period: Period) -> None:
         parts = [
@@ -169,8 +168,8 @@ class MartBuilder:
         ]
         self.warehouse.table(PASSED_OVER).replace(stack(parts), [period])
 
-    def _step(self, mart: str, *periods: Period):
-        return self.warehouse.log.step(*(f"{MART_STEP}: {mart}. For the period: {period}" for period in periods))
+    def _step(self, mart: str, *periods: Period) -> AbstractContextManager[None]:
+        return self.warehouse.log.step(*(MART_STEP.format(mart=mart, period=period) for period in periods))
 
 
 def _periods(report_dates: Sequence[date]) -> list[Period]:

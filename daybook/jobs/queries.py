@@ -161,7 +161,8 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six messages with which January's build starts and ends its three mart steps."""
     log = _build_january(spark, data_dir).warehouse.log.read()
     position = F.row_number().over(Window.orderBy("log_id")).alias("position")
-    return log.where(F.col("log_info").contains(MART_STEP)).select(position, "*")
+    any_mart_step = "% " + MART_STEP.format(mart="%", period="%")
+    return log.where(F.col("log_info").like(any_mart_step)).select(position, "*")
 
 
 def form101_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

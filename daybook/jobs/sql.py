@@ -125,7 +125,8 @@ FORM101_REPLACE_PERIOD = f"""
     UNION ALL SELECT * FROM {report(QUARTER, [Period(date(2018, 2, 28), date(2018, 3, 30))])}"""
 
 JOB_EXPORT_FORM101 = f"""
-    SELECT {", ".join(f"nullif({name}::VARCHAR, '') AS {name}" for name in schemas.FORM101.columns)} FROM {QUARTER_REPORTS}"""
+    SELECT {", ".join(f"nullif({name}::VARCHAR, '') AS {name}" for name in schemas.FORM101.columns)}
+    FROM {QUARTER_REPORTS}"""
 
 JOB_FILES_TO_REPORT = f"{_after_load(loaded(feeds.POSTING_FEED))} SELECT * FROM {report(_APRIL, [_APRIL], _LOADED)}"
 

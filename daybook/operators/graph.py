@@ -133,13 +133,18 @@ def directed_triangles(edges: DataFrame, within: str) -> DataFrame:
     A cycle is found at the edge opposite its highest node, by intersecting two lists, so paths
     through a hub are never enumerated.
     """
-    size = 2 * edges.count()
-    degrees = edges.selectExpr(within, "explode(array(src, dst)) AS node").groupBy(within, "node").count()
-    ranked = _join_ends(edges, degrees, size, within).selectExpr(
-        *edges.columns, "src_count < dst_count OR (src_count = dst_count AND src < dst) AS is_upward"
+    # Only a node that both sends and receives can lie on a cycle, which rules out most edges.
+    degrees = checkpoint(
+        edges.selectExpr(within, "stack(2, src, true, dst, false) AS (node, sends)")
+        .groupBy(within, "node")
+        .agg(F.expr("IF(any(sends) AND any(NOT sends), count(*), NULL) AS degree"))
+        .where("degree IS NOT NULL")
     )
+    is_upward = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst) AS is_upward"
+    edges = stage(_join_ends(edges, degrees, degrees.count(), within).selectExpr(*edges.columns, is_upward))
+    size = edges.count()
     higher = checkpoint(
-        ranked.groupBy(within, F.expr("IF(is_upward, src, dst) AS node"), "is_upward").agg(
+        edges.groupBy(within, F.expr("IF(is_upward, src, dst) AS node"), "is_upward").agg(
             F.expr("map_from_entries(collect_list(struct(IF(is_upward, dst, src), weight))) AS weights")
         )
     )
@@ -159,11 +164,11 @@ def directed_triangles(edges: DataFrame, within: str) -> DataFrame:
 
 
 def _join_ends(edges: DataFrame, nodes: DataFrame, size: int, *shared: str) -> DataFrame:
-    """Add the columns of at most ``size`` nodes to both ends of edges, as ``src_`` and ``dst_``."""
+    """The edges between at most ``size`` nodes, with the nodes' columns as ``src_`` and ``dst_``."""
     facts = [name for name in nodes.columns if name not in ("node", *shared)]
     joined = edges
     for end in ("src", "dst"):
         keys = [*shared, end]
         of_end = nodes.selectExpr(*shared, f"node AS {end}", *(f"{name} AS {end}_{name}" for name in facts))
-        joined = join_lookup(joined, of_end, keys, size=size, hot=HotKeys(edges, keys))
+        joined = join_lookup(joined, of_end, keys, "inner", size=size, hot=HotKeys(edges, keys))
     return joined

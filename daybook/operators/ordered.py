@@ -16,80 +16,72 @@ from daybook.operators.skew import HotKeys, join_lookup
 from daybook.storage.scratch import checkpoint
 
 
-def with_running_sum(
-    rows: DataFrame, hot: HotKeys, order: Sequence[str], value: Column, result_type: str
-) -> DataFrame:
+def with_running_sum(rows: DataFrame, hot: HotKeys, order: Sequence[str], value: Column, sum_type: str) -> DataFrame:
     """Add ``running_sum`` and ``whole_sum`` of a non-null value within each key that ``hot`` measures.
 
     Rows that tie in ``order`` share one running sum, which includes them all.
     """
     keys = hot.keys
 
-    def windowed(part: DataFrame) -> DataFrame:
-        running = Window.partitionBy(*keys).orderBy(*order)
+    def windowed(part: DataFrame, *slice_column: str) -> DataFrame:
+        running = Window.partitionBy(*keys, *slice_column).orderBy(*order)
         whole = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return part.select(
-            "*",
-            F.sum(value).over(running).cast(result_type).alias("running_sum"),
-            F.sum(value).over(whole).cast(result_type).alias("whole_sum"),
-        )
+        frames = {"running_sum": running, "whole_sum": whole}
+        return part.withColumns({name: F.sum(value).over(frame).cast(sum_type) for name, frame in frames.items()})
 
     if not hot:
         return windowed(rows)
 
     ordinary, busy = hot.split(rows)
-    # Ties are summed first, so that no number of them can overfill a slice.
-    position = [*keys, *order]
-    steps = busy.groupBy(*position).agg(F.sum(value).cast(result_type).alias("_step"))
-    steps = _sliced(steps, position)
+    busy = checkpoint(windowed(_sliced(busy, [*keys, *order]), "_slice"))
     by_key = Window.partitionBy(*keys)
     earlier_slices = by_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (
-        steps.groupBy(*keys, "_slice")
-        .agg(F.sum("_step").cast(result_type).alias("_sum"))
-        .select(
-            *keys,
-            "_slice",
-            F.coalesce(F.sum("_sum").over(earlier_slices), F.lit(0)).alias("_before"),
-            F.sum("_sum").over(by_key).cast(result_type).alias("whole_sum"),
-        )
+    slices = checkpoint(
+        busy.groupBy(*keys, "_slice")
+        .agg(F.max("whole_sum").alias("_sum"), F.min(F.struct(*order, "running_sum")).alias("_first"))
+        .withColumn("_before", F.coalesce(F.sum("_sum").over(earlier_slices), F.lit(0)).cast(sum_type))
+        .withColumn("_whole", F.sum("_sum").over(by_key).cast(sum_type))
+    )
+    # A tie may reach over several slices. Its sum is complete in the last one that begins with it.
+    ties = slices.groupBy(*keys, *(f"_first.{name}" for name in order)).agg(
+        F.expr("max_by(_before + _first.running_sum, _slice) AS _tied")
     )
-    in_slice = F.sum("_step").over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    sums = steps.join(slices, [*keys, "_slice"]).select(
-        *position, (F.col("_before") + in_slice).cast(result_type).alias("running_sum"), "whole_sum"
+    size = slices.count()
+    stitched = join_lookup(busy, slices, [*keys, "_slice"], size=size)
+    stitched = join_lookup(stitched, ties, [*keys, *order], size=size).selectExpr(
+        *rows.columns,
+        f"CAST(coalesce(_tied, _before + running_sum) AS {sum_type}) AS running_sum",
+        "_whole AS whole_sum",
     )
-    return windowed(ordinary).unionByName(join_lookup(busy, sums, position, size=steps.count()))
+    return windowed(ordinary).unionByName(stitched)
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+def with_next(rows: DataFrame, hot: HotKeys, order: str, columns: Sequence[str]) -> DataFrame:
     """Add ``next``, a struct of ``columns`` from the key's next row by the unique ``order``."""
-    row = F.struct(*columns)
+    keys, row = hot.keys, F.struct(*columns)
 
     def windowed(part: DataFrame, *slice_column: str) -> DataFrame:
-        window = Window.partitionBy(*keys, *slice_column).orderBy(order)
-        return part.withColumn("next", F.lead(row).over(window))
+        return part.withColumn("next", F.lead(row).over(Window.partitionBy(*keys, *slice_column).orderBy(order)))
 
-    hot = HotKeys(rows, keys)
     if not hot:
         return windowed(rows)
 
     ordinary, busy = hot.split(rows)
-    busy = _sliced(busy, [*keys, order])
+    busy = checkpoint(windowed(_sliced(busy, [*keys, order]), "_slice"))
     next_slice = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_slice"))
     slices = (
         busy.groupBy(*keys, "_slice")
         .agg(F.min_by(row, order).alias("_first"))
         .select(*keys, "_slice", next_slice.alias("_after"))
     )
-    stitched = (
-        windowed(busy, "_slice")
-        .join(slices, [*keys, "_slice"])
-        .withColumn("next", F.coalesce("next", "_after"))
-        .drop("_slice", "_after")
-    )
+    stitched = join_lookup(busy, slices, [*keys, "_slice"]).selectExpr(*rows.columns, "coalesce(next, _after) AS next")
     return windowed(ordinary).unionByName(stitched)
 
 
 def _sliced(rows: DataFrame, position: Sequence[str]) -> DataFrame:
-    """Number consecutive ranges of rows. Their bounds are sampled, so a checkpoint fixes them."""
-    return checkpoint(rows.repartitionByRange(*position).withColumn("_slice", F.spark_partition_id()))
+    """Number consecutive ranges of rows as ``_slice``, cutting even through a huge tie.
+
+    Spark chooses the bounds anew in every job, so checkpoint the result before using it twice.
+    """
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*position, "_origin")
+    return ranges.withColumn("_slice", F.spark_partition_id()).drop("_origin")

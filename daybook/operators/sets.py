@@ -1,4 +1,4 @@
-"""Stack tables, and tell two states of a table apart."""
+"""Stack tables, pick out rare groups, and tell two states of a table apart."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.money import total
+from daybook.operators.skew import join_lookup
+from daybook.storage.scratch import checkpoint
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -16,6 +18,18 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def candidate_groups(rows: DataFrame, keys: Sequence[str], having: str) -> DataFrame:
+    """Narrow rows down to the rare groups that meet an aggregate condition, and perhaps a few more.
+
+    Groups are told apart by a hash, so the search shuffles eight bytes a group instead of its
+    key. Groups whose hashes collide are judged together; ``having`` must therefore stay true
+    when rows are added, and the caller must still apply its exact test.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    found = checkpoint(hashed.groupBy("_hash").agg(F.expr(f"{having} AS found")).where("found").select("_hash"))
+    return join_lookup(hashed, found, ["_hash"], "left_semi").drop("_hash")
+
+
 def old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
     """Both states in one table, told apart by ``is_new``."""
     return stack([old.selectExpr("*", "false AS is_new"), new.selectExpr("*", "true AS is_new")])

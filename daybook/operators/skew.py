@@ -15,6 +15,10 @@ from daybook.storage.scratch import checkpoint
 # ten-thousandth of the rows and is joined unsplit, with the same result.
 MAX_HOT_KEYS = 10_000
 
+# Key sizes are estimated from about this many rows for each piece. The estimate only decides
+# how work is divided; all rows are processed either way.
+_PROBES_PER_PIECE = 200
+
 
 def join_on(
     left: DataFrame,
@@ -34,7 +38,7 @@ def join_on(
 
 
 class HotKeys:
-    """The keys that have too many rows for one task. They are counted once, on first use."""
+    """The keys that have too many rows for one task. They are measured once, on first use."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._rows = rows
@@ -68,9 +72,12 @@ class HotKeys:
     @cached_property
     def _pieces(self) -> DataFrame | None:
         limit = HOT_KEY_ROWS.of(self._rows.sparkSession)
+        probes = min(_PROBES_PER_PIECE, limit)
         pieces = checkpoint(
-            self._rows.groupBy(*self.keys)
-            .agg(F.ceil(F.count("*") / limit).alias("_pieces"))
+            self._rows.select(*self.keys)
+            .sample(probes / limit, seed=0)
+            .groupBy(*self.keys)
+            .agg(F.ceil(F.count("*") / probes).alias("_pieces"))
             .where("_pieces > 1")
             .orderBy(F.desc("_pieces"))
             .limit(MAX_HOT_KEYS)

@@ -9,6 +9,9 @@ TERMS = ("credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount
 # The terms in an order that a posting and its mirror share: the lower account's leg first.
 MIRROR_KEY = ("low_account_rk", "high_account_rk", "low_amount", "high_amount")
 
+# Whether the postings of a mirror key include a mirror at all.
+BOTH_WAYS = "any(forward) AND any(NOT forward)"
+
 
 def reversible(postings: DataFrame) -> DataFrame:
     """The postings that can have a mirror: those between two accounts, with both amounts."""

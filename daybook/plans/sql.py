@@ -28,7 +28,8 @@ class Tables:
 GIVEN = Tables()
 
 IS_ROUBLE = "currency_code IN ('810', '643')"
-LEDGER_NUMBER = "CASE WHEN regexp_full_match(left(account_number, 5), '[0-9]+') THEN left(account_number, 5)::BIGINT END"
+LEDGER_NUMBER = """
+    CASE WHEN regexp_full_match(left(account_number, 5), '[0-9]+') THEN left(account_number, 5)::BIGINT END"""
 
 
 def money(amount: str) -> str:
@@ -66,7 +67,7 @@ def daily_sums(postings: str = GIVEN.postings) -> str:
 
 
 def newest(table: str, by: str = "data_actual_date", where: str = "true", key: str = "account_rk") -> str:
-    return f"(SELECT * FROM {table} WHERE {where} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {by} DESC) = 1)"
+    return f"(FROM {table} WHERE {where} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {by} DESC) = 1)"
 
 
 def versions_in_force(account_days: str, accounts: str = GIVEN.accounts) -> str:
@@ -110,8 +111,8 @@ def opening(period: Period, tables: Tables = GIVEN, every_rate: bool = False) ->
 
 
 def valid_days(period: Period, tables: Tables = GIVEN) -> str:
-    days = f"(SELECT account_rk, DATE '{period.first}' + unnest(range({len(period.days)}))::INT AS on_date FROM {tables.accounts})"
-    return versions_in_force(days, tables.accounts)
+    each_day = f"DATE '{period.first}' + unnest(range({len(period.days)}))::INT"
+    return versions_in_force(f"(SELECT account_rk, {each_day} AS on_date FROM {tables.accounts})", tables.accounts)
 
 
 def balances(period: Period, tables: Tables = GIVEN) -> str:
@@ -124,7 +125,8 @@ def balances(period: Period, tables: Tables = GIVEN) -> str:
     return f"""(
         WITH RECURSIVE opened AS {opening(period, tables)},
         days AS MATERIALIZED (
-            SELECT * FROM {valid_days(period, tables)} LEFT JOIN {turnover(period, tables)} USING (on_date, account_rk)),
+            SELECT * FROM {valid_days(period, tables)}
+            LEFT JOIN {turnover(period, tables)} USING (on_date, account_rk)),
         state AS (
             SELECT DATE '{period.eve}' AS on_date, account_rk, balance_out, balance_out_rub, false AS is_valid
             FROM (SELECT DISTINCT account_rk FROM {tables.accounts}) LEFT JOIN opened USING (account_rk)
@@ -193,7 +195,8 @@ FILTER_DATE_RANGE = f"SELECT * FROM ft_posting_f WHERE {within('oper_date', JANU
 FILTER_VALID_ON = f"SELECT * FROM md_account_d WHERE {_VALID_ON(FIRST_WORKING_DAY)}"
 
 FILTER_PERIOD_OVERLAP = """
-    SELECT * FROM md_account_d WHERE data_actual_date <= DATE '2018-01-31' AND data_actual_end_date >= DATE '2018-01-01'"""
+    SELECT * FROM md_account_d
+    WHERE data_actual_date <= DATE '2018-01-31' AND data_actual_end_date >= DATE '2018-01-01'"""
 
 CURRENCY_CLASS = f"SELECT {_VERSION}, currency_code, {IS_ROUBLE} AS is_rouble FROM md_account_d"
 
@@ -204,7 +207,8 @@ CAST_TEXT_TO_NUMBER = f"SELECT {_VERSION}, {LEDGER_NUMBER} AS ledger_number FROM
 DATE_MINUS_DAY = f"SELECT {_VERSION}, data_actual_date - 1 AS carried_from FROM md_account_d"
 
 DATE_MINUS_MONTH = """
-    SELECT DISTINCT oper_date AS report_date, (oper_date - INTERVAL 1 MONTH)::DATE AS from_date, oper_date - 1 AS to_date
+    SELECT DISTINCT oper_date AS report_date,
+                    (oper_date - INTERVAL 1 MONTH)::DATE AS from_date, oper_date - 1 AS to_date
     FROM ft_posting_f"""
 
 DATE_SERIES = f"""
@@ -241,7 +245,8 @@ SIGNED_MOVEMENT = f"""
     FROM ({ADD_SUBTRACT}) JOIN {versions_in_force(legs())} USING (on_date, account_rk)"""
 
 NAMED_SUBQUERIES = f"""
-    SELECT currency_rk, count(DISTINCT account_rk) AS accounts, {total(money("debet_amount * applied"))} AS debet_amount_rub
+    SELECT currency_rk, count(DISTINCT account_rk) AS accounts,
+           {total(money("debet_amount * applied"))} AS debet_amount_rub
     FROM {priced_sums(JANUARY)} GROUP BY ALL"""
 
 LOOKUP_ACCOUNT_CURRENCY = f"SELECT DISTINCT account_rk, currency_rk FROM {priced_sums(None)}"
@@ -263,7 +268,8 @@ JOIN_PREVIOUS_DAY = f"""
     FROM md_account_d LEFT JOIN {opening(JANUARY)} USING (account_rk) WHERE {_VALID_ON(JANUARY.first)}"""
 
 CAST_ON_STORE = f"""
-    SELECT {_VERSION}, rpad(left(account_number, 5), 5, ' ') AS ledger_account, coalesce(balance_out_rub, 0) AS balance_in
+    SELECT {_VERSION}, rpad(left(account_number, 5), 5, ' ') AS ledger_account,
+           coalesce(balance_out_rub, 0) AS balance_in
     FROM ({JOIN_PREVIOUS_DAY})"""
 
 RUNNING_BALANCE = f"SELECT * FROM {balances(JANUARY)} WHERE {within('on_date', JANUARY)}"

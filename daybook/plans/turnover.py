@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daybook.functions.money import to_roubles, totals
+from daybook.functions.money import at_rate, money, to_roubles, total, totals
 from daybook.ledger import Ledger
+from daybook.operators.sets import old_and_new
 from daybook.periods import Period
 from daybook.plans.legs import legs
 from daybook.plans.rates import RATE_KEY, RateOverlap, account_currencies, daily_rates
 from daybook.schemas import TURNOVER_MART
 
 ACCOUNT_DAY = ["on_date", "account_rk"]
+SUMS = ("credit_amount", "debet_amount")
 
 
 def daily_sums(postings: DataFrame) -> DataFrame:
@@ -20,22 +23,41 @@ def daily_sums(postings: DataFrame) -> DataFrame:
     One scan yields both legs, and they are summed before the shuffle. However busy an account
     is, it leaves this step as one row for each day, so nothing built on top can be skewed by it.
     """
-    return legs(postings).groupBy(*ACCOUNT_DAY).agg(*totals("credit_amount", "debet_amount"))
+    return legs(postings).groupBy(*ACCOUNT_DAY).agg(*totals(*SUMS))
 
 
-def valued(
-    sums: DataFrame, ledger: Ledger, period: Period, overlap: RateOverlap = RateOverlap.LATEST
-) -> DataFrame:
+def valued(sums: DataFrame, ledger: Ledger, period: Period, overlap: RateOverlap = RateOverlap.LATEST) -> DataFrame:
     """Add ``currency_rk``, ``rate`` and the rouble amounts to daily sums within the period."""
+    in_currency = sums.join(account_currencies(ledger.balances), "account_rk", "left")
+    return at_daily_rates(in_currency, ledger.rates, period, overlap)
+
+
+def at_daily_rates(
+    rows: DataFrame, rates: DataFrame, period: Period, overlap: RateOverlap = RateOverlap.LATEST
+) -> DataFrame:
+    """Convert both sides of rows that have ``currency_rk`` and ``on_date``."""
+    priced = rows.join(daily_rates(rates, period, overlap), RATE_KEY, "left")
+    return priced.withColumns({f"{name}_rub": to_roubles(name, "rate") for name in SUMS})
+
+
+def rounding_differences(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """What must be booked beside ``added`` rows so that account-days stay rounded as a whole.
+
+    The mart converts a day's sum, which can differ in the last place from the sum of converted
+    parts. ``added`` has ``rate`` and rouble amounts; ``earlier`` needs only the sums.
+    """
+    before = [total(name, f"old_{name}", where="NOT is_new") for name in SUMS]
+    booked = [total(f"{name}_rub", f"new_{name}", where="is_new") for name in SUMS]
+    differences = [
+        money(at_rate(name, "rate") - at_rate(f"old_{name}", "rate") - F.col(f"new_{name}")).alias(f"{name}_rub")
+        for name in SUMS
+    ]
     return (
-        sums.join(account_currencies(ledger.balances), "account_rk", "left")
-        .join(daily_rates(ledger.rates, period, overlap), RATE_KEY, "left")
-        .withColumns(
-            {
-                "credit_amount_rub": to_roubles("credit_amount", "rate"),
-                "debet_amount_rub": to_roubles("debet_amount", "rate"),
-            }
-        )
+        old_and_new(earlier, added)
+        .groupBy(*ACCOUNT_DAY)
+        .agg(F.max("rate").alias("rate"), *totals(*SUMS), *before, *booked)
+        .select(*ACCOUNT_DAY, *differences)
+        .where(" OR ".join(f"{name}_rub <> 0" for name in SUMS))
     )
 
 

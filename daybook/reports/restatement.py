@@ -3,51 +3,57 @@
 The delivery is applied one table at a time: accounts, chart, balances, rates, postings. What
 each step changes is charged to that table's lines, so the parts add up exactly to the whole
 restatement. An effect that takes two corrections together falls to the later step.
+
+Accounts and the chart move figures between report rows. The other tables change *entries*: an
+account's rouble turnover on a day, or its opening balance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.accounts import ledger_number
-from daybook.functions.money import money, or_zero, to_roubles, total, totals
+from daybook.functions.money import at_rate, money, total
 from daybook.ledger import Ledger
 from daybook.operators.intervals import START, overlaps
-from daybook.operators.sets import changed_rows, old_and_new, stack
-from daybook.operators.skew import HotKeys, join_lookup
+from daybook.operators.sets import changed_rows, changed_sums, old_and_new, stack
+from daybook.operators.skew import join_lookup
 from daybook.parallel import run_together
 from daybook.periods import Period
 from daybook.plans.balances import account_runs, enters_version, opening_balances
 from daybook.plans.form101 import PERIOD, place_in_chart, reported_versions, versions_by_period, with_figures
-from daybook.plans.legs import SIDES, legs
+from daybook.plans.legs import legs
 from daybook.plans.marts import Marts
 from daybook.plans.rates import RATE_KEY, account_currencies, changed_rates
-from daybook.plans.turnover import ACCOUNT_DAY, account_turnover, valued
+from daybook.plans.turnover import ACCOUNT_DAY, SUMS, account_turnover, at_daily_rates, rounding_differences, valued
 from daybook.schemas import ACCOUNTS, BALANCES, CHART, FIGURES, POSTINGS, RATES, REPORT_ROW, TableSpec
-from daybook.storage.scratch import checkpoint
+from daybook.storage.scratch import checkpoint, stage
 
 _CAUSE = ["table_name", "line", "account_rk"]
-# A movement changes an account's rouble turnover on a day, or its opening balance.
-_MOVED = ("debet_amount_rub", "credit_amount_rub", "balance_out_rub")
+_ENTRY_AMOUNTS = {name: f"{name}_rub" for name in (*SUMS, "balance_out")}
 
 
-@dataclass(frozen=True)
 class Restatement:
     """The ledger ``before`` and ``after`` a delivery whose accepted ``lines`` are given by table name.
 
     The reports are those for ``months``, with balances opened on the eve of ``period``.
     """
 
-    before: Ledger
-    after: Ledger
-    lines: Mapping[str, DataFrame]
-    period: Period
-    months: Sequence[Period]
+    def __init__(
+        self, before: Ledger, after: Ledger, lines: Mapping[str, DataFrame], period: Period, months: Sequence[Period]
+    ) -> None:
+        self.before = before
+        self.after = after
+        self.period = period
+        self.months = months
+        self._lines = {
+            name: rows.withColumns({"table_name": F.lit(name), "line": F.struct("file_id", "line_no")})
+            for name, rows in lines.items()
+        }
+        self._turnover = stage(account_turnover(before, period))
 
     def explain(self) -> DataFrame:
         """One row for each report row, delivered line and account, with the four changes it caused.
@@ -55,137 +61,107 @@ class Restatement:
         Where several lines changed one account's versions, or one ledger account's chart rows,
         the last of them is named.
         """
-        steps = [self._by_accounts, self._by_chart, self._by_balances, self._by_rates, self._by_postings]
-        by_accounts, by_chart, *movements = run_together(
-            self._turnover.sparkSession, *(lambda step=step: checkpoint(step()) for step in steps)
-        )
-        changes = [f"{figure}_change" for figure in FIGURES]
+        steps = self._by_accounts, self._by_chart, self._by_balances, self._by_rates, self._by_postings
+        by_accounts, by_chart, *entries = run_together(self._turnover.sparkSession, *steps)
         return (
-            stack([by_accounts, by_chart, self._in_reports(stack(movements))])
+            stack([by_accounts, by_chart, self._in_reports(stack(entries))])
             .groupBy(*REPORT_ROW, "table_name", "line.file_id", "line.line_no", "account_rk")
-            .agg(*(total(figure, change) for figure, change in zip(FIGURES, changes, strict=True)))
-            .where(" OR ".join(f"{change} <> 0" for change in changes))
+            .agg(*(total(figure, f"{figure}_change") for figure in FIGURES))
+            .where(" OR ".join(f"{figure}_change <> 0" for figure in FIGURES))
         )
 
     def _by_accounts(self) -> DataFrame:
         changed = changed_rows(self.before.accounts, self.after.accounts).where(overlaps(self.period))
-        causes = self._last_line_by("account_rk", ACCOUNTS, changed)
+        causes = self._last_changing_line("account_rk", ACCOUNTS, changed)
+        turnover = self._turnover_of(causes)
         old, new = (
-            place_in_chart(self._versions(ledger.accounts.join(causes, "account_rk")), self.before.chart)
+            place_in_chart(self._reported(ledger.accounts.join(causes, "account_rk"), turnover), self.before.chart)
             for ledger in (self.before, self.after)
         )
-        return _difference(old, new, [*REPORT_ROW, *_CAUSE], FIGURES)
+        return checkpoint(_difference(old, new, [*REPORT_ROW, *_CAUSE], FIGURES))
 
     def _by_chart(self) -> DataFrame:
-        entries = (ledger.chart.select(*CHART.key, "ledger_account", "chapter") for ledger in (self.before, self.after))
-        changed = changed_rows(*entries).withColumnRenamed("ledger_account", "charted_as")
-        numbered = self.after.accounts.withColumn("charted_as", ledger_number())
-        accounts = join_lookup(numbered, self._last_line_by("charted_as", CHART, changed), ["charted_as"])
-        affected = accounts.join(accounts.where("line IS NOT NULL"), "account_rk", "left_semi")
-        versions = checkpoint(self._versions(affected).where("line IS NOT NULL"))
-        old, new = (place_in_chart(versions, ledger.chart) for ledger in (self.before, self.after))
+        charts = self.before.chart, self.after.chart
+        placings = (chart.selectExpr(*CHART.key, "ledger_account AS ledger", "chapter") for chart in charts)
+        causes = self._last_changing_line("ledger", CHART, changed_rows(*placings))
+        accounts = join_lookup(self.after.accounts.withColumn("ledger", ledger_number()), causes, ["ledger"])
+        affected = accounts.where("line IS NOT NULL")
+        versions = self._reported(accounts.join(affected, "account_rk", "left_semi"), self._turnover_of(affected))
+        versions = checkpoint(versions.where("line IS NOT NULL"))
+        old, new = (place_in_chart(versions, chart) for chart in charts)
         return _difference(old, new, [*REPORT_ROW, *_CAUSE], FIGURES)
 
     def _by_balances(self) -> DataFrame:
         """A snapshot can change the opening balance and, if it is the latest, the account's currency."""
-        old, new = self.before, self._with_new_balances
-        recurrencied = changed_rows(account_currencies(old.balances), account_currencies(new.balances))
-        last_snapshots = new.balances.groupBy("account_rk").agg(F.max("on_date").alias("last_snapshot"))
-        return (
-            self._revalued(old, new, self._turnover.join(recurrencied, "account_rk", "left_semi"))
+        ledgers = self.before, self.before.with_table(BALANCES, self.after.balances)
+        turnover = self._turnover_of(changed_rows(*(account_currencies(ledger.balances) for ledger in ledgers)))
+        old, new = (
+            stack([valued(turnover, ledger, self.period), opening_balances(ledger, self.period.eve)])
+            for ledger in ledgers
+        )
+        last_snapshots = self.after.balances.groupBy("account_rk").agg(F.max("on_date").alias("last_snapshot"))
+        return checkpoint(
+            _difference(old, new, ACCOUNT_DAY, list(_ENTRY_AMOUNTS.values()))
             .join(last_snapshots, "account_rk")
             .withColumn("snapshot", F.expr(f"IF(on_date = DATE '{self.period.eve}', on_date, last_snapshot)"))
             .join(self._last_lines(BALANCES).withColumnRenamed("on_date", "snapshot"), ["account_rk", "snapshot"])
-            .select(*_CAUSE, "on_date", *_MOVED)
         )
 
     def _by_rates(self) -> DataFrame:
-        changed = changed_rates(self.before.rates, self.after.rates, Period(self.period.eve, self.period.last))
+        balances, eve = self.after.balances, self.period.eve
+        changed = changed_rates(self.before.rates, self.after.rates, Period(eve, self.period.last))
         lines = self._last_lines(RATES).withColumnRenamed(START, "rate_date")
-        return (
-            self._revalued(self._with_new_balances, self.after, self._turnover.join(changed, "on_date", "left_semi"))
-            .join(account_currencies(self.after.balances), "account_rk", "left")
-            .join(self.after.balances.selectExpr(*ACCOUNT_DAY, "currency_rk AS opening_currency"), ACCOUNT_DAY, "left")
-            .withColumn("currency_rk", F.expr(f"IF(on_date = DATE '{self.period.eve}', opening_currency, currency_rk)"))
-            .join(changed.join(lines, ["currency_rk", "rate_date"]), RATE_KEY)
-            .select(*_CAUSE, "on_date", *_MOVED)
-        )
+        causes = checkpoint(changed.join(lines, ["currency_rk", "rate_date"]))
+        turnover = self._turnover.join(account_currencies(balances), "account_rk")
+        entries = stack([turnover, balances.where(F.col("on_date") == eve)])
+        changes = {
+            in_roubles: money(at_rate(name, "new_rate") - at_rate(name, "old_rate"))
+            for name, in_roubles in _ENTRY_AMOUNTS.items()
+        }
+        return checkpoint(join_lookup(entries, causes, RATE_KEY, "inner").withColumns(changes))
 
     def _by_postings(self) -> DataFrame:
-        """Each leg at its day's rate. The last leg of an account-day also takes the sum's rounding."""
-        added = self.lines[POSTINGS.name].where(self.period.holds("oper_date"))
-        added = legs(added.withColumn("line", F.struct("file_id", "line_no")), "line")
-        amounts = [f"{side}_amount" for side in SIDES]
-        stored = self._turnover.selectExpr(*ACCOUNT_DAY, *(f"{name} AS old_{name}" for name in amounts))
-        days = added.groupBy(*ACCOUNT_DAY).agg(*totals(*amounts)).join(stored, ACCOUNT_DAY, "left")
-        days = valued(days, self.after, self.period).select(
-            *ACCOUNT_DAY,
-            "rate",
-            *(
-                (
-                    to_roubles(or_zero(f"old_{name}") + F.col(name), "rate") - to_roubles(or_zero(f"old_{name}"), "rate")
-                ).alias(f"whole_{name}")
-                for name in amounts
-            ),
-        )
-        priced = join_lookup(added, checkpoint(days), ACCOUNT_DAY).withColumns(
-            {f"{name}_rub": to_roubles(name, "rate") for name in amounts}
-        )
-        rounding = priced.groupBy(*ACCOUNT_DAY).agg(
-            F.max("line").alias("line"),
-            *(money(F.max(f"whole_{name}") - or_zero(F.sum(f"{name}_rub"))).alias(f"{name}_rub") for name in amounts),
-        )
-        return stack([priced.select(*rounding.columns), rounding]).withColumn("table_name", F.lit(POSTINGS.name))
+        """Each leg at its day's rate. An account-day's last line also takes the rounding of its sum."""
+        added = legs(self._lines[POSTINGS.name].where(self.period.holds("oper_date")), "table_name", "line")
+        added = join_lookup(added, account_currencies(self.after.balances), ["account_rk"])
+        added = checkpoint(at_daily_rates(added, self.after.rates, self.period))
+        converted = added.where("rate IS NOT NULL")
+        last_lines = converted.groupBy(*ACCOUNT_DAY, "table_name").agg(F.max("line").alias("line"))
+        rounding = rounding_differences(self._turnover_of(converted), converted).join(last_lines, ACCOUNT_DAY)
+        return stack([added, checkpoint(rounding)])
 
     def _in_reports(self, entries: DataFrame) -> DataFrame:
         """What changed entries add to each report row under the new accounts and chart."""
-        accounts, account = self.after.accounts, ["account_rk"]
-        size, hot = accounts.count(), HotKeys(entries, account)
-        runs = account_runs(accounts, self.period)
-        entries = join_lookup(entries, runs, account, size=2 * size, hot=hot, where=enters_version(self.period))
+        accounts, size = self.after.accounts, self.after.accounts.count()
+        entries = join_lookup(
+            entries.select(*_CAUSE, "on_date", *_ENTRY_AMOUNTS.values()),
+            account_runs(accounts, self.period),
+            ["account_rk"],
+            size=2 * size,
+            where=enters_version(self.period),
+        )
         figures = with_figures(entries, self.period.eve, self.months).select(*PERIOD, *_CAUSE, *FIGURES)
         versions = versions_by_period(accounts, self.months)
-        counted = join_lookup(figures, versions, [*PERIOD, *account], "inner", size=size * len(self.months))
+        counted = join_lookup(figures, versions, [*PERIOD, "account_rk"], "inner", size=size * len(self.months))
         return place_in_chart(counted, self.after.chart).select(*REPORT_ROW, *_CAUSE, *FIGURES)
 
-    def _versions(self, accounts: DataFrame) -> DataFrame:
-        """The reported versions of some accounts, with figures from the old balances and turnover."""
-        opening = opening_balances(self.before, self.period.eve)
-        turnover = self._turnover.join(accounts, "account_rk", "left_semi")
-        figures = Marts(self.period, accounts, opening, turnover).figures(self.months)
-        return reported_versions(accounts, figures, self.months)
+    def _reported(self, accounts: DataFrame, turnover: DataFrame) -> DataFrame:
+        """The reported versions of some accounts, with figures from the old opening balances."""
+        marts = Marts(self.period, accounts, opening_balances(self.before, self.period.eve), turnover)
+        return reported_versions(accounts, marts.figures(self.months), self.months)
 
-    def _revalued(self, old: Ledger, new: Ledger, turnover: DataFrame) -> DataFrame:
-        """The movements between two valuations of the opening balances and of ``turnover``."""
-        states = (
-            stack([valued(turnover, ledger, self.period), opening_balances(ledger, self.period.eve)])
-            for ledger in (old, new)
-        )
-        return _difference(*states, ACCOUNT_DAY, _MOVED)
+    def _turnover_of(self, accounts: DataFrame) -> DataFrame:
+        wanted = checkpoint(accounts.select("account_rk").distinct())
+        return join_lookup(self._turnover, wanted, ["account_rk"], "left_semi")
 
     def _last_lines(self, spec: TableSpec) -> DataFrame:
-        """The last delivered ``line`` for each key of a table."""
-        last = F.max(F.struct("file_id", "line_no")).alias("line")
-        return self.lines[spec.name].groupBy(*spec.key).agg(last).withColumn("table_name", F.lit(spec.name))
+        """The last delivered line for each key of a table."""
+        return self._lines[spec.name].groupBy(*spec.key, "table_name").agg(F.max("line").alias("line"))
 
-    def _last_line_by(self, owner: str, spec: TableSpec, changed: DataFrame) -> DataFrame:
+    def _last_changing_line(self, owner: str, spec: TableSpec, changed: DataFrame) -> DataFrame:
         lines = changed.join(self._last_lines(spec), list(spec.key))
         return checkpoint(lines.groupBy(owner, "table_name").agg(F.max("line").alias("line")))
 
-    @cached_property
-    def _turnover(self) -> DataFrame:
-        return checkpoint(account_turnover(self.before, self.period))
-
-    @cached_property
-    def _with_new_balances(self) -> Ledger:
-        return self.before.with_table(BALANCES, self.after.balances)
-
 
 def _difference(old: DataFrame, new: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """New less old ``amounts``, for the keys where any of them differs."""
-    return (
-        old_and_new(old.select(*keys, *amounts), new.select(*keys, *amounts))
-        .groupBy(*keys)
-        .agg(*(total(f"IF(is_new, {name}, -{name})", name) for name in amounts))
-        .where(" OR ".join(f"{name} <> 0" for name in amounts))
-    )
+    return changed_sums(old_and_new(old, new), keys, {name: name for name in amounts}).drop("change")

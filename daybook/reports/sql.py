@@ -39,7 +39,8 @@ def _totals(names) -> str:
 def _last_known(column: str, row: str) -> str:
     return f"""(
         SELECT arg_max({column}, r.data_actual_date) FROM md_exchange_rate_d r
-        WHERE r.currency_rk = {row}.currency_rk AND r.data_actual_date <= {row}.on_date AND reduced_cource IS NOT NULL)"""
+        WHERE r.currency_rk = {row}.currency_rk AND r.data_actual_date <= {row}.on_date
+          AND reduced_cource IS NOT NULL)"""
 
 
 def _chart_entries(where: str) -> str:
@@ -118,7 +119,8 @@ ACCOUNT_STATEMENT = f"""
     WITH lines AS (
         SELECT debet_account_rk AS account_rk, oper_date, received_at, 'D' AS side,
                credit_account_rk AS counter_account_rk, debet_amount AS amount FROM ft_posting_f
-        UNION ALL SELECT credit_account_rk, oper_date, received_at, 'C', debet_account_rk, credit_amount FROM ft_posting_f),
+        UNION ALL
+        SELECT credit_account_rk, oper_date, received_at, 'C', debet_account_rk, credit_amount FROM ft_posting_f),
     summed AS (
         SELECT *, coalesce(sum(CASE side WHEN 'D' THEN amount ELSE -amount END)
                            OVER (PARTITION BY account_rk ORDER BY oper_date, received_at), 0) AS net
@@ -152,7 +154,8 @@ DEFAULT_RATE_EXPOSURE = f"""
 
 CURRENCY_REVALUATION = f"""
     SELECT *, {money("balance_out * rate")} AS revalued_rub, {money("revalued_rub - balance_out_rub")} AS difference_rub
-    FROM (SELECT on_date, account_rk, currency_rk, balance_out, balance_out_rub, {_last_known("reduced_cource", "b")} AS rate
+    FROM (SELECT on_date, account_rk, currency_rk, balance_out, balance_out_rub,
+                 {_last_known("reduced_cource", "b")} AS rate
           FROM {QUARTER_BALANCES} b WHERE on_date = last_day(on_date) AND NOT {IS_ROUBLE})"""
 
 CURRENCY_POSITION = f"""
@@ -165,7 +168,8 @@ CURRENCY_POSITION = f"""
     SELECT p.* EXCLUDE (untyped_accounts), {money("p.net_position - y.net_position")} AS day_change, p.untyped_accounts
     FROM p LEFT JOIN p y ON y.currency_rk = p.currency_rk AND y.on_date = p.on_date - 1"""
 
-_EXPORTS = f"(SELECT *, dense_rank() OVER (PARTITION BY sender ORDER BY file_id DESC) AS age FROM {accepted(REPORT_FEED)})"
+_EXPORTS = f"""(
+    SELECT *, dense_rank() OVER (PARTITION BY sender ORDER BY file_id DESC) AS age FROM {accepted(REPORT_FEED)})"""
 
 CONSOLIDATE_BRANCH_REPORTS = f"""
     SELECT {_REPORT_ROW}, count(DISTINCT sender) AS branches, {_totals(MEASURES)}
@@ -196,6 +200,7 @@ _RULE_ROWS = " UNION ALL ".join(
 
 REPORT_FILE_CHECKS = f"""
     WITH lines AS MATERIALIZED (
-        SELECT file_id, sender, line_no, {_REPORT_ROW}, {", ".join(f"coalesce({name}, 0) AS {name}" for name in MEASURES)}
+        SELECT file_id, sender, line_no, {_REPORT_ROW},
+               {", ".join(f"coalesce({name}, 0) AS {name}" for name in MEASURES)}
         FROM {delivered(REPORT_FEED)})
     SELECT * FROM ({_RULE_ROWS}) WHERE difference <> 0"""

@@ -40,6 +40,12 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
 
+    @classmethod
+    def from_dict(cls, saved: dict) -> TableSpec:
+        """The reverse of ``dataclasses.asdict``."""
+        fields = tuple(Field(**field) for field in saved["fields"])
+        return cls(saved["namespace"], saved["name"], fields, tuple(saved["key"]), tuple(saved["partition_by"]))
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

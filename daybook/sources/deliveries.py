@@ -25,6 +25,13 @@ LINES = TableSpec(
 # The order in which lines take effect.
 LINE_ORDER = ("file_id", "file_name", "line_no")
 
+# The name directly below the delivery folder, less the "column=" that Spark puts before the
+# names of the folders it writes.
+_ENTRY_NAME = "substring_index(split(regexp_replace(path, '^[^/]*(//[^/]*)?/', ''), '/')[depth], '=', -1)"
+
+# All digits of the name as one number; a minus counts only after an underscore.
+_NUMBER_IN_NAME = "coalesce(try_cast(regexp_replace(file_name, '[^0-9-]|(?<!_)-', '') AS bigint), 0)"
+
 
 @dataclass(frozen=True)
 class DeliveredFiles:
@@ -46,7 +53,7 @@ class DeliveredFiles:
 
     @classmethod
     def of_text(cls, text: DataFrame) -> DeliveredFiles:
-        """From the rows of ``scan_text``, which must not have been shuffled.
+        """From the rows of ``scan_text``, which must be unshuffled and split the same way each time.
 
         Spark reads a long file in several splits. One pass counts the lines of each split;
         a line's number is then its place in its split plus the lines of the splits before.
@@ -100,7 +107,7 @@ class FolderDelivery:
             raise FileNotFoundError(f"no delivery folder at {self._folder}")
         if self._folder.last_name(feed.glob) is None:
             return DeliveredFiles(LINES.empty(spark), LINES.empty(spark))
-        return DeliveredFiles.of_text(scan_text(spark.read, self._folder, feed))
+        return DeliveredFiles.of_text(scan_text(_with_fixed_splits(spark).read, self._folder, feed))
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: SharedPath, feed: Feed) -> DataFrame:
@@ -113,9 +120,10 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: SharedPath, fe
     )
 
 
-# The name directly below the delivery folder, less the "column=" that Spark puts before the
-# names of the folders it writes.
-_ENTRY_NAME = "substring_index(split(regexp_replace(path, '^[^/]*(//[^/]*)?/', ''), '/')[depth], '=', -1)"
-
-# All digits of the name as one number; a minus counts only after an underscore.
-_NUMBER_IN_NAME = "coalesce(try_cast(regexp_replace(file_name, '[^0-9-]|(?<!_)-', '') AS bigint), 0)"
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that cuts files at the same places even when executors come and go."""
+    session = spark.newSession()
+    fixed = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (fixed | spark.conf.getAll).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session

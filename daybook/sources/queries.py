@@ -94,4 +94,4 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def _through_database(spark: SparkSession, data_dir: str, spec: TableSpec, split_by: str) -> DataFrame:
     with embedded_database(spark) as database:
         database.append(read_table(spark, data_dir, spec), spec, spec.name)
-        return stage(database.read(spark, spec, spec.name, split_by))
+        return stage(database.read(spec, spec.name, split_by))

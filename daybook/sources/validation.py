@@ -16,6 +16,7 @@ A file with any bad line is refused whole. Empty lines after the header are skip
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,10 +43,10 @@ class CheckedFiles:
     rows: DataFrame
 
 
-def check_files(files: DeliveredFiles, feed: Feed) -> CheckedFiles:
-    """Parse every line once into a staging table, then judge each file by its lines."""
+def check_files(files: DeliveredFiles, feed: Feed, keep: Callable[[DataFrame], DataFrame] = stage) -> CheckedFiles:
+    """Parse every line once and ``keep`` the result, then judge each file by its lines."""
     about_file = [name for name in files.lines.columns if name not in ("line_no", "line_bytes")]
-    staged = stage(check_lines(files, feed).drop("line_bytes"))
+    staged = keep(check_lines(files, feed).drop("line_bytes"))
     found = ", ".join(f"IF(any(reason = '{reason}'), '{reason}', NULL)" for reason in REASONS)
     verdicts = checkpoint(
         staged.groupBy(*about_file).agg(

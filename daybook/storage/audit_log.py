@@ -62,4 +62,4 @@ class AuditLog:
         folder = self._journal.folder
         if not self._journal.last_number():
             return LOG.empty(folder.spark)
-        return folder.spark.read.schema(LOG.ddl).json(str(folder))
+        return folder.spark.read.schema(LOG.ddl).json(folder.glob(""))

@@ -123,7 +123,7 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = [*schemas.DETAIL_TABLES, schemas.TURNOVER_MART, schemas.BALANCE_MART, schemas.FORM101]
     warehouse.create(specs)
     return stack(
-        warehouse.table(spec).read().selectExpr(f"'{spec.namespace}.{spec.name}' AS table_name", "count(*) AS row_count")
+        warehouse.table(spec).read().selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count")
         for spec in specs
     )
 

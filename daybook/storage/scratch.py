@@ -30,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str, within: SharedPath | None = None) -> SharedPath:
     """Make a new folder, by default in the shared one, that lasts until the application ends."""
-    folder = (within or SharedPath(spark, shared_folder(spark))) / f"daybook-{purpose}-{uuid4().hex}"
+    name = f"daybook-{purpose}-{uuid4().hex}"
+    # Within someone else's folder, the underscore hides it from readers.
+    folder = within / f"_{name}" if within else SharedPath(spark, shared_folder(spark)) / name
     folder.make_folder()
     folder.remove_at_exit()
     return folder

@@ -29,7 +29,8 @@ DROP_RECREATE = f"SELECT * FROM {loaded(POSTING_FEED)}"
 
 REPLACE_DAY = f"{TABLE_SCAN} WHERE oper_date <> DATE '2018-01-09' OR received_at < TIMESTAMP '2018-01-10'"
 
-_KNOWN_OR_FEBRUARY = f"(FROM ft_posting_f WHERE received_at < TIMESTAMP '2018-03-01' OR {within('oper_date', FEBRUARY)})"
+_KNOWN_OR_FEBRUARY = f"""(
+    FROM ft_posting_f WHERE received_at < TIMESTAMP '2018-03-01' OR {within("oper_date", FEBRUARY)})"""
 
 REPLACE_PERIOD = f"""
     SELECT date_trunc('month', on_date)::DATE AS from_date, last_day(on_date) AS to_date, account_rk,
@@ -37,8 +38,8 @@ REPLACE_PERIOD = f"""
     FROM {legs(_KNOWN_OR_FEBRUARY)} WHERE {within("on_date", QUARTER)} GROUP BY ALL"""
 
 CREATE_TABLES = " UNION ALL ".join(
-    [f"SELECT 'ds.{spec.name}' AS table_name, count(*) AS row_count FROM {spec.name}" for spec in DETAIL_TABLES]
-    + [f"SELECT 'dm.{spec.name}', 0" for spec in (TURNOVER_MART, BALANCE_MART, FORM101)]
+    [f"SELECT '{spec.name}' AS table_name, count(*) AS row_count FROM {spec.name}" for spec in DETAIL_TABLES]
+    + [f"SELECT '{spec.name}', 0" for spec in (TURNOVER_MART, BALANCE_MART, FORM101)]
 )
 
 CLONE_SCHEMA = "SELECT * FROM md_account_d WHERE DATE '2018-03-31' BETWEEN data_actual_date AND data_actual_end_date"

@@ -13,6 +13,7 @@ read. Superseded folders are left in place; ``unused_folders`` names them for re
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -55,6 +56,12 @@ class Table:
         self._data = folder / "data"
         self._commits = Journal(folder / "commits")
 
+    @classmethod
+    def open(cls, folder: SharedPath) -> Table:
+        """An existing table, with the declaration that it was last written with."""
+        commits = Journal(folder / "commits")
+        return cls(TableSpec.from_dict(commits.read(commits.last_number())["table"]), folder)
+
     def exists(self) -> bool:
         return self._commits.last_number() > 0
 
@@ -125,6 +132,14 @@ class Table:
         days = sorted({*commit.replaced_days, *map(str, partitions)}) if commit.adopted else []
         self._publish(replace(commit, folders=kept + written, replaced_days=days), marks)
 
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite the partitions that many appends have scattered. Rows and marks stay the same."""
+        commit = self._current()
+        counts = Counter(map(_partition_of, commit.folders))
+        if scattered := {folder for folder in commit.folders if counts[_partition_of(folder)] > max_folders}:
+            kept = [folder for folder in commit.folders if folder not in scattered]
+            self._publish(replace(commit, folders=kept + self._write(self._scan(sorted(scattered)))))
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, which new readers no longer need."""
         in_use = set(self._current().folders)
@@ -145,7 +160,7 @@ class Table:
         if not folders:
             return self.spec.empty(self.spark)
         reader = self.spark.read.schema(self.spec.ddl).option("basePath", str(self._data))
-        rows = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
+        rows = reader.parquet(*map(self._data.glob, folders))
         return rows.selectExpr(*self.spec.columns)
 
     def _scan_adopted(self, commit: Commit, days: list[Partition] | None) -> DataFrame:
@@ -168,13 +183,13 @@ class Table:
 
     def _current(self) -> Commit:
         number = self._commits.last_number()
-        return Commit(**self._commits.read(number)) if number else Commit()
+        return Commit(**self._commits.read(number)["content"]) if number else Commit()
 
     def _publish(self, content: Commit, marks: Mapping | None = None) -> None:
         """Commit ``content`` as the successor of the commit whose number it carries."""
         commit = replace(content, number=content.number + 1, marks={**content.marks, **(marks or {})})
         try:
-            self._commits.write(commit.number, asdict(commit))
+            self._commits.write(commit.number, {"table": asdict(self.spec), "content": asdict(commit)})
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another job") from clash
 

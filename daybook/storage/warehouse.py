@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from daybook.ledger import Ledger, table_path
 from daybook.schemas import DETAIL_TABLES, TableSpec
@@ -33,6 +33,18 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(spec, self.folder_of(spec))
 
+    def tables(self) -> list[Table]:
+        """Every stored table."""
+        return [Table.open((self.root / name).parent) for name in self.root.names("[a-z]*/*/commits")]
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which each table, and the log, goes by its name without the namespace."""
+        readers = {table.spec.name: table.read for table in self.tables()} | {LOG.name: self.log.read}
+        for name, read in readers.items():
+            if name in statement.lower():
+                read().createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def create(self, specs: Iterable[TableSpec]) -> None:
         """Create the missing tables, and leave the others as they are."""
         for spec in specs:

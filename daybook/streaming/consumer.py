@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.functions.dates import is_one_of
+from daybook.operators.skew import join_lookup
 from daybook.schemas import RECEIVED_POSTINGS
 from daybook.storage.table import Table
 from daybook.storage.warehouse import Warehouse
@@ -46,20 +50,26 @@ class Consumer(ABC):
     @abstractmethod
     def apply(self, batch: Batch) -> None: ...
 
+    def prepare(self) -> None:
+        """Set up what must be stored before the first batch."""
+
     def source(self, spark: SparkSession, folder: str, options: dict[str, object]) -> DataFrame:
         """By default, Parquet files of postings with their arrival time."""
         reader = spark.readStream.schema(RECEIVED_POSTINGS.ddl).options(**options)
         return reader.parquet(folder, recursiveFileLookup=True)
 
-    def start(self, folder: object, poll_every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def start(
+        self, folder: object, poll_every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Go on from the saved progress. Without ``poll_every``, stop once the folder is drained."""
+        self.prepare()
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         # Spark would ignore a file that is a week older than the newest one it has seen.
         options["maxFileAge"] = "36500d"
         return (
             self.source(self.warehouse.spark, str(folder), options)
             .writeStream.foreachBatch(self.offer)
-            .option("checkpointLocation", str(self.warehouse.root / "streams" / self.name))
+            .option("checkpointLocation", str(self.warehouse.root / "_streams" / self.name))
             .trigger(**({"processingTime": poll_every} if poll_every else {"availableNow": True}))
             .start()
         )
@@ -70,3 +80,16 @@ class Consumer(ABC):
         if not batch.is_in(self.table):
             with self.warehouse.log.step(f"streaming a batch of {self.name}"):
                 self.apply(batch)
+                self.table.compact()
+
+    def stored_like(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The table's rows that agree with one of ``rows`` in ``keys``, and perhaps a few more.
+
+        ``keys`` include the partition day. Only rows that are late for a stored day are looked up,
+        by hash, so those days are scanned but normally not shuffled.
+        """
+        (day,), key_hash = self.table.spec.partition_by, F.xxhash64(*keys).alias("_hash")
+        late = rows.where(is_one_of(day, self.table.days()))
+        per_day = dict(late.groupBy(day).count().collect())
+        stored, wanted = self.table.read(per_day).select("*", key_hash), late.select(key_hash).distinct()
+        return join_lookup(stored, wanted, ["_hash"], "left_semi", size=sum(per_day.values())).drop("_hash")

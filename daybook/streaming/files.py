@@ -16,6 +16,7 @@ from daybook.sources.deliveries import LINE_ORDER, DeliveredFiles, scan_text
 from daybook.sources.feeds import ACCOUNT_FEED, POSTING_FEED, Feed
 from daybook.sources.validation import check_files
 from daybook.storage.paths import SharedPath
+from daybook.storage.scratch import checkpoint
 from daybook.storage.warehouse import Warehouse
 from daybook.streaming.consumer import Batch, Consumer
 
@@ -42,7 +43,8 @@ class FileConsumer(Consumer):
         return scan_text(spark.readStream.options(**options), SharedPath(spark, folder), self.feed)
 
     def apply(self, batch: Batch) -> None:
-        files = check_files(DeliveredFiles.of_text(batch.rows), self.feed)
+        # Spark cleans up old checkpoints, whereas staged tables would pile up while the stream runs.
+        files = check_files(DeliveredFiles.of_text(batch.rows), self.feed, keep=checkpoint)
         file_log = self.warehouse.table(FILE_LOG)
         if not batch.is_in(file_log):
             file_log.append(file_log_rows(files, self.feed, f"{self.name} {batch.number}"), batch.marks)

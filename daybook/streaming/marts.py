@@ -1,23 +1,26 @@
-"""Keep turnover, closing balances and Form 101 current as postings arrive."""
+"""Keep turnover, closing balances and Form 101 current as postings arrive.
+
+The ledger's other tables are taken to stand still while a stream runs. Roubles are always those
+of an account-day's whole sum, so rounding doesn't depend on how postings fall into batches.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from daybook.functions.money import totals
 from daybook.ledger import Ledger
-from daybook.operators.upsert import upsert_rows
-from daybook.parallel import run_together
+from daybook.operators.sets import stack
 from daybook.periods import Period, days_in
 from daybook.plans.balances import opening_balances
+from daybook.plans.legs import legs
 from daybook.plans.marts import Marts
-from daybook.plans.turnover import ACCOUNT_DAY, daily_sums, valued
-from daybook.schemas import BALANCE_MART, FORM101, REPORT_ROW, TURNOVER_AMOUNTS, TURNOVER_MART, TableSpec
+from daybook.plans.turnover import ACCOUNT_DAY, SUMS, daily_sums, rounding_differences, valued
+from daybook.schemas import BALANCE_MART, FORM101, REPORT_ROW, TURNOVER_MART, TableSpec
 from daybook.storage.scratch import checkpoint
 from daybook.storage.warehouse import Warehouse
 from daybook.streaming.consumer import Batch, Consumer
@@ -26,79 +29,82 @@ CLOSING_BALANCES = BALANCE_MART.like("dm_closing_balance_f", key=tuple(ACCOUNT_D
 RUNNING_FORM101 = FORM101.like("dm_f101_running_f", key=REPORT_ROW, partition_by=())
 
 
-@dataclass(frozen=True)
-class RunningTotals:
-    """A table of sums that ``compute`` derives from the marts of a period.
-
-    Such sums are linear in turnover. So the table starts from the opening balances alone, and
-    each batch adds what ``compute`` makes of the batch's change of turnover.
-    """
+class TurnoverStream(Consumer):
+    """Adds each batch to the days of the turnover mart that it touches."""
 
-    spec: TableSpec
-    period: Period
-    compute: Callable[[Marts], DataFrame]
+    name = "turnover"
 
-    @classmethod
-    def closing_balances(cls, period: Period) -> RunningTotals:
-        """The balance of every account that is valid on the period's last day."""
-        return cls(CLOSING_BALANCES, period, lambda marts: marts.balances([period.last]))
+    def __init__(self, ledger: Ledger, warehouse: Warehouse) -> None:
+        super().__init__(warehouse, warehouse.table(TURNOVER_MART))
+        self.ledger = ledger
 
-    @classmethod
-    def form101(cls, period: Period, chart: DataFrame, months: Sequence[Period]) -> RunningTotals:
-        """Form 101 for months of the period. A late posting restates its month and the later ones."""
-        return cls(RUNNING_FORM101, period, lambda marts: marts.form101(chart, months))
+    def apply(self, batch: Batch) -> None:
+        days = days_in(batch.rows, "oper_date")
+        sums = stack([legs(batch.rows), self.table.read(days)]).groupBy(*ACCOUNT_DAY).agg(*totals(*SUMS))
+        self.table.replace(valued(sums, self.ledger, Period.spanning(days)), days, batch.marks)
 
 
-class TurnoverStream(Consumer):
-    """Adds postings to the turnover mart, and the change of turnover to any ``totals``.
+class RunningTotals(Consumer):
+    """Keeps a table of sums, ``totals``, that ``compute`` derives from the marts of a period.
 
-    The ledger's other tables are taken to stand still while the stream runs.
+    Such sums are linear in turnover. So the table starts from the opening balances alone, and
+    each batch adds what ``compute`` makes of the batch's own turnover. No history is recomputed.
+    The only other state is the converted account-day sums so far, which rounding depends on.
     """
 
-    name = "turnover"
-
-    def __init__(self, ledger: Ledger, warehouse: Warehouse, totals: Sequence[RunningTotals] = ()) -> None:
-        super().__init__(warehouse, warehouse.table(TURNOVER_MART))
+    def __init__(self, ledger: Ledger, warehouse: Warehouse, spec: TableSpec, period: Period) -> None:
+        super().__init__(warehouse, warehouse.table(TURNOVER_MART.like(f"{self.name}_converted", namespace="state")))
+        self.totals = warehouse.table(spec)
         self.ledger = ledger
-        self.totals = totals
+        self.period = period
+
+    @abstractmethod
+    def compute(self, marts: Marts) -> DataFrame: ...
 
-    def start(self, folder: object, *args, **options) -> StreamingQuery:
-        for totals in self.totals:
-            table, period = self.warehouse.table(totals.spec), totals.period
-            if not table.exists():
-                opening = opening_balances(self.ledger, period.eve)
-                so_far = Marts(period, self.ledger.accounts, opening, self.table.read(period.days))
-                table.overwrite(totals.compute(so_far))
-        return super().start(folder, *args, **options)
+    def prepare(self) -> None:
+        if not self.totals.exists():
+            opening = opening_balances(self.ledger, self.period.eve)
+            idle = Marts(self.period, self.ledger.accounts, opening, TURNOVER_MART.empty(self.warehouse.spark))
+            self.totals.overwrite(self.compute(idle))
 
     def apply(self, batch: Batch) -> None:
-        days = days_in(batch.rows, "oper_date")
-        stored = self.table.read(days)
-        before = stored.selectExpr(*ACCOUNT_DAY, f"struct({', '.join(TURNOVER_AMOUNTS)}) AS old")
-        sums = (
-            daily_sums(batch.rows)
-            .join(before, ACCOUNT_DAY, "left")
-            .selectExpr(
-                *ACCOUNT_DAY,
-                "old",
-                *(f"{name} + coalesce(old.{name}, 0) AS {name}" for name in ("credit_amount", "debet_amount")),
-            )
-        )
-        # Roubles come from the day's whole sum, so rounding doesn't depend on the batches.
-        touched = checkpoint(valued(sums, self.ledger, Period.spanning(days)))
-        change = TURNOVER_MART.conform(
-            touched.selectExpr(
-                *ACCOUNT_DAY, *(f"{name} - coalesce(old.{name}, 0) AS {name}" for name in TURNOVER_AMOUNTS)
-            )
-        )
-        run_together(self.warehouse.spark, *(partial(self._add, totals, change, batch) for totals in self.totals))
-        self.table.replace(upsert_rows(stored, TURNOVER_MART.conform(touched), ACCOUNT_DAY), days, batch.marks)
-
-    def _add(self, totals: RunningTotals, change: DataFrame, batch: Batch) -> None:
-        spec, table = totals.spec, self.warehouse.table(totals.spec)
-        if batch.is_in(table):
-            return
-        accounts = self.ledger.accounts.join(change, "account_rk", "left_semi")
-        moved = totals.compute(Marts(totals.period, accounts, BALANCE_MART.empty(table.spark), change))
+        postings = batch.rows.where(self.period.holds("oper_date"))
+        sums = checkpoint(valued(daily_sums(postings), self.ledger, self.period))
+        converted = sums.where("rate IS NOT NULL")
+        if not batch.is_in(self.totals):
+            earlier = self.stored_like(converted, ACCOUNT_DAY)
+            self._add(TURNOVER_MART.conform(stack([sums, rounding_differences(earlier, converted)])), sums, batch)
+        self.table.append(converted, batch.marks)
+
+    def _add(self, turnover: DataFrame, posted: DataFrame, batch: Batch) -> None:
+        spec = self.totals.spec
+        accounts = self.ledger.accounts.join(posted.select("account_rk").distinct(), "account_rk", "left_semi")
+        moved = self.compute(Marts(self.period, accounts, BALANCE_MART.empty(self.warehouse.spark), turnover))
+        # Plain sums, because a balance of unknown type must stay null.
         sums = (F.expr(f"sum({name}) AS {name}") for name in spec.value_columns)
-        table.overwrite(table.read().unionByName(moved).groupBy(*spec.key).agg(*sums), batch.marks)
+        self.totals.overwrite(self.totals.read().unionByName(moved).groupBy(*spec.key).agg(*sums), batch.marks)
+
+
+class BalanceStream(RunningTotals):
+    """The balance of every account that is valid on the period's last day."""
+
+    name = "closing_balances"
+
+    def __init__(self, ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
+        super().__init__(ledger, warehouse, CLOSING_BALANCES, period)
+
+    def compute(self, marts: Marts) -> DataFrame:
+        return marts.balances([self.period.last])
+
+
+class Form101Stream(RunningTotals):
+    """Form 101 for some months of the period. A late posting restates its month and the later ones."""
+
+    name = "form101"
+
+    def __init__(self, ledger: Ledger, warehouse: Warehouse, period: Period, months: Sequence[Period]) -> None:
+        super().__init__(ledger, warehouse, RUNNING_FORM101, period)
+        self.months = months
+
+    def compute(self, marts: Marts) -> DataFrame:
+        return marts.form101(self.ledger.chart, self.months)

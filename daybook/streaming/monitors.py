@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import day_of, each_day
 from daybook.functions.money import totals
-from daybook.operators.sets import old_and_new, stack, unseen
-from daybook.operators.skew import join_lookup, join_on
+from daybook.operators.sets import candidate_groups, old_and_new, stack, unseen
+from daybook.operators.skew import join_on
 from daybook.periods import ONE_DAY, Period, days_in
 from daybook.plans.legs import PostingDetails
-from daybook.plans.mirrors import MIRROR_KEY, TERMS, reversible, with_mirror_key
+from daybook.plans.mirrors import BOTH_WAYS, MIRROR_KEY, TERMS, reversible, with_mirror_key
 from daybook.schemas import DATE, LONG, MONEY, POSTINGS, RECEIVED_POSTINGS, TIME, Field, TableSpec
 from daybook.storage.scratch import checkpoint
 from daybook.storage.warehouse import Warehouse
@@ -64,7 +64,7 @@ class DistinctPostings(Consumer):
         super().__init__(warehouse, warehouse.table(DISTINCT_POSTINGS))
 
     def apply(self, batch: Batch) -> None:
-        seen = self.table.read(days_in(batch.rows, "oper_date"))
+        seen = self.stored_like(batch.rows, POSTINGS.columns)
         self.table.append(unseen(batch.rows, seen), batch.marks)
 
 
@@ -103,7 +103,7 @@ class DebitBursts(Consumer):
 
     name = "debit_bursts"
 
-    def __init__(self, warehouse: Warehouse, gap: timedelta) -> None:
+    def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(warehouse, warehouse.table(DEBIT_RUNS))
         self.gap = gap
 
@@ -150,7 +150,7 @@ class ReversalAlerts(Consumer):
 
     name = "reversal_alerts"
 
-    def __init__(self, warehouse: Warehouse, within: timedelta) -> None:
+    def __init__(self, warehouse: Warehouse, within: timedelta = timedelta(hours=72)) -> None:
         super().__init__(warehouse, warehouse.table(SEEN_ARRIVALS))
         self.alerts = warehouse.table(REVERSAL_ALERTS)
         self.within = within
@@ -158,23 +158,21 @@ class ReversalAlerts(Consumer):
 
     def apply(self, batch: Batch) -> None:
         arrivals = reversible(batch.rows).withColumn("received_on", day_of("received_at"))
-        offsets = range(-self._reach, self._reach + 1)
-        seen = self.table.read({day + ONE_DAY * n for day in days_in(arrivals, "received_on") for n in offsets})
-        new = checkpoint(unseen(arrivals, seen))
         if not batch.is_in(self.alerts):
-            self.alerts.append(self._new_pairs(old_and_new(seen, new)), batch.marks)
-        self.table.append(new, batch.marks)
+            offsets = range(-self._reach, self._reach + 1)
+            seen = self.table.read({day + ONE_DAY * n for day in days_in(arrivals, "received_on") for n in offsets})
+            self.alerts.append(self._new_pairs(old_and_new(seen, arrivals)), batch.marks)
+            self.alerts.compact()
+        self.table.append(arrivals, batch.marks)
 
     def _new_pairs(self, arrivals: DataFrame) -> DataFrame:
         """A pair is new if either of its postings is, so each is found in exactly one batch."""
-        arrivals = with_mirror_key(arrivals)
-        # Few terms occur in both directions. Only their postings are paired, and only by nearby days.
-        two_way = checkpoint(
-            arrivals.groupBy(*MIRROR_KEY)
-            .agg(F.expr("any(forward) AND any(NOT forward) AND any(is_new) AS two_way"))
-            .where("two_way")
+        arrivals = checkpoint(
+            candidate_groups(with_mirror_key(arrivals), MIRROR_KEY, having=f"{BOTH_WAYS} AND any(is_new)")
+            .groupBy(*SEEN_ARRIVALS.columns, *MIRROR_KEY, "forward")
+            .agg(F.expr("every(is_new) AS is_new"))
         )
-        arrivals = join_lookup(arrivals, two_way, MIRROR_KEY, "left_semi")
+        # Joining by day too keeps postings that are far apart in time from ever being compared.
         postings = arrivals.withColumn("day", each_day("received_on", F.date_add("received_on", self._reach)))
         mirrors = arrivals.selectExpr(
             *MIRROR_KEY,

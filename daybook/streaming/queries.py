@@ -17,7 +17,7 @@ from daybook.sources.archive import ArchivedDelivery
 from daybook.storage.warehouse import Warehouse
 from daybook.streaming.consumer import Consumer
 from daybook.streaming.files import AccountFileStream, PostingFileStream
-from daybook.streaming.marts import RunningTotals, TurnoverStream
+from daybook.streaming.marts import BalanceStream, Form101Stream, TurnoverStream
 from daybook.streaming.monitors import ArrivalMonitor, DebitBursts, DistinctPostings, ReversalAlerts
 from daybook.streaming.replay import replay_files, replay_postings
 
@@ -45,14 +45,16 @@ def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's quarter-end balance, kept current from the opening balances on."""
-    closing = _running_totals(spark, data_dir, RunningTotals.closing_balances(QUARTER))
-    return closing.drop("on_date")
+    stream = BalanceStream(Ledger.from_folder(spark, data_dir), Warehouse.temporary(spark), QUARTER)
+    _replay(stream, data_dir)
+    return stream.totals.read().drop("on_date")
 
 
 def stream_form101(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running Form 101 of each month of the quarter."""
-    totals = RunningTotals.form101(QUARTER, Ledger.from_folder(spark, data_dir).chart, MONTHS)
-    return _running_totals(spark, data_dir, totals).select(*schemas.REPORT_ROW, *schemas.MEASURES)
+    stream = Form101Stream(Ledger.from_folder(spark, data_dir), Warehouse.temporary(spark), QUARTER, MONTHS)
+    _replay(stream, data_dir)
+    return stream.totals.read().select(*schemas.REPORT_ROW, *schemas.MEASURES)
 
 
 def stream_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +85,6 @@ def stream_reversal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.alerts.read()
 
 
-def _running_totals(spark: SparkSession, data_dir: str, totals: RunningTotals) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
-    _replay(TurnoverStream(Ledger.from_folder(spark, data_dir), warehouse, [totals]), data_dir)
-    return warehouse.table(totals.spec).read()
-
-
 def _replay(stream: Consumer, data_dir: str) -> None:
     postings = Ledger.from_folder(stream.warehouse.spark, data_dir).postings
     replay_postings(stream, postings, cut_at=[FEBRUARY.first, MARCH.first])

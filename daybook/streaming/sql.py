@@ -39,7 +39,8 @@ STREAM_DEBIT_BURSTS = f"""
            {total("debet_amount")} AS debet_amount
     FROM (SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES)
                         OVER (PARTITION BY debet_account_rk ORDER BY received_at) AS burst
-          FROM (SELECT *, received_at - lag(received_at) OVER (PARTITION BY debet_account_rk ORDER BY received_at) AS pause
+          FROM (SELECT *, received_at - lag(received_at)
+                              OVER (PARTITION BY debet_account_rk ORDER BY received_at) AS pause
                 FROM ft_posting_f))
     GROUP BY debet_account_rk, burst HAVING count(*) >= 3"""
 

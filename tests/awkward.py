@@ -43,7 +43,8 @@ HOT_ACCOUNT = 7
 KNOWN = [-(2**63), -5, 0, *range(1, 37), 2**63 - 1]
 UNKNOWN = [900, 901]
 CURRENCIES = [1, 2, 3, 4]
-NUMBERS = ["30102810001", "30102840002", "40702810003", "40817", "00123456", "123", "123  9", "3О102", "+1234", "٣٠١٠٢", 'a,"b']
+NUMBERS = ["30102810001", "30102840002", "40702810003", "40817", "00123456"]
+NUMBERS += ["123", "123  9", "3О102", "+1234", "٣٠١٠٢", 'a,"b']
 TYPES = ["А"] * 6 + ["П"] * 6 + ["A", "п", " "]
 AMOUNTS = [None, "0", "-17.5", "0.00000001", "100", "100", "250.75", "1234567.89012345", "9876543210.00000005"]
 
@@ -85,12 +86,17 @@ BAD_POSTING_HEADERS = [
 ]
 
 
+def arrow_table(spec: schemas.TableSpec, rows: list) -> pa.Table:
+    """Rows are tuples or dictionaries."""
+    schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in spec.fields])
+    records = [row if isinstance(row, dict) else dict(zip(spec.columns, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
+
+
 def write_tables(folder: Path, rows: dict[str, list]) -> Path:
-    """Write every table; rows are tuples or dictionaries, and a table without any is empty."""
+    """Write every table; one without rows is empty."""
     for spec in TABLES:
-        schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in spec.fields])
-        records = [row if isinstance(row, dict) else dict(zip(spec.columns, row)) for row in rows.get(spec.name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{spec.name}.parquet")
+        pq.write_table(arrow_table(spec, rows.get(spec.name, [])), folder / f"{spec.name}.parquet")
     return folder
 
 
@@ -142,7 +148,7 @@ class AwkwardBank:
     def versions(self, accounts: list[int], most: int) -> list[tuple]:
         rows = []
         for account in accounts:
-            facts = [self.pick(NUMBERS), self.pick(TYPES), self.pick(CURRENCIES), self.pick(["810", "643", "840", "81"])]
+            facts = list(map(self.pick, [NUMBERS, TYPES, CURRENCIES, ["810", "643", "840", "81"]]))
             for number in range(self.random.randint(most // 2, most)):
                 start = self.day(-400, -1) if number == 0 and self.random.random() < 0.8 else self.day()
                 soon = start + timedelta(days=self.random.randint(-3, 12))
@@ -160,7 +166,7 @@ class AwkwardBank:
 
     def currencies(self) -> list[tuple]:
         return [
-            (currency, self.day(-50, 40), self.pick([None, self.day()]), self.pick(["036", None]), self.pick(["€˜é", " X"]))
+            (currency, self.day(-50, 40), *map(self.pick, [[None, self.day()], ["036", None], ["€˜é", " X"]]))
             for currency in CURRENCIES[1:] * 2
         ]
 
@@ -188,7 +194,8 @@ class AwkwardBank:
     def inbound_lines(self) -> list[tuple]:
         header = "oper_date;credit_account_rk;debet_account_rk;credit_amount;debet_amount"
         odd_but_good = ["", '"1-4-2018";-0;007;0.000000005;""', f"02-04-2018;1;2;-0.000000014{'9' * 60};{'0' * 60}1"]
-        files = [("ft_posting_f", [header, *odd_but_good]), ("FT_POSTING_F", ["x", "", '""', "1"]), ("md_currency_d", ["x"])]
+        files = [("ft_posting_f", [header, *odd_but_good])]
+        files += [("FT_POSTING_F", ["x", "", '""', "1"]), ("md_currency_d", ["x"])]
         files += [("ft_posting_f", [header, "1-4-2018;1;2;3;4", line]) for line in BAD_POSTING_LINES]
         files += [("ft_posting_f", [bad_header, "1-4-2018;1;2"]) for bad_header in BAD_POSTING_HEADERS]
         for _ in range(4):
@@ -218,7 +225,7 @@ class AwkwardBank:
 
     def report_lines(self) -> list[tuple]:
         def row() -> tuple:
-            month = self.pick([(date(2017, 7, 1), date(2017, 7, 31)), (date(2017, 8, 1), date(2017, 8, 31)), (None, None)])
+            month = self.pick([*((date(2017, month, 1), date(2017, month, 31)) for month in (7, 8)), (None, None)])
             names = self.pick(["А", None]), self.pick(["00123", '1,"  ']), self.pick(["А", "П", "A"])
             return (*month, *names, *(self.pick([None, Decimal(0), Decimal(0), self.amount()]) for _ in range(24)))
 
@@ -226,11 +233,13 @@ class AwkwardBank:
         for branch, sizes in ((1, [20, 20, 20]), (2, [15, 0]), (3, [12]), (4, [9, 9])):
             shared = [row() for _ in range(5)]
             for size in sizes:
-                files.append((branch, self._file(feeds.REPORT_FEED, (shared * 2 + [row() for _ in range(10)])[:size])[1]))
+                _, lines = self._file(feeds.REPORT_FEED, (shared * 2 + [row() for _ in range(10)])[:size])
+                files.append((branch, lines))
         return self._lines([*files, (4, ["chapter", "АБ"])])
 
     def log(self) -> list[tuple]:
-        forms = ["Start {}", " {}  has started", "End  {} ", "{} successfully completed", "{} has completed successfully"]
+        forms = ["Start {}", " {}  has started"]
+        forms += ["End  {} ", "{} successfully completed", "{} has completed successfully"]
         steps = ["load"] * 6 + ["Load", "End day", "has started", "a\tb", "line\nbreak", ""]
         return [
             (

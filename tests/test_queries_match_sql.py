@@ -53,8 +53,8 @@ SETTINGS = {
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "case" in metafunc.fixturenames:
         exhaustive = metafunc.config.getoption("exhaustive")
-        cases = [(setting, name) for setting, (*_, names) in SETTINGS.items() for name in (CASES if exhaustive else names)]
-        metafunc.parametrize("case", cases, ids="-".join)
+        chosen = {setting: CASES if exhaustive else names for setting, (*_, names) in SETTINGS.items()}
+        metafunc.parametrize("case", [(setting, name) for setting in chosen for name in chosen[setting]], ids="-".join)
 
 
 def compare(name: str, spark, data_dir: str) -> None:
