@@ -13,13 +13,15 @@ from daybook.catalog import all_queries
 from daybook.controls.run_log import steps_to_restart
 from daybook.jobs import exchange, load, month_end, restate, resumable
 from daybook.jobs.marts import MartBuilder
+from daybook.ledger import Ledger
 from daybook.periods import Period
 from daybook.plans.rates import RateOverlap
 from daybook.settings import start_session
+from daybook.sources.archive import ArchivedDelivery
 from daybook.sources.deliveries import FolderDelivery
 from daybook.sources.feeds import DETAIL_FEEDS, POSTING_FEED
 from daybook.storage.warehouse import Warehouse
-from daybook.streaming import files, marts, monitors
+from daybook.streaming import files, marts, monitors, replay
 from daybook.streaming.consumer import Consumer
 
 # The exit status of a load that went through but had to refuse files.
@@ -82,6 +84,18 @@ def _adopt(args: Namespace) -> None:
     _warehouse(args).adopt(args.data)
 
 
+@_command("restore-files", "data", "output")
+def _restore_files(args: Namespace) -> None:
+    """Turn a delivery that was archived as line tables back into a folder of CSV files."""
+    ArchivedDelivery(start_session(), args.data).restore(DETAIL_FEEDS, args.output)
+
+
+@_command("quarantine", "warehouse", "input")
+def _quarantine(args: Namespace) -> None:
+    """Store a delivery's bad lines in quarantined_lines, without loading anything."""
+    load.quarantine(_warehouse(args), _delivery(args))
+
+
 @_command("load", "warehouse", "input", "table", "resume")
 def _load(args: Namespace) -> int:
     """Load delivered CSV files: refill the postings and upsert the other tables."""
@@ -171,6 +185,16 @@ def _watch(args: Namespace) -> None:
     _STREAMS[args.stream](_warehouse(args)).start(args.input, args.poll_every).awaitTermination()
 
 
+@_command("replay", "warehouse", "data", "stream")
+def _replay(args: Namespace) -> None:
+    """Backfill a streaming job's tables from stored history."""
+    consumer = _STREAMS[args.stream](_warehouse(args))
+    if isinstance(consumer, files.FileConsumer):
+        replay.replay_files(consumer, ArchivedDelivery(start_session(), args.data), instalments=1)
+    else:
+        replay.replay_postings(consumer, Ledger.from_folder(start_session(), args.data).postings, cut_at=[])
+
+
 @_command("watch-balances", "warehouse", "input", "first", "last", "poll-every")
 def _watch_balances(args: Namespace) -> None:
     """Keep a period's closing balances current from a stream of postings."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from daybook.jobs.load import LoadResult, check_and_record
 from daybook.schemas import FORM101, FORM101_COPY
-from daybook.sources.csv_export import export_csv
+from daybook.sources.csv_export import export_csv, read_export
 from daybook.sources.deliveries import FolderDelivery
 from daybook.sources.feeds import REPORT_FEED
 from daybook.storage.warehouse import Warehouse
@@ -29,3 +29,14 @@ def import_form101(warehouse: Warehouse, folder: object) -> LoadResult:
         _, files = check_and_record(warehouse, delivered, REPORT_FEED)
         copy.append(files.rows)
     return LoadResult(FORM101_COPY.name, files, before, copy.read())
+
+
+def import_own_export(warehouse: Warehouse, folder: object) -> None:
+    """Append what ``export_form101`` wrote to the copy, whole or not at all.
+
+    The limits on delivered text don't apply, since the copy must equal the report whatever that holds.
+    """
+    copy = warehouse.table(FORM101_COPY)
+    with warehouse.log.step(f"importing into {FORM101_COPY.name}"):
+        copy.create()
+        copy.append(read_export(warehouse.spark, FORM101, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from daybook.jobs.exchange import export_form101, import_form101
+from daybook.jobs.exchange import export_form101, import_own_export
 from daybook.jobs.load import load_all
 from daybook.jobs.marts import MartBuilder
 from daybook.periods import Period
@@ -22,4 +22,4 @@ def close_month(warehouse: Warehouse, delivery: Delivery, report_date: date, exp
     with warehouse.log.step(f"building the marts for {period}"):
         MartBuilder(warehouse.ledger(), warehouse).build(period.eve, period, [report_date])
     export_form101(warehouse, export_folder)
-    import_form101(warehouse, export_folder)
+    import_own_export(warehouse, export_folder)

@@ -128,7 +128,9 @@ JOB_EXPORT_FORM101 = f"""
     SELECT {", ".join(f"nullif({name}::VARCHAR, '') AS {name}" for name in schemas.FORM101.columns)}
     FROM {QUARTER_REPORTS}"""
 
-JOB_FILES_TO_REPORT = f"{_after_load(loaded(feeds.POSTING_FEED))} SELECT * FROM {report(_APRIL, [_APRIL], _LOADED)}"
+JOB_FILES_TO_REPORT = f"""{_after_load(loaded(feeds.POSTING_FEED))}
+    SELECT * REPLACE (nullif(chapter, '') AS chapter, nullif(characteristic, '') AS characteristic)
+    FROM {report(_APRIL, [_APRIL], _LOADED)}"""
 
 LATE_POSTING_RESTATEMENT = f"""
     SELECT on_date, account_rk, o.balance_out AS old_balance_out, n.balance_out AS new_balance_out,

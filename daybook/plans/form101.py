@@ -108,14 +108,16 @@ def place_in_chart(rows: DataFrame, chart: DataFrame) -> DataFrame:
 
 
 def form101(accounts: DataFrame, chart: DataFrame, figures: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """The report's rows for any number of periods, from ``account_figures``.
+    """The report's rows for any number of periods, from one or more rows of figures for each account.
 
     An account counts once for each of its versions that overlaps the period, times each chart
     row of its ledger account. Pass ``latest_versions`` and ``latest_chart`` to count it once.
     """
-    # Accounts shrink to ledger accounts before they meet the chart, which is skewed by nature.
+    versions, key = versions_by_period(accounts, periods), [*PERIOD, "account_rk"]
+    # The bare versions give idle accounts their rows. Accounts then shrink to ledger accounts
+    # before they meet the chart, a join that would be skewed by nature.
     by_ledger = (
-        reported_versions(accounts, figures, periods)
+        stack([figures.selectExpr(*key, *FIGURES).join(versions, key), versions])
         .groupBy(*PERIOD, ledger_prefix().alias("account_number"), "char_type", is_rouble().alias("rouble"))
         .agg(*totals(*FIGURES))
     )

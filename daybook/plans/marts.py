@@ -47,6 +47,12 @@ class Marts:
 
     def figures(self, periods: Sequence[Period]) -> DataFrame:
         """What ``account_figures`` makes of stored marts, in one pass over the turnover."""
+        return summed_by_account(self._figure_parts(periods))
+
+    def form101(self, chart: DataFrame, periods: Sequence[Period]) -> DataFrame:
+        return form101(self.accounts, chart, self._figure_parts(periods), periods)
+
+    def _figure_parts(self, periods: Sequence[Period]) -> DataFrame:
         # No report tells the days between two of its balance days apart, so they are summed first.
         limits = " ".join(f"WHEN on_date <= DATE '{day}' THEN DATE '{day}'" for day in sorted(balance_days(periods)))
         runs = balances.account_runs(self.accounts, self.period)
@@ -59,10 +65,7 @@ class Marts:
                 *totals("debet_amount_rub", "credit_amount_rub", "balance_out_rub"),
             )
         )
-        return summed_by_account(with_figures(entries, self.period.eve, periods))
-
-    def form101(self, chart: DataFrame, periods: Sequence[Period]) -> DataFrame:
-        return form101(self.accounts, chart, self.figures(periods), periods)
+        return with_figures(entries, self.period.eve, periods)
 
     def _entries(self) -> DataFrame:
         return balances.balance_entries(self.turnover, self.opening, self.period)

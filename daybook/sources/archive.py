@@ -62,15 +62,15 @@ class ArchivedDelivery:
             f"CAST({content} AS binary) AS line_bytes",
         )
 
-    def restore(self, wanted: Iterable[Feed]) -> SharedPath:
-        """Write the feeds' files to a new delivery folder, long ones in several parts."""
+    def restore(self, wanted: Iterable[Feed], to: object | None = None) -> SharedPath:
+        """Write the feeds' files to a new folder, by default a temporary one. Long ones get several parts."""
         lines = stack(map(self.lines, wanted))
         # A reader would split a line at an inner line break and skip a byte order mark, and so
         # pass a bad line. Byte 0x81, undefined in every feed's encoding, keeps such a line bad.
         as_latin = F.decode("line_bytes", "ISO-8859-1")
         unwritable = F.when(F.col("line_no") == 1, r"[\r\n]|\A\xEF\xBB\xBF").otherwise(r"[\r\n]")
         content = F.encode(F.regexp_replace(as_latin, unwritable, F.lit("\x81")), "ISO-8859-1")
-        folder = scratch_folder(self._spark, "delivery") / "files"
+        folder = SharedPath(self._spark, to or scratch_folder(self._spark, "delivery") / "files")
         (
             lines.repartitionByRange("file_name", "line_no")
             .sortWithinPartitions("file_name", "line_no")

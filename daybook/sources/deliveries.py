@@ -29,8 +29,10 @@ LINE_ORDER = ("file_id", "file_name", "line_no")
 # names of the folders it writes.
 _ENTRY_NAME = "substring_index(split(regexp_replace(path, '^[^/]*(//[^/]*)?/', ''), '/')[depth], '=', -1)"
 
-# All digits of the name as one number; a minus counts only after an underscore.
-_NUMBER_IN_NAME = "coalesce(try_cast(regexp_replace(file_name, '[^0-9-]|(?<!_)-', '') AS bigint), 0)"
+# All digits of the name as one number or, if they are too many, those after the last underscore.
+# A minus counts only directly after an underscore.
+_DIGITS = "try_cast(regexp_replace({}, '[^0-9-]|(?<=[^_])-', '') AS bigint)".format
+_NUMBER_IN_NAME = f"""coalesce({_DIGITS("file_name")}, {_DIGITS("substring_index(file_name, '_', -1)")}, 0)"""
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,7 @@ UNKNOWN = [900, 901]
 CURRENCIES = [1, 2, 3, 4]
 NUMBERS = ["30102810001", "30102840002", "40702810003", "40817", "00123456"]
 NUMBERS += ["123", "123  9", "3О102", "+1234", "٣٠١٠٢", 'a,"b']
-TYPES = ["А"] * 6 + ["П"] * 6 + ["A", "п", " "]
+TYPES = ["А"] * 9 + ["П"] * 9 + ["A", "п", " ", "", "А\r\n"]
 AMOUNTS = [None, "0", "-17.5", "0.00000001", "100", "100", "250.75", "1234567.89012345", "9876543210.00000005"]
 
 BAD_POSTING_LINES = [
@@ -194,6 +194,7 @@ class AwkwardBank:
     def inbound_lines(self) -> list[tuple]:
         header = "oper_date;credit_account_rk;debet_account_rk;credit_amount;debet_amount"
         odd_but_good = ["", '"1-4-2018";-0;007;0.000000005;""', f"02-04-2018;1;2;-0.000000014{'9' * 60};{'0' * 60}1"]
+        odd_but_good += ["1-1-0001;1;2;3;4", "10-10-1582;1;2;3;4", "31-12-9999;1;2;3;4"]
         files = [("ft_posting_f", [header, *odd_but_good])]
         files += [("FT_POSTING_F", ["x", "", '""', "1"]), ("md_currency_d", ["x"])]
         files += [("ft_posting_f", [header, "1-4-2018;1;2;3;4", line]) for line in BAD_POSTING_LINES]
@@ -202,7 +203,7 @@ class AwkwardBank:
             files += [
                 self._file(feeds.POSTING_FEED, self.postings(30, last_day=125)),
                 self._file(feeds.BALANCE_FEED, self.balances([-1, 89, 89])[:25]),
-                self._file(feeds.ACCOUNT_FEED, self.versions(KNOWN[:3] + UNKNOWN[:1], 2) + self._contested_versions()),
+                self._file(feeds.ACCOUNT_FEED, self._delivered_versions()),
             ]
         files.append(self._file(feeds.ACCOUNT_FEED, [(NEW_YEAR, NEW_YEAR, 1, "1" * 21, "А", 1, "810")]))
         return self._lines(files)
@@ -250,8 +251,10 @@ class AwkwardBank:
             for log_id in self.random.sample(range(-(10**12), 10**12), 200)
         ]
 
-    def _contested_versions(self) -> list[tuple]:
-        return [(date(2018, 2, 10), self.day(), 12, self.pick(NUMBERS), "😀", 1, "036") for _ in range(2)]
+    def _delivered_versions(self) -> list[tuple]:
+        """Versions whose type fits into a file, and one key that every file sends twice."""
+        rows = [row for row in self.versions(KNOWN[:3] + UNKNOWN[:1], 2) if len(row[4]) == 1]
+        return rows + [(date(2018, 2, 10), self.day(), 12, self.pick(NUMBERS), "😀", 1, "036") for _ in range(2)]
 
     def _file(self, feed: feeds.Feed, rows: list) -> tuple[str, list[str]]:
         """A good file, with its columns shuffled and some optional ones left out."""
