@@ -12,7 +12,7 @@ from daybook.functions.accounts import ledger_prefix
 from daybook.functions.dates import each_day, month_of
 from daybook.operators.skew import join_lookup
 from daybook.periods import Period
-from daybook.plans.legs import DEBIT, PostingDetails, legs
+from daybook.plans.legs import DEBIT, legs, versions_lookup, with_account_facts
 from daybook.schemas import BYTES, DATE, Field, TableSpec
 from daybook.storage.scratch import checkpoint, stage
 
@@ -92,11 +92,10 @@ def debit_quantiles(postings: DataFrame, accounts: DataFrame, quantiles: Mapping
     each estimate into a real amount: of those that share its double, the one nearest in rank.
     """
     group = ["ledger_account", "currency_code"]
-    debits = stage(
-        PostingDetails(postings.where("debet_amount IS NOT NULL"), [DEBIT])
-        .add_version(accounts.withColumn("ledger_account", ledger_prefix()), group, "inner")
-        .rows.selectExpr(*(f"debet_{name} AS {name}" for name in (*group, "amount")))
-    ).withColumn("rough", F.expr("double(amount)"))
+    placing = versions_lookup(accounts.withColumn("ledger_account", ledger_prefix()), group, "inner")
+    debits = with_account_facts(postings.where("debet_amount IS NOT NULL"), placing, sides=[DEBIT])
+    debits = stage(debits.selectExpr(*(f"debet_{name} AS {name}" for name in (*group, "amount"))))
+    debits = debits.withColumn("rough", F.expr("double(amount)"))
     estimates = checkpoint(
         debits.groupBy(*group).agg(
             F.percentile_approx("rough", list(quantiles.values()), _QUANTILE_ACCURACY).alias("estimates")

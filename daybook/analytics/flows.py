@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.money import total
 from daybook.operators import graph
 from daybook.operators.skew import join_lookup
-from daybook.plans.legs import PostingDetails, posted_accounts
+from daybook.plans.legs import known_lookup, posted_accounts, with_account_facts
 from daybook.storage.scratch import checkpoint, stage
 
 _ENDS = ("debet_account_rk AS src", "credit_account_rk AS dst")
@@ -62,7 +62,7 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
 
 def trace_unknown_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The known accounts that money from unknown ones could have reached, how soon and how directly."""
-    flows = PostingDetails(_transfers(postings)).add_known(accounts).rows.where("credit_known")
+    flows = with_account_facts(_transfers(postings), known_lookup(accounts)).where("credit_known")
     flows = stage(flows.selectExpr(*_ENDS, "oper_date AS day", "debet_known").distinct())
     first_hop = flows.where("debet_known IS NULL").groupBy("dst").agg(F.min("day").alias("day"))
     reached = graph.earliest_arrivals(flows, first_hop.selectExpr("dst AS node", "day", "1 AS hops"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounts import ledger_prefix
 from daybook.operators.skew import join_lookup
-from daybook.plans.legs import PostingDetails
-from daybook.storage.scratch import checkpoint
+from daybook.plans.legs import known_lookup, versions_lookup, with_account_facts
+from daybook.storage.scratch import checkpoint, stage
 
 _PAIR = ["debet_ledger", "credit_ledger"]
 
@@ -41,9 +41,8 @@ def likely_credit_accounts(postings: DataFrame, accounts: DataFrame, before: dat
         F.desc("postings"), F.desc("last_paid"), "credit_account_rk"
     )
     return (
-        PostingDetails(pairs)
-        .add_known(accounts, "left_semi")
-        .rows.select("debet_account_rk", F.row_number().over(likeliest).alias("place"), "credit_account_rk")
+        with_account_facts(pairs, known_lookup(accounts, "left_semi"))
+        .select("debet_account_rk", F.row_number().over(likeliest).alias("place"), "credit_account_rk")
         .where(F.col("place") <= places)
     )
 
@@ -56,22 +55,18 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     where the pair has few. ``score`` is their sum.
     """
     pattern = [*_PAIR, *_TRAITS]
-    described = (
-        PostingDetails(postings)
-        .add_version(accounts.withColumn("ledger", ledger_prefix()), ["ledger"])
-        .rows.withColumns({name: F.expr(trait) for name, trait in _TRAITS.items()})
-    )
+    ledgers = versions_lookup(accounts.withColumn("ledger", ledger_prefix()), ["ledger"])
+    traits = {name: F.expr(trait) for name, trait in _TRAITS.items()}
+    described = stage(with_account_facts(postings, ledgers).withColumns(traits))
     # Everything is learned from this table, whose size depends on the chart and not on the postings.
     patterns = checkpoint(described.groupBy(*pattern).count())
     size, everything = patterns.agg(F.count("*"), F.expr("coalesce(sum(count), 1)")).first()
 
-    margins = {"n_pair": _PAIR}
+    counted = patterns.withColumn("n_pair", F.sum("count").over(Window.partitionBy(*_PAIR)))
     for trait in _TRAITS:
-        margins |= {f"n_{trait}": [trait], f"n_pair_{trait}": [*_PAIR, trait]}
-    counted = patterns
-    for name, keys in margins.items():
-        margin = patterns.groupBy(*keys).agg(F.sum("count").alias(name))
-        counted = join_lookup(counted, margin, keys, size=size, nulls_match=True)
+        in_pair = F.sum("count").over(Window.partitionBy(*_PAIR, trait))
+        in_bank = patterns.groupBy(trait).agg(F.sum("count").alias(f"n_{trait}"))
+        counted = join_lookup(counted.withColumn(f"n_pair_{trait}", in_pair), in_bank, [trait], nulls_match=True)
 
     def surprise(trait: str) -> str:
         others = f"n_pair_{trait} - 1 + {_PRIOR_POSTINGS} * n_{trait} / {everything}"

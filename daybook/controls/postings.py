@@ -14,7 +14,7 @@ from daybook.operators.ordered import with_running_sum
 from daybook.operators.sets import candidate_groups
 from daybook.operators.skew import HotKeys, join_lookup
 from daybook.periods import Period
-from daybook.plans.legs import DEBIT, PostingDetails
+from daybook.plans.legs import DEBIT, with_roubles
 from daybook.plans.mirrors import BOTH_WAYS, MIRROR_KEY, TERMS, reversible, with_mirror_key
 from daybook.schemas import POSTINGS
 from daybook.storage.scratch import checkpoint
@@ -24,9 +24,8 @@ def double_entry(ledger: Ledger, tolerance_rub: Decimal | int = 1) -> DataFrame:
     """Each day's rouble debits against its credits, and the postings that don't balance."""
     gap = F.abs(F.col("debet_amount_rub") - F.col("credit_amount_rub"))
     return (
-        PostingDetails(ledger.postings)
-        .add_roubles(ledger)
-        .rows.withColumn("gap", gap)
+        with_roubles(ledger.postings, ledger)
+        .withColumn("gap", gap)
         .groupBy("oper_date")
         .agg(
             F.count("*").alias("postings"),
@@ -139,9 +138,8 @@ def audit_sample(ledger: Ledger, certain_from_rub: int, seed: int = 0) -> DataFr
     chance = F.expr(f"least(1D, double(amount_rub) / {certain_from_rub})")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *POSTINGS.columns), 11) / 2.0**53
     return (
-        PostingDetails(ledger.postings.where("debet_amount <> 0"), [DEBIT])
-        .add_roubles(ledger)
-        .rows.select(*POSTINGS.columns, F.abs("debet_amount_rub").alias("amount_rub"))
+        with_roubles(ledger.postings.where("debet_amount <> 0"), ledger, sides=[DEBIT])
+        .select(*POSTINGS.columns, F.abs("debet_amount_rub").alias("amount_rub"))
         .where(draw < chance)
         .distinct()
         .withColumn("weight", 1 / chance)

@@ -1 +1 @@
-"""Logged jobs that change a warehouse. Any scheduler can call them, and all are safe to rerun."""
+"""Logged jobs that change a warehouse. Any scheduler can call them, and rerun one that stopped."""

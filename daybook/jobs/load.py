@@ -19,7 +19,6 @@ from daybook.schemas import LONG, TEXT, TIME, Field, TableSpec
 from daybook.sources.deliveries import LINE_ORDER, LINES, DeliveredFiles, Delivery
 from daybook.sources.feeds import DETAIL_FEEDS, Feed
 from daybook.sources.validation import CheckedFiles, bad_lines, check_files
-from daybook.storage.journal import Journal
 from daybook.storage.table import Table
 from daybook.storage.warehouse import Warehouse
 
@@ -100,11 +99,10 @@ def load_all(warehouse: Warehouse, delivery: Delivery, resume: bool = False) ->
     A feed that fails does not hold up the others. With ``resume``, the last run is finished
     instead of a new one started: the tables that it already committed are skipped.
     """
-    runs = Journal(warehouse.root / "logs" / "load_runs")
+    runs = warehouse.runs("load")
     run = runs.last_number()
     if not (resume and run):
-        run += 1
-        runs.write(run, {"tables": [feed.name for feed in DETAIL_FEEDS]})
+        run = runs.add({"tables": [feed.name for feed in DETAIL_FEEDS]})
     with warehouse.log.step("loading the detail layer"):
         warehouse.create(feed.table for feed in DETAIL_FEEDS)
         pending = [feed for feed in DETAIL_FEEDS if warehouse.table(feed.table).marks().get(_RUN) != run]

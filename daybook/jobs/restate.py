@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -91,42 +91,55 @@ def apply_corrections(warehouse: Warehouse, delivery: Delivery) -> dict[str, Loa
 def refresh_after_delivery(
     warehouse: Warehouse, delivery: Delivery, period: Period, report_dates: Sequence[date]
 ) -> None:
-    """Apply corrections, then make the marts of a built period equal to a fresh build."""
+    """Apply corrections, then make the marts of a built period equal to a fresh build.
+
+    The state that the marts reflect is saved first. A rerun after a stop goes back to it, so
+    corrections that were loaded but not yet built are not overlooked.
+    """
+    runs = warehouse.runs("refresh")
+    run = runs.last()
+    if run is None or run["finished"]:
+        run = {"marts_reflect": warehouse.ledger_state(), "finished": False}
+        runs.add(run)
     with warehouse.log.step(f"refreshing the marts for {period}"):
-        before = warehouse.ledger()
-        added = apply_corrections(warehouse, delivery)[POSTINGS.name].files.rows
-        marts = MartBuilder(warehouse.ledger(), warehouse)
-        stale = _stale_days(marts, before, added, period)
-
-        if stale["opening"]:
-            marts.balances.replace(opening_balances(marts.ledger, period.eve), [period.eve])
-        marts.fill_turnover_days(stale["turnover"])
-        if moved := stale["opening"] + stale["turnover"] + stale["accounts"]:
-            marts.fill_balances(Period(min(moved), period.last))
-        first_change = min(moved + stale["chart"], default=date.max)
-        marts.fill_form101([day for day in report_dates if day > first_change])
-
-
-def _stale_days(marts: MartBuilder, before: Ledger, added: DataFrame, period: Period) -> dict[str, list[date]]:
-    """By cause, the days of the period on which something that the marts rest on changed."""
-    after = marts.ledger
-    first_day = F.lit(period.first)
-    recurrencied = changed_rows(account_currencies(before.balances), account_currencies(after.balances))
-    turnover_days = stack(
-        [
-            added.where(period.holds("oper_date")).selectExpr("oper_date AS on_date"),
-            changed_rates(before.rates, after.rates, period).select("on_date"),
-            marts.turnover.read(period.days).join(recurrencied, "account_rk", "left_semi").select("on_date"),
-        ]
-    )
-    openings = (opening_balances(ledger, period.eve) for ledger in (before, after))
+        apply_corrections(warehouse, delivery)
+        refresh_marts(warehouse, run["marts_reflect"], period, report_dates)
+    runs.add({"finished": True})
+
+
+def refresh_marts(
+    warehouse: Warehouse, built_from: Mapping[str, int], period: Period, report_dates: Sequence[date]
+) -> None:
+    """Recompute what the detail tables' changes since an earlier ``ledger_state`` reach."""
+    marts = MartBuilder(warehouse.ledger(), warehouse)
+    stale = _stale_days(marts, warehouse.ledger(built_from), period)
+    posting_days = warehouse.table(POSTINGS).days_changed_since(built_from[POSTINGS.name])
+    turnover_days = [
+        day for day in period.days if posting_days is None or day in posting_days or day in stale["valuation"]
+    ]
+
+    if stale["opening"]:
+        marts.balances.replace(opening_balances(marts.ledger, period.eve), [period.eve])
+    marts.fill_turnover_days(turnover_days)
+    if moved := stale["opening"] + turnover_days + stale["accounts"]:
+        marts.fill_balances(Period(min(moved), period.last))
+    first_change = min(moved + stale["chart"], default=date.max)
+    marts.fill_form101([day for day in report_dates if day > first_change])
+
+
+def _stale_days(marts: MartBuilder, before: Ledger, period: Period) -> dict[str, list[date]]:
+    """By cause, the days of the period on which something other than postings changed."""
+    after, first_day = marts.ledger, F.lit(period.first)
+    new_currencies = changed_rows(account_currencies(before.balances), account_currencies(after.balances))
+    revalued = [
+        changed_rates(before.rates, after.rates, period),
+        marts.turnover.read(period.days).join(new_currencies, "account_rk", "left_semi"),
+    ]
+    versions = changed_rows(before.accounts, after.accounts).where(overlaps(period))
     causes = {
-        "turnover": (turnover_days, F.col("on_date")),
-        "opening": (changed_rows(*openings), first_day),
-        "accounts": (
-            changed_rows(before.accounts, after.accounts).where(overlaps(period)),
-            F.greatest(START, first_day),
-        ),
+        "valuation": (stack(revalued), F.col("on_date")),
+        "opening": (changed_rows(*(opening_balances(ledger, period.eve) for ledger in (before, after))), first_day),
+        "accounts": (versions, F.greatest(START, first_day)),
         "chart": (changed_rows(before.chart, after.chart), first_day),
     }
     searches = (partial(days_in, rows.select(day.alias("day")), "day") for rows, day in causes.values())

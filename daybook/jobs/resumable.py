@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from daybook.functions.money import total
 from daybook.jobs.marts import MartBuilder
 from daybook.periods import Period
-from daybook.storage.journal import Journal
 
 # A mark of the balance mart, saved in the same commit as the days that it speaks of:
 # the opening day, and the last complete day of each run.
@@ -22,10 +21,7 @@ def build_balances(marts: MartBuilder, period: Period, days_per_commit: int = 31
 
     Whatever a stopped run wrote beyond that day was never committed and is never read.
     """
-    runs = Journal(marts.warehouse.root / "logs" / "mart_runs")
-    run_no = runs.last_number() + 1
-    runs.write(run_no, {"period": str(period)})
-
+    run_no = marts.warehouse.runs("balance").add({"period": str(period)})
     opening_day = str(period.eve)
     progress = marts.balances.marks().get(_PROGRESS)
     if progress is None or progress["opening_day"] != opening_day:

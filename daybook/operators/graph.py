@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.sets import stack
-from daybook.operators.skew import HotKeys, join_lookup
+from daybook.operators.skew import HotKeys, Lookup, join_lookup
 from daybook.storage.scratch import checkpoint, stage
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -86,7 +86,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
         scores = (
-            hubs.join(matrix, scores.hint("shuffle_hash"), "inner")
+            hubs.shuffle_join(matrix, Lookup(scores.hint("shuffle_hash"), size + 1, "inner"))
             .selectExpr("dst AS node", "to_pool AS is_pool", "score * share AS received")
             .groupBy("node", "is_pool")
             .agg(F.sum("received").alias("score"))
@@ -108,9 +108,8 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         frontier = reached.where("improved_at IS NOT NULL").select("node", "day", "improved_at")
         if not (size := frontier.count()):
             return reached.drop("improved_at")
-        offers = join_lookup(
-            edges, frontier, ["node"], "inner", size=size, hot=hubs, where=F.expr("edge_day >= day")
-        ).selectExpr("dst AS node", "edge_day AS new_day", "improved_at + 1 AS new_hops")
+        taken = hubs.join(edges, Lookup(frontier, size, "inner", F.expr("edge_day >= day")))
+        offers = taken.selectExpr("dst AS node", "edge_day AS new_day", "improved_at + 1 AS new_hops")
         reached = checkpoint(
             stack([reached.drop("improved_at"), offers])
             .groupBy("node")
@@ -152,7 +151,7 @@ def directed_triangles(edges: DataFrame, within: str) -> DataFrame:
     back = higher.where("NOT is_upward").selectExpr(within, "node AS src", "weights AS back")
     closed = edges
     for end, lists in (("dst", onward), ("src", back)):
-        closed = join_lookup(closed, lists, [within, end], "inner", size=size, hot=HotKeys(edges, [within, end]))
+        closed = HotKeys(edges, [within, end]).join(closed, Lookup(lists, size, "inner"))
     return closed.selectExpr(
         "*", "explode(array_intersect(map_keys(onward), map_keys(back))) AS third"
     ).selectExpr(
@@ -168,7 +167,6 @@ def _join_ends(edges: DataFrame, nodes: DataFrame, size: int, *shared: str) -> D
     facts = [name for name in nodes.columns if name not in ("node", *shared)]
     joined = edges
     for end in ("src", "dst"):
-        keys = [*shared, end]
         of_end = nodes.selectExpr(*shared, f"node AS {end}", *(f"{name} AS {end}_{name}" for name in facts))
-        joined = join_lookup(joined, of_end, keys, "inner", size=size, hot=HotKeys(edges, keys))
+        joined = HotKeys(edges, [*shared, end]).join(joined, Lookup(of_end, size, "inner"))
     return joined

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,21 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows for each key and at most ``size`` in all, and the terms of its join."""
+
+    table: DataFrame
+    size: int
+    how: str = "left"
+    where: Column | None = None
+    nulls_match: bool = False
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= BROADCAST_ROWS.of(self.table.sparkSession)
+
+
 class HotKeys:
     """The keys that have too many rows for one task. They are measured once, on first use."""
 
@@ -51,20 +67,32 @@ class HotKeys:
         """Separate the rows of ordinary keys from those of hot keys."""
         return self._match(rows, "left_anti"), self._match(rows, "left_semi")
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left", **options) -> DataFrame:
-        """Join with each hot key's rows dealt into pieces, and its lookup rows copied to all.
+    def join(self, rows: DataFrame, *lookups: Lookup) -> DataFrame:
+        """Broadcast the lookups that are small enough, and join the others by ``shuffle_join``."""
+        for small in (lookup for lookup in lookups if lookup.fits_broadcast):
+            rows = join_on(rows, F.broadcast(small.table), self.keys, small.how, small.where, small.nulls_match)
+        large = [lookup for lookup in lookups if not lookup.fits_broadcast]
+        return self.shuffle_join(rows, *large) if large else rows
+
+    def shuffle_join(self, rows: DataFrame, *lookups: Lookup) -> DataFrame:
+        """Deal each hot key's rows into pieces, copy its lookup rows to all, and shuffle the rows once.
 
         A row's piece depends only on its input partition, not on its values or its position.
         So exact copies are spread too, and a recomputed task deals its rows the same way.
         """
-        if not self:
-            return join_on(rows, lookup, self.keys, how, **options)
-        pieces = F.coalesce("_pieces", F.lit(1))
-        one_piece = F.pmod(F.spark_partition_id(), pieces)
-        every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-        dealt = self._match(rows, "left").withColumn("_piece", one_piece).drop("_pieces")
-        copied = self._match(lookup, "left").withColumn("_piece", every_piece).drop("_pieces")
-        return join_on(dealt, copied, [*self.keys, "_piece"], how, **options).drop("_piece")
+        keys = self.keys
+        if self:
+            keys = [*keys, "_piece"]
+            rows = self._with_piece(rows, "pmod(spark_partition_id(), coalesce(_pieces, 1))")
+        for lookup in lookups:
+            table = lookup.table
+            if self:
+                table = self._with_piece(table, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+            rows = join_on(rows, table, keys, lookup.how, lookup.where, lookup.nulls_match)
+        return rows.drop("_piece")
+
+    def _with_piece(self, rows: DataFrame, piece: str) -> DataFrame:
+        return self._match(rows, "left").withColumn("_piece", F.expr(piece)).drop("_pieces")
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return join_on(rows, F.broadcast(self._pieces), self.keys, how, nulls_match=True)
@@ -87,23 +115,18 @@ class HotKeys:
 
 def join_lookup(
     rows: DataFrame,
-    lookup: DataFrame,
+    table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     *,
     size: int | None = None,
-    hot: HotKeys | None = None,
-    **options,
+    where: Column | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join possibly skewed ``rows`` to a lookup table with few rows for each key.
+    """Join possibly skewed ``rows`` to a table with few rows for each key.
 
-    A lookup that is small enough is broadcast, so the rows are not shuffled at all. A larger
-    one is joined with the hot keys split. ``size`` is a known upper bound on the lookup's rows
-    and ``hot`` an earlier measurement of the keys; each spares a count. Further ``options`` are
-    those of ``join_on``.
+    A table that is small enough is broadcast, so the rows are not shuffled at all. A larger one
+    is joined with the hot keys split. The table is counted unless ``size`` bounds it.
     """
-    size = lookup.count() if size is None else size
-    if size <= BROADCAST_ROWS.of(rows.sparkSession):
-        return join_on(rows, F.broadcast(lookup), keys, how, **options)
-    hot = HotKeys(rows, keys) if hot is None else hot
-    return hot.join(rows, lookup, how, **options)
+    size = table.count() if size is None else size
+    return HotKeys(rows, keys).join(rows, Lookup(table, size, how, where, nulls_match))

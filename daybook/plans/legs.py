@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from daybook.functions.money import to_roubles
 from daybook.ledger import Ledger
 from daybook.operators.intervals import END, START, holds, without_overlaps
-from daybook.operators.skew import HotKeys, join_lookup, join_on
+from daybook.operators.skew import HotKeys, Lookup, join_lookup, join_on
 from daybook.periods import Period
 from daybook.plans.rates import account_currencies, daily_rates
 
@@ -54,50 +55,47 @@ def with_account_version(
     return join_on(account_days, pieces, ["account_rk"], how, holds("on_date")).drop(START, END)
 
 
-class PostingDetails:
-    """Adds facts about each side's account to single postings, as ``<side>_<name>`` columns.
+def versions_lookup(accounts: DataFrame, columns: Sequence[str], how: str = "left") -> Lookup:
+    """For ``with_account_facts``: ``columns`` of the latest-starting version that holds the day."""
+    return Lookup(without_overlaps(accounts, "account_rk", columns), 2 * accounts.count(), how)
+
+
+def known_lookup(accounts: DataFrame, how: str = "left") -> Lookup:
+    """For ``with_account_facts``: ``known``, which is true if the account has any version."""
+    return Lookup(accounts.selectExpr("account_rk", "true AS known").distinct(), accounts.count(), how)
 
-    Unlike daily sums, postings are skewed towards busy accounts, so these joins either
-    broadcast the account data or split the busy accounts.
-    """
 
-    def __init__(self, postings: DataFrame, sides: Sequence[str] = SIDES) -> None:
-        self.rows = postings
-        self._hot = {side: HotKeys(postings, [f"{side}_account_rk"]) for side in sides}
-        self._postings = postings
-
-    def add(self, facts: DataFrame, how: str = "left", size: int | None = None) -> PostingDetails:
-        """Join rows keyed by ``account_rk``; if they are versions, the one valid on the day."""
-        size = facts.count() if size is None else size
-        for side, hot in self._hot.items():
-            start, end = f"{side}_{START}", f"{side}_{END}"
-            on_the_day = holds("oper_date", start, end) if START in facts.columns else None
-            lookup = facts.toDF(*(f"{side}_{name}" for name in facts.columns))
-            self.rows = join_lookup(
-                self.rows, lookup, [f"{side}_account_rk"], how, size=size, hot=hot, where=on_the_day
-            ).drop(start, end)
-        return self
-
-    def add_version(self, accounts: DataFrame, columns: Sequence[str], how: str = "left") -> PostingDetails:
-        """Add ``columns`` of the latest-starting account version that holds the posting's day."""
-        pieces = without_overlaps(accounts, "account_rk", columns)
-        return self.add(pieces, how, size=2 * accounts.count())
-
-    def add_known(self, accounts: DataFrame, how: str = "left") -> PostingDetails:
-        """Add ``<side>_known``: true if the account has any version, else null."""
-        known = accounts.select("account_rk").distinct().selectExpr("*", "true AS known")
-        return self.add(known, how, size=accounts.count())
-
-    def add_roubles(self, ledger: Ledger) -> PostingDetails:
-        """Add ``<side>_amount_rub``: the leg's amount at its own account's rate of the day."""
-        self.add(account_currencies(ledger.balances))
-        rates = daily_rates(ledger.rates, Period.covering(self._postings, "oper_date"))
-        for side in self._hot:
-            currency = f"{side}_currency_rk"
-            of_side = rates.selectExpr(f"currency_rk AS {currency}", "on_date AS oper_date", "rate")
-            self.rows = (
-                self.rows.join(of_side, [currency, "oper_date"], "left")
-                .withColumn(f"{side}_amount_rub", to_roubles(f"{side}_amount", "rate"))
-                .drop(currency, "rate")
-            )
-        return self
+def with_account_facts(postings: DataFrame, *facts: Lookup, sides: Sequence[str] = SIDES) -> DataFrame:
+    """Add facts that are keyed by ``account_rk`` to single postings, as ``<side>_<name>`` columns.
+
+    Unlike daily sums, postings are skewed towards busy accounts. So the facts are broadcast, or
+    else the postings are shuffled once for each side with the busy accounts split.
+    """
+    rows = postings
+    for side in sides:
+        rows = HotKeys(postings, [f"{side}_account_rk"]).join(rows, *(_for_side(fact, side) for fact in facts))
+        rows = rows.drop(f"{side}_{START}", f"{side}_{END}")
+    return rows
+
+
+def with_roubles(postings: DataFrame, ledger: Ledger, *facts: Lookup, sides: Sequence[str] = SIDES) -> DataFrame:
+    """Add ``<side>_amount_rub``, each leg at its own account's rate of the day, and any ``facts``."""
+    currencies = account_currencies(ledger.balances)
+    rows = with_account_facts(postings, Lookup(currencies, currencies.count()), *facts, sides=sides)
+    rates = daily_rates(ledger.rates, Period.covering(postings, "oper_date"))
+    size = rates.count()
+    for side in sides:
+        currency = f"{side}_currency_rk"
+        of_side = rates.selectExpr(f"currency_rk AS {currency}", "on_date AS oper_date", "rate")
+        rows = (
+            join_lookup(rows, of_side, [currency, "oper_date"], size=size)
+            .withColumn(f"{side}_amount_rub", to_roubles(f"{side}_amount", "rate"))
+            .drop(currency, "rate")
+        )
+    return rows
+
+
+def _for_side(facts: Lookup, side: str) -> Lookup:
+    names = facts.table.columns
+    on_the_day = holds("oper_date", f"{side}_{START}", f"{side}_{END}") if START in names else None
+    return replace(facts, table=facts.table.toDF(*(f"{side}_{name}" for name in names)), where=on_the_day)

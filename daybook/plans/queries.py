@@ -18,7 +18,7 @@ from daybook.operators.skew import join_lookup
 from daybook.periods import Period
 from daybook.plans.balances import daily_balances, opening_balances
 from daybook.plans.form101 import account_figures, reported_versions
-from daybook.plans.legs import CREDIT, DEBIT, PostingDetails, legs, posted_accounts, with_account_version
+from daybook.plans.legs import CREDIT, DEBIT, legs, posted_accounts, with_account_version, with_roubles
 from daybook.plans.marts import Marts
 from daybook.plans.rates import RATE_KEY, RateOverlap, account_currencies, daily_rates
 from daybook.plans.turnover import ACCOUNT_DAY, account_turnover, daily_sums
@@ -178,8 +178,7 @@ def coalesce_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with the rouble value of both its legs."""
     ledger = Ledger.from_folder(spark, data_dir)
-    valued = PostingDetails(ledger.postings).add_roubles(ledger).rows
-    return valued.select(*POSTINGS.columns, "credit_amount_rub", "debet_amount_rub")
+    return with_roubles(ledger.postings, ledger).select(*POSTINGS.columns, "credit_amount_rub", "debet_amount_rub")
 
 
 def join_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

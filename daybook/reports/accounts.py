@@ -12,7 +12,7 @@ from daybook.functions.money import money, or_zero
 from daybook.ledger import Ledger
 from daybook.operators.intervals import holds, latest
 from daybook.operators.ordered import with_running_sum
-from daybook.operators.skew import HotKeys, join_lookup
+from daybook.operators.skew import HotKeys, Lookup, join_lookup
 from daybook.plans.form101 import latest_chart
 from daybook.plans.legs import legs
 
@@ -42,6 +42,5 @@ def statements(ledger: Ledger, opening_day: date) -> DataFrame:
     opening = ledger.balances.where(F.col("on_date") == opening_day).select("account_rk", "balance_out")
     terms = latest(ledger.accounts, ["account_rk"], ["char_type"]).join(opening, "account_rk", "left")
     balance_after = money(or_zero("balance_out") + balance_change("char_type", "running_sum"))
-    return join_lookup(running, terms, ["account_rk"], size=ledger.accounts.count(), hot=hot).select(
-        *lines.columns, balance_after.alias("balance_after")
-    )
+    with_terms = hot.join(running, Lookup(terms, ledger.accounts.count()))
+    return with_terms.select(*lines.columns, balance_after.alias("balance_after"))

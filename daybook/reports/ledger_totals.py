@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounts import ledger_prefix
 from daybook.functions.dates import month_of
-from daybook.functions.money import total, totals
+from daybook.functions.money import money, total, totals
 from daybook.ledger import Ledger
-from daybook.operators.intervals import END, START
 from daybook.plans.balances import daily_balances
-from daybook.plans.legs import PostingDetails, with_account_version
+from daybook.plans.legs import versions_lookup, with_account_version, with_roubles
 from daybook.plans.marts import Marts
-from daybook.schemas import MONEY
+from daybook.storage.scratch import checkpoint
 
 _ROUBLE_SIDES = ("debet_amount_rub", "credit_amount_rub")
 
@@ -42,8 +41,8 @@ def daily_trial_balance(marts: Marts) -> DataFrame:
 
 def correspondence_matrix(ledger: Ledger) -> DataFrame:
     """How many postings, and how many roubles, went between each two ledger accounts each month."""
-    ledgers = ledger.accounts.select("account_rk", START, END, ledger_prefix().alias("ledger"))
-    postings = PostingDetails(ledger.postings).add_version(ledgers, ["ledger"]).add_roubles(ledger).rows
+    ledgers = versions_lookup(ledger.accounts.withColumn("ledger", ledger_prefix()), ["ledger"])
+    postings = with_roubles(ledger.postings, ledger, ledgers)
     return postings.groupBy(month_of("oper_date").alias("month"), "debet_ledger", "credit_ledger").agg(
         F.count("*").alias("postings"), *totals(*_ROUBLE_SIDES)
     )
@@ -70,9 +69,8 @@ def turnover_cube(marts: Marts) -> DataFrame:
 def top_accounts(marts: Marts, places: int) -> DataFrame:
     """The accounts with the largest monthly turnover in each ledger account, with their share."""
     group = ["month", "ledger_account"]
-    monthly = _monthly_turnover(marts, "inner").selectExpr(
-        *group, "account_rk", f"CAST({' + '.join(_ROUBLE_SIDES)} AS {MONEY}) AS turnover_rub"
-    )
+    both_sides = money(F.col("debet_amount_rub") + F.col("credit_amount_rub")).alias("turnover_rub")
+    monthly = checkpoint(_monthly_turnover(marts, "inner").select(*group, "account_rk", both_sides))
     # Spark applies a limit on row_number before the shuffle too, so a huge ledger account is fine.
     place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("turnover_rub"), "account_rk"))
     leaders = monthly.withColumn("place", place).where(F.col("place") <= places)

@@ -38,7 +38,10 @@ def export_csv(rows: DataFrame, spec: TableSpec, folder: object, single_file: bo
 def read_export(spark: SparkSession, spec: TableSpec, folder: object) -> DataFrame:
     """The exported cells as text, as another system would see them."""
     schema = ", ".join(f"{name} {TEXT}" for name in spec.columns)
-    files = SharedPath(spark, folder).glob(_export_files(spec))
+    source = SharedPath(spark, folder)
+    files = [(source / name).escaped() for name in source.names(_export_files(spec))]
+    if not files:
+        raise FileNotFoundError(f"no export of {spec.name} in {source}")
     return spark.read.csv(files, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
 
 

@@ -107,14 +107,15 @@ class FolderDelivery:
         spark = self._folder.spark
         if not self._folder.exists():
             raise FileNotFoundError(f"no delivery folder at {self._folder}")
-        if self._folder.last_name(feed.glob) is None:
+        paths = [(self._folder / name).escaped() for name in self._folder.names(feed.glob)]
+        if not paths:
             return DeliveredFiles(LINES.empty(spark), LINES.empty(spark))
-        return DeliveredFiles.of_text(scan_text(_with_fixed_splits(spark).read, self._folder, feed))
+        return DeliveredFiles.of_text(scan_text(_with_fixed_splits(spark).read, self._folder, paths))
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: SharedPath, feed: Feed) -> DataFrame:
-    """The undecoded lines of a feed's files, each with the split that it was read from."""
-    return reader.text(folder.glob(feed.glob), recursiveFileLookup=True).selectExpr(
+def scan_text(reader: DataFrameReader | DataStreamReader, folder: SharedPath, paths: str | list[str]) -> DataFrame:
+    """The undecoded lines of files within a delivery folder, each with the split that it was read from."""
+    return reader.text(paths, recursiveFileLookup=True).selectExpr(
         "CAST(value AS binary) AS line_bytes",
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",

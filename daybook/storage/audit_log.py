@@ -41,8 +41,7 @@ class AuditLog:
                 now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
                 # Another application may take the number first; then the next one is tried.
                 with suppress(FileExistsError):
-                    self._journal.write(log_id, dict(zip(LOG.columns, (log_id, message, now))))
-                    return log_id
+                    return self._journal.add(dict(zip(LOG.columns, (log_id, message, now))), log_id)
 
     @contextmanager
     def step(self, *names: str) -> Iterator[None]:
@@ -62,4 +61,4 @@ class AuditLog:
         folder = self._journal.folder
         if not self._journal.last_number():
             return LOG.empty(folder.spark)
-        return folder.spark.read.schema(LOG.ddl).json(folder.glob(""))
+        return folder.spark.read.schema(LOG.ddl).json(folder.escaped())

@@ -12,23 +12,36 @@ _PUBLISHING = Lock()
 
 
 class Journal:
-    """Each record appears in one rename, so a stopped job never leaves half of one."""
+    """Records count from 1 without gaps. Each appears in one rename, so none is ever half written."""
 
     def __init__(self, folder: SharedPath) -> None:
         self.folder = folder
+        self._seen = 0
 
     def last_number(self) -> int:
-        """The number of the newest record, or 0 if there is none."""
-        name = self.folder.last_name("[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of the newest record, or 0. Probing finds it without listing a long history."""
+        number, step = self._seen, 1
+        while step:
+            if self._file(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._seen = number
+        return number
+
+    def last(self) -> dict | None:
+        number = self.last_number()
+        return self.read(number) if number else None
 
     def read(self, number: int) -> dict:
         return json.loads(self._file(number).read_text())
 
-    def write(self, number: int, record: dict) -> None:
-        """Add a record; raises ``FileExistsError`` if another writer took the number."""
+    def add(self, record: dict, number: int | None = None) -> int:
+        """Write the next record; raises ``FileExistsError`` if another writer took its ``number``."""
+        number = number or self.last_number() + 1
         with _PUBLISHING:
             self._file(number).publish_text(json.dumps(record) + "\n")
+        return number
 
     def _file(self, number: int) -> SharedPath:
         return self.folder / f"{number:012d}.json"

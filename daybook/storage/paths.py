@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from functools import cached_property
 from uuid import uuid4
@@ -26,6 +27,10 @@ class SharedPath:
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._path.getParent().toString())
 
+    @property
+    def absolute(self) -> SharedPath:
+        return SharedPath(self.spark, self._files.makeQualified(self._path).toString())
+
     @property
     def depth(self) -> int:
         """How many names lie between the file system's root and the end of this path."""
@@ -37,21 +42,15 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def glob(self, pattern: str) -> str:
-        """A pattern below this folder, whose own name is matched literally."""
-        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._location)
-        return f"{literal}/{pattern}"
+    def escaped(self) -> str:
+        """The location for Spark's readers, which would take brackets and stars for a pattern."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self._location)
 
     def names(self, pattern: str) -> list[str]:
         """The matching entries, sorted, as paths relative to this folder."""
+        matches = self._files.globStatus(self._hadoop("Path")(f"{self.escaped()}/{pattern}")) or []
         levels = pattern.count("/") + 1
-        found = (match.getPath().toString() for match in self._matches(pattern))
-        return sorted("/".join(path.split("/")[-levels:]) for path in found)
-
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the matching entry that sorts last."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+        return sorted("/".join(match.getPath().toString().split("/")[-levels:]) for match in matches)
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -83,15 +82,16 @@ class SharedPath:
         self._files.deleteOnExit(self._path)
 
     def _move_over(self, target: SharedPath) -> None:
+        if self._files.getScheme() == "file":
+            # This leaves Hadoop's checksum file behind, which would make an edited file unreadable.
+            os.replace(self._path.toUri().getPath(), target._path.toUri().getPath())
+            return
         rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._settings)
         context.rename(self._path, target._path, options)
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._hadoop("Path")(self.glob(pattern))) or []
-
     def _hadoop(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
@@ -59,11 +60,14 @@ class Table:
     @classmethod
     def open(cls, folder: SharedPath) -> Table:
         """An existing table, with the declaration that it was last written with."""
-        commits = Journal(folder / "commits")
-        return cls(TableSpec.from_dict(commits.read(commits.last_number())["table"]), folder)
+        return cls(TableSpec.from_dict(Journal(folder / "commits").last()["table"]), folder)
+
+    def commit_number(self) -> int:
+        """Counts the table's changes, and so names its present state."""
+        return self._commits.last_number()
 
     def exists(self) -> bool:
-        return self._commits.last_number() > 0
+        return self.commit_number() > 0
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -74,23 +78,29 @@ class Table:
         """Make existing Parquet data the table's content, without copying or ever changing it."""
         if len(self.spec.partition_by) > 1:
             raise ValueError(f"{self.spec.name} is not partitioned by day, so it must be copied")
-        self._publish(Commit(self._commits.last_number(), adopted=location))
+        self._publish(Commit(self.commit_number(), adopted=SharedPath(self.spark, location).absolute.escaped()))
 
     def truncate(self) -> None:
         """Empty the table and forget its marks."""
-        self._publish(Commit(self._commits.last_number()))
+        self._publish(Commit(self.commit_number()))
 
     def marks(self) -> dict:
         return self._current().marks
 
     def days(self) -> list[date]:
         """The days that have been written to a table partitioned by day."""
-        names = {folder.rpartition("=")[2] for folder in self._current().folders}
-        return sorted(map(date.fromisoformat, names))
-
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The table as it is now. Naming ``partitions`` spares even the listing of the others."""
-        commit = self._current()
+        return _days_of(self._current().folders)
+
+    def days_changed_since(self, commit_number: int) -> list[date] | None:
+        """The days whose rows may differ from an earlier state, or None if that could be any."""
+        old, new = self._commit(commit_number), self._current()
+        if (old.adopted, old.replaced_days) != (new.adopted, new.replaced_days):
+            return None
+        return _days_of(set(old.folders) ^ set(new.folders))
+
+    def read(self, partitions: Iterable[Partition] | None = None, as_of: int | None = None) -> DataFrame:
+        """The table now, or ``as_of`` a commit. Naming ``partitions`` spares even the listing of the others."""
+        commit = self._current() if as_of is None else self._commit(as_of)
         folders = commit.folders
         if partitions is not None:
             partitions = list(partitions)
@@ -103,20 +113,20 @@ class Table:
 
     def overwrite(self, rows: DataFrame, marks: Mapping | None = None) -> None:
         """Make ``rows`` the whole content, and ``marks`` the only marks."""
-        number = self._commits.last_number()
+        number = self.commit_number()
         self._publish(Commit(number, self._write(rows)), marks)
 
     def append(self, rows: DataFrame, marks: Mapping | None = None) -> None:
-        """Add ``rows``; stored files are not touched. Appends without marks may run side by side."""
+        """Add ``rows``; stored files are not touched. Appends that share no mark may run side by side."""
         commit = self._current()
         written = self._write(rows)
         while True:
             try:
                 return self._publish(replace(commit, folders=commit.folders + written), marks)
             except ConcurrentWriteError:
-                if marks:
+                overtaken, commit = commit, self._current()
+                if any(commit.marks.get(name) != overtaken.marks.get(name) for name in marks or {}):
                     raise
-                commit = self._current()
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[Partition], marks: Mapping | None = None
@@ -133,12 +143,13 @@ class Table:
         self._publish(replace(commit, folders=kept + written, replaced_days=days), marks)
 
     def compact(self, max_folders: int = 32) -> None:
-        """Rewrite the partitions that many appends have scattered. Rows and marks stay the same."""
+        """Rewrite the partitions that many appends have scattered. It gives way to any other writer."""
         commit = self._current()
         counts = Counter(map(_partition_of, commit.folders))
         if scattered := {folder for folder in commit.folders if counts[_partition_of(folder)] > max_folders}:
             kept = [folder for folder in commit.folders if folder not in scattered]
-            self._publish(replace(commit, folders=kept + self._write(self._scan(sorted(scattered)))))
+            with suppress(ConcurrentWriteError):
+                self._publish(replace(commit, folders=kept + self._write(self._scan(sorted(scattered)))))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, which new readers no longer need."""
@@ -160,7 +171,7 @@ class Table:
         if not folders:
             return self.spec.empty(self.spark)
         reader = self.spark.read.schema(self.spec.ddl).option("basePath", str(self._data))
-        rows = reader.parquet(*map(self._data.glob, folders))
+        rows = reader.parquet(*((self._data / folder).escaped() for folder in folders))
         return rows.selectExpr(*self.spec.columns)
 
     def _scan_adopted(self, commit: Commit, days: list[Partition] | None) -> DataFrame:
@@ -182,17 +193,23 @@ class Table:
         }
 
     def _current(self) -> Commit:
-        number = self._commits.last_number()
+        return self._commit(self.commit_number())
+
+    def _commit(self, number: int) -> Commit:
         return Commit(**self._commits.read(number)["content"]) if number else Commit()
 
     def _publish(self, content: Commit, marks: Mapping | None = None) -> None:
         """Commit ``content`` as the successor of the commit whose number it carries."""
         commit = replace(content, number=content.number + 1, marks={**content.marks, **(marks or {})})
         try:
-            self._commits.write(commit.number, {"table": asdict(self.spec), "content": asdict(commit)})
+            self._commits.add({"table": asdict(self.spec), "content": asdict(commit)}, commit.number)
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another job") from clash
 
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
+
+
+def _days_of(folders: Iterable[str]) -> list[date]:
+    return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in folders})

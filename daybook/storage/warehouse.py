@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.ledger import Ledger, table_path
 from daybook.schemas import DETAIL_TABLES, TableSpec
 from daybook.storage.audit_log import LOG, AuditLog
+from daybook.storage.journal import Journal
 from daybook.storage.paths import SharedPath
 from daybook.storage.scratch import scratch_folder
 from daybook.storage.table import Table
@@ -56,7 +57,15 @@ class Warehouse:
             self.table(spec).adopt(table_path(data_dir, spec))
         return self
 
-    def ledger(self) -> Ledger:
-        """The detail tables as they are now; later loads don't show in the result."""
-        tables = {spec: self.table(spec).read() for spec in DETAIL_TABLES}
-        return Ledger(tables.__getitem__)
+    def runs(self, job: str) -> Journal:
+        """Where a resumable job notes its runs."""
+        return Journal(self.root / "logs" / f"{job}_runs")
+
+    def ledger_state(self) -> dict[str, int]:
+        """The detail tables' commit numbers, by which ``ledger`` can return to this moment."""
+        return {spec.name: self.table(spec).commit_number() for spec in DETAIL_TABLES}
+
+    def ledger(self, state: Mapping[str, int] | None = None) -> Ledger:
+        """The detail tables as they are now, or were in an earlier ``state``. Later loads don't show."""
+        state = state or self.ledger_state()
+        return Ledger(lambda spec: self.table(spec).read(as_of=state[spec.name]))

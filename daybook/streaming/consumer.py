@@ -6,13 +6,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from daybook.functions.dates import is_one_of
 from daybook.operators.skew import join_lookup
 from daybook.schemas import RECEIVED_POSTINGS
+from daybook.storage.paths import SharedPath
 from daybook.storage.table import Table
 from daybook.storage.warehouse import Warehouse
 
@@ -53,21 +54,22 @@ class Consumer(ABC):
     def prepare(self) -> None:
         """Set up what must be stored before the first batch."""
 
-    def source(self, spark: SparkSession, folder: str, options: dict[str, object]) -> DataFrame:
+    def source(self, reader: DataStreamReader, folder: SharedPath) -> DataFrame:
         """By default, Parquet files of postings with their arrival time."""
-        reader = spark.readStream.schema(RECEIVED_POSTINGS.ddl).options(**options)
-        return reader.parquet(folder, recursiveFileLookup=True)
+        return reader.schema(RECEIVED_POSTINGS.ddl).parquet(folder.escaped(), recursiveFileLookup=True)
 
     def start(
         self, folder: object, poll_every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Go on from the saved progress. Without ``poll_every``, stop once the folder is drained."""
         self.prepare()
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        # Spark would ignore a file that is a week older than the newest one it has seen.
-        options["maxFileAge"] = "36500d"
+        spark = self.warehouse.spark
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return (
-            self.source(self.warehouse.spark, str(folder), options)
+            self.source(reader, SharedPath(spark, folder))
             .writeStream.foreachBatch(self.offer)
             .option("checkpointLocation", str(self.warehouse.root / "_streams" / self.name))
             .trigger(**({"processingTime": poll_every} if poll_every else {"availableNow": True}))

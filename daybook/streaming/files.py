@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from daybook.jobs.load import FILE_LOG, file_log_rows
 from daybook.operators.intervals import latest
@@ -39,8 +40,8 @@ class FileConsumer(Consumer):
     def store(self, lines: DataFrame, batch: Batch) -> None:
         """Commit the typed lines of the batch's accepted files."""
 
-    def source(self, spark: SparkSession, folder: str, options: dict[str, object]) -> DataFrame:
-        return scan_text(spark.readStream.options(**options), SharedPath(spark, folder), self.feed)
+    def source(self, reader: DataStreamReader, folder: SharedPath) -> DataFrame:
+        return scan_text(reader, folder, f"{folder.escaped()}/{self.feed.glob}")
 
     def apply(self, batch: Batch) -> None:
         # Spark cleans up old checkpoints, whereas staged tables would pile up while the stream runs.
@@ -48,6 +49,7 @@ class FileConsumer(Consumer):
         file_log = self.warehouse.table(FILE_LOG)
         if not batch.is_in(file_log):
             file_log.append(file_log_rows(files, self.feed, f"{self.name} {batch.number}"), batch.marks)
+            file_log.compact()
         self.store(files.rows, batch)
 
 

@@ -13,7 +13,7 @@ from daybook.functions.money import totals
 from daybook.operators.sets import candidate_groups, old_and_new, stack, unseen
 from daybook.operators.skew import join_on
 from daybook.periods import ONE_DAY, Period, days_in
-from daybook.plans.legs import PostingDetails
+from daybook.plans.legs import known_lookup, with_account_facts
 from daybook.plans.mirrors import BOTH_WAYS, MIRROR_KEY, TERMS, reversible, with_mirror_key
 from daybook.schemas import DATE, LONG, MONEY, POSTINGS, RECEIVED_POSTINGS, TIME, Field, TableSpec
 from daybook.storage.scratch import checkpoint
@@ -75,10 +75,10 @@ class ArrivalMonitor(Consumer):
 
     def __init__(self, accounts: DataFrame, warehouse: Warehouse) -> None:
         super().__init__(warehouse, warehouse.table(HOURLY_ARRIVALS))
-        self.accounts = accounts
+        self._known = known_lookup(accounts)
 
     def apply(self, batch: Batch) -> None:
-        postings = PostingDetails(batch.rows).add_known(self.accounts).rows
+        postings = with_account_facts(batch.rows, self._known)
         flags = postings.select(
             F.window("received_at", "1 hour").start.alias("window_start"),
             *(F.expr(f"bigint({condition}) AS {name}") for name, condition in _HOURLY_COUNTS.items()),

@@ -33,6 +33,14 @@ def test_export_spells_out_amounts_and_each_import_appends_them_unchanged(spark,
         assert_same_rows(rows_of(import_form101(warehouse, folder).after), REPORT * imports)
 
 
+def test_export_can_be_edited_before_it_is_imported(spark, warehouse, tmp_path):
+    export_csv(frame(spark, FORM101, REPORT[:1]), FORM101, tmp_path / "out")
+    exported = tmp_path / "out" / "dm_f101_round_f.csv"
+    exported.write_bytes(exported.read_bytes().replace(b",0.00000000,", b",1.5,"))
+
+    assert import_form101(warehouse, tmp_path / "out").after.first().balance_in_rub == Decimal("1.5")
+
+
 def test_smaller_export_replaces_a_larger_one(cramped, tmp_path):
     export_csv(frame(cramped, FORM101, REPORT * 20), FORM101, tmp_path)
     assert len(list(tmp_path.glob("*.csv"))) > 1

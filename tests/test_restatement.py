@@ -1,5 +1,7 @@
 """Corrections refresh only what they reach, and their effects can be traced to single lines."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from daybook.functions.money import totals
@@ -29,7 +31,7 @@ def loaded(spark, warehouse):
     return warehouse
 
 
-def test_late_posting_leaves_earlier_days_untouched(spark, loaded, tmp_path):
+def test_refresh_survives_a_stop_and_leaves_earlier_days_untouched(spark, loaded, tmp_path, monkeypatch):
     marts = MartBuilder(loaded.ledger(), loaded)
     marts.build(OPENING_DAY, JANUARY, [FEBRUARY.first])
 
@@ -39,6 +41,9 @@ def test_late_posting_leaves_earlier_days_untouched(spark, loaded, tmp_path):
 
     before = earlier_files()
     delivery = FolderDelivery(spark, write_files(tmp_path / "inbox", LATE_POSTING))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(restate, "refresh_marts", Mock(side_effect=InterruptedError))
+        restate.refresh_after_delivery(loaded, delivery, JANUARY, [FEBRUARY.first])
     restate.refresh_after_delivery(loaded, delivery, JANUARY, [FEBRUARY.first])
 
     ledger = loaded.ledger()

@@ -66,11 +66,11 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, table, rows, t
 
 def test_appends_side_by_side_all_arrive_and_compact_into_one_file(spark, table, rows):
     table.append(rows(0, 2), {"batch": 7})
-    run_together(spark, *(partial(table.append, rows(account, 1)) for account in range(4)))
+    run_together(spark, *(partial(table.append, rows(n, 1), {f"job {n}": 1}) for n in range(4)))
     table.compact(max_folders=3)
 
     assert content(table.read()) == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 0)]
-    assert (len(table.read([jan(1)]).inputFiles()), table.marks()) == (1, {"batch": 7})
+    assert (len(table.read([jan(1)]).inputFiles()), len(table.marks())) == (1, 5)
 
 
 def test_writer_that_was_overtaken_fails(warehouse, table, rows, monkeypatch):
