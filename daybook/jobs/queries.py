@@ -160,7 +160,8 @@ def job_build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six messages with which January's build starts and ends its three mart steps."""
     log = _build_january(spark, data_dir).warehouse.log.read()
-    position = F.row_number().over(Window.orderBy("log_id")).alias("position")
+    of_period = Window.partitionBy(F.substring_index("log_info", ": ", -1))
+    position = F.row_number().over(of_period.orderBy("log_id")).alias("position")
     any_mart_step = "% " + MART_STEP.format(mart="%", period="%")
     return log.where(F.col("log_info").like(any_mart_step)).select(position, "*")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ LINES = TableSpec(
 # The order in which lines take effect.
 LINE_ORDER = ("file_id", "file_name", "line_no")
 
-# The name directly below the delivery folder, less the "column=" that Spark puts before the
-# names of the folders it writes.
-_ENTRY_NAME = "substring_index(split(regexp_replace(path, '^[^/]*(//[^/]*)?/', ''), '/')[depth], '=', -1)"
+# The name directly below the delivery folder, less the prefix that Spark gives a folder it writes.
+_PATH_NAMES = "split(url_decode(replace(regexp_replace(path, '^[^/]*(//[^/]*)?/', ''), '+', '%2B')), '/')"
+_ENTRY_NAME = f"regexp_replace({_PATH_NAMES}[depth], '^file_name=', '')"
 
 # All digits of the name as one number or, if they are too many, those after the last underscore.
 # A minus counts only directly after an underscore.
@@ -107,10 +108,16 @@ class FolderDelivery:
         spark = self._folder.spark
         if not self._folder.exists():
             raise FileNotFoundError(f"no delivery folder at {self._folder}")
-        paths = [(self._folder / name).escaped() for name in self._folder.names(feed.glob)]
-        if not paths:
+        sizes = self._folder.sizes(feed.glob)
+        if not sizes:
             return DeliveredFiles(LINES.empty(spark), LINES.empty(spark))
-        return DeliveredFiles.of_text(scan_text(_with_fixed_splits(spark).read, self._folder, paths))
+        paths = [(self._folder / name).escaped() for name in sizes]
+        text = scan_text(_with_fixed_splits(spark).read, self._folder, paths)
+        # Spark skips a file without a single byte. An empty header gets it refused and recorded.
+        if empty := [f"/{quote(name)}" for name, size in sizes.items() if size == 0]:
+            blank = spark.range(1, numPartitions=1).select(F.explode(F.lit(empty)).alias("path"))
+            text = text.unionByName(blank.selectExpr("*", "X'' AS line_bytes", "0 AS split_start", "0 AS depth"))
+        return DeliveredFiles.of_text(text)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: SharedPath, paths: str | list[str]) -> DataFrame:

@@ -48,9 +48,11 @@ class SharedPath:
 
     def names(self, pattern: str) -> list[str]:
         """The matching entries, sorted, as paths relative to this folder."""
-        matches = self._files.globStatus(self._hadoop("Path")(f"{self.escaped()}/{pattern}")) or []
-        levels = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-levels:]) for match in matches)
+        return sorted(name for name, _ in self._matching(pattern))
+
+    def sizes(self, pattern: str) -> dict[str, int | None]:
+        """The bytes of each matching file by name, and None for a folder."""
+        return {name: entry.getLen() if entry.isFile() else None for name, entry in self._matching(pattern)}
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -92,6 +94,11 @@ class SharedPath:
         context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._settings)
         context.rename(self._path, target._path, options)
 
+    def _matching(self, pattern: str):
+        levels = pattern.count("/") + 1
+        for entry in self._files.globStatus(self._hadoop("Path")(f"{self.escaped()}/{pattern}")) or []:
+            yield "/".join(entry.getPath().toString().split("/")[-levels:]), entry
+
     def _hadoop(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 

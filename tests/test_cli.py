@@ -4,9 +4,11 @@ import pytest
 
 from daybook.catalog import all_queries
 from daybook.cli import FILES_REFUSED, main
+from daybook.jobs import sql
+from daybook.storage.warehouse import Warehouse
 from tests import worked_example
 from tests.building import write_files
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -23,6 +25,18 @@ def test_month_end_reproduces_the_worked_example(spark, tmp_path):
     assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "copy"))), worked_example.REPORT)
 
 
+def test_single_steps_on_adopted_tables_give_the_same_report(spark, small_dir, tmp_path):
+    store = {"warehouse": tmp_path / "warehouse"}
+    run("adopt", **store, data=small_dir)
+    run("open-balances", **store, day="2017-12-31")
+    run("replay", **store, data=small_dir, stream="turnover")
+    run("turnover", **store, first="2018-01-09", last="2018-01-10")
+    run("balances", **store, first="2018-01-01", last="2018-01-31")
+    run("form101", **store, report_dates="2018-02-01")
+
+    assert_matches_sql(Warehouse(spark, store["warehouse"]).sql("FROM dm_f101_round_f"), small_dir, sql.FORM101)
+
+
 def test_failed_stage_keeps_later_ones_from_running_and_shows_as_unfinished(tmp_path, capsys):
     location, output = tmp_path / "warehouse", tmp_path / "out"
     with pytest.raises(FileNotFoundError):

@@ -106,3 +106,11 @@ def test_resumed_load_finishes_only_what_the_stopped_one_left(warehouse, deliver
 def test_missing_folder_fails_instead_of_emptying_the_postings(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         load.load(warehouse, FolderDelivery(spark, tmp_path / "mistyped"), feeds.POSTING_FEED)
+
+
+def test_file_without_any_bytes_is_refused_under_its_own_name(warehouse, deliver):
+    delivery = deliver({"ft_posting_f 7.csv": "", "ft_posting_f + 8.csv": POSTING_HEADER})
+    verdicts = load.load(warehouse, delivery, feeds.POSTING_FEED).files.verdicts
+
+    expected = [("ft_posting_f 7.csv", 7, "header"), ("ft_posting_f + 8.csv", 8, None)]
+    assert_same_rows(rows_of(verdicts.select("file_name", "file_id", "reasons")), expected)
