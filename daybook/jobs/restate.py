@@ -15,15 +15,17 @@ from daybook.jobs.marts import MartBuilder
 from daybook.ledger import Ledger
 from daybook.operators.intervals import START, overlaps
 from daybook.operators.sets import changed_rows, stack
+from daybook.operators.skew import join_lookup
 from daybook.parallel import run_together
-from daybook.periods import Period, days_in
+from daybook.periods import NO_DAYS, Period, days_in
 from daybook.plans.balances import opening_balances
-from daybook.plans.legs import posted_accounts
+from daybook.plans.legs import CREDIT, DEBIT, posted_accounts
 from daybook.plans.rates import RATE_KEY, account_currencies, changed_rates
 from daybook.plans.turnover import ACCOUNT_DAY, valued
 from daybook.schemas import BALANCE_AMOUNTS, POSTINGS
 from daybook.sources.deliveries import Delivery
 from daybook.sources.feeds import DETAIL_FEEDS
+from daybook.storage.scratch import checkpoint
 from daybook.storage.warehouse import Warehouse
 
 
@@ -34,16 +36,15 @@ def take_in_late_postings(marts: MartBuilder, late: DataFrame, period: Period) -
     """
     late = late.where(period.holds("oper_date"))
     touched_days = days_in(late, "oper_date")
-    stale = Period.spanning([*touched_days, period.last] if touched_days else [])
+    stale = Period(min(touched_days), period.last) if touched_days else NO_DAYS
 
     def balances_now(age: str) -> DataFrame:
         rows = marts.balances.read(stale.days).join(posted_accounts(late), "account_rk", "left_semi")
         return rows.selectExpr(*ACCOUNT_DAY, *(f"{name} AS {age}_{name}" for name in BALANCE_AMOUNTS))
 
     old = balances_now("old")
-    if touched_days:
-        marts.fill_turnover_days(touched_days)
-        marts.fill_balances(stale)
+    marts.fill_turnover_days(touched_days)
+    marts.fill_balances(stale)
     return (
         old.join(balances_now("new"), ACCOUNT_DAY)
         .where(" OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in BALANCE_AMOUNTS))
@@ -57,25 +58,20 @@ def revalue_turnover(marts: MartBuilder, old_rates: DataFrame, period: Period) -
     The stored sums are enough for this, so no posting is read. Returns the account-days whose
     rate changed, with both rates and the change of each rouble amount.
     """
-    changes = changed_rates(old_rates, marts.ledger.rates, period)
+    changes = checkpoint(changed_rates(old_rates, marts.ledger.rates, period))
     days = days_in(changes, "on_date")
     stored = marts.turnover.read(days)
     with marts.warehouse.log.step(f"revaluing turnover for {period}"):
         marts.turnover.replace(valued(stored, marts.ledger, period), days)
+    differences = {
+        f"{side}_change_rub": money(to_roubles(f"{side}_amount", "new_rate") - F.col(f"{side}_amount_rub"))
+        for side in (CREDIT, DEBIT)
+    }
+    in_currency = stored.join(account_currencies(marts.ledger.balances), "account_rk")
     return (
-        stored.join(account_currencies(marts.ledger.balances), "account_rk")
-        .join(changes, RATE_KEY)
-        .select(
-            *ACCOUNT_DAY,
-            "old_rate",
-            "new_rate",
-            *(
-                money(to_roubles(f"{side}_amount", "new_rate") - F.col(f"{side}_amount_rub")).alias(
-                    f"{side}_change_rub"
-                )
-                for side in ("credit", "debet")
-            ),
-        )
+        join_lookup(in_currency, changes, RATE_KEY, "inner")
+        .withColumns(differences)
+        .select(*ACCOUNT_DAY, "old_rate", "new_rate", *differences)
     )
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 from typing import Protocol
 from urllib.parse import quote
 
@@ -45,6 +44,8 @@ class DeliveredFiles:
 
     lines: DataFrame
     headers: DataFrame
+    # At least the number of files, to decide whether facts about them may be broadcast.
+    max_files: int
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> DeliveredFiles:
@@ -52,7 +53,8 @@ class DeliveredFiles:
         first = lines.groupBy("file_name").agg(
             F.min("line_no").alias("line_no"), F.min_by("line_bytes", "line_no").alias("line_bytes")
         )
-        return cls(lines, checkpoint(first))
+        headers = checkpoint(first)
+        return cls(lines, headers, headers.count())
 
     @classmethod
     def of_text(cls, text: DataFrame) -> DeliveredFiles:
@@ -76,16 +78,18 @@ class DeliveredFiles:
             .withColumn("line_no", F.sum("lines").over(in_file) - F.col("lines") + 1)
         )
         offsets = splits.selectExpr(*split, "file_name", "file_id", "line_no - first_row_id AS shift")
-        lines = join_lookup(text, offsets, split).withColumn("line_no", F.expr("row_id + shift"))
-        return cls(LINES.conform(lines), splits.where("line_no = 1"))
+        size = splits.count()
+        lines = join_lookup(text, offsets, split, size=size).withColumn("line_no", F.expr("row_id + shift"))
+        return cls(LINES.conform(lines), splits.where("line_no = 1"), size)
 
-    @cached_property
-    def file_count(self) -> int:
-        return self.headers.count()
+    @property
+    def file_columns(self) -> list[str]:
+        """The columns of ``lines`` that are the same throughout a file."""
+        return [name for name in self.lines.columns if name not in ("line_no", "line_bytes")]
 
     def without(self, files: DataFrame) -> DeliveredFiles:
         """Leave out the files whose ``file_name`` is given."""
-        return DeliveredFiles(self.lines, checkpoint(self.headers.join(files, "file_name", "left_anti")))
+        return replace(self, headers=checkpoint(self.headers.join(files, "file_name", "left_anti")))
 
 
 class Delivery(Protocol):
@@ -102,7 +106,7 @@ class FolderDelivery:
     """
 
     def __init__(self, spark: SparkSession, folder: object) -> None:
-        self._folder = SharedPath(spark, folder)
+        self._folder = SharedPath(_with_fixed_splits(spark), folder)
 
     def files(self, feed: Feed) -> DeliveredFiles:
         spark = self._folder.spark
@@ -110,9 +114,9 @@ class FolderDelivery:
             raise FileNotFoundError(f"no delivery folder at {self._folder}")
         sizes = self._folder.sizes(feed.glob)
         if not sizes:
-            return DeliveredFiles(LINES.empty(spark), LINES.empty(spark))
+            return DeliveredFiles(LINES.empty(spark), LINES.empty(spark), 0)
         paths = [(self._folder / name).escaped() for name in sizes]
-        text = scan_text(_with_fixed_splits(spark).read, self._folder, paths)
+        text = scan_text(spark.read, self._folder, paths)
         # Spark skips a file without a single byte. An empty header gets it refused and recorded.
         if empty := [f"/{quote(name)}" for name, size in sizes.items() if size == 0]:
             blank = spark.range(1, numPartitions=1).select(F.explode(F.lit(empty)).alias("path"))

@@ -16,7 +16,6 @@ def infer_columns(files: DeliveredFiles, separator: str = ";", encoding: str = U
     The types are ``empty``, ``integer``, ``decimal``, ``date`` and ``text``. Lines that can't
     be split like their header are skipped, and so are files without a readable header.
     """
-    about_file = [name for name in files.lines.columns if name not in ("line_no", "line_bytes")]
     cells = split_cells(decode("line_bytes", encoding), separator)
     not_empty = F.length("line_bytes") > 0
     headers = files.headers.where(not_empty).select("file_name", "line_no", cells.alias("names"))
@@ -25,11 +24,11 @@ def infer_columns(files: DeliveredFiles, separator: str = ";", encoding: str = U
     # The header stays among the rows, so that a file without data lines is described too.
     cell = F.col("cell")
     profile = (
-        join_lookup(files.lines.where(not_empty), widths, ["file_name"], "inner", size=files.file_count)
+        join_lookup(files.lines.where(not_empty), widths, ["file_name"], "inner", size=files.max_files)
         .withColumns({"cells": cells, "is_data": F.expr("line_no > header_line_no")})
-        .selectExpr(*about_file, "is_data", "posexplode(IF(array_size(cells) = width, cells, NULL))")
+        .selectExpr(*files.file_columns, "is_data", "posexplode(IF(array_size(cells) = width, cells, NULL))")
         .withColumn("cell", F.expr("IF(is_data, nullif(col, ''), NULL)"))
-        .groupBy(*about_file, "pos")
+        .groupBy(*files.file_columns, "pos")
         .agg(
             F.when(F.count(cell) == 0, "empty")
             .when(F.every(cell.rlike(INTEGER_FORM)), "integer")
@@ -43,7 +42,7 @@ def infer_columns(files: DeliveredFiles, separator: str = ";", encoding: str = U
     )
     names = headers.selectExpr("file_name", "posexplode(names) AS (pos, name)")
     return profile.join(names, ["file_name", "pos"]).selectExpr(
-        *about_file,
+        *files.file_columns,
         "pos + 1 AS position",
         "lower(nullif(name, '')) AS column_name",
         "inferred_type",

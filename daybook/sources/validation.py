@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from daybook.functions.cells import decode, fold_case, parse_cell, split_cells
 from daybook.operators.skew import join_lookup
 from daybook.operators.upsert import SUPPLIED
-from daybook.schemas import DATE, TEXT, TableSpec
+from daybook.schemas import DATE, TEXT, Field, TableSpec
 from daybook.sources.deliveries import DeliveredFiles
 from daybook.sources.feeds import Feed
 from daybook.storage.scratch import checkpoint, stage
@@ -45,11 +45,10 @@ class CheckedFiles:
 
 def check_files(files: DeliveredFiles, feed: Feed, keep: Callable[[DataFrame], DataFrame] = stage) -> CheckedFiles:
     """Parse every line once and ``keep`` the result, then judge each file by its lines."""
-    about_file = [name for name in files.lines.columns if name not in ("line_no", "line_bytes")]
     staged = keep(check_lines(files, feed).drop("line_bytes"))
     found = ", ".join(f"IF(any(reason = '{reason}'), '{reason}', NULL)" for reason in REASONS)
     verdicts = checkpoint(
-        staged.groupBy(*about_file).agg(
+        staged.groupBy(*files.file_columns).agg(
             F.expr("count(reason) = 0 AS accepted"),
             F.expr("count_if(NOT is_header) AS data_lines"),
             F.expr("count(reason) AS bad_lines"),
@@ -59,7 +58,7 @@ def check_files(files: DeliveredFiles, feed: Feed, keep: Callable[[DataFrame], D
     )
     refused = verdicts.where("NOT accepted").select("file_name")
     data_lines = staged.where("NOT is_header").drop("is_header", "reason")
-    rows = join_lookup(data_lines, refused, ["file_name"], "left_anti", size=files.file_count)
+    rows = join_lookup(data_lines, refused, ["file_name"], "left_anti", size=files.max_files)
     return CheckedFiles(verdicts, rows)
 
 
@@ -76,7 +75,9 @@ def check_lines(files: DeliveredFiles, feed: Feed) -> DataFrame:
     Lines for a table with a key also say which columns their file supplied.
     """
     table = feed.table
-    size = files.file_count * len(table.fields)
+    findings = ["is_header", "reason", SUPPLIED] if table.key else ["is_header", "reason"]
+    # A bound header is as large as one ordinary lookup row for each column.
+    size = files.max_files * len(table.fields)
     cells = {
         f"{name}_text": F.expr(f"nullif(get(cells, positions[{index}]), '')")
         for index, name in enumerate(table.columns)
@@ -91,14 +92,14 @@ def check_lines(files: DeliveredFiles, feed: Feed) -> DataFrame:
         .withColumns(cells)
         .withColumns(values)
         .withColumn("reason", _first_fault(table))
-        .selectExpr(*files.lines.columns, "is_header", "reason", *[SUPPLIED] * bool(table.key), *table.columns)
+        .selectExpr(*files.lines.columns, *findings, *table.columns)
     )
 
 
 def bind_headers(headers: DataFrame, feed: Feed) -> DataFrame:
     """For each file, the column names it supplies and each declared column's cell position.
 
-    Both are null if the header is bad. A column that the file lacks has position -1.
+    The names are null if the header is bad. A column that the file lacks has position -1.
     """
     declared = _sql_array(feed.table.columns)
     required = _sql_array([field.name for field in feed.table.fields if field.required])
@@ -113,7 +114,7 @@ def bind_headers(headers: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _first_fault(table: TableSpec) -> Column:
-    def any_field(condition: str, applies) -> str:
+    def any_field(condition: str, applies: Callable[[Field], object]) -> str:
         tests = [condition.format(name=f.name, limit=f.max_length) for f in table.fields if applies(f)]
         return " OR ".join(tests) or "false"
 
