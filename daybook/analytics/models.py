@@ -60,7 +60,8 @@ def account_profiles(postings: DataFrame) -> DataFrame:
 def segments(postings: DataFrame, count: int, seed: int = 1) -> DataFrame:
     """Sort accounts into ``count`` segments by k-means over their standardised log profiles."""
     profiles = checkpoint(account_profiles(postings).select("account_rk", *PROFILE))
-    moments = profiles.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in _LOG_PROFILE)).first()
+    # Rounding keeps floating-point noise from passing for the spread of a constant.
+    moments = profiles.selectExpr(*(f"struct(avg({x}), round(stddev_pop({x}), 12))" for x in _LOG_PROFILE)).first()
     scaled = [f"({x} - {mean}D) / {spread}D" for x, (mean, spread) in zip(_LOG_PROFILE, moments) if spread]
     if not scaled:
         # All accounts are alike, which k-means can't handle.

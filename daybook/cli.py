@@ -16,8 +16,10 @@ from daybook.jobs.marts import MartBuilder
 from daybook.ledger import Ledger
 from daybook.periods import Period
 from daybook.plans.rates import RateOverlap
+from daybook.schemas import DETAIL_TABLES, FORM101_COPY, MARTS
 from daybook.settings import start_session
 from daybook.sources.archive import ArchivedDelivery
+from daybook.sources.database import Database
 from daybook.sources.deliveries import FolderDelivery
 from daybook.sources.feeds import DETAIL_FEEDS, POSTING_FEED
 from daybook.storage.warehouse import Warehouse
@@ -28,6 +30,7 @@ from daybook.streaming.consumer import Consumer
 FILES_REFUSED = 3
 
 _FEEDS = {feed.name: feed for feed in DETAIL_FEEDS}
+_TABLES = {spec.name: spec for spec in (*DETAIL_TABLES, *MARTS, FORM101_COPY)}
 
 _STREAMS: dict[str, Callable[[Warehouse], Consumer]] = {
     "posting-files": files.PostingFileStream,
@@ -59,6 +62,10 @@ _OPTIONS = {
         "metavar": "{latest,repeat}",
         "help": "of overlapping rates, take the latest or give a row for each",
     },
+    "stored-table": {"choices": list(_TABLES), "required": True},
+    "url": {"required": True, "help": "a JDBC address"},
+    "database-table": {"required": True},
+    "split-by": {"required": True, "help": "a date or number column by whose ranges tasks share the reading"},
     "single-file": {"action": "store_true"},
     "stream": {"choices": list(_STREAMS), "required": True},
     "poll-every": {"help": "keep running, e.g. '1 minute'; by default stop when the folder is drained"},
@@ -173,6 +180,21 @@ def _import(args: Namespace) -> int:
     return _show_loads([exchange.import_form101(_warehouse(args), args.input)])
 
 
+@_command("to-database", "warehouse", "stored-table", "url", "database-table")
+def _to_database(args: Namespace) -> None:
+    """Append a stored table to a table in a relational database."""
+    spec = _TABLES[args.stored_table]
+    Database(start_session(), args.url).append(_warehouse(args).table(spec).read(), spec, args.database_table)
+
+
+@_command("from-database", "warehouse", "stored-table", "url", "database-table", "split-by")
+def _from_database(args: Namespace) -> None:
+    """Refill a stored table from a table in a relational database."""
+    spec = _TABLES[args.stored_table]
+    rows = Database(start_session(), args.url).read(spec, args.database_table, args.split_by)
+    _warehouse(args).table(spec).overwrite(rows)
+
+
 @_command("month-end", "warehouse", "input", "report-date", "output")
 def _month_end(args: Namespace) -> None:
     """Load, build a month, export its report and import it into the copy."""

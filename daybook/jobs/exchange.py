@@ -7,16 +7,17 @@ from daybook.schemas import FORM101, FORM101_COPY
 from daybook.sources.csv_export import export_csv, read_export
 from daybook.sources.deliveries import FolderDelivery
 from daybook.sources.feeds import REPORT_FEED
+from daybook.storage.paths import Location
 from daybook.storage.warehouse import Warehouse
 
 
-def export_form101(warehouse: Warehouse, folder: object, single_file: bool = False) -> None:
+def export_form101(warehouse: Warehouse, folder: Location, single_file: bool = False) -> None:
     """Write every stored period to ``folder``, replacing the previous export."""
     with warehouse.log.step(f"exporting {FORM101.name}"):
         export_csv(warehouse.table(FORM101).read(), FORM101, folder, single_file)
 
 
-def import_form101(warehouse: Warehouse, folder: object) -> LoadResult:
+def import_form101(warehouse: Warehouse, folder: Location) -> LoadResult:
     """Append the good report files of ``folder`` to the copy of the report table.
 
     The copy has no key: importing a file again adds its rows again.
@@ -31,7 +32,7 @@ def import_form101(warehouse: Warehouse, folder: object) -> LoadResult:
     return LoadResult(FORM101_COPY.name, files, before, copy.read())
 
 
-def import_own_export(warehouse: Warehouse, folder: object) -> None:
+def import_own_export(warehouse: Warehouse, folder: Location) -> None:
     """Append what ``export_form101`` wrote to the copy, whole or not at all.
 
     The limits on delivered text don't apply, since the copy must equal the report whatever that holds.

@@ -28,6 +28,7 @@ from daybook.schemas import (
     DATE,
     FORM101,
     LONG,
+    MARTS,
     POSTINGS,
     RATES,
     TEXT,
@@ -72,7 +73,7 @@ class MartBuilder:
 
     def build(self, opening_day: date, period: Period, report_dates: Sequence[date]) -> None:
         """The whole run: opening balances, turnover, daily balances and Form 101."""
-        self.warehouse.create([TURNOVER_MART, BALANCE_MART, FORM101])
+        self.warehouse.create(MARTS)
         run_together(
             self.warehouse.spark, partial(self.open_balances, opening_day), partial(self.fill_turnover, period)
         )

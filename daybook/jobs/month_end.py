@@ -9,10 +9,11 @@ from daybook.jobs.load import load_all
 from daybook.jobs.marts import MartBuilder
 from daybook.periods import Period
 from daybook.sources.deliveries import Delivery
+from daybook.storage.paths import Location
 from daybook.storage.warehouse import Warehouse
 
 
-def close_month(warehouse: Warehouse, delivery: Delivery, report_date: date, export_folder: object) -> None:
+def close_month(warehouse: Warehouse, delivery: Delivery, report_date: date, export_folder: Location) -> None:
     """Load, build the month before ``report_date``, export and import.
 
     A stage that fails is logged and keeps the later ones from running.

@@ -59,28 +59,10 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     ends = "inline(array(struct(src AS node, IF(src = dst, 0, weight) AS sent), struct(dst AS node, 0 AS sent)))"
     nodes = checkpoint(edges.selectExpr(ends).groupBy("node").agg(F.sum("sent").alias("sent")))
     size = nodes.count()
-
-    along_edges = _join_ends(edges.where("src <> dst"), nodes, size).selectExpr(
-        "src AS node", "false AS is_pool", "dst", f"{damping}D * weight / src_sent AS share", "dst_sent"
-    )
-    from_pool = nodes.selectExpr(
-        "0L AS node", "true AS is_pool", "node AS dst", f"1D / {max(size, 1)} AS share", "sent AS dst_sent"
-    )
-    to_nodes = along_edges.unionByName(from_pool)
-    # Whatever reaches a node also credits the pool with the part that the node won't pass on.
-    to_pool = to_nodes.groupBy("node", "is_pool").agg(
-        F.expr(f"sum(share * IF(dst_sent = 0, 1, 1 - {damping}D)) AS share")
-    )
-    matrix = stage(
-        stack(
-            [
-                to_nodes.selectExpr("node", "is_pool", "dst", "false AS to_pool", "share"),
-                to_pool.selectExpr("node", "is_pool", "0L AS dst", "true AS to_pool", "share"),
-            ]
-        )
-    )
+    matrix = stage(_transitions(edges, nodes, size, damping))
 
     hubs = HotKeys(matrix, ["node", "is_pool"])
+    # Pouring out a full pool gives every node the same starting score.
     scores = matrix.where("is_pool").selectExpr("dst AS node", "to_pool AS is_pool", "share AS score")
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
@@ -94,6 +76,21 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.where("NOT is_pool").drop("is_pool")
 
 
+def _transitions(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """The ``share`` of its score that each node, or the pool, hands to each other in an iteration."""
+    along_edges = _join_ends(edges.where("src <> dst"), nodes, size).selectExpr(
+        "src AS node", "false AS is_pool", "dst", f"{damping}D * weight / src_sent AS share", "dst_sent"
+    )
+    from_pool = nodes.selectExpr(
+        "0L AS node", "true AS is_pool", "node AS dst", f"1D / {max(size, 1)} AS share", "sent AS dst_sent"
+    )
+    to_nodes = stack([along_edges, from_pool])
+    # Whatever reaches a node also credits the pool with the part that the node won't pass on.
+    kept_back = F.expr(f"sum(share * IF(dst_sent = 0, 1, 1 - {damping}D)) AS share")
+    to_pool = to_nodes.groupBy("node", "is_pool").agg(kept_back).selectExpr("*", "0L AS dst", "true AS to_pool")
+    return stack([to_nodes.drop("dst_sent").selectExpr("*", "false AS to_pool"), to_pool])
+
+
 def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Follow edges forward in time from ``seeds``, which have ``node``, ``day`` and ``hops``.
 
@@ -152,14 +149,11 @@ def directed_triangles(edges: DataFrame, within: str) -> DataFrame:
     closed = edges
     for end, lists in (("dst", onward), ("src", back)):
         closed = HotKeys(edges, [within, end]).join(closed, Lookup(lists, size, "inner"))
-    return closed.selectExpr(
-        "*", "explode(array_intersect(map_keys(onward), map_keys(back))) AS third"
-    ).selectExpr(
-        within,
-        """array(struct(src AS node, weight),
-                 struct(dst AS node, onward[third] AS weight),
-                 struct(third AS node, back[third] AS weight)) AS ring""",
-    )
+    third = "explode(array_intersect(map_keys(onward), map_keys(back))) AS third"
+    ring = """array(struct(src AS node, weight),
+                    struct(dst AS node, onward[third] AS weight),
+                    struct(third AS node, back[third] AS weight)) AS ring"""
+    return closed.selectExpr("*", third).selectExpr(within, ring)
 
 
 def _join_ends(edges: DataFrame, nodes: DataFrame, size: int, *shared: str) -> DataFrame:

@@ -64,8 +64,8 @@ class TableSpec:
         return replace(self, name=name, fields=self.fields + extra, **changes)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Bind ``rows`` to the declared columns by name; those it lacks are null."""
-        present = set(rows.columns)
+        """Bind ``rows`` to the declared columns by name, in any case; those it lacks are null."""
+        present = {name.lower() for name in rows.columns}
         return rows.selectExpr(
             *(
                 f"CAST({field.name if field.name in present else 'NULL'} AS {field.type})"
@@ -233,4 +233,6 @@ FORM101 = TableSpec(
     partition_by=("from_date", "to_date"),
 )
 
+MARTS = (TURNOVER_MART, BALANCE_MART, FORM101)
+
 FORM101_COPY = FORM101.like("dm_f101_round_f_v2", partition_by=())

@@ -14,7 +14,7 @@ from daybook.sources import feeds
 from daybook.sources.deliveries import DeliveredFiles
 from daybook.sources.feeds import Feed
 from daybook.sources.validation import CheckedFiles, check_files
-from daybook.storage.paths import SharedPath
+from daybook.storage.paths import Location, SharedPath
 from daybook.storage.scratch import scratch_folder
 
 _POSITION = TableSpec("stage", "lines", (Field("file_id", LONG), Field("line_no", LONG)))
@@ -62,7 +62,7 @@ class ArchivedDelivery:
             f"CAST({content} AS binary) AS line_bytes",
         )
 
-    def restore(self, wanted: Iterable[Feed], to: object | None = None) -> SharedPath:
+    def restore(self, wanted: Iterable[Feed], to: Location | None = None) -> SharedPath:
         """Write the feeds' files to a new folder, by default a temporary one. Long ones get several parts."""
         lines = stack(map(self.lines, wanted))
         # A reader would split a line at an inner line break and skip a byte order mark, and so

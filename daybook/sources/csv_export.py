@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.schemas import TEXT, Field, TableSpec
-from daybook.storage.paths import SharedPath
+from daybook.storage.paths import Location, SharedPath
 from daybook.storage.scratch import scratch_folder
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
 _VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def export_csv(rows: DataFrame, spec: TableSpec, folder: object, single_file: bool = False) -> None:
+def export_csv(rows: DataFrame, spec: TableSpec, folder: Location, single_file: bool = False) -> None:
     """Write ``<table>.csv``, and ``<table>.1.csv`` and so on if the rows need more files.
 
     Each file has the header. The names are stable, so an export replaces the one before, and a
@@ -35,7 +35,7 @@ def export_csv(rows: DataFrame, spec: TableSpec, folder: object, single_file: bo
         (draft / part).move_to(target / name, replace=True)
 
 
-def read_export(spark: SparkSession, spec: TableSpec, folder: object) -> DataFrame:
+def read_export(spark: SparkSession, spec: TableSpec, folder: Location) -> DataFrame:
     """The exported cells as text, as another system would see them."""
     schema = ", ".join(f"{name} {TEXT}" for name in spec.columns)
     source = SharedPath(spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from daybook.operators.skew import join_lookup
 from daybook.schemas import BYTES, LONG, TEXT, Field, TableSpec
 from daybook.sources.feeds import Feed
-from daybook.storage.paths import SharedPath
+from daybook.storage.paths import Location, SharedPath
 from daybook.storage.scratch import checkpoint
 
 LINES = TableSpec(
@@ -105,7 +105,7 @@ class FolderDelivery:
     may also be a folder of parts, read in name order, of which only the first has the header.
     """
 
-    def __init__(self, spark: SparkSession, folder: object) -> None:
+    def __init__(self, spark: SparkSession, folder: Location) -> None:
         self._folder = SharedPath(_with_fixed_splits(spark), folder)
 
     def files(self, feed: Feed) -> DeliveredFiles:

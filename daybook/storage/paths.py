@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """A location such as ``hdfs://...``, ``s3a://...`` or a mounted folder."""
 
-    def __init__(self, spark: SparkSession, location: object) -> None:
+    def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
         self._location = str(location).rstrip("/")
 
@@ -113,3 +113,6 @@ class SharedPath:
     @cached_property
     def _files(self):
         return self._path.getFileSystem(self._settings)
+
+
+Location = str | os.PathLike | SharedPath

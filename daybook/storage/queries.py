@@ -120,7 +120,7 @@ def replace_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts after the missing tables were created in a warehouse that had its detail layer."""
     warehouse = Warehouse.temporary(spark).adopt(data_dir)
-    specs = [*schemas.DETAIL_TABLES, schemas.TURNOVER_MART, schemas.BALANCE_MART, schemas.FORM101]
+    specs = [*schemas.DETAIL_TABLES, *schemas.MARTS]
     warehouse.create(specs)
     return stack(
         warehouse.table(spec).read().selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count")

@@ -2,7 +2,7 @@
 
 from daybook.plans.sql import daily_sums, legs, money, total, within
 from daybook.quarter import FEBRUARY, JANUARY, QUARTER
-from daybook.schemas import ACCOUNTS, BALANCE_MART, DETAIL_TABLES, FORM101, POSTINGS, TURNOVER_MART
+from daybook.schemas import ACCOUNTS, DETAIL_TABLES, MARTS, POSTINGS
 from daybook.sources.feeds import ACCOUNT_FEED, BALANCE_FEED, POSTING_FEED
 from daybook.sources.sql import POSTING_HISTORY, columns, delivered, loaded
 
@@ -39,7 +39,7 @@ REPLACE_PERIOD = f"""
 
 CREATE_TABLES = " UNION ALL ".join(
     [f"SELECT '{spec.name}' AS table_name, count(*) AS row_count FROM {spec.name}" for spec in DETAIL_TABLES]
-    + [f"SELECT '{spec.name}', 0" for spec in (TURNOVER_MART, BALANCE_MART, FORM101)]
+    + [f"SELECT '{spec.name}', 0" for spec in MARTS]
 )
 
 CLONE_SCHEMA = "SELECT * FROM md_account_d WHERE DATE '2018-03-31' BETWEEN data_actual_date AND data_actual_end_date"

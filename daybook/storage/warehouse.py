@@ -10,7 +10,7 @@ from daybook.ledger import Ledger, table_path
 from daybook.schemas import DETAIL_TABLES, TableSpec
 from daybook.storage.audit_log import LOG, AuditLog
 from daybook.storage.journal import Journal
-from daybook.storage.paths import SharedPath
+from daybook.storage.paths import Location, SharedPath
 from daybook.storage.scratch import scratch_folder
 from daybook.storage.table import Table
 
@@ -18,7 +18,7 @@ from daybook.storage.table import Table
 class Warehouse:
     """Tables lie at ``<location>/<namespace>/<name>``; nothing is held in memory between calls."""
 
-    def __init__(self, spark: SparkSession, location: object) -> None:
+    def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
         self.root = SharedPath(spark, location)
         self.log = AuditLog(self.folder_of(LOG))

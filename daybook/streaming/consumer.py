@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from daybook.functions.dates import is_one_of
 from daybook.operators.skew import join_lookup
 from daybook.schemas import RECEIVED_POSTINGS
-from daybook.storage.paths import SharedPath
+from daybook.storage.paths import Location, SharedPath
 from daybook.storage.table import Table
 from daybook.storage.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ class Consumer(ABC):
         return reader.schema(RECEIVED_POSTINGS.ddl).parquet(folder.escaped(), recursiveFileLookup=True)
 
     def start(
-        self, folder: object, poll_every: str | None = None, files_per_batch: int | None = None
+        self, folder: Location, poll_every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Go on from the saved progress. Without ``poll_every``, stop once the folder is drained."""
         self.prepare()

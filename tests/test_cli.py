@@ -1,10 +1,13 @@
 """The command line, from delivered files to the imported report."""
 
+from pathlib import Path
+
 import pytest
 
 from daybook.catalog import all_queries
 from daybook.cli import FILES_REFUSED, main
 from daybook.jobs import sql
+from daybook.sources.database import embedded_database
 from daybook.storage.warehouse import Warehouse
 from tests import worked_example
 from tests.building import write_files
@@ -37,6 +40,16 @@ def test_single_steps_on_adopted_tables_give_the_same_report(spark, small_dir, t
     assert_matches_sql(Warehouse(spark, store["warehouse"]).sql("FROM dm_f101_round_f"), small_dir, sql.FORM101)
 
 
+def test_table_travels_through_a_database_into_another_warehouse(spark, awkward_dir, tmp_path):
+    run("adopt", warehouse=tmp_path / "old", data=awkward_dir)
+    with embedded_database(spark) as database:
+        transfer = {"stored_table": "ft_balance_f", "url": database.url, "database_table": "balances"}
+        run("to-database", warehouse=tmp_path / "old", **transfer)
+        run("from-database", warehouse=tmp_path / "new", **transfer, split_by="on_date")
+
+    assert_matches_sql(Warehouse(spark, tmp_path / "new").ledger().balances, awkward_dir, "FROM ft_balance_f")
+
+
 def test_failed_stage_keeps_later_ones_from_running_and_shows_as_unfinished(tmp_path, capsys):
     location, output = tmp_path / "warehouse", tmp_path / "out"
     with pytest.raises(FileNotFoundError):
@@ -53,8 +66,10 @@ def test_refused_file_shows_in_the_exit_status(tmp_path):
     assert run("load", warehouse=tmp_path / "warehouse", input=inbox, table="md_account_d") == FILES_REFUSED
 
 
-def test_every_query_is_listed_with_its_purpose(capsys):
+def test_every_query_is_listed_and_documented_with_its_purpose(capsys):
     run("queries")
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
 
     assert list(listed) == list(all_queries()) and "None" not in listed.values()
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert all(f"| `{name}` | {purpose} |" in documented for name, purpose in listed.items())

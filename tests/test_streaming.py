@@ -21,7 +21,8 @@ from tests.stopping import stopped_before_commit
 def land(folder: Path, *batches: str) -> Path:
     folder.mkdir(exist_ok=True)
     for number, rows in enumerate(batches, start=len(list(folder.iterdir()))):
-        pq.write_table(arrow_table(RECEIVED_POSTINGS, parse(RECEIVED_POSTINGS, rows)), folder / f"{number}.parquet")
+        pq.write_table(arrow_table(RECEIVED_POSTINGS, parse(RECEIVED_POSTINGS, rows)), folder / "_landing")
+        (folder / "_landing").rename(folder / f"{number}.parquet")
     return folder
 
 
@@ -43,8 +44,15 @@ def test_balance_rounds_the_whole_day_and_survives_a_stop_between_its_two_commit
 
 def test_late_debit_joins_two_runs_across_midnight(warehouse, tmp_path):
     stream, debit = DebitBursts(warehouse), "2018-01-01;2;1;1;1;{}".format
-    for arrivals in (["2018-01-01T23:45", "2018-01-02T00:45", "2018-01-02T01:15:01"], ["2018-01-02T00:15"]):
-        stream.start(land(tmp_path / "inbox", "\n".join(map(debit, arrivals)))).awaitTermination()
+    running = stream.start(land(tmp_path / "inbox"), poll_every="200 milliseconds")
+    try:
+        for arrivals in (["2018-01-01T23:45", "2018-01-02T00:45", "2018-01-02T01:15:01"], ["2018-01-02T00:15"]):
+            land(tmp_path / "inbox", "\n".join(map(debit, arrivals)))
+            # The first wait may be answered by a poll that listed the folder just before.
+            running.processAllAvailable()
+            running.processAllAvailable()
+    finally:
+        running.stop()
 
     bursts = stream.bursts(min_postings=2).selectExpr("string(first_at)", "string(last_at)", "postings")
     assert rows_of(bursts) == [("2018-01-01 23:45:00", "2018-01-02 00:45:00", 3)]
