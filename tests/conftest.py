@@ -19,6 +19,12 @@ def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--seed", type=int, default=1, help="the seed of the awkward tables")
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Start the SQL comparisons first and collect them last, so that they run while other tests do."""
+    waiting = [item for item in items if "comparisons" in item.fixturenames]
+    items[:] = waiting[:1] + [item for item in items if item not in waiting] + waiting[1:]
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = start_session(
@@ -27,8 +33,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.driver.memory": "6g",
-            # Tiny tables never repay the optimising compiler's work.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -6,17 +6,16 @@ from itertools import count
 
 import pytest
 
-from daybook.schemas import TableSpec
-from daybook.storage.table import Table
+from daybook.storage.table import Commit, Table
 
 
 @contextmanager
-def stopped_before_commit(spec: TableSpec, after: int = 0) -> Iterator[None]:
-    """Expect the block to die at a commit that saves progress, once ``after`` such commits passed."""
+def stopped_before_commit(victim: Table, after: int = 0) -> Iterator[None]:
+    """Expect the block to die when it commits rows to the table, once ``after`` such commits passed."""
     publish, commits = Table._publish, count()
 
-    def publish_or_stop(table: Table, content, marks=None) -> None:
-        if table.spec == spec and marks and next(commits) >= after:
+    def publish_or_stop(table: Table, content: Commit, marks=None) -> None:
+        if str(table._data) == str(victim._data) and content.folders and next(commits) >= after:
             raise InterruptedError("stopped by the test")
         publish(table, content, marks)
 

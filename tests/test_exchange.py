@@ -3,12 +3,10 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrameWriter
-
 from daybook.jobs.exchange import export_form101, import_form101
 from daybook.schemas import FORM101, POSTINGS
 from daybook.sources.csv_export import export_csv, read_export
-from daybook.sources.database import embedded_database
+from daybook.sources.database import Database, embedded_database
 from tests.building import frame, jan, write_files
 from tests.comparing import assert_same_rows, rows_of
 
@@ -57,15 +55,15 @@ def test_database_table_is_created_and_then_appended_to(spark):
             assert_same_rows(rows_of(database.read(POSTINGS, "postings", "oper_date")), POSTED * appends)
 
 
-def test_tasks_that_insert_twice_do_not_double_rows(spark, monkeypatch):
-    write = DataFrameWriter.jdbc
+def test_tasks_that_insert_twice_do_not_double_rows(spark):
+    attempts = []
 
-    def write_and_repeat(writer, url, table, mode, properties):
-        monkeypatch.undo()
-        write(writer, url, table, mode, properties)
-        write(writer, url, table, "append", properties)
+    class LosingExecutors(Database):
+        def _write(self, rows, spec, new_table):
+            attempts.append(new_table)
+            super()._write(rows.union(rows.limit(2)) if len(attempts) == 1 else rows, spec, new_table)
 
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat)
     with embedded_database(spark) as database:
-        database.append(frame(spark, POSTINGS, POSTED), POSTINGS, "postings")
+        LosingExecutors(spark, database.url).append(frame(spark, POSTINGS, POSTED), POSTINGS, "postings")
         assert_same_rows(rows_of(database.read(POSTINGS, "postings", "oper_date")), POSTED)
+    assert len(attempts) == 2

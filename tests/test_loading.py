@@ -86,14 +86,14 @@ def test_each_posting_file_is_appended_once_even_across_a_failure(warehouse, del
 
     first = {"ft_posting_f_1.csv": POSTING_HEADER + "1-1-2018;1;2;1\n" * 2, "ft_posting_f_2.csv": "broken"}
     assert append(first) == [1, 1]
-    with stopped_before_commit(POSTINGS):
+    with stopped_before_commit(warehouse.table(POSTINGS)):
         append({"ft_posting_f_2.csv": POSTING_HEADER + "2-1-2018;1;2;2.000000005"})
     assert append({}) == [1, 1, Decimal("2.00000001")]
 
 
 def test_resumed_load_finishes_only_what_the_stopped_one_left(warehouse, deliver):
     delivery = deliver(worked_example.FILES)
-    with stopped_before_commit(BALANCES):
+    with stopped_before_commit(warehouse.table(BALANCES)):
         load.load_all(warehouse, delivery)
     assert warehouse.table(BALANCES).read().isEmpty()
 

@@ -138,7 +138,7 @@ def test_report_period_is_the_month_before(report_date, first):
 
 
 def test_stopped_build_resumes_after_its_last_complete_day(example, warehouse):
-    with stopped_before_commit(BALANCE_MART, after=1):
+    with stopped_before_commit(warehouse.table(BALANCE_MART), after=2):
         resumable.build_balances(MartBuilder(example, warehouse), JANUARY, days_per_commit=10)
     marts = MartBuilder(example, Warehouse(warehouse.spark, warehouse.root))
     complete_files = set(marts.balances.read().inputFiles())

@@ -65,11 +65,11 @@ def compare(name: str, spark, data_dir: str) -> None:
         assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
     """Start the selected comparisons a few at a time, since one small query leaves most cores idle."""
     selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=5)
+    pool = ThreadPoolExecutor(max_workers=4)
     yield {
         (setting, name): pool.submit(compare, name, *map(request.getfixturevalue, SETTINGS[setting][:2]))
         for setting, name in selected

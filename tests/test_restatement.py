@@ -1,7 +1,5 @@
 """Corrections refresh only what they reach, and their effects can be traced to single lines."""
 
-from unittest.mock import Mock
-
 import pytest
 
 from daybook.functions.money import totals
@@ -19,6 +17,7 @@ from daybook.sources.deliveries import FolderDelivery
 from tests import worked_example
 from tests.building import frame, jan, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.stopping import stopped_before_commit
 
 CHANGES = list(TOTAL_CHANGES.values())
 LATE_POSTING = {"ft_posting_f_5.csv": "oper_date;credit_account_rk;debet_account_rk;debet_amount\n28-1-2018;9;1;3"}
@@ -31,7 +30,7 @@ def loaded(spark, warehouse):
     return warehouse
 
 
-def test_refresh_survives_a_stop_and_leaves_earlier_days_untouched(spark, loaded, tmp_path, monkeypatch):
+def test_refresh_survives_a_stop_and_leaves_earlier_days_untouched(spark, loaded, tmp_path):
     marts = MartBuilder(loaded.ledger(), loaded)
     marts.build(OPENING_DAY, JANUARY, [FEBRUARY.first])
 
@@ -41,8 +40,7 @@ def test_refresh_survives_a_stop_and_leaves_earlier_days_untouched(spark, loaded
 
     before = earlier_files()
     delivery = FolderDelivery(spark, write_files(tmp_path / "inbox", LATE_POSTING))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(restate, "refresh_marts", Mock(side_effect=InterruptedError))
+    with stopped_before_commit(marts.balances):
         restate.refresh_after_delivery(loaded, delivery, JANUARY, [FEBRUARY.first])
     restate.refresh_after_delivery(loaded, delivery, JANUARY, [FEBRUARY.first])
 

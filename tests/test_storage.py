@@ -1,6 +1,7 @@
 """Stored tables change all at once or not at all."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,10 +106,9 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, rows):
     assert all(shared_folder(spark) in path for path in stage(rows(1, 1)).inputFiles())
 
 
-def test_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+def test_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(spark)
+        shared_folder(cluster)

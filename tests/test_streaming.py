@@ -35,7 +35,7 @@ def test_balance_rounds_the_whole_day_and_survives_a_stop_between_its_two_commit
     stream = BalanceStream(ledger_of(spark, tables), warehouse, JANUARY)
     inbox = land(tmp_path / "inbox", *["2018-01-09;2;1;;0.00000001;2018-01-09T10:00"] * 2)
 
-    with stopped_before_commit(stream.table.spec, after=1):
+    with stopped_before_commit(stream.table, after=1):
         stream.start(inbox, files_per_batch=1).awaitTermination()
     stream.start(inbox, files_per_batch=1).awaitTermination()
 
@@ -77,7 +77,7 @@ def test_files_are_loaded_and_recorded_once_across_a_stop(warehouse, tmp_path):
     files = {"ft_posting_f_1.csv": header + "9-1-2018;1;2", "ft_posting_f_2.csv": header + "x;1;2", "other.csv": "x"}
     stream, inbox = PostingFileStream(warehouse), write_files(tmp_path / "inbox", files)
 
-    with stopped_before_commit(stream.table.spec):
+    with stopped_before_commit(stream.table):
         stream.start(inbox).awaitTermination()
     stream.start(inbox).awaitTermination()
 
