@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.skew import Lookup, join_lookup
 from daybook.schemas import TableSpec
+from daybook.storage.scratch import checkpoint
 
 # An array column that names the columns a change sets. A null in one of those overwrites the
 # stored value, while the other columns keep theirs.
@@ -16,7 +18,8 @@ SUPPLIED = "supplied"
 
 def upsert_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace or add whole ``rows``, of which there is one for each key."""
-    return stored.join(rows, list(keys), "left_anti").unionByName(rows)
+    rows = checkpoint(rows)
+    return join_lookup(stored, rows.select(*keys), keys, "left_anti").unionByName(rows)
 
 
 def last_changes(changes: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
@@ -39,10 +42,23 @@ def last_changes(changes: DataFrame, spec: TableSpec, order: Sequence[str]) -> D
 
 
 def upsert_columns(stored: DataFrame, folded: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table after the changes that ``last_changes`` folded."""
-    new_values = (f"new_{name} AS {name}" for name in spec.value_columns)
-    merged = _before_and_after(stored, folded, spec, "full").selectExpr(*spec.key, *new_values)
-    return spec.conform(merged)
+    """The table after the changes that ``last_changes`` folded.
+
+    If their keys are few enough to broadcast, the rows that they don't name are not shuffled.
+    """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        new_values = (f"new_{name} AS {name}" for name in spec.value_columns)
+        return spec.conform(_before_and_after(rows, folded, spec, "full").selectExpr(*spec.key, *new_values))
+
+    folded = checkpoint(folded)
+    named = Lookup(folded.select(*spec.key), folded.count())
+    if not named.fits_broadcast:
+        return merged(stored)
+    touched, untouched = (
+        join_lookup(stored, named.table, spec.key, how, size=named.size) for how in ("left_semi", "left_anti")
+    )
+    return merged(touched).unionByName(untouched)
 
 
 def change_feed(stored: DataFrame, folded: DataFrame, spec: TableSpec) -> DataFrame:

@@ -84,8 +84,8 @@ class Consumer(ABC):
                 self.apply(batch)
                 self.table.compact()
 
-    def stored_like(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The table's rows that agree with one of ``rows`` in ``keys``, and perhaps a few more.
+    def split_stored(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Split the table's rows on the days of ``rows``: those that may share their ``keys``, and the rest.
 
         ``keys`` include the partition day. Only rows that are late for a stored day are looked up,
         by hash, so those days are scanned but normally not shuffled.
@@ -94,4 +94,8 @@ class Consumer(ABC):
         late = rows.where(is_one_of(day, self.table.days()))
         per_day = dict(late.groupBy(day).count().collect())
         stored, wanted = self.table.read(per_day).select("*", key_hash), late.select(key_hash).distinct()
-        return join_lookup(stored, wanted, ["_hash"], "left_semi", size=sum(per_day.values())).drop("_hash")
+        matching, others = (
+            join_lookup(stored, wanted, ["_hash"], how, size=sum(per_day.values())).drop("_hash")
+            for how in ("left_semi", "left_anti")
+        )
+        return matching, others

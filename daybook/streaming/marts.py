@@ -30,7 +30,7 @@ RUNNING_FORM101 = FORM101.like("dm_f101_running_f", key=REPORT_ROW, partition_by
 
 
 class TurnoverStream(Consumer):
-    """Adds each batch to the days of the turnover mart that it touches."""
+    """Adds each batch to the turnover mart. Other accounts' rows on its days are merely copied."""
 
     name = "turnover"
 
@@ -39,9 +39,10 @@ class TurnoverStream(Consumer):
         self.ledger = ledger
 
     def apply(self, batch: Batch) -> None:
-        days = days_in(batch.rows, "oper_date")
-        sums = stack([legs(batch.rows), self.table.read(days)]).groupBy(*ACCOUNT_DAY).agg(*totals(*SUMS))
-        self.table.replace(valued(sums, self.ledger, Period.spanning(days)), days, batch.marks)
+        days, posted = days_in(batch.rows, "oper_date"), legs(batch.rows)
+        earlier, untouched = self.split_stored(posted, ACCOUNT_DAY)
+        sums = stack([posted, earlier]).groupBy(*ACCOUNT_DAY).agg(*totals(*SUMS))
+        self.table.replace(stack([valued(sums, self.ledger, Period.spanning(days)), untouched]), days, batch.marks)
 
 
 class RunningTotals(Consumer):
@@ -72,7 +73,7 @@ class RunningTotals(Consumer):
         sums = checkpoint(valued(daily_sums(postings), self.ledger, self.period))
         converted = sums.where("rate IS NOT NULL")
         if not batch.is_in(self.totals):
-            earlier = self.stored_like(converted, ACCOUNT_DAY)
+            earlier, _ = self.split_stored(converted, ACCOUNT_DAY)
             self._add(TURNOVER_MART.conform(stack([sums, rounding_differences(earlier, converted)])), sums, batch)
         self.table.append(converted, batch.marks)
 

@@ -64,7 +64,7 @@ class DistinctPostings(Consumer):
         super().__init__(warehouse, warehouse.table(DISTINCT_POSTINGS))
 
     def apply(self, batch: Batch) -> None:
-        seen = self.stored_like(batch.rows, POSTINGS.columns)
+        seen, _ = self.split_stored(batch.rows, POSTINGS.columns)
         self.table.append(unseen(batch.rows, seen), batch.marks)
 
 
