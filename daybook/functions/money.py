@@ -43,6 +43,11 @@ def at_rate(amount: ColumnOrName, rate: ColumnOrName) -> Column:
     return money(money(amount) * as_column(rate))
 
 
+def converts(rate: ColumnOrName = "rate") -> Column:
+    """Whether a rate changes amounts at all. Most accounts are in roubles and need no arithmetic."""
+    return as_column(rate) != F.lit(1).cast(RATE)
+
+
 def to_roubles(amount: ColumnOrName, rate: ColumnOrName) -> Column:
     """Convert an amount; without a rate it is taken to be roubles already."""
-    return F.coalesce(at_rate(amount, rate), money(amount))
+    return F.when(converts(rate), at_rate(amount, rate)).otherwise(money(amount))

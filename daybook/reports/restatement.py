@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.accounts import ledger_number
-from daybook.functions.money import at_rate, money, total
+from daybook.functions.money import at_rate, converts, money, total
 from daybook.ledger import Ledger
 from daybook.operators.intervals import START, overlaps
 from daybook.operators.sets import changed_rows, changed_sums, old_and_new, stack
@@ -125,7 +125,7 @@ class Restatement:
         added = legs(self._lines[POSTINGS.name].where(self.period.holds("oper_date")), "table_name", "line")
         added = join_lookup(added, account_currencies(self.after.balances), ["account_rk"])
         added = checkpoint(at_daily_rates(added, self.after.rates, self.period))
-        converted = added.where("rate IS NOT NULL")
+        converted = added.where(converts())
         last_lines = converted.groupBy(*ACCOUNT_DAY, "table_name").agg(F.max("line").alias("line"))
         rounding = rounding_differences(self._turnover_of(converted), converted).join(last_lines, ACCOUNT_DAY)
         return stack([added, checkpoint(rounding)])

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.money import totals
+from daybook.functions.money import converts, totals
 from daybook.ledger import Ledger
 from daybook.operators.sets import stack
 from daybook.periods import Period, days_in
@@ -71,7 +71,7 @@ class RunningTotals(Consumer):
     def apply(self, batch: Batch) -> None:
         postings = batch.rows.where(self.period.holds("oper_date"))
         sums = checkpoint(valued(daily_sums(postings), self.ledger, self.period))
-        converted = sums.where("rate IS NOT NULL")
+        converted = sums.where(converts())
         if not batch.is_in(self.totals):
             earlier, _ = self.split_stored(converted, ACCOUNT_DAY)
             self._add(TURNOVER_MART.conform(stack([sums, rounding_differences(earlier, converted)])), sums, batch)
