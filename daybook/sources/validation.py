@@ -1,4 +1,4 @@
-"""Bind delivered lines to a table's columns by header name, and judge lines and files.
+"""Bind delivered lines to a table's columns by header name, and check lines and files.
 
 A bad line gets the first of these reasons that applies:
 
@@ -44,7 +44,7 @@ class CheckedFiles:
 
 
 def check_files(files: DeliveredFiles, feed: Feed, keep: Callable[[DataFrame], DataFrame] = stage) -> CheckedFiles:
-    """Parse every line once and ``keep`` the result, then judge each file by its lines."""
+    """Parse every line once and ``keep`` the result, then accept or refuse each file by its lines."""
     staged = keep(check_lines(files, feed).drop("line_bytes"))
     found = ", ".join(f"IF(any(reason = '{reason}'), '{reason}', NULL)" for reason in REASONS)
     verdicts = checkpoint(
