@@ -62,11 +62,14 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Write a small new file so that readers see all of it or none of it."""
         draft = self.parent / f"_draft-{uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
