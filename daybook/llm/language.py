@@ -58,7 +58,10 @@ _SCRIPT_COUNT = len(SCRIPTS) + 1
 
 # A language is written in a script that has this share of its words.
 _MIN_SCRIPT_SHARE = 0.05
-_RULED_OUT = np.float32(-1e6)
+_RULED_OUT = -1e6
+
+# The most that a letter can speak against a language, so that no name or loanword outweighs its sentence.
+_EVIDENCE_PER_LETTER = 3
 
 _LONGEST_GRAM = 4
 _BUCKET_BITS = 18
@@ -155,8 +158,10 @@ class LanguageModel:
         # Each letter is part of n-grams of every length, so their sum would count its evidence many times.
         scores = np.add.reduceat(at_letters, spellings.letters.offsets[:-1]) / _LONGEST_GRAM
         candidates = self.uses_script | ~self.uses_script.any(axis=1, keepdims=True)
-        scores = np.where(candidates[spellings.scripts], scores, -np.inf)
-        return np.maximum(scores - scores.max(axis=1, keepdims=True), _RULED_OUT)
+        candidates = candidates[spellings.scripts]
+        scores -= scores.max(axis=1, keepdims=True, where=candidates, initial=-np.inf)
+        scores = np.maximum(scores, -_EVIDENCE_PER_LETTER * spellings.sizes[:, None])
+        return np.where(candidates, scores, _RULED_OUT).astype(np.float32)
 
 
 def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
