@@ -32,19 +32,21 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. Partition columns are dates."""
+    """A table's declaration. Partition columns are dates, and files are sorted so that lookups can skip in them."""
 
     namespace: str
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @classmethod
     def from_dict(cls, saved: dict) -> TableSpec:
         """The reverse of ``dataclasses.asdict``."""
         fields = tuple(Field(**field) for field in saved["fields"])
-        return cls(saved["namespace"], saved["name"], fields, tuple(saved["key"]), tuple(saved["partition_by"]))
+        layout = (tuple(saved.get(name, ())) for name in ("key", "partition_by", "sort_by"))
+        return cls(saved["namespace"], saved["name"], fields, *layout)
 
     @property
     def columns(self) -> list[str]:
@@ -94,6 +96,9 @@ POSTINGS = TableSpec(
 # Postings with the time of their arrival, which is no column of a delivered file.
 RECEIVED_POSTINGS = POSTINGS.like(POSTINGS.name, Field("received_at", TIME, required=True))
 
+# Postings as loads store them. Adopted ones have no file.
+STORED_POSTINGS = RECEIVED_POSTINGS.like(POSTINGS.name, Field("file_id", LONG), Field("file_name", TEXT))
+
 BALANCES = TableSpec(
     "ds",
     "ft_balance_f",
@@ -186,6 +191,9 @@ CHART = TableSpec(
 
 DETAIL_TABLES = (POSTINGS, BALANCES, ACCOUNTS, CURRENCIES, RATES, CHART)
 
+# The column whose sum serves as a detail table's control total.
+CONTROL_COLUMNS = {POSTINGS: "debet_amount", BALANCES: "balance_out", RATES: "reduced_cource"}
+
 TURNOVER_AMOUNTS = ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
 
 TURNOVER_MART = TableSpec(

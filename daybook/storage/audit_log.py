@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from datetime import datetime, timezone
 from threading import Lock
@@ -30,11 +30,17 @@ class AuditLog:
     can no longer run one.
     """
 
-    def __init__(self, folder: SharedPath) -> None:
+    def __init__(self, folder: SharedPath, on_write: Callable[[], None] = lambda: None) -> None:
         self._journal = Journal(folder)
+        self._on_write = on_write
 
     def write(self, message: str) -> int:
         """Append a message, stamped with the time in UTC, and return its ``log_id``."""
+        log_id = self._append(message)
+        self._on_write()
+        return log_id
+
+    def _append(self, message: str) -> int:
         with _WRITING:
             while True:
                 log_id = self._journal.last_number() + 1

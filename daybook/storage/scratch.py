@@ -44,12 +44,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet.
+def stage(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
+    """Compute ``rows`` once into Parquet, in a temporary folder unless a new one is named.
 
     This costs more to write than a checkpoint. In return readers skip the columns that they
     don't need, and the planner knows the true size.
     """
-    location = str(scratch_folder(rows.sparkSession, "stage") / "rows")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    folder = folder or scratch_folder(rows.sparkSession, "stage") / "rows"
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.escaped())

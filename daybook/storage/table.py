@@ -14,7 +14,7 @@ read. Superseded folders are left in place; ``unused_folders`` names them for re
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -51,16 +51,17 @@ class Commit:
 class Table:
     """One stored table. It expects one writer at a time and any number of readers."""
 
-    def __init__(self, spec: TableSpec, folder: SharedPath) -> None:
+    def __init__(self, spec: TableSpec, folder: SharedPath, on_commit: Callable[[], None] = lambda: None) -> None:
         self.spec = spec
         self.spark = folder.spark
         self._data = folder / "data"
         self._commits = Journal(folder / "commits")
+        self._on_commit = on_commit
 
-    @classmethod
-    def open(cls, folder: SharedPath) -> Table:
-        """An existing table, with the declaration that it was last written with."""
-        return cls(TableSpec.from_dict(Journal(folder / "commits").last()["table"]), folder)
+    @staticmethod
+    def declaration_in(folder: SharedPath) -> TableSpec:
+        """The declaration that an existing table was last written with."""
+        return TableSpec.from_dict(Journal(folder / "commits").last()["table"])
 
     def commit_number(self) -> int:
         """Counts the table's changes, and so names its present state."""
@@ -84,19 +85,20 @@ class Table:
         """Empty the table and forget its marks."""
         self._publish(Commit(self.commit_number()))
 
-    def marks(self) -> dict:
-        return self._current().marks
+    def marks(self, as_of: int | None = None) -> dict:
+        return (self._current() if as_of is None else self._commit(as_of)).marks
 
-    def days(self) -> list[date]:
-        """The days that have been written to a table partitioned by day."""
-        return _days_of(self._current().folders)
+    def days(self, folders: Iterable[str] | None = None) -> list[date]:
+        """The days that have been written to a table partitioned by day, or to some of its folders."""
+        folders = self._current().folders if folders is None else folders
+        return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in folders})
 
     def days_changed_since(self, commit_number: int) -> list[date] | None:
         """The days whose rows may differ from an earlier state, or None if that could be any."""
         old, new = self._commit(commit_number), self._current()
         if (old.adopted, old.replaced_days) != (new.adopted, new.replaced_days):
             return None
-        return _days_of(set(old.folders) ^ set(new.folders))
+        return self.days(set(old.folders) ^ set(new.folders))
 
     def read(self, partitions: Iterable[Partition] | None = None, as_of: int | None = None) -> DataFrame:
         """The table now, or ``as_of`` a commit. Naming ``partitions`` spares even the listing of the others."""
@@ -111,6 +113,17 @@ class Table:
             rows = rows.unionByName(self._scan_adopted(commit, partitions))
         return rows
 
+    def sources(self, as_of: int) -> list[tuple[dict[str, str], str]]:
+        """What ``read`` scans, as options for a Parquet reader and an SQL condition on the rows."""
+        commit, found = self._commit(as_of), []
+        if commit.folders:
+            data = self._data.absolute
+            found.append(({"path": f"{data.escaped()}/{{{','.join(commit.folders)}}}", "basePath": str(data)}, "true"))
+        if commit.adopted:
+            days = ", ".join(f"DATE '{day}'" for day in commit.replaced_days)
+            found.append(({"path": commit.adopted}, f"{self.spec.partition_by[0]} NOT IN ({days})" if days else "true"))
+        return found
+
     def overwrite(self, rows: DataFrame, marks: Mapping | None = None) -> None:
         """Make ``rows`` the whole content, and ``marks`` the only marks."""
         number = self.commit_number()
@@ -129,24 +142,32 @@ class Table:
                     raise
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Partition], marks: Mapping | None = None
+        self, rows: DataFrame, partitions: Iterable[Partition], marks: Mapping | None = None, shuffle: bool = True
     ) -> None:
-        """Make ``rows`` the content of ``partitions``, clearing those for which it has none."""
+        """Make ``rows`` the content of ``partitions``, clearing those for which it has none.
+
+        Without ``shuffle``, each task writes a file for each day that it has.
+        """
         partitions = list(partitions)
         cleared = self._partition_names(partitions)
         commit = self._current()
-        written = self._write(rows)
+        written = self._write(rows, shuffle)
         if strays := {_partition_of(folder) for folder in written} - cleared:
             raise ValueError(f"rows for {self.spec.name} lie outside the replaced partitions: {strays}")
         kept = [folder for folder in commit.folders if _partition_of(folder) not in cleared]
         days = sorted({*commit.replaced_days, *map(str, partitions)}) if commit.adopted else []
         self._publish(replace(commit, folders=kept + written, replaced_days=days), marks)
 
+    def scattered(self, max_folders: int, commit: Commit | None = None) -> set[str]:
+        """The folders of the partitions that appends have spread over more than so many."""
+        folders = (commit or self._current()).folders
+        counts = Counter(map(_partition_of, folders))
+        return {folder for folder in folders if counts[_partition_of(folder)] > max_folders}
+
     def compact(self, max_folders: int = 32) -> None:
-        """Rewrite the partitions that many appends have scattered. It gives way to any other writer."""
+        """Rewrite the scattered partitions. It gives way to any other writer."""
         commit = self._current()
-        counts = Counter(map(_partition_of, commit.folders))
-        if scattered := {folder for folder in commit.folders if counts[_partition_of(folder)] > max_folders}:
+        if scattered := self.scattered(max_folders, commit):
             kept = [folder for folder in commit.folders if folder not in scattered]
             with suppress(ConcurrentWriteError):
                 self._publish(replace(commit, folders=kept + self._write(self._scan(sorted(scattered)))))
@@ -157,13 +178,15 @@ class Table:
         found = self._data.names("/".join(["write=*", *self._partition_patterns()]))
         return [str(self._data / folder) for folder in found if folder not in in_use]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, shuffle: bool = True) -> list[str]:
         """Write rows to a new folder and return its partition folders."""
         name = f"write=w{uuid4().hex}"
         rows = self.spec.conform(rows)
-        if self.spec.partition_by:
+        if self.spec.partition_by and shuffle:
             # Gives each day few files, yet shares a very large day among several tasks.
             rows = rows.hint("rebalance", *self.spec.partition_by)
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
         rows.write.parquet(str(self._data / name), partitionBy=list(self.spec.partition_by))
         return self._data.names("/".join([name, *self._partition_patterns()]))
 
@@ -205,11 +228,8 @@ class Table:
             self._commits.add({"table": asdict(self.spec), "content": asdict(commit)}, commit.number)
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another job") from clash
+        self._on_commit()
 
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
-
-
-def _days_of(folders: Iterable[str]) -> list[date]:
-    return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in folders})

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.ledger import Ledger, table_path
-from daybook.schemas import DETAIL_TABLES, TableSpec
+from daybook.schemas import DETAIL_TABLES, MARTS, RECEIVED_POSTINGS, TableSpec
 from daybook.storage.audit_log import LOG, AuditLog
 from daybook.storage.journal import Journal
+from daybook.storage.names import NAMING, Names
 from daybook.storage.paths import Location, SharedPath
+from daybook.storage.revisions import REVISION, RevisableTable
 from daybook.storage.scratch import scratch_folder
 from daybook.storage.table import Table
 
+# How readers see the core tables, whatever else a job has stored with their rows.
+_DECLARED = {spec.name: spec for spec in (*DETAIL_TABLES, *MARTS, RECEIVED_POSTINGS)}
+
 
 class Warehouse:
     """Tables lie at ``<location>/<namespace>/<name>``; nothing is held in memory between calls."""
@@ -21,7 +28,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: Location) -> None:
         self.spark = spark
         self.root = SharedPath(spark, location)
-        self.log = AuditLog(self.folder_of(LOG))
+        self.log = AuditLog(self.folder_of(LOG), self._name_log)
+        self._names = Names(self.root)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -31,20 +39,30 @@ class Warehouse:
     def folder_of(self, spec: TableSpec) -> SharedPath:
         return self.root / spec.namespace / spec.name
 
-    def table(self, spec: TableSpec) -> Table:
-        return Table(spec, self.folder_of(spec))
+    def table(self, spec: TableSpec) -> RevisableTable:
+        return RevisableTable(spec, self.folder_of(spec), partial(self._name_table, spec))
 
-    def tables(self) -> list[Table]:
+    def tables(self) -> list[RevisableTable]:
         """Every stored table."""
-        return [Table.open((self.root / name).parent) for name in self.root.names("[a-z]*/*/commits")]
+        specs = (Table.declaration_in((self.root / name).parent) for name in self.root.names("[a-z]*/*/commits"))
+        return [self.table(replace(spec, fields=tuple(f for f in spec.fields if f != REVISION))) for spec in specs]
+
+    def attach(self) -> Warehouse:
+        """Name the tables in Spark's catalog, as in ``dm.dm_f101_round_f``, and the log ``logs.logs``.
+
+        The names follow this application's later writes; attach again to see those of others.
+        """
+        with NAMING:
+            self._names.claim()
+            self._name_log()
+            for table in self.tables():
+                self._name_table(table.spec)
+        return self
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL in which each table, and the log, goes by its name without the namespace."""
-        readers = {table.spec.name: table.read for table in self.tables()} | {LOG.name: self.log.read}
-        for name, read in readers.items():
-            if name in statement.lower():
-                read().createOrReplaceTempView(name)
-        return self.spark.sql(statement)
+        """Run Spark SQL on the tables as they are now, by their qualified names."""
+        with NAMING:
+            return self.attach().spark.sql(statement)
 
     def create(self, specs: Iterable[TableSpec]) -> None:
         """Create the missing tables, and leave the others as they are."""
@@ -68,4 +86,17 @@ class Warehouse:
     def ledger(self, state: Mapping[str, int] | None = None) -> Ledger:
         """The detail tables as they are now, or were in an earlier ``state``. Later loads don't show."""
         state = state or self.ledger_state()
-        return Ledger(lambda spec: self.table(spec).read(as_of=state[spec.name]))
+        return Ledger(lambda spec: self.table(_DECLARED[spec.name]).read(as_of=state[spec.name]))
+
+    def _name_table(self, spec: TableSpec) -> None:
+        self._if_attached(lambda: self._names.show(self.table(_DECLARED.get(spec.name, spec))))
+
+    def _name_log(self) -> None:
+        self._if_attached(lambda: self._names.show_log(self.folder_of(LOG)))
+
+    def _if_attached(self, update: Callable[[], None]) -> None:
+        # Asking first spares the warehouses that aren't attached from waiting for the lock.
+        if self._names.are_ours():
+            with NAMING:
+                if self._names.are_ours():
+                    update()

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from daybook.parallel import run_together
 from daybook.schemas import BALANCES
+from daybook.storage.names import NAMING
 from daybook.storage.scratch import shared_folder, stage
 from daybook.storage.table import ConcurrentWriteError, Table
+from daybook.storage.warehouse import Warehouse
 from tests.building import frame, jan
 from tests.comparing import rows_of
 
@@ -77,9 +79,9 @@ def test_appends_side_by_side_all_arrive_and_compact_into_one_file(spark, table,
 def test_writer_that_was_overtaken_fails(warehouse, table, rows, monkeypatch):
     write = table._write
 
-    def write_slowly(new_rows):
+    def write_slowly(*arguments):
         warehouse.table(BALANCES).append(rows(1, 1))
-        return write(new_rows)
+        return write(*arguments)
 
     monkeypatch.setattr(table, "_write", write_slowly)
     with pytest.raises(ConcurrentWriteError):
@@ -87,6 +89,39 @@ def test_writer_that_was_overtaken_fails(warehouse, table, rows, monkeypatch):
     assert content(table.read()) == [(1, 1)]
 
 
+def test_revisions_replace_and_delete_rows_and_compact_to_the_same(spark, table):
+    def revise(text: str) -> None:
+        table.revise(frame(spark, BALANCES, text), BALANCES.key, deleted=F.isnull("currency_rk"))
+
+    table.overwrite(frame(spark, BALANCES, "2018-01-01;1;10\n2018-01-01;2;10\n2018-01-01;3;10\n2018-01-02;1;10"))
+    revise("2018-01-01;1;20\n2018-01-01;2;20\n2018-01-01;4;20")
+    revise("2018-01-01;1;30\n2018-01-01;2")
+    expected = [(jan(1), 1, 30, None), (jan(1), 3, 10, None), (jan(1), 4, 20, None), (jan(2), 1, 10, None)]
+    assert sorted(rows_of(table.read())) == expected
+    table.compact(max_folders=2)
+    assert sorted(rows_of(table.read())) == expected and table.versions.read().count() == 4
+
+
+def test_qualified_names_follow_writes_and_show_one_warehouse(spark, warehouse, table, rows, tmp_path):
+    def named() -> list[tuple[int, int]]:
+        return content(spark.sql("SELECT * FROM ds.ft_balance_f"))
+
+    rows(1, 1, 2).write.parquet(str(tmp_path / "it's [old]"))
+    table.adopt(str(tmp_path / "it's [old]"))
+    with NAMING:
+        before = warehouse.sql("TABLE ds.ft_balance_f")
+        assert before.columns == BALANCES.columns and spark.table("logs.logs").isEmpty()
+        table.replace(rows(2, 2, 3), [jan(2), jan(3)])
+        table.replace(rows(3, 3), [jan(3)])
+        assert named() == [(1, 1), (2, 2), (3, 3)]
+        table.revise(rows(1, 1, 4), BALANCES.key, deleted=F.col("on_date") == jan(1))
+        warehouse.log.write("noted")
+        assert named() == [(2, 2), (3, 3), (4, 1)] and spark.table("logs.logs").count() == 1
+        Warehouse(spark, tmp_path / "other").attach()
+        assert not spark.catalog.tableExists("ds.ft_balance_f")
+    assert content(before) == [(1, 1), (2, 1)] and content(table.read()) == [(2, 2), (3, 3), (4, 1)]
+
+
 def test_log_records_a_failure_instead_of_an_end(warehouse):
     assert warehouse.log.read().isEmpty()
     with warehouse.log.step("first"):
