@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.sets import stack
-from daybook.operators.skew import HotKeys, Lookup, join_lookup
+from daybook.operators.skew import MAX_PUSHED_KEYS, HotKeys, Lookup, WantedKeys, join_lookup
 from daybook.storage.scratch import checkpoint, stage
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
+# Spent edges are dropped once there is a newly reached node for every so many edges.
+_EDGES_PER_PRUNED_NODE = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` of an undirected graph without loops.
@@ -96,26 +99,40 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     An edge may be taken on its ``day`` if its source was reached by then. For each node that
     can be reached, the result has the earliest ``day`` and, independently, the fewest ``hops``.
-    Each pass adds one hop and spreads only from nodes whose arrival has just become earlier.
+
+    Each pass adds one hop and stores only its frontier, the nodes whose arrival has become earlier.
+    Edges are sorted by source, so a narrow frontier reads few of them. Now and then those that can
+    improve no reached node are dropped, after which these nodes need not be looked at again.
     """
     edges = edges.selectExpr("src AS node", "dst", "day AS edge_day")
-    hubs = HotKeys(edges, ["node"])
-    reached = checkpoint(seeds.selectExpr("node", "day", "hops", "hops AS improved_at"))
-    while True:
-        frontier = reached.where("improved_at IS NOT NULL").select("node", "day", "improved_at")
-        if not (size := frontier.count()):
-            return reached.drop("improved_at")
-        taken = hubs.join(edges, Lookup(frontier, size, "inner", F.expr("edge_day >= day")))
-        offers = taken.selectExpr("dst AS node", "edge_day AS new_day", "improved_at + 1 AS new_hops")
-        reached = checkpoint(
-            stack([reached.drop("improved_at"), offers])
+    edges = stage(edges.repartitionByRange("node", "dst").sortWithinPartitions("node"))
+    hubs, edge_count = HotKeys(edges, ["node"]), edges.count()
+    frontier = stage(seeds.select("node", "day", "hops"))
+    settled, recent, recent_size = [], [frontier], 0
+    while (sources := WantedKeys(frontier, "node")).size:
+        recent_size += sources.size
+        if recent_size > MAX_PUSHED_KEYS and recent_size * _EDGES_PER_PRUNED_NODE >= edge_count:
+            reached = stack(recent).selectExpr("node AS dst", "day AS reached_on")
+            edges = join_lookup(edges, reached, ["dst"], "left_anti", size=recent_size, where=F.expr("reached_on <= edge_day"))
+            edges = stage(edges.sortWithinPartitions("node"))
+            settled, recent, recent_size, edge_count = settled + recent, [frontier.limit(0)], 0, edges.count()
+        elif len(recent) > _ITERATIONS_PER_CHECKPOINT:
+            recent = [stage(_earliest(recent))]
+        taken = hubs.join(sources.pushed_into(edges), Lookup(frontier, sources.size, "inner", F.expr("edge_day >= day")))
+        offers = taken.selectExpr("dst AS node", "edge_day AS new_day", "hops + 1 AS new_hops")
+        frontier = stage(
+            stack([offers, *recent])
             .groupBy("node")
-            .agg(
-                F.expr("least(min(day), min(new_day)) AS day"),
-                F.expr("least(min(hops), min(new_hops)) AS hops"),
-                F.expr("IF(min(new_day) >= min(day), NULL, min(new_hops)) AS improved_at"),
-            )
+            .agg(F.min("new_day").alias("day"), F.min("new_hops").alias("hops"), F.min("day").alias("before"))
+            .where("day < before OR before IS NULL")
+            .drop("before")
         )
+        recent.append(frontier)
+    return _earliest(settled + recent)
+
+
+def _earliest(frontiers: list[DataFrame]) -> DataFrame:
+    return stack(frontiers).groupBy("node").agg(F.min("day").alias("day"), F.min("hops").alias("hops"))
 
 
 def directed_triangles(edges: DataFrame, within: str) -> DataFrame:

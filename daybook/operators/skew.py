@@ -20,6 +20,12 @@ MAX_HOT_KEYS = 10_000
 # how work is divided; all rows are processed either way.
 _PROBES_PER_PIECE = 200
 
+# In a lookup's size, this many bytes of text weigh as much as a row.
+_ROW_BYTES = 64
+
+# The most keys that are handed to a scan as a filter.
+MAX_PUSHED_KEYS = 1000
+
 
 def join_on(
     left: DataFrame,
@@ -126,7 +132,37 @@ def join_lookup(
     """Join possibly skewed ``rows`` to a table with few rows for each key.
 
     A table that is small enough is broadcast, so the rows are not shuffled at all. A larger one
-    is joined with the hot keys split. The table is counted unless ``size`` bounds it.
+    is joined with the hot keys split. The table is measured unless ``size`` bounds it.
     """
-    size = table.count() if size is None else size
+    size = lookup_size(table) if size is None else size
     return HotKeys(rows, keys).join(rows, Lookup(table, size, how, where, nulls_match))
+
+
+def lookup_size(table: DataFrame) -> int:
+    """The table's rows, and as many more as its texts weigh, so that a limit on the size also bounds the bytes."""
+    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    rows, *lengths = table.agg(F.count("*"), *texts).first()
+    return rows + sum(filter(None, lengths)) // _ROW_BYTES
+
+
+class WantedKeys:
+    """Narrows large tables to the values that a smaller one has in an integer column.
+
+    A few values go into the scan as a filter, which skips most of a table that is sorted by them.
+    More are joined.
+    """
+
+    def __init__(self, rows: DataFrame, column: str) -> None:
+        self._keys = rows.select(column)
+        self._few = [key for (key,) in self._keys.take(MAX_PUSHED_KEYS + 1)]
+        self.size = len(self._few) if len(self._few) <= MAX_PUSHED_KEYS else rows.count()
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        if self.size > MAX_PUSHED_KEYS:
+            return join_lookup(table, self._keys.distinct(), self._keys.columns, "left_semi", size=self.size)
+        return self.pushed_into(table)
+
+    def pushed_into(self, table: DataFrame) -> DataFrame:
+        """Only the filter, if there is one, for a table that is joined on the keys anyway."""
+        listed = ", ".join(f"{key}L" for key in sorted(set(self._few))) or "NULL"
+        return table if self.size > MAX_PUSHED_KEYS else table.where(f"{self._keys.columns[0]} IN ({listed})")

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, timedelta
 from itertools import permutations
 from random import Random
+from threading import get_ident
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from daybook.operators import graph
 from daybook.operators.constraints import constraint_violations
 from daybook.operators.intervals import END, START, without_overlaps
 from daybook.operators.ordered import with_next, with_running_sum
-from daybook.operators.skew import HotKeys, join_lookup
+from daybook.operators.skew import HotKeys, join_lookup, lookup_size
 from daybook.schemas import CURRENCIES, DATE, LONG, Field, TableSpec
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -115,6 +116,29 @@ def test_earliest_arrival_and_fewest_hops_may_take_different_paths(spark):
     assert_same_rows(rows_of(reached), [(1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 2, 2), (5, 3, 5)])
 
 
+def test_a_long_chain_beside_a_hub_stores_little_more_than_its_frontiers(spark, monkeypatch):
+    hub = [(0, leaf, 50) for leaf in range(100, 1600)]
+    chain = [(node, node + 1, node) for node in range(12)] + [(12, 100, 20), (100, 99, 30)]
+    stored, stage, own_thread = [], graph.stage, get_ident()
+
+    def counting_stage(rows):
+        staged = stage(rows)
+        if get_ident() == own_thread and "hops" in rows.columns:
+            stored.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(graph, "stage", counting_stage)
+    reached = graph.earliest_arrivals(numbers(spark, "src dst day", hub + chain), numbers(spark, "node day hops", [(0, 0, 0)]))
+
+    expected = [(0, 0, 0), (100, 20, 1), (99, 30, 14), *((node, node - 1, node) for node in range(1, 13))]
+    assert_same_rows(rows_of(reached), expected + [(leaf, 50, 1) for leaf in range(101, 1600)])
+    assert sum(stored) < 1600
+
+
+def test_long_texts_count_against_the_broadcast_limit(spark):
+    assert lookup_size(spark.sql("SELECT repeat('x', 6400) AS step UNION ALL SELECT NULL")) == 102
+
+
 def test_triangles_around_a_hub_are_each_found_once(cramped):
     random = Random(0)
     pairs = {pair for pair in permutations(range(24), 2) if 0 in pair or random.random() < 0.15}
