@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import inspect
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -10,23 +12,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from daybook.catalog import all_queries
+from daybook.controls.mart_lag import mart_lag
 from daybook.controls.run_log import steps_to_restart
-from daybook.jobs import exchange, load, month_end, restate, resumable
+from daybook.jobs import exchange, load, month_end, restate, resumable, withdraw
+from daybook.jobs.intake import stamped
 from daybook.jobs.marts import MartBuilder
 from daybook.ledger import Ledger
 from daybook.periods import Period
 from daybook.plans.rates import RateOverlap
+from daybook.reporting import REPORTS, Books
 from daybook.schemas import DETAIL_TABLES, FORM101_COPY, MARTS
 from daybook.settings import start_session
 from daybook.sources.archive import ArchivedDelivery
 from daybook.sources.database import Database
 from daybook.sources.deliveries import FolderDelivery
-from daybook.sources.feeds import DETAIL_FEEDS, POSTING_FEED
+from daybook.sources.feeds import DETAIL_FEEDS, POSTING_FEED, REPORT_FEED, Feed
 from daybook.storage.warehouse import Warehouse
 from daybook.streaming import files, marts, monitors, replay
 from daybook.streaming.consumer import Consumer
 
-# The exit status of a load that went through but had to refuse files.
+# The exit status of a load that went through but had to refuse files, or found some that no feed takes.
 FILES_REFUSED = 3
 
 _FEEDS = {feed.name: feed for feed in DETAIL_FEEDS}
@@ -70,8 +75,11 @@ _OPTIONS = {
     "stream": {"choices": list(_STREAMS), "required": True},
     "poll-every": {"help": "keep running, e.g. '1 minute'; by default stop when the folder is drained"},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
-    "statement": {"required": True, "help": "e.g. 'SELECT * FROM dm_f101_round_f'"},
-    "save-to": {"help": "write the result to this new Parquet folder instead of showing its start"},
+    "statement": {"required": True, "help": "e.g. 'SELECT * FROM dm.dm_f101_round_f'"},
+    "report": {"required": True, "choices": list(REPORTS)},
+    "files": {"required": True, "nargs": "+", "help": "the names under which the files were loaded"},
+    "start-afresh": {"action": "store_true", "help": "empty the balance mart and open from the source's snapshot"},
+    "save-to": {"help": "write the result to this new Parquet folder instead of printing it as CSV"},
 }
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], tuple[str, ...]]] = {}
@@ -103,27 +111,47 @@ def _quarantine(args: Namespace) -> None:
     load.quarantine(_warehouse(args), _delivery(args))
 
 
+@_command("check-files", "warehouse", "input", "save-to")
+def _check_files(args: Namespace) -> int:
+    """Give the verdict on each delivered file, without loading anything."""
+    verdicts = load.check_delivery(_warehouse(args), _delivery(args))
+    _show_or_save(verdicts.select("file_name", "verdict", "data_lines", "bad_lines", "first_bad_line", "reasons"), args)
+    return 0 if verdicts.where("verdict <> 'accepted'").isEmpty() else FILES_REFUSED
+
+
 @_command("load", "warehouse", "input", "table", "resume")
 def _load(args: Namespace) -> int:
     """Load delivered CSV files: refill the postings and upsert the other tables."""
     warehouse, delivery = _warehouse(args), _delivery(args)
     if args.table:
-        return _show_loads([load.load(warehouse, delivery, _FEEDS[args.table])])
-    return _show_loads(load.load_all(warehouse, delivery, args.resume))
+        return _show_loads([load.load(warehouse, delivery, _FEEDS[args.table])], args)
+    return _show_loads(load.load_all(warehouse, delivery, args.resume), args)
 
 
 @_command("append-postings", "warehouse", "input")
 def _append_postings(args: Namespace) -> int:
     """Add the posting files that the history does not hold yet."""
-    return _show_loads([load.append_new_files(_warehouse(args), _delivery(args), POSTING_FEED)])
+    return _show_loads([load.append_new_files(_warehouse(args), _delivery(args), POSTING_FEED)], args)
+
+
+@_command("withdraw", "warehouse", "files")
+def _withdraw(args: Namespace) -> None:
+    """Take wrongly delivered files back out of the detail tables."""
+    withdraw.withdraw_files(_warehouse(args), args.files)
+
 
+@_command("close", "warehouse", "report-date", "start-afresh")
+def _close(args: Namespace) -> None:
+    """Build a month's marts and report from the stored closing balances of the month before."""
+    month_end.close_month(_warehouse(args), args.report_date, args.start_afresh)
 
-@_command("build", "warehouse", "first", "last", "report-dates")
+
+@_command("build", "warehouse", "first", "last", "report-dates", "save-to")
 def _build(args: Namespace) -> None:
-    """Open balances on the day before --first, then build turnover, balances and Form 101."""
+    """Start the balance mart afresh on the day before --first, then build turnover, balances and Form 101."""
     builder, period = _builder(args), _period(args)
     builder.build(period.eve, period, args.report_dates)
-    _show(builder.control_totals().orderBy("mart", "on_date"))
+    _show_or_save(builder.control_totals().orderBy("mart", "on_date"), args)
 
 
 @_command("open-balances", "warehouse", "day", "rates")
@@ -177,7 +205,7 @@ def _export(args: Namespace) -> None:
 @_command("import", "warehouse", "input")
 def _import(args: Namespace) -> int:
     """Append exported Form 101 files to the copy of the report table."""
-    return _show_loads([exchange.import_form101(_warehouse(args), args.input)])
+    return _show_loads([exchange.import_form101(_warehouse(args), args.input)], args, [REPORT_FEED])
 
 
 @_command("to-database", "warehouse", "stored-table", "url", "database-table")
@@ -192,13 +220,14 @@ def _from_database(args: Namespace) -> None:
     """Refill a stored table from a table in a relational database."""
     spec = _TABLES[args.stored_table]
     rows = Database(start_session(), args.url).read(spec, args.database_table, args.split_by)
-    _warehouse(args).table(spec).overwrite(rows)
+    _warehouse(args).table(_FEEDS[spec.name].stored_table if spec.name in _FEEDS else spec).overwrite(stamped(rows))
 
 
-@_command("month-end", "warehouse", "input", "report-date", "output")
-def _month_end(args: Namespace) -> None:
-    """Load, build a month, export its report and import it into the copy."""
-    month_end.close_month(_warehouse(args), _delivery(args), args.report_date, args.output)
+@_command("month-end", "warehouse", "input", "report-date", "output", "start-afresh")
+def _month_end(args: Namespace) -> int:
+    """Load, close a month, export the reports and import them into the copy."""
+    loads = month_end.run_month_end(_warehouse(args), _delivery(args), args.report_date, args.output, args.start_afresh)
+    return _show_loads(loads, args)
 
 
 @_command("watch", "warehouse", "input", "stream", "poll-every")
@@ -233,10 +262,22 @@ def _watch_form101(args: Namespace) -> None:
     stream.start(args.input, args.poll_every).awaitTermination()
 
 
-@_command("unfinished", "warehouse")
+@_command("report", "warehouse", "report", "first", "last", "save-to")
+def _report(args: Namespace) -> None:
+    """Run a report, control or analysis on the warehouse for a range of days."""
+    _show_or_save(REPORTS[args.report](Books(_warehouse(args), _period(args))), args)
+
+
+@_command("lag", "warehouse", "save-to")
+def _lag(args: Namespace) -> None:
+    """Show on which days the marts lag behind the loaded postings."""
+    _show_or_save(mart_lag(_warehouse(args)).orderBy("on_date"), args)
+
+
+@_command("unfinished", "warehouse", "save-to")
 def _unfinished(args: Namespace) -> None:
     """Show the logged steps whose last attempt did not end."""
-    _show(steps_to_restart(_warehouse(args).log.read()))
+    _show_or_save(steps_to_restart(_warehouse(args).log.read()), args)
 
 
 @_command("unused-folders", "warehouse")
@@ -296,7 +337,10 @@ def _period(args: Namespace) -> Period:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(100, truncate=False)
+    """Print every row as CSV, fetching one partition at a time."""
+    output = csv.writer(sys.stdout, lineterminator="\n")
+    output.writerow(rows.columns)
+    output.writerows(rows.select(*(rows[place].cast("string") for place in range(len(rows.columns)))).toLocalIterator())
 
 
 def _show_or_save(rows: DataFrame, args: Namespace) -> None:
@@ -306,9 +350,12 @@ def _show_or_save(rows: DataFrame, args: Namespace) -> None:
         _show(rows)
 
 
-def _show_loads(results: Sequence[load.LoadResult]) -> int:
-    if not results:
-        return 0
-    summary = load.summarise(results)
-    _show(summary)
-    return 0 if summary.where("files_refused > 0").isEmpty() else FILES_REFUSED
+def _show_loads(results: Sequence[load.LoadResult], args: Namespace, feeds: Sequence[Feed] = DETAIL_FEEDS) -> int:
+    status = 0
+    if results:
+        _show(summary := load.summarise(results))
+        status = 0 if summary.where("files_refused > 0").isEmpty() else FILES_REFUSED
+    if (unclaimed := _delivery(args).unclaimed(feeds)) is not None:
+        _show(unclaimed.selectExpr("file_name AS unclaimed_file"))
+        status = FILES_REFUSED
+    return status

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from daybook.jobs.load import LoadResult, check_and_record
+from daybook.jobs.intake import Intake
+from daybook.jobs.load import LoadResult, log_unclaimed
 from daybook.schemas import FORM101, FORM101_COPY
 from daybook.sources.csv_export import export_csv, read_export
 from daybook.sources.deliveries import FolderDelivery
@@ -26,9 +27,10 @@ def import_form101(warehouse: Warehouse, folder: Location) -> LoadResult:
     with warehouse.log.step(f"importing into {FORM101_COPY.name}"):
         copy.create()
         before = copy.read()
-        delivered = FolderDelivery(warehouse.spark, folder).files(REPORT_FEED)
-        _, files = check_and_record(warehouse, delivered, REPORT_FEED)
-        copy.append(files.rows)
+        delivery, intake = FolderDelivery(warehouse.spark, folder), Intake(warehouse, REPORT_FEED, copy)
+        files = intake.check(delivery.files(REPORT_FEED))
+        log_unclaimed(warehouse, delivery, [REPORT_FEED])
+        copy.append(files.rows, intake.history.marks)
     return LoadResult(FORM101_COPY.name, files, before, copy.read())
 
 

@@ -5,46 +5,28 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import utc_now
+from daybook.jobs.intake import FILE_LOG, Intake, stamped, verdict_rows
 from daybook.operators.sets import stack
 from daybook.operators.upsert import last_changes, upsert_columns
 from daybook.parallel import run_together
 from daybook.periods import days_in
-from daybook.schemas import LONG, TEXT, TIME, Field, TableSpec
-from daybook.sources.deliveries import LINE_ORDER, LINES, DeliveredFiles, Delivery
+from daybook.schemas import TEXT, Field
+from daybook.sources.deliveries import LINE_ORDER, LINES, Delivery
 from daybook.sources.feeds import DETAIL_FEEDS, Feed
 from daybook.sources.validation import CheckedFiles, bad_lines, check_files
 from daybook.storage.table import Table
 from daybook.storage.warehouse import Warehouse
 
-FILE_LOG = TableSpec(
-    "logs",
-    "checked_files",
-    (
-        Field("load_id", TEXT),
-        Field("checked_at", TIME),
-        Field("table_name", TEXT),
-        Field("file_name", TEXT),
-        Field("file_id", LONG),
-        Field("accepted", "boolean"),
-        Field("data_lines", LONG),
-        Field("bad_lines", LONG),
-        Field("first_bad_line", LONG),
-        Field("reasons", TEXT),
-    ),
-)
-
 QUARANTINE = LINES.like(
     "quarantined_lines", Field("table_name", TEXT), Field("reason", TEXT), namespace="logs"
 )
 
-# Table marks: the loads whose files the table holds, and the run of ``load_all`` that wrote it.
-_LOADS = "loads"
+# The mark of a table that names the run of ``load_all`` that wrote it.
 _RUN = "load_run"
 
 
@@ -63,41 +45,39 @@ def load(warehouse: Warehouse, delivery: Delivery, feed: Feed, marks: Mapping |
 
     Files are validated first, and a bad one is recorded and left out.
     """
-    table = warehouse.table(feed.table)
+    table, delivered = warehouse.table(feed.stored_table), warehouse.table(feed.table)
     with warehouse.log.step(f"loading {feed.name}"):
-        before = table.read()
-        load_id, files = check_and_record(warehouse, delivery.files(feed), feed)
-        marks = {_LOADS: [load_id], **(marks or {})}
+        before = delivered.read()
+        intake = Intake(warehouse, feed, table, afresh=not feed.table.key)
+        files = intake.check(delivery.files(feed))
+        marks = {**intake.history.marks, **(marks or {})}
         if feed.table.key:
             _upsert(table, files.rows, marks)
         else:
-            table.overwrite(files.rows, marks)
-    return LoadResult(feed.name, files, before, table.read())
+            table.overwrite(stamped(files.rows), marks)
+    return LoadResult(feed.name, files, before, delivered.read())
 
 
 def append_new_files(warehouse: Warehouse, delivery: Delivery, feed: Feed) -> LoadResult:
     """Add the lines of the files that the table does not hold yet, leaving stored rows alone.
 
-    A file counts as taken once the commit that adds its rows names the load that checked it.
-    A stop at any point therefore neither loses a file nor lets it in twice.
+    A stop at any point neither loses a file nor lets it in twice, and neither does a stream on the same folder.
     """
-    table = warehouse.table(feed.table)
+    table, delivered = warehouse.table(feed.stored_table), warehouse.table(feed.table)
     with warehouse.log.step(f"appending to {feed.name}"):
-        before = table.read()
-        offered = delivery.files(feed)
-        if loads := table.marks().get(_LOADS, []):
-            file_log = warehouse.table(FILE_LOG).read()
-            offered = offered.without(file_log.where(F.col("load_id").isin(loads) & F.col("accepted")))
-        load_id, files = check_and_record(warehouse, offered, feed)
-        table.append(files.rows, {_LOADS: [*loads, load_id]})
-    return LoadResult(feed.name, files, before, table.read())
+        before = delivered.read()
+        intake = Intake(warehouse, feed, table)
+        files = intake.check(intake.new_among(delivery.files(feed)))
+        table.append(stamped(files.rows), intake.history.marks)
+    return LoadResult(feed.name, files, before, delivered.read())
 
 
 def load_all(warehouse: Warehouse, delivery: Delivery, resume: bool = False) -> list[LoadResult]:
     """Create the detail layer and load its six feeds side by side.
 
-    A feed that fails does not hold up the others. With ``resume``, the last run is finished
-    instead of a new one started: the tables that it already committed are skipped.
+    Files that no feed takes are logged as unclaimed, and a feed that fails does not hold up the
+    others. With ``resume``, the last run is finished instead of a new one started: the tables that
+    it already committed are skipped.
     """
     runs = warehouse.runs("load")
     run = runs.last_number()
@@ -107,7 +87,26 @@ def load_all(warehouse: Warehouse, delivery: Delivery, resume: bool = False) ->
         warehouse.create(feed.table for feed in DETAIL_FEEDS)
         pending = [feed for feed in DETAIL_FEEDS if warehouse.table(feed.table).marks().get(_RUN) != run]
         loads = (partial(load, warehouse, delivery, feed, {_RUN: run}) for feed in pending)
-        return run_together(warehouse.spark, *loads)
+        return run_together(warehouse.spark, *loads, partial(log_unclaimed, warehouse, delivery, DETAIL_FEEDS))[:-1]
+
+
+def check_delivery(warehouse: Warehouse, delivery: Delivery, feeds: Sequence[Feed] = DETAIL_FEEDS) -> DataFrame:
+    """Log and return the verdict on every delivered file, those that no feed takes included. Nothing is loaded."""
+
+    def verdicts(feed: Feed) -> DataFrame:
+        return verdict_rows(check_files(delivery.files(feed), feed, keep=lambda lines: lines), feed)
+
+    with warehouse.log.step("checking delivered files"):
+        checks = (partial(verdicts, feed) for feed in feeds)
+        found = run_together(warehouse.spark, *checks, partial(_unclaimed, delivery, feeds))
+        rows = FILE_LOG.conform(stack(part for part in found if part is not None))
+        warehouse.table(FILE_LOG).append(rows)
+    return rows
+
+
+def log_unclaimed(warehouse: Warehouse, delivery: Delivery, feeds: Sequence[Feed]) -> None:
+    if (files := _unclaimed(delivery, feeds)) is not None:
+        warehouse.table(FILE_LOG).append(files)
 
 
 def summarise(results: Sequence[LoadResult]) -> DataFrame:
@@ -145,17 +144,9 @@ def quarantine(warehouse: Warehouse, delivery: Delivery, feeds: Sequence[Feed] =
         table.append(stack(found).join(table.read(), same_line, "left_anti"))
 
 
-def check_and_record(warehouse: Warehouse, files: DeliveredFiles, feed: Feed) -> tuple[str, CheckedFiles]:
-    """Validate files and store the verdict on each under a new load id."""
-    load_id = uuid4().hex
-    checked = check_files(files, feed)
-    warehouse.table(FILE_LOG).append(file_log_rows(checked, feed, load_id))
-    return load_id, checked
-
-
-def file_log_rows(checked: CheckedFiles, feed: Feed, load_id: str) -> DataFrame:
-    stamp = {"load_id": F.lit(load_id), "checked_at": utc_now(), "table_name": F.lit(feed.name)}
-    return checked.verdicts.withColumns(stamp)
+def _unclaimed(delivery: Delivery, feeds: Sequence[Feed]) -> DataFrame | None:
+    files = delivery.unclaimed(feeds)
+    return None if files is None else files.withColumns({"checked_at": utc_now(), "verdict": F.lit("unclaimed")})
 
 
 def _upsert(table: Table, lines: DataFrame, marks: Mapping) -> None:
@@ -166,4 +157,4 @@ def _upsert(table: Table, lines: DataFrame, marks: Mapping) -> None:
         days = days_in(lines, *spec.partition_by)
         table.replace(upsert_columns(table.read(days), changes, spec), days, marks)
     else:
-        table.overwrite(upsert_columns(table.read(), changes, spec), marks)
+        table.overwrite(upsert_columns(table.read(), changes, spec), table.marks() | marks)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
@@ -26,6 +26,7 @@ from daybook.schemas import (
     ACCOUNTS,
     BALANCE_MART,
     DATE,
+    FIGURES,
     FORM101,
     LONG,
     MARTS,
@@ -46,10 +47,12 @@ PASSED_OVER = TableSpec(
         Field("from_date", DATE),
         Field("to_date", DATE),
         Field("table_name", TEXT),
-        Field("key_rk", LONG),
+        Field("owner_rk", LONG),
         Field(START, DATE),
         Field(END, DATE),
-        Field("hidden_from", DATE),
+        Field("used_actual_date", DATE),
+        Field("first_day", DATE),
+        Field("last_day", DATE),
     ),
     partition_by=("from_date", "to_date"),
 )
@@ -57,6 +60,9 @@ PASSED_OVER = TableSpec(
 # How the log words a mart step, after "Start" or "End".
 MART_STEP = "calculating Data Mart: {mart}. For the period: {period}"
 
+# The balance mart's marks: its opening day, and the last day up to which it is filled without a gap.
+_OPENED_ON, _FILLED_THROUGH = "opened_on", "filled_through"
+
 
 class MartBuilder:
     """Computes marts from a ledger and stores them in a warehouse.
@@ -71,19 +77,40 @@ class MartBuilder:
         self.balances = warehouse.table(BALANCE_MART)
         self.reports = warehouse.table(FORM101)
 
+    @property
+    def opened_on(self) -> date | None:
+        """The day on which the balance mart starts from the source system's balances."""
+        day = self.balances.marks().get(_OPENED_ON)
+        return day and date.fromisoformat(day)
+
+    def is_closed(self, month: Period) -> bool:
+        """Whether the month has its report, and its closing balances are stored."""
+        marks = self.balances.marks()
+        is_filled = marks.get(_OPENED_ON, "") < str(month.last) <= marks.get(_FILLED_THROUGH, "")
+        return is_filled and str(month) in self.reports.marks()
+
     def build(self, opening_day: date, period: Period, report_dates: Sequence[date]) -> None:
-        """The whole run: opening balances, turnover, daily balances and Form 101."""
+        """The whole run from an emptied balance mart: opening balances, turnover, daily balances and Form 101."""
         self.warehouse.create(MARTS)
-        run_together(
-            self.warehouse.spark, partial(self.open_balances, opening_day), partial(self.fill_turnover, period)
-        )
+        self.extend(period, report_dates, beside_turnover=[partial(self.open_balances, opening_day)])
+
+    def extend(self, period: Period, report_dates: Sequence[date], beside_turnover: Sequence[Callable] = ()) -> None:
+        """Turnover, daily balances and Form 101, going on from the stored balances of the period's eve."""
+        run_together(self.warehouse.spark, *beside_turnover, partial(self.fill_turnover, period))
         self.fill_balances(period)
         self.fill_form101(report_dates)
 
     def open_balances(self, day: date, overlap: RateOverlap = RateOverlap.LATEST) -> None:
         """Empty the balance mart and store the source system's balances of ``day``."""
         with self.warehouse.log.step(f"opening account balances on {day}"):
-            self.balances.overwrite(opening_balances(self.ledger, day, overlap))
+            marks = dict.fromkeys([_OPENED_ON, _FILLED_THROUGH], str(day))
+            self.balances.overwrite(opening_balances(self.ledger, day, overlap), marks)
+
+    def reopen_balances(self) -> None:
+        """Take the opening day's balances from the source system again, and keep the later days."""
+        day = self.opened_on
+        with self.warehouse.log.step(f"opening account balances on {day}"):
+            self.balances.replace(opening_balances(self.ledger, day), [day])
 
     def fill_turnover(self, period: Period, overlap: RateOverlap = RateOverlap.LATEST) -> None:
         """Replace the period's days in the turnover mart, also those left without postings."""
@@ -104,7 +131,7 @@ class MartBuilder:
         period = Period.of_day(day)
         with self._step("account_balance_f", period):
             stored = self.turnover.read([day]), self.balances.read([period.eve])
-            self.balances.replace(roll_forward(self.ledger.accounts, *stored, day), [day])
+            self.balances.replace(roll_forward(self.ledger.accounts, *stored, day), [day], self._filled(period))
 
     def fill_balances(self, period: Period, marks: dict | None = None) -> None:
         """Replace the period's days in the balance mart, building on the stored day before.
@@ -115,11 +142,12 @@ class MartBuilder:
             return
         with self._step("account_balance_f", period):
             entries = balance_entries(self.turnover.read(period.days), self.balances.read([period.eve]), period)
+            # Spans are spread evenly by account. Their days are many times more, and aren't shuffled again.
             rows = daily_balances(balance_spans(self.ledger.accounts, entries, period))
             run_together(
                 self.warehouse.spark,
-                partial(self.balances.replace, rows, period.days, marks),
-                partial(self._report_overlaps, period),
+                partial(self.balances.replace, rows, period.days, self._filled(period) | (marks or {}), shuffle=False),
+                partial(self.list_passed_over, period),
             )
 
     def fill_form101(self, report_dates: Sequence[date]) -> None:
@@ -130,7 +158,7 @@ class MartBuilder:
         with self._step("f101_round_f", *periods):
             turnover = self.turnover.read({day for period in periods for day in period.days})
             figures = account_figures(turnover, self.balances.read(balance_days(periods)), periods)
-            self.reports.replace(form101(self.ledger.accounts, self.ledger.chart, figures, periods), periods)
+            self._store_reports(form101(self.ledger.accounts, self.ledger.chart, figures, periods), periods)
 
     def backfill_form101(self, opening_day: date, report_dates: Sequence[date]) -> None:
         """Replace reports straight from the detail tables, without storing daily marts."""
@@ -139,7 +167,7 @@ class MartBuilder:
             return
         marts = Marts.of(self.ledger, Period.after(opening_day, max(period.last for period in periods)))
         with self._step("f101_round_f", *periods):
-            self.reports.replace(marts.form101(self.ledger.chart, periods), periods)
+            self._store_reports(marts.form101(self.ledger.chart, periods), periods)
 
     def control_totals(self) -> DataFrame:
         """Rows and rouble totals of each stored mart and day, to tick off a run."""
@@ -151,16 +179,34 @@ class MartBuilder:
         by_day = stack(parts).groupBy("mart", "on_date")
         return by_day.agg(F.count("*").alias("row_count"), total("amount", "total_rub"))
 
-    def _report_overlaps(self, period: Period) -> None:
+    def stored_figures(self) -> DataFrame:
+        """The report rows with their four totals, and beside them the daily marts' rows and rouble sums by day."""
+        rows = F.count("*").alias("row_count")
+        turnover = rows, total("debet_amount_rub", "turn_deb"), total("credit_amount_rub", "turn_cre")
+        reports = self.reports.read().selectExpr(
+            "'form101' AS mart",
+            "to_date AS on_date",
+            *("chapter", "ledger_account", "characteristic", "1L AS row_count"),
+            *(f"{figure}_total AS {figure}" for figure in FIGURES),
+        )
+        by_day = [
+            table.read().groupBy(F.lit(name).alias("mart"), "on_date").agg(*sums)
+            for name, table, sums in (
+                ("turnover", self.turnover, turnover),
+                ("balance", self.balances, (rows, total("balance_out_rub", "balance_out"))),
+            )
+        ]
+        return stack([reports, *by_day])
+
+    def list_passed_over(self, period: Period) -> None:
+        """Store in ``PASSED_OVER`` what a balance build for the period, opened on its eve, leaves out."""
         parts = [
             passed_over(self.ledger.table(spec), key, days).selectExpr(
                 f"DATE '{period.first}' AS from_date",
                 f"DATE '{period.last}' AS to_date",
                 f"'{spec.name}' AS table_name",
-                f"{key} AS key_rk",
-                START,
-                END,
-                "hidden_from",
+                f"{key} AS owner_rk",
+                "*",
             )
             for spec, key, days in (
                 (ACCOUNTS, "account_rk", period),
@@ -169,6 +215,14 @@ class MartBuilder:
         ]
         self.warehouse.table(PASSED_OVER).replace(stack(parts), [period])
 
+    def _store_reports(self, rows: DataFrame, periods: Sequence[Period]) -> None:
+        self.reports.replace(rows, periods, {str(period): "reported" for period in periods})
+
+    def _filled(self, period: Period) -> dict[str, str]:
+        """The balance mart's mark once the period is filled, if that moves it on."""
+        through = self.balances.marks().get(_FILLED_THROUGH, "")
+        return {_FILLED_THROUGH: str(period.last)} if str(period.eve) <= through < str(period.last) else {}
+
     def _step(self, mart: str, *periods: Period) -> AbstractContextManager[None]:
         return self.warehouse.log.step(*(MART_STEP.format(mart=mart, period=period) for period in periods))
 

@@ -1,11 +1,11 @@
-"""The whole month end, from delivered files to an exported and re-imported report."""
+"""Close one month after the other, each from the stored closing balances of the one before."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from daybook.jobs.exchange import export_form101, import_own_export
-from daybook.jobs.load import load_all
+from daybook.jobs.load import LoadResult, load_all
 from daybook.jobs.marts import MartBuilder
 from daybook.periods import Period
 from daybook.sources.deliveries import Delivery
@@ -13,14 +13,49 @@ from daybook.storage.paths import Location
 from daybook.storage.warehouse import Warehouse
 
 
-def close_month(warehouse: Warehouse, delivery: Delivery, report_date: date, export_folder: Location) -> None:
-    """Load, build the month before ``report_date``, export and import.
+class MonthNotClosedError(RuntimeError):
+    """There are no closing balances for a month to go on from."""
 
-    A stage that fails is logged and keeps the later ones from running.
+
+def close_month(warehouse: Warehouse, report_date: date, start_afresh: bool = False) -> None:
+    """Store the marts and Form 101 for the month before ``report_date``, and leave other months as they are.
+
+    The month opens from the stored balance mart, so the month before must be closed. Only a
+    warehouse's first month opens from the source system's snapshot, which must then exist.
+    ``start_afresh`` makes this month the first: it empties the balance mart and takes whatever
+    snapshot there is. Closing a month again doesn't reach the later ones; close those again too.
     """
-    period = Period.reported_on(report_date)
-    load_all(warehouse, delivery)
-    with warehouse.log.step(f"building the marts for {period}"):
-        MartBuilder(warehouse.ledger(), warehouse).build(period.eve, period, [report_date])
+    month, marts = Period.reported_on(report_date), MartBuilder(warehouse.ledger(), warehouse)
+    with warehouse.log.step(f"building the marts for {month}"):
+        if not start_afresh and _goes_on(marts, month):
+            marts.extend(month, [report_date])
+        elif not start_afresh and marts.opened_on == month.eve:
+            marts.reopen_balances()
+            marts.extend(month, [report_date])
+        elif start_afresh or not marts.ledger.balances.where(Period.of_day(month.eve).holds("on_date")).isEmpty():
+            marts.build(month.eve, month, [report_date])
+        else:
+            raise MonthNotClosedError(f"no month is closed, and the source has no balances of {month.eve}")
+
+
+def run_month_end(
+    warehouse: Warehouse, delivery: Delivery, report_date: date, export_folder: Location, start_afresh: bool = False
+) -> list[LoadResult]:
+    """Load, ``close_month``, export and import. A stage that fails is logged and keeps the later ones from running."""
+    if not start_afresh:
+        # The load refills the postings, so a month that is out of turn must fail before it.
+        _goes_on(MartBuilder(warehouse.ledger(), warehouse), Period.reported_on(report_date))
+    loads = load_all(warehouse, delivery)
+    close_month(warehouse, report_date, start_afresh)
     export_form101(warehouse, export_folder)
     import_own_export(warehouse, export_folder)
+    return loads
+
+
+def _goes_on(marts: MartBuilder, month: Period) -> bool:
+    """Whether the month follows a closed one, or else is the warehouse's first. Raises if it is neither."""
+    if marts.opened_on in (None, month.eve):
+        return False
+    if not marts.is_closed(previous := Period.reported_on(month.first)):
+        raise MonthNotClosedError(f"{previous} is not closed")
+    return True

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook import schemas
-from daybook.functions.money import totals
+from daybook.controls.mart_lag import mart_lag
+from daybook.functions.money import total, totals
 from daybook.jobs import exchange, load, restate
-from daybook.jobs.marts import MART_STEP, MartBuilder
-from daybook.jobs.month_end import close_month
+from daybook.jobs.intake import FILE_LOG
+from daybook.jobs.marts import MART_STEP, PASSED_OVER, MartBuilder
+from daybook.jobs.month_end import close_month, run_month_end
+from daybook.jobs.withdraw import withdraw_files
 from daybook.ledger import Ledger
-from daybook.operators.sets import changed_sums, old_and_new
+from daybook.operators.intervals import latest
+from daybook.operators.sets import changed_sums, old_and_new, stack
 from daybook.operators.upsert import change_feed, last_changes
 from daybook.parallel import run_together
 from daybook.periods import Period
@@ -94,6 +98,27 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(load.QUARANTINE).read().select("table_name", "file_id", "line_no", "reason")
 
 
+def checked_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each delivered file with its first bad line and reasons, also where no feed takes it."""
+    warehouse = Warehouse.temporary(spark)
+    load.check_delivery(warehouse, ArchivedDelivery(spark, data_dir), [*feeds.DETAIL_FEEDS, feeds.REPORT_FEED])
+    sender = "IF(branch_id IS NULL, table_name, NULL) AS table_name", "branch_id"
+    findings = "verdict", "data_lines", "bad_lines", "first_bad_line", "first_reason", "reasons"
+    return warehouse.table(FILE_LOG).read().selectExpr("source", "file_id", *sender, *findings)
+
+
+def job_withdraw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery, withdraw each feed's longest file again, and count what that does to its table."""
+    warehouse = Warehouse.temporary(spark).adopt(data_dir)
+    restate.apply_corrections(warehouse, ArchivedDelivery(spark, data_dir))
+    loaded, by_length = warehouse.ledger(), F.struct("data_lines", F.bitwise_not("file_id"))
+    accepted = warehouse.table(FILE_LOG).read().where("verdict = 'accepted'")
+    longest = latest(accepted, ["table_name"], ["file_id", "file_name"], by=by_length)
+    withdraw_files(Warehouse(spark, warehouse.root), [row.file_name for row in longest.collect()])
+    changes = stack(_table_change(spec, loaded, warehouse.ledger()) for spec in schemas.DETAIL_TABLES)
+    return changes.join(longest, "table_name", "left").select("table_name", "file_id", *changes.columns[1:])
+
+
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the balance load inserts, changes or merely repeats, with the values before and after."""
     feed = feeds.BALANCE_FEED
@@ -157,6 +182,30 @@ def job_build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build_january(spark, data_dir).control_totals()
 
 
+def job_close_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the quarter's months in three separate runs, and give the stored reports and daily totals."""
+    location = Warehouse.temporary(spark).adopt(data_dir).root
+    for report_date in REPORT_DATES:
+        warehouse = Warehouse(spark, location)
+        close_month(warehouse, report_date, start_afresh=report_date == REPORT_DATES[0])
+    return MartBuilder(warehouse.ledger(), warehouse).stored_figures()
+
+
+def passed_over_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overlapping rates and account versions that the quarter's balances leave out, and on which days."""
+    marts = _builder(spark, data_dir)
+    marts.list_passed_over(QUARTER)
+    return marts.warehouse.table(PASSED_OVER).read().drop(*PASSED_OVER.partition_by)
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the quarter, add the delivered postings, and ask in SQL on which days the marts lag behind."""
+    warehouse = Warehouse.temporary(spark).adopt(data_dir)
+    MartBuilder(warehouse.ledger(), warehouse).build(OPENING_DAY, QUARTER, REPORT_DATES[-1:])
+    load.append_new_files(warehouse.attach(), ArchivedDelivery(spark, data_dir), feeds.POSTING_FEED)
+    return mart_lag(warehouse)
+
+
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six messages with which January's build starts and ends its three mart steps."""
     log = _build_january(spark, data_dir).warehouse.log.read()
@@ -202,7 +251,8 @@ def job_import_form101(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close April from the delivered files, and return the re-imported report."""
     warehouse = Warehouse.temporary(spark).adopt(data_dir)
-    close_month(warehouse, ArchivedDelivery(spark, data_dir), _APRIL_REPORT_DATE, warehouse.root / "export")
+    delivery = ArchivedDelivery(spark, data_dir)
+    run_month_end(warehouse, delivery, _APRIL_REPORT_DATE, warehouse.root / "export", start_afresh=True)
     return warehouse.table(schemas.FORM101_COPY).read()
 
 
@@ -242,6 +292,18 @@ def _load(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     return load.load(warehouse, ArchivedDelivery(spark, data_dir), feed).after
 
 
+def _table_change(spec: schemas.TableSpec, before: Ledger, after: Ledger) -> DataFrame:
+    """A table's rows in two states, the keys whose values differ, and the later state's control total."""
+    states = old_and_new(before.table(spec), after.table(spec)).withColumn("is_changed", F.lit(False))
+    if spec.key:
+        values = F.struct(*spec.value_columns)
+        states = states.withColumn("is_changed", values != F.lag(values).over(Window.partitionBy(*spec.key).orderBy("is_new")))
+    control = [total(schemas.CONTROL_COLUMNS[spec], "control_total", "is_new")] if spec in schemas.CONTROL_COLUMNS else []
+    counts = {"rows_before": "NOT is_new", "rows_after": "is_new", "rows_changed": "is_changed"}
+    counted = (F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items())
+    return states.agg(F.lit(spec.name).alias("table_name"), *counted, *control)
+
+
 def _builder(spark: SparkSession, data_dir: str) -> MartBuilder:
     return MartBuilder(Ledger.from_folder(spark, data_dir), Warehouse.temporary(spark))
 

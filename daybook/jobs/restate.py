@@ -115,7 +115,7 @@ def refresh_marts(
     ]
 
     if stale["opening"]:
-        marts.balances.replace(opening_balances(marts.ledger, period.eve), [period.eve])
+        marts.reopen_balances()
     marts.fill_turnover_days(turnover_days)
     if moved := stale["opening"] + turnover_days + stale["accounts"]:
         marts.fill_balances(Period(min(moved), period.last))
@@ -138,5 +138,8 @@ def _stale_days(marts: MartBuilder, before: Ledger, period: Period) -> dict[str,
         "accounts": (versions, F.greatest(START, first_day)),
         "chart": (changed_rows(before.chart, after.chart), first_day),
     }
+    if marts.opened_on != period.eve:
+        # A later month opens from the stored balances, whatever the source says of that day.
+        causes["opening"] = (after.balances.limit(0), first_day)
     searches = (partial(days_in, rows.select(day.alias("day")), "day") for rows, day in causes.values())
     return dict(zip(causes, run_together(marts.warehouse.spark, *searches), strict=True))

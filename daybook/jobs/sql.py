@@ -8,6 +8,7 @@ from daybook.plans.sql import (
     QUARTER_REPORTS,
     Tables,
     balances,
+    calendar,
     money,
     opening,
     priced_sums,
@@ -16,10 +17,11 @@ from daybook.plans.sql import (
     total,
     turnover,
 )
-from daybook.quarter import FEBRUARY, FIRST_WORKING_DAY, JANUARY, MONTHS, QUARTER
+from daybook.quarter import FEBRUARY, FIRST_WORKING_DAY, JANUARY, MARCH, MONTHS, OPENING_DAY, QUARTER
 from daybook.schemas import FIGURES, REPORT_ROW
 from daybook.sources import feeds
-from daybook.sources.sql import POSTING_HISTORY, checked, delivered, loaded
+from daybook.sources.archive import INBOUND_FEEDS
+from daybook.sources.sql import POSTING_HISTORY, accepted, checked, delivered, loaded
 
 _APRIL = Period(date(2018, 4, 1), date(2018, 4, 30))
 _LOADED = Tables("new_postings", "new_balances", "new_accounts", "new_rates", "new_chart")
@@ -149,3 +151,92 @@ RATE_CORRECTION_RESTATEMENT = f"""
 
 REFRESH_REPORTS_AFTER_DELIVERY = f"""
     {_after_load(POSTING_HISTORY)} {report_differences(QUARTER_REPORTS, report(QUARTER, MONTHS, _LOADED))}"""
+
+JOB_CLOSE_NEXT_MONTH = f"""
+    SELECT 'form101' AS mart, to_date AS on_date, chapter, ledger_account, characteristic, 1::BIGINT AS row_count,
+           {", ".join(f"{name}_total AS {name}" for name in FIGURES)}
+    FROM {QUARTER_REPORTS}
+    UNION ALL BY NAME
+    SELECT 'turnover' AS mart, on_date, count(*) AS row_count, {total("debet_amount_rub")} AS turn_deb,
+           {total("credit_amount_rub")} AS turn_cre
+    FROM {turnover(QUARTER)} GROUP BY on_date
+    UNION ALL BY NAME
+    SELECT 'balance' AS mart, on_date, count(*) AS row_count, {total("balance_out_rub")} AS balance_out
+    FROM {balances(QUARTER)} GROUP BY on_date"""
+
+PASSED_OVER_VERSIONS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {key} AS owner_rk, data_actual_date, data_actual_end_date, used_actual_date,
+               min(on_date) AS first_day, max(on_date) AS last_day
+        FROM (SELECT *, on_date - row_number() OVER (PARTITION BY {key}, data_actual_date, used_actual_date
+                                                     ORDER BY on_date)::INT AS run
+              FROM (SELECT *, max(data_actual_date) OVER (PARTITION BY {key}, on_date) AS used_actual_date
+                    FROM {table} JOIN {calendar(days)} ON on_date BETWEEN data_actual_date AND data_actual_end_date)
+              WHERE data_actual_date < used_actual_date)
+        GROUP BY 2, 3, 4, 5, run"""
+    for table, key, days in (
+        ("md_account_d", "account_rk", QUARTER),
+        ("md_exchange_rate_d", "currency_rk", Period(OPENING_DAY, QUARTER.last)),
+    )
+)
+
+WAREHOUSE_SQL = f"""
+    WITH posted AS (
+        SELECT oper_date AS on_date, count(*) AS n, count(received_at) AS old, max(received_at) AS last_old_arrival,
+               {total("debet_amount")} AS debited, {total("credit_amount")} AS credited
+        FROM (FROM ft_posting_f UNION ALL BY NAME FROM {loaded(feeds.POSTING_FEED)}) GROUP BY ALL),
+    summed AS (
+        SELECT on_date, count(*) AS n, {total("debet_amount")} AS debited, {total("credit_amount")} AS credited
+        FROM {turnover(QUARTER)} GROUP BY ALL),
+    held AS (SELECT on_date, count(*) AS n FROM {balances(QUARTER)} GROUP BY ALL)
+    SELECT on_date, coalesce(p.n, 0) AS postings, coalesce(p.n - old, 0) AS new_postings, last_old_arrival,
+           coalesce(s.n, 0) AS turnover_rows, coalesce(h.n, 0) AS balance_rows,
+           CASE WHEN on_date BETWEEN DATE '{MARCH.first}' AND DATE '{MARCH.last}'
+                THEN (SELECT count(*) FROM {report(QUARTER, [MARCH])}) ELSE 0 END AS report_rows,
+           {money("coalesce(p.debited, 0) - coalesce(s.debited, 0)")} AS debet_gap,
+           {money("coalesce(p.credited, 0) - coalesce(s.credited, 0)")} AS credit_gap
+    FROM posted p FULL JOIN held h USING (on_date) LEFT JOIN summed s USING (on_date)"""
+
+_SOURCES = {
+    "inbound_lines": INBOUND_FEEDS,
+    "reference_lines": [feed for feed in feeds.DETAIL_FEEDS if feed not in INBOUND_FEEDS],
+}
+
+
+def _verdicts(source: str, feed: feeds.Feed, sender: str) -> str:
+    return f"""
+        SELECT '{source}' AS source, file_id, {sender}, IF(count(reason) = 0, 'accepted', 'refused') AS verdict,
+               count(*) - 1 AS data_lines, count(reason) AS bad_lines,
+               min(line_no) FILTER (reason IS NOT NULL) AS first_bad_line, arg_min(reason, line_no) AS first_reason,
+               string_agg(DISTINCT reason, ',' ORDER BY reason) AS reasons
+        FROM {checked(feed)} GROUP BY file_id, sender"""
+
+
+CHECKED_FILES = " UNION ALL BY NAME ".join(
+    [_verdicts("report_lines", feeds.REPORT_FEED, "NULL::VARCHAR AS table_name, sender AS branch_id")]
+    + [_verdicts(source, feed, "sender AS table_name") for source, carried in _SOURCES.items() for feed in carried]
+    + [
+        f"""SELECT DISTINCT '{source}' AS source, file_id, table_name, 'unclaimed' AS verdict
+            FROM {source} WHERE table_name NOT IN {tuple(feed.name for feed in carried)}"""
+        for source, carried in _SOURCES.items()
+    ]
+)
+
+
+def _withdrawal(feed: feeds.Feed) -> str:
+    spec = feed.table
+    differs = " OR ".join(f"b.{name} IS DISTINCT FROM a.{name}" for name in spec.value_columns)
+    changed = f"SELECT count(*) FROM with_all b JOIN without_it a USING ({', '.join(spec.key)}) WHERE {differs}"
+    history = "" if spec.key else f"UNION ALL BY NAME FROM {spec.name}"
+    control = schemas.CONTROL_COLUMNS.get(spec)
+    return f"""(
+        WITH longest AS MATERIALIZED (
+            SELECT file_id FROM {accepted(feed)} GROUP BY ALL ORDER BY count(*) DESC, file_id LIMIT 1),
+        with_all AS MATERIALIZED (FROM {loaded(feed)} {history}),
+        without_it AS MATERIALIZED (FROM {loaded(feed, "file_id NOT IN (FROM longest)")} {history})
+        SELECT '{spec.name}' AS table_name, (FROM longest) AS file_id, (SELECT count(*) FROM with_all) AS rows_before,
+               count(*) AS rows_after, ({changed if spec.key else 0})::BIGINT AS rows_changed,
+               {total(control) if control else money("NULL")} AS control_total
+        FROM without_it)"""
+
+
+JOB_WITHDRAW_FILES = " UNION ALL ".join(map(_withdrawal, feeds.DETAIL_FEEDS))

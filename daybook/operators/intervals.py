@@ -51,13 +51,24 @@ def spread_over_days(versions: DataFrame, period: Period) -> DataFrame:
 
 
 def passed_over(versions: DataFrame, key: str, period: Period) -> DataFrame:
-    """The versions that a later-starting one hides within the period, from ``hidden_from`` on."""
-    next_start = F.lead(START).over(Window.partitionBy(key).orderBy(START))
-    return (
+    """Each version with each run of the period's days on which one later-starting version is used instead.
+
+    Beside the key and its two dates stand ``used_actual_date``, ``first_day`` and ``last_day``.
+    """
+    by_key = Window.partitionBy(key)
+    tangled = (
         holding(versions, period)
-        .withColumn("hidden_from", next_start)
-        .where(f"hidden_from <= {END}")
-        .withColumn("hidden_from", F.greatest("hidden_from", F.lit(period.first)))
+        .select(key, START, END, (F.lead(START).over(by_key.orderBy(START)) <= F.col(END)).alias("is_hidden"))
+        .withColumn("has_overlaps", F.max("is_hidden").over(by_key))
+        .where("has_overlaps")
+    )
+    pieces = without_overlaps(tangled.withColumn("used_actual_date", F.col(START)), key, ["used_actual_date"], period)
+    runs = merge_adjacent(pieces, key, ["used_actual_date"]).withColumnsRenamed({START: "first_day", END: "run_end"})
+    return (
+        tangled.where("is_hidden")
+        .join(runs, key)
+        .where(f"{START} < used_actual_date AND {END} >= first_day")
+        .selectExpr(key, START, END, "used_actual_date", "first_day", f"least(run_end, {END}) AS last_day")
     )
 
 

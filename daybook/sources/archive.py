@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from daybook.ledger import read_table
 from daybook.operators.sets import stack
 from daybook.schemas import BYTES, LONG, TEXT, Field, TableSpec
-from daybook.sources import feeds
 from daybook.sources.deliveries import DeliveredFiles
-from daybook.sources.feeds import Feed
+from daybook.sources.feeds import ACCOUNT_FEED, BALANCE_FEED, POSTING_FEED, REPORT_FEED, Feed
 from daybook.sources.validation import CheckedFiles, check_files
 from daybook.storage.paths import Location, SharedPath
-from daybook.storage.scratch import scratch_folder
+from daybook.storage.scratch import checkpoint, scratch_folder
 
 _POSITION = TableSpec("stage", "lines", (Field("file_id", LONG), Field("line_no", LONG)))
 
@@ -23,7 +22,7 @@ INBOUND_LINES = _POSITION.like("inbound_lines", Field("table_name", TEXT), Field
 REFERENCE_LINES = _POSITION.like("reference_lines", Field("table_name", TEXT), Field("line_bytes", BYTES))
 REPORT_LINES = _POSITION.like("report_lines", Field("branch_id", LONG), Field("line_text", TEXT))
 
-INBOUND_FEEDS = (feeds.POSTING_FEED, feeds.BALANCE_FEED, feeds.ACCOUNT_FEED)
+INBOUND_FEEDS = (POSTING_FEED, BALANCE_FEED, ACCOUNT_FEED)
 
 
 class ArchivedDelivery:
@@ -40,42 +39,62 @@ class ArchivedDelivery:
     def files(self, feed: Feed) -> DeliveredFiles:
         return DeliveredFiles.of_lines(self.lines(feed))
 
+    def unclaimed(self, feeds: Sequence[Feed]) -> DataFrame | None:
+        """The files whose ``table_name`` is not exactly that of a feed which their line table carries."""
+
+        def strays(archive: TableSpec) -> DataFrame:
+            names = [feed.name for feed in feeds if _archive_of(feed) == archive]
+            lines = self.all_lines(archive).where(~F.col("table_name").isin(names))
+            return lines.select("source", "file_name", "file_id", "table_name")
+
+        files = checkpoint(stack(map(strays, (INBOUND_LINES, REFERENCE_LINES))).distinct())
+        return None if files.isEmpty() else files
+
     def checked(self, feed: Feed) -> CheckedFiles:
         """Validate a feed's files without loading them."""
         return check_files(self.files(feed), feed)
 
     def lines(self, feed: Feed) -> DataFrame:
         """A feed's lines; those of reports also carry ``branch_id``."""
-        if feed == feeds.REPORT_FEED:
-            return self.all_lines(REPORT_LINES)
-        lines = self.all_lines(INBOUND_LINES if feed in INBOUND_FEEDS else REFERENCE_LINES)
-        return lines.where(F.col("table_name") == feed.name).drop("table_name")
+        lines = self.all_lines(_archive_of(feed))
+        return lines if feed == REPORT_FEED else lines.where(F.col("table_name") == feed.name).drop("table_name")
 
     def all_lines(self, archive: TableSpec) -> DataFrame:
         """One table's lines, with the column that tells whose they are."""
         *_, owner, content = archive.columns
         return read_table(self._spark, self._data_dir, archive).selectExpr(
+            f"'{archive.name}' AS source",
             f"concat({owner}, '_', file_id, '.csv') AS file_name",
             "file_id",
+            "'' AS file_suffix",
             owner,
             "line_no",
             f"CAST({content} AS binary) AS line_bytes",
         )
 
     def restore(self, wanted: Iterable[Feed], to: Location | None = None) -> SharedPath:
-        """Write the feeds' files to a new folder, by default a temporary one. Long ones get several parts."""
+        """Write the feeds' files to a new folder, by default a temporary one. Long ones get several parts.
+
+        Every line reads back with the bytes that it has here: lines end with CRLF, so a CR of their
+        own survives, and a file whose header begins with a byte order mark gets one for readers to
+        skip. Only a line feed inside a line can't be written. It becomes a CR, which is as bad a break.
+        """
         lines = stack(map(self.lines, wanted))
-        # A reader would split a line at an inner line break and skip a byte order mark, and so
-        # pass a bad line. Byte 0x81, undefined in every feed's encoding, keeps such a line bad.
-        as_latin = F.decode("line_bytes", "ISO-8859-1")
-        unwritable = F.when(F.col("line_no") == 1, r"[\r\n]|\A\xEF\xBB\xBF").otherwise(r"[\r\n]")
-        content = F.encode(F.regexp_replace(as_latin, unwritable, F.lit("\x81")), "ISO-8859-1")
+        mark = F.lit("\ufeff")
+        line = F.replace(F.col("line_bytes").cast(TEXT), F.lit("\n"), F.lit("\r"))
+        content = F.when((F.col("line_no") == 1) & line.startswith(mark), F.concat(mark, line)).otherwise(line)
         folder = SharedPath(self._spark, to or scratch_folder(self._spark, "delivery") / "files")
         (
             lines.repartitionByRange("file_name", "line_no")
             .sortWithinPartitions("file_name", "line_no")
-            .select("file_name", content.cast(TEXT))
+            .select("file_name", content)
             .write.partitionBy("file_name")
-            .text(str(folder))
+            .text(str(folder), lineSep="\r\n")
         )
         return folder
+
+
+def _archive_of(feed: Feed) -> TableSpec:
+    if feed == REPORT_FEED:
+        return REPORT_LINES
+    return INBOUND_LINES if feed in INBOUND_FEEDS else REFERENCE_LINES

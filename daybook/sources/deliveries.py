@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 from urllib.parse import quote
@@ -19,20 +20,28 @@ from daybook.storage.scratch import checkpoint
 LINES = TableSpec(
     "stage",
     "delivered_lines",
-    (Field("file_name", TEXT), Field("file_id", LONG), Field("line_no", LONG), Field("line_bytes", BYTES)),
+    (
+        Field("source", TEXT),
+        Field("file_name", TEXT),
+        Field("file_id", LONG),
+        Field("file_suffix", TEXT),
+        Field("line_no", LONG),
+        Field("line_bytes", BYTES),
+    ),
 )
 
 # The order in which lines take effect.
-LINE_ORDER = ("file_id", "file_name", "line_no")
+LINE_ORDER = ("file_id", "file_suffix", "file_name", "line_no")
 
 # The name directly below the delivery folder, less the prefix that Spark gives a folder it writes.
 _PATH_NAMES = "split(url_decode(replace(regexp_replace(path, '^[^/]*(//[^/]*)?/', ''), '+', '%2B')), '/')"
 _ENTRY_NAME = f"regexp_replace({_PATH_NAMES}[depth], '^file_name=', '')"
 
-# All digits of the name as one number or, if they are too many, those after the last underscore.
-# A minus counts only directly after an underscore.
-_DIGITS = "try_cast(regexp_replace({}, '[^0-9-]|(?<=[^_])-', '') AS bigint)".format
-_NUMBER_IN_NAME = f"""coalesce({_DIGITS("file_name")}, {_DIGITS("substring_index(file_name, '_', -1)")}, 0)"""
+# The numbers in a text, each padded, so that such texts compare number by number.
+_PADDED_NUMBERS = "array_join(transform(regexp_extract_all(after_id, '[0-9]+', 0), n -> lpad(n, 20, '0')), '')"
+
+# Lines end with LF or CRLF. Any other CR is part of its line, and makes it a bad one.
+_WITHOUT_LINE_END = "IF(endswith(raw, X'0D'), substring(raw, 1, length(raw) - 1), raw)"
 
 
 @dataclass(frozen=True)
@@ -44,7 +53,7 @@ class DeliveredFiles:
 
     lines: DataFrame
     headers: DataFrame
-    # At least the number of files, to decide whether facts about them may be broadcast.
+    # The number of files, which decides whether facts about them may be broadcast.
     max_files: int
 
     @classmethod
@@ -57,7 +66,7 @@ class DeliveredFiles:
         return cls(lines, headers, headers.count())
 
     @classmethod
-    def of_text(cls, text: DataFrame) -> DeliveredFiles:
+    def of_text(cls, text: DataFrame, feed: Feed) -> DeliveredFiles:
         """From the rows of ``scan_text``, which must be unshuffled and split the same way each time.
 
         Spark reads a long file in several splits. One pass counts the lines of each split;
@@ -67,17 +76,19 @@ class DeliveredFiles:
         text = text.withColumn("row_id", F.monotonically_increasing_id())
         in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *split)
         splits = checkpoint(
-            text.groupBy(*split, "depth")
+            text.groupBy(*split, "depth", "source")
             .agg(
                 F.count("*").alias("lines"),
                 F.min("row_id").alias("first_row_id"),
                 F.min_by("line_bytes", "row_id").alias("line_bytes"),
             )
             .withColumn("file_name", F.expr(_ENTRY_NAME))
-            .withColumn("file_id", F.expr(_NUMBER_IN_NAME))
+            .withColumn("file_id", F.coalesce(F.regexp_extract("file_name", feed.numbering, 1).try_cast(LONG), F.lit(0)))
+            .withColumn("after_id", F.regexp_extract("file_name", feed.numbering, 2))
+            .withColumn("file_suffix", F.expr(_PADDED_NUMBERS))
             .withColumn("line_no", F.sum("lines").over(in_file) - F.col("lines") + 1)
         )
-        offsets = splits.selectExpr(*split, "file_name", "file_id", "line_no - first_row_id AS shift")
+        offsets = splits.selectExpr(*split, "file_name", "file_id", "file_suffix", "line_no - first_row_id AS shift")
         size = splits.count()
         lines = join_lookup(text, offsets, split, size=size).withColumn("line_no", F.expr("row_id + shift"))
         return cls(LINES.conform(lines), splits.where("line_no = 1"), size)
@@ -89,7 +100,8 @@ class DeliveredFiles:
 
     def without(self, files: DataFrame) -> DeliveredFiles:
         """Leave out the files whose ``file_name`` is given."""
-        return replace(self, headers=checkpoint(self.headers.join(files, "file_name", "left_anti")))
+        headers = checkpoint(self.headers.join(files, "file_name", "left_anti"))
+        return replace(self, headers=headers, max_files=headers.count())
 
 
 class Delivery(Protocol):
@@ -97,12 +109,16 @@ class Delivery(Protocol):
 
     def files(self, feed: Feed) -> DeliveredFiles: ...
 
+    def unclaimed(self, feeds: Sequence[Feed]) -> DataFrame | None:
+        """The ``source`` and ``file_name`` of the files that none of the feeds takes, or None if there are none."""
+
 
 class FolderDelivery:
     """A folder of CSV files, each named after its table, such as ``ft_posting_f_20180402.csv``.
 
-    The digits in a name are the file's ``file_id``; a higher one was delivered later. A file
-    may also be a folder of parts, read in name order, of which only the first has the header.
+    The number after the table's name is the file's ``file_id``; a higher one was delivered later,
+    and further numbers order files that share one. A file may be compressed with gzip or bzip2,
+    or be a folder of parts, read in name order, of which only the first has the header.
     """
 
     def __init__(self, spark: SparkSession, folder: Location) -> None:
@@ -120,17 +136,28 @@ class FolderDelivery:
         # Spark skips a file without a single byte. An empty header gets it refused and recorded.
         if empty := [f"/{quote(name)}" for name, size in sizes.items() if size == 0]:
             blank = spark.range(1, numPartitions=1).select(F.explode(F.lit(empty)).alias("path"))
-            text = text.unionByName(blank.selectExpr("*", "X'' AS line_bytes", "0 AS split_start", "0 AS depth"))
-        return DeliveredFiles.of_text(text)
+            blank = blank.selectExpr("*", "X'' AS line_bytes", "0 AS split_start", "0 AS depth")
+            text = text.unionByName(blank.withColumn("source", F.lit(str(self._folder))))
+        return DeliveredFiles.of_text(text, feed)
+
+    def unclaimed(self, feeds: Sequence[Feed]) -> DataFrame | None:
+        """Names that begin with a dot or an underscore are no deliveries, but markers or files on their way in."""
+        names = set(self._folder.names("[!._]*")).difference(*(self._folder.names(feed.glob) for feed in feeds))
+        if not names:
+            return None
+        listed = self._folder.spark.range(1, numPartitions=1).select(F.explode(F.lit(sorted(names))).alias("file_name"))
+        return listed.withColumn("source", F.lit(str(self._folder)))
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: SharedPath, paths: str | list[str]) -> DataFrame:
     """The undecoded lines of files within a delivery folder, each with the split that it was read from."""
-    return reader.text(paths, recursiveFileLookup=True).selectExpr(
-        "CAST(value AS binary) AS line_bytes",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        f"{folder.depth} AS depth",
+    text = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return text.select(F.col("value").cast(BYTES).alias("raw"), "_metadata").select(
+        F.expr(_WITHOUT_LINE_END).alias("line_bytes"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.lit(folder.depth).alias("depth"),
+        F.lit(str(folder)).alias("source"),
     )
 
 

@@ -18,15 +18,28 @@ class Feed:
     encoding: str = UTF_8
     dates: DateLayout = DateLayout.ISO
     file_pattern: str = "*{table}*.csv"
+    # Finds a file's id in its name. Numbers after it order the files that share one.
+    id_pattern: str = "(?:.*{table}(?=.*[0-9]))?.*?{id}"
 
     @property
     def name(self) -> str:
         return self.table.name
 
+    @property
+    def stored_table(self) -> TableSpec:
+        """The table with the columns that a load adds to the delivered ones."""
+        return schemas.STORED_POSTINGS if self.table == schemas.POSTINGS else self.table
+
     @property
     def glob(self) -> str:
-        """Matches the feed's files within a delivery folder."""
-        return self.file_pattern.format(table=self.name)
+        """Matches the feed's files within a delivery folder, in any case and also when compressed."""
+        name = self.file_pattern.format(table=self.name)
+        return "".join(f"[{c}{c.upper()}]" if c.islower() else c for c in name) + "{,.gz,.bz2}"
+
+    @property
+    def numbering(self) -> str:
+        """A regex for a file's name. Its groups are the id, with a minus only after an underscore, and what follows."""
+        return "(?is)^" + self.id_pattern.format(table=self.name, id="((?:(?<=_)-)?[0-9]++)") + "(.*)"
 
 
 POSTING_FEED = Feed(schemas.POSTINGS, dates=DateLayout.DAY_FIRST)
@@ -38,5 +51,5 @@ CHART_FEED = Feed(schemas.CHART)
 
 DETAIL_FEEDS = (POSTING_FEED, BALANCE_FEED, ACCOUNT_FEED, CURRENCY_FEED, RATE_FEED, CHART_FEED)
 
-# Exported reports have a folder to themselves, so their files may have any name.
-REPORT_FEED = Feed(schemas.FORM101, separator=",", file_pattern="*.csv")
+# Exported reports have a folder to themselves, so their files may have any name. Its last number is the id.
+REPORT_FEED = Feed(schemas.FORM101, separator=",", file_pattern="*.csv", id_pattern="(?:.*{table})?+.*?{id}(?!.*[0-9])")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.ledger import Ledger, read_table
+from daybook.ledger import read_table
 from daybook.operators.sets import stack
 from daybook.operators.upsert import SUPPLIED
 from daybook.parallel import run_together
@@ -31,12 +31,9 @@ def csv_scan_semicolon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_cp1252(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded lines of the good currency files, with the account versions that each concerns."""
+    """The typed lines of the good currency files, decoded from Windows-1252."""
     lines = ArchivedDelivery(spark, data_dir).checked(feeds.CURRENCY_FEED).rows
-    in_use = Ledger.from_folder(spark, data_dir).accounts.groupBy("currency_rk").count()
-    return lines.join(in_use, "currency_rk", "left").selectExpr(
-        "file_id", "line_no", *CURRENCIES.columns, "coalesce(count, 0) AS account_versions"
-    )
+    return lines.select("file_id", "line_no", *CURRENCIES.columns)
 
 
 def csv_scan_comma(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,19 +99,19 @@ def accepted(feed: Feed) -> str:
     return f"(SELECT * FROM {checked(feed)} QUALIFY count(reason) OVER (PARTITION BY file_id, sender) = 0)"
 
 
-def delivered(feed: Feed) -> str:
-    return f"(SELECT * FROM {accepted(feed)} WHERE NOT is_header)"
+def delivered(feed: Feed, where: str = "true") -> str:
+    return f"(SELECT * FROM {accepted(feed)} WHERE NOT is_header AND {where})"
 
 
-def loaded(feed: Feed) -> str:
-    """The feed's table after its load."""
+def loaded(feed: Feed, where: str = "true") -> str:
+    """The feed's table after the load of the lines that meet ``where``."""
     spec = feed.table
     if not spec.key:
-        return f"(SELECT {columns(spec)} FROM {delivered(feed)})"
+        return f"(SELECT {columns(spec)} FROM {delivered(feed, where)})"
     last_supplied = "last({0} ORDER BY file_id NULLS FIRST, line_no) FILTER (list_contains(names, '{0}')) AS {0}"
     return f"""(
         SELECT {", ".join(name if name in spec.key else last_supplied.format(name) for name in spec.columns)}
-        FROM (SELECT *, {spec.columns} AS names FROM {spec.name} UNION ALL BY NAME FROM {delivered(feed)})
+        FROM (SELECT *, {spec.columns} AS names FROM {spec.name} UNION ALL BY NAME FROM {delivered(feed, where)})
         GROUP BY {", ".join(spec.key)})"""
 
 
@@ -119,10 +119,7 @@ POSTING_HISTORY = f"(SELECT {columns(POSTINGS)} FROM ft_posting_f UNION ALL FROM
 
 CSV_SCAN_SEMICOLON = f"SELECT file_id, line_no, {columns(POSTINGS)} FROM {delivered(POSTING_FEED)}"
 
-CSV_SCAN_CP1252 = f"""
-    SELECT file_id, line_no, {columns(CURRENCIES)},
-           (SELECT count(*) FROM md_account_d a WHERE a.currency_rk = c.currency_rk) AS account_versions
-    FROM {delivered(CURRENCY_FEED)} c"""
+CSV_SCAN_CP1252 = f"SELECT file_id, line_no, {columns(CURRENCIES)} FROM {delivered(CURRENCY_FEED)}"
 
 CSV_SCAN_COMMA = f"SELECT sender AS branch_id, file_id, line_no, {columns(FORM101)} FROM {delivered(REPORT_FEED)}"
 

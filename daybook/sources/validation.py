@@ -37,7 +37,7 @@ REASONS = ("header", "encoding", "shape", "missing", "date", "number", "length")
 class CheckedFiles:
     """The outcome of validating a feed's files."""
 
-    # One row for each file: accepted, data_lines, bad_lines, first_bad_line and reasons.
+    # One row for each file: accepted, data_lines, bad_lines, first_bad_line, first_reason and reasons.
     verdicts: DataFrame
     # The typed data lines of the accepted files, each with its file and line number.
     rows: DataFrame
@@ -46,14 +46,18 @@ class CheckedFiles:
 def check_files(files: DeliveredFiles, feed: Feed, keep: Callable[[DataFrame], DataFrame] = stage) -> CheckedFiles:
     """Parse every line once and ``keep`` the result, then accept or refuse each file by its lines."""
     staged = keep(check_lines(files, feed).drop("line_bytes"))
-    found = ", ".join(f"IF(any(reason = '{reason}'), '{reason}', NULL)" for reason in REASONS)
+    found = ", ".join(f"IF(any(reason = '{reason}'), '{reason}', NULL)" for reason in sorted(REASONS))
+    listed = _sql_array(list(REASONS))
+    place = f"int(array_position({listed}, reason)) - 1"
     verdicts = checkpoint(
         staged.groupBy(*files.file_columns).agg(
             F.expr("count(reason) = 0 AS accepted"),
             F.expr("count_if(NOT is_header) AS data_lines"),
             F.expr("count(reason) AS bad_lines"),
             F.expr("min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_line"),
-            F.expr(f"nullif(concat_ws(', ', {found}), '') AS reasons"),
+            # A number for the reason keeps this a hash aggregation.
+            F.expr(f"get({listed}, min_by({place}, line_no) FILTER (WHERE reason IS NOT NULL)) AS first_reason"),
+            F.expr(f"nullif(concat_ws(',', {found}), '') AS reasons"),
         )
     )
     refused = verdicts.where("NOT accepted").select("file_name")

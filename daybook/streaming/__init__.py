@@ -2,5 +2,6 @@
 
 A posting may be weeks late and must still count, so no watermark is allowed to drop it. Spark's
 state store would then grow without bound. These jobs keep their state in the stored tables
-instead, partitioned by day, and each batch reads and rewrites only the days that it touches.
+instead. A batch looks up only the rows that it concerns and appends its changes, so what it writes
+does not grow with the history.
 """

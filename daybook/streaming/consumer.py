@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from daybook.functions.dates import is_one_of
-from daybook.operators.skew import join_lookup
+from daybook.operators.skew import WantedKeys
+from daybook.periods import days_in
 from daybook.schemas import RECEIVED_POSTINGS
 from daybook.storage.paths import Location, SharedPath
+from daybook.storage.revisions import RevisableTable
+from daybook.storage.scratch import stage
 from daybook.storage.table import Table
 from daybook.storage.warehouse import Warehouse
 
@@ -44,7 +46,7 @@ class Consumer(ABC):
 
     name: str
 
-    def __init__(self, warehouse: Warehouse, table: Table) -> None:
+    def __init__(self, warehouse: Warehouse, table: RevisableTable) -> None:
         self.warehouse = warehouse
         self.table = table
 
@@ -52,7 +54,7 @@ class Consumer(ABC):
     def apply(self, batch: Batch) -> None: ...
 
     def prepare(self) -> None:
-        """Set up what must be stored before the first batch."""
+        """Set up what must be stored or staged before the first batch."""
 
     def source(self, reader: DataStreamReader, folder: SharedPath) -> DataFrame:
         """By default, Parquet files of postings with their arrival time."""
@@ -84,18 +86,16 @@ class Consumer(ABC):
                 self.apply(batch)
                 self.table.compact()
 
-    def split_stored(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Split the table's rows on the days of ``rows``: those that may share their ``keys``, and the rest.
+    def stored_like(self, rows: DataFrame) -> DataFrame:
+        """The table's rows that may share both their day and their sort column with one of ``rows``.
 
-        ``keys`` include the partition day. Only rows that are late for a stored day are looked up,
-        by hash, so those days are scanned but normally not shuffled.
+        Only rows that are late for a stored day are looked up, so normally little is read and nothing shuffled.
         """
-        (day,), key_hash = self.table.spec.partition_by, F.xxhash64(*keys).alias("_hash")
+        (day,), (column,) = self.table.spec.partition_by, self.table.spec.sort_by
         late = rows.where(is_one_of(day, self.table.days()))
-        per_day = dict(late.groupBy(day).count().collect())
-        stored, wanted = self.table.read(per_day).select("*", key_hash), late.select(key_hash).distinct()
-        matching, others = (
-            join_lookup(stored, wanted, ["_hash"], how, size=sum(per_day.values())).drop("_hash")
-            for how in ("left_semi", "left_anti")
-        )
-        return matching, others
+        return self.table.read(days_in(late, day), narrow=WantedKeys(late, column))
+
+
+def staged_by_account(rows: DataFrame) -> DataFrame:
+    """Store a table that stands still in order of ``account_rk``, so that a batch can skip to its accounts."""
+    return stage(rows.orderBy("account_rk"))

@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from daybook.jobs.load import FILE_LOG, file_log_rows
+from daybook.jobs.intake import Intake, stamped
 from daybook.operators.intervals import latest
-from daybook.operators.skew import join_on
-from daybook.operators.upsert import upsert_rows
-from daybook.schemas import ACCOUNTS, LONG, POSTINGS, Field
+from daybook.operators.skew import WantedKeys, join_on
+from daybook.schemas import ACCOUNTS, LONG, STORED_POSTINGS, TEXT, Field
 from daybook.sources.deliveries import LINE_ORDER, DeliveredFiles, scan_text
 from daybook.sources.feeds import ACCOUNT_FEED, POSTING_FEED, Feed
-from daybook.sources.validation import check_files
 from daybook.storage.paths import SharedPath
 from daybook.storage.scratch import checkpoint
 from daybook.storage.warehouse import Warehouse
 from daybook.streaming.consumer import Batch, Consumer
 
-# The detail tables themselves, seen with the file that a row came from. Rows that a batch job
-# stored have null there.
-POSTINGS_BY_FILE = POSTINGS.like(POSTINGS.name, Field("file_id", LONG))
-ACCOUNTS_BY_FILE = ACCOUNTS.like(ACCOUNTS.name, Field("source_file_id", LONG))
+_FILE = {"file_id": LONG, "file_suffix": TEXT, "file_name": TEXT}
+_SOURCE = {name: f"source_{name}" for name in _FILE}
+
+# The account table itself, seen with the file that a row came from. Rows that a batch job stored have null there.
+ACCOUNTS_BY_FILE = ACCOUNTS.like(
+    ACCOUNTS.name, *(Field(_SOURCE[name], kind) for name, kind in _FILE.items()), sort_by=("account_rk",)
+)
 
 
 class FileConsumer(Consumer):
@@ -37,33 +38,31 @@ class FileConsumer(Consumer):
     feed: Feed
 
     @abstractmethod
-    def store(self, lines: DataFrame, batch: Batch) -> None:
-        """Commit the typed lines of the batch's accepted files."""
+    def store(self, lines: DataFrame, marks: dict) -> None:
+        """Commit the typed lines of a batch's accepted files."""
 
     def source(self, reader: DataStreamReader, folder: SharedPath) -> DataFrame:
         return scan_text(reader, folder, f"{folder.escaped()}/{self.feed.glob}")
 
     def apply(self, batch: Batch) -> None:
-        # Spark cleans up old checkpoints, whereas staged tables would pile up while the stream runs.
-        files = check_files(DeliveredFiles.of_text(batch.rows), self.feed, keep=checkpoint)
-        file_log = self.warehouse.table(FILE_LOG)
-        if not batch.is_in(file_log):
-            file_log.append(file_log_rows(files, self.feed, f"{self.name} {batch.number}"), batch.marks)
-            file_log.compact()
-        self.store(files.rows, batch)
+        intake, files = Intake(self.warehouse, self.feed, self.table), DeliveredFiles.of_text(batch.rows, self.feed)
+        if not self.feed.table.key:
+            files = intake.new_among(files)
+        lines = intake.check(files, f"{self.name} {batch.number}").rows
+        self.store(lines, batch.marks | intake.history.marks)
 
 
 class PostingFileStream(FileConsumer):
-    """Appends every good posting file to the posting table."""
+    """Appends every good posting file that the posting table does not hold yet."""
 
     name = "posting_files"
     feed = POSTING_FEED
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, warehouse.table(POSTINGS_BY_FILE))
+        super().__init__(warehouse, warehouse.table(STORED_POSTINGS))
 
-    def store(self, lines: DataFrame, batch: Batch) -> None:
-        self.table.append(lines, batch.marks)
+    def store(self, lines: DataFrame, marks: dict) -> None:
+        self.table.append(stamped(lines), marks)
 
 
 class AccountFileStream(FileConsumer):
@@ -75,10 +74,10 @@ class AccountFileStream(FileConsumer):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse, warehouse.table(ACCOUNTS_BY_FILE))
 
-    def store(self, lines: DataFrame, batch: Batch) -> None:
-        key, stored = ACCOUNTS.key, self.table.read()
-        offered = latest(lines, key, [*ACCOUNTS.value_columns, "file_id"], by=F.struct(*LINE_ORDER))
-        sources = stored.select(*key, "source_file_id")
-        winners = join_on(offered, sources, key, "left_anti", F.expr("source_file_id > file_id"))
-        merged = upsert_rows(stored, winners.withColumnRenamed("file_id", "source_file_id"), key)
-        self.table.overwrite(merged, batch.marks)
+    def store(self, lines: DataFrame, marks: dict) -> None:
+        key = ACCOUNTS.key
+        offered = checkpoint(latest(lines, key, [*ACCOUNTS.value_columns, *_FILE], by=F.struct(*LINE_ORDER)))
+        sources = self.table.read(narrow=WantedKeys(offered, "account_rk")).select(*key, *_SOURCE.values())
+        is_overruled = F.struct(*(F.col(source).alias(name) for name, source in _SOURCE.items())) > F.struct(*_FILE)
+        winners = join_on(offered, sources, key, "left_anti", is_overruled)
+        self.table.revise(winners.withColumnsRenamed(_SOURCE), key, marks)

@@ -8,44 +8,66 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.money import converts, totals
 from daybook.ledger import Ledger
-from daybook.operators.sets import stack
-from daybook.periods import Period, days_in
+from daybook.operators.sets import old_and_new, stack
+from daybook.operators.skew import WantedKeys
+from daybook.periods import Period
 from daybook.plans.balances import opening_balances
-from daybook.plans.legs import legs
 from daybook.plans.marts import Marts
-from daybook.plans.turnover import ACCOUNT_DAY, SUMS, daily_sums, rounding_differences, valued
+from daybook.plans.rates import account_currencies
+from daybook.plans.turnover import ACCOUNT_DAY, SUMS, at_daily_rates, daily_sums, rounding_differences
 from daybook.schemas import BALANCE_MART, FORM101, REPORT_ROW, TURNOVER_MART, TableSpec
 from daybook.storage.scratch import checkpoint
 from daybook.storage.warehouse import Warehouse
-from daybook.streaming.consumer import Batch, Consumer
+from daybook.streaming.consumer import Batch, Consumer, staged_by_account
 
-CLOSING_BALANCES = BALANCE_MART.like("dm_closing_balance_f", key=tuple(ACCOUNT_DAY), partition_by=())
+CLOSING_BALANCES = BALANCE_MART.like("dm_closing_balance_f", key=tuple(ACCOUNT_DAY), partition_by=(), sort_by=("account_rk",))
 RUNNING_FORM101 = FORM101.like("dm_f101_running_f", key=REPORT_ROW, partition_by=())
 
 
-class TurnoverStream(Consumer):
-    """Adds each batch to the turnover mart. Other accounts' rows on its days are merely copied."""
+class TurnoverConsumer(Consumer):
+    """Keeps a table with the turnover mart's columns, and values sums without going back to the snapshots."""
+
+    def __init__(self, ledger: Ledger, warehouse: Warehouse, spec: TableSpec) -> None:
+        super().__init__(warehouse, warehouse.table(replace(spec, sort_by=("account_rk",))))
+        self.ledger = ledger
+
+    def valued(self, sums: DataFrame, posted: WantedKeys, period: Period) -> DataFrame:
+        return at_daily_rates(sums.join(posted(self._currencies), "account_rk", "left"), self.ledger.rates, period)
+
+    @cached_property
+    def _currencies(self) -> DataFrame:
+        return staged_by_account(account_currencies(self.ledger.balances))
+
+
+class TurnoverStream(TurnoverConsumer):
+    """Adds each batch to the turnover mart, writing only the account-days that it changes."""
 
     name = "turnover"
 
     def __init__(self, ledger: Ledger, warehouse: Warehouse) -> None:
-        super().__init__(warehouse, warehouse.table(TURNOVER_MART))
-        self.ledger = ledger
+        super().__init__(ledger, warehouse, TURNOVER_MART)
 
     def apply(self, batch: Batch) -> None:
-        days, posted = days_in(batch.rows, "oper_date"), legs(batch.rows)
-        earlier, untouched = self.split_stored(posted, ACCOUNT_DAY)
-        sums = stack([posted, earlier]).groupBy(*ACCOUNT_DAY).agg(*totals(*SUMS))
-        self.table.replace(stack([valued(sums, self.ledger, Period.spanning(days)), untouched]), days, batch.marks)
-
-
-class RunningTotals(Consumer):
+        added = checkpoint(daily_sums(batch.rows))
+        sums = (
+            old_and_new(self.stored_like(added), added)
+            .groupBy(*ACCOUNT_DAY)
+            .agg(*totals(*SUMS), F.expr("any(is_new) AS is_posted"), F.expr("every(is_new) AS is_first"))
+            .where("is_posted")
+        )
+        rows = self.valued(sums, WantedKeys(added, "account_rk"), Period.covering(added, "on_date"))
+        self.table.revise(rows, ACCOUNT_DAY, batch.marks, added=F.col("is_first"))
+
+
+class RunningTotals(TurnoverConsumer):
     """Keeps a table of sums, ``totals``, that ``compute`` derives from the marts of a period.
 
     Such sums are linear in turnover. So the table starts from the opening balances alone, and
@@ -54,14 +76,17 @@ class RunningTotals(Consumer):
     """
 
     def __init__(self, ledger: Ledger, warehouse: Warehouse, spec: TableSpec, period: Period) -> None:
-        super().__init__(warehouse, warehouse.table(TURNOVER_MART.like(f"{self.name}_converted", namespace="state")))
+        super().__init__(ledger, warehouse, TURNOVER_MART.like(f"{self.name}_converted", namespace="state"))
         self.totals = warehouse.table(spec)
-        self.ledger = ledger
         self.period = period
 
     @abstractmethod
     def compute(self, marts: Marts) -> DataFrame: ...
 
+    @abstractmethod
+    def add(self, moved: DataFrame, posted: WantedKeys, marks: dict) -> None:
+        """Commit the totals with what a batch's ``posted`` accounts have ``moved`` added to them."""
+
     def prepare(self) -> None:
         if not self.totals.exists():
             opening = opening_balances(self.ledger, self.period.eve)
@@ -69,21 +94,24 @@ class RunningTotals(Consumer):
             self.totals.overwrite(self.compute(idle))
 
     def apply(self, batch: Batch) -> None:
-        postings = batch.rows.where(self.period.holds("oper_date"))
-        sums = checkpoint(valued(daily_sums(postings), self.ledger, self.period))
+        sums = checkpoint(daily_sums(batch.rows.where(self.period.holds("oper_date"))))
+        posted = WantedKeys(sums, "account_rk")
+        sums = checkpoint(self.valued(sums, posted, self.period))
         converted = sums.where(converts())
         if not batch.is_in(self.totals):
-            earlier, _ = self.split_stored(converted, ACCOUNT_DAY)
-            self._add(TURNOVER_MART.conform(stack([sums, rounding_differences(earlier, converted)])), sums, batch)
+            turnover = TURNOVER_MART.conform(stack([sums, rounding_differences(self.stored_like(converted), converted)]))
+            changes = Marts(self.period, posted(self._accounts), BALANCE_MART.empty(self.warehouse.spark), turnover)
+            self.add(self.compute(changes), posted, batch.marks)
         self.table.append(converted, batch.marks)
 
-    def _add(self, turnover: DataFrame, posted: DataFrame, batch: Batch) -> None:
-        spec = self.totals.spec
-        accounts = self.ledger.accounts.join(posted.select("account_rk").distinct(), "account_rk", "left_semi")
-        moved = self.compute(Marts(self.period, accounts, BALANCE_MART.empty(self.warehouse.spark), turnover))
+    def summed(self, stored: DataFrame, moved: DataFrame) -> DataFrame:
         # Plain sums, because a balance of unknown type must stay null.
-        sums = (F.expr(f"sum({name}) AS {name}") for name in spec.value_columns)
-        self.totals.overwrite(self.totals.read().unionByName(moved).groupBy(*spec.key).agg(*sums), batch.marks)
+        sums = (F.expr(f"sum({name}) AS {name}") for name in self.totals.spec.value_columns)
+        return stored.unionByName(moved).groupBy(*self.totals.spec.key).agg(*sums)
+
+    @cached_property
+    def _accounts(self) -> DataFrame:
+        return staged_by_account(self.ledger.accounts)
 
 
 class BalanceStream(RunningTotals):
@@ -97,6 +125,10 @@ class BalanceStream(RunningTotals):
     def compute(self, marts: Marts) -> DataFrame:
         return marts.balances([self.period.last])
 
+    def add(self, moved: DataFrame, posted: WantedKeys, marks: dict) -> None:
+        self.totals.revise(self.summed(self.totals.read(narrow=posted), moved), ACCOUNT_DAY, marks)
+        self.totals.compact()
+
 
 class Form101Stream(RunningTotals):
     """Form 101 for some months of the period. A late posting restates its month and the later ones."""
@@ -109,3 +141,7 @@ class Form101Stream(RunningTotals):
 
     def compute(self, marts: Marts) -> DataFrame:
         return marts.form101(self.ledger.chart, self.months)
+
+    def add(self, moved: DataFrame, posted: WantedKeys, marks: dict) -> None:
+        """The report has a row for each ledger account, however many accounts there are, so it is rewritten."""
+        self.totals.overwrite(self.summed(self.totals.read(), moved), marks)

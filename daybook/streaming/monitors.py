@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import DataFrame, Window
@@ -11,16 +12,17 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import day_of, each_day
 from daybook.functions.money import totals
 from daybook.operators.sets import candidate_groups, old_and_new, stack, unseen
-from daybook.operators.skew import join_on
+from daybook.operators.skew import Lookup, WantedKeys, join_lookup, join_on
 from daybook.periods import ONE_DAY, Period, days_in
-from daybook.plans.legs import known_lookup, with_account_facts
+from daybook.plans.legs import legs, with_account_facts
 from daybook.plans.mirrors import BOTH_WAYS, MIRROR_KEY, TERMS, reversible, with_mirror_key
 from daybook.schemas import DATE, LONG, MONEY, POSTINGS, RECEIVED_POSTINGS, TIME, Field, TableSpec
+from daybook.settings import HOT_KEY_ROWS
 from daybook.storage.scratch import checkpoint
 from daybook.storage.warehouse import Warehouse
-from daybook.streaming.consumer import Batch, Consumer
+from daybook.streaming.consumer import Batch, Consumer, staged_by_account
 
-DISTINCT_POSTINGS = POSTINGS.like("ft_distinct_posting_f")
+DISTINCT_POSTINGS = POSTINGS.like("ft_distinct_posting_f", Field("posting_hash", LONG), sort_by=("posting_hash",))
 
 _HOURLY_COUNTS = {
     "postings": "true",
@@ -47,13 +49,24 @@ DEBIT_RUNS = TableSpec(
         Field("debet_amount", MONEY),
         Field("ended_on", DATE),
     ),
+    key=("debet_account_rk", "first_at", "last_at"),
     partition_by=("ended_on",),
+    sort_by=("debet_account_rk",),
 )
 
 _ARRIVAL = TableSpec("watch", "arrival", tuple(f for f in RECEIVED_POSTINGS.fields if f.name != "oper_date"))
-SEEN_ARRIVALS = _ARRIVAL.like("seen_arrivals", Field("received_on", DATE), partition_by=("received_on",))
+SEEN_ARRIVALS = _ARRIVAL.like(
+    "seen_arrivals",
+    Field("received_on", DATE),
+    Field("mirror_hash", LONG),
+    partition_by=("received_on",),
+    sort_by=("mirror_hash",),
+)
 REVERSAL_ALERTS = _ARRIVAL.like("reversal_alerts", Field("reversal_received_at", TIME))
 
+# The most tasks that share the comparisons of one mirror key.
+_MAX_PIECES = 1024
+
 
 class DistinctPostings(Consumer):
     """Passes each posting on when it is first seen, however much later it is sent again."""
@@ -63,9 +76,12 @@ class DistinctPostings(Consumer):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse, warehouse.table(DISTINCT_POSTINGS))
 
+    def postings(self) -> DataFrame:
+        return self.table.read().drop("posting_hash")
+
     def apply(self, batch: Batch) -> None:
-        seen, _ = self.split_stored(batch.rows, POSTINGS.columns)
-        self.table.append(unseen(batch.rows, seen), batch.marks)
+        hashed = batch.rows.withColumn("posting_hash", F.xxhash64(*POSTINGS.columns))
+        self.table.append(unseen(hashed, self.stored_like(hashed)), batch.marks)
 
 
 class ArrivalMonitor(Consumer):
@@ -75,10 +91,15 @@ class ArrivalMonitor(Consumer):
 
     def __init__(self, accounts: DataFrame, warehouse: Warehouse) -> None:
         super().__init__(warehouse, warehouse.table(HOURLY_ARRIVALS))
-        self._known = known_lookup(accounts)
+        self._accounts = accounts
+
+    @cached_property
+    def _known(self) -> DataFrame:
+        return staged_by_account(self._accounts.selectExpr("account_rk", "true AS known").distinct())
 
     def apply(self, batch: Batch) -> None:
-        postings = with_account_facts(batch.rows, self._known)
+        posted = WantedKeys(legs(batch.rows), "account_rk")
+        postings = with_account_facts(batch.rows, Lookup(posted(self._known), posted.size))
         flags = postings.select(
             F.window("received_at", "1 hour").start.alias("window_start"),
             *(F.expr(f"bigint({condition}) AS {name}") for name, condition in _HOURLY_COUNTS.items()),
@@ -114,18 +135,44 @@ class DebitBursts(Consumer):
         # Debits within one gap-long slot are surely in one run. Merging them before the window
         # leaves even the busiest account one row for each slot.
         slot = F.window("received_at", f"{int(self.gap.total_seconds())} seconds").start
-        new_runs = batch.rows.groupBy("debet_account_rk", slot.alias("slot")).agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.count("*").alias("postings"),
-            *totals("debet_amount"),
+        slots = checkpoint(
+            batch.rows.groupBy("debet_account_rk", slot.alias("slot")).agg(
+                F.min("received_at").alias("first_at"),
+                F.max("received_at").alias("last_at"),
+                F.count("*").alias("postings"),
+                *totals("debet_amount"),
+            )
+        )
+        near = checkpoint(self._runs_near(slots))
+        # A run that was stored and still is the same is not written; one that has grown into another is deleted.
+        changes = (
+            old_and_new(near, self._merged(stack([slots, near])))
+            .groupBy(*DEBIT_RUNS.key, "ended_on")
+            .agg(
+                *(F.expr(f"max({name}) FILTER (WHERE is_new) AS {name}") for name in ("postings", "debet_amount")),
+                F.expr("max(postings) FILTER (WHERE NOT is_new) AS stored_postings"),
+            )
+            .where("postings IS DISTINCT FROM stored_postings")
         )
-        arrival_days = days_in(batch.rows.select(day_of("received_at").alias("day")), "day")
-        # A run that ended more than a gap before the batch's first arrival can't change.
-        reach = Period.spanning(arrival_days).first - ONE_DAY * ceil(self.gap / ONE_DAY)
-        open_days = [day for day in self.table.days() if day >= reach] if arrival_days else []
-        runs = self._merged(stack([new_runs, self.table.read(open_days)]))
-        self.table.replace(runs, {*open_days, *arrival_days}, batch.marks)
+        self.table.revise(
+            changes, DEBIT_RUNS.key, batch.marks, added=F.isnull("stored_postings"), deleted=F.isnull("postings")
+        )
+
+    def _runs_near(self, slots: DataFrame) -> DataFrame:
+        """The stored runs that come within a gap of the time that their account's new debits span."""
+        spans = slots.groupBy("debet_account_rk").agg(
+            (F.min("first_at") - F.lit(self.gap)).alias("reach_from"), (F.max("last_at") + F.lit(self.gap)).alias("reach_to")
+        )
+        arrivals = Period.covering(slots.select(day_of("first_at").alias("day")), "day")
+        open_days = [day for day in self.table.days() if (arrivals.first - day).days <= ceil(self.gap / ONE_DAY)]
+        debited = WantedKeys(slots, "debet_account_rk")
+
+        def narrow(runs: DataFrame) -> DataFrame:
+            in_reach = F.expr("last_at >= reach_from AND first_at <= reach_to")
+            runs = debited.pushed_into(runs)
+            return join_lookup(runs, spans, ["debet_account_rk"], "left_semi", size=debited.size, where=in_reach)
+
+        return self.table.read(open_days, narrow=narrow)
 
     def _merged(self, runs: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("debet_account_rk").orderBy("first_at")
@@ -157,31 +204,56 @@ class ReversalAlerts(Consumer):
         self._reach = ceil(within / ONE_DAY)
 
     def apply(self, batch: Batch) -> None:
-        arrivals = reversible(batch.rows).withColumn("received_on", day_of("received_at"))
+        arrivals = with_mirror_key(reversible(batch.rows)).withColumn("received_on", day_of("received_at"))
+        arrivals = SEEN_ARRIVALS.conform(arrivals.withColumn("mirror_hash", F.xxhash64(*MIRROR_KEY)))
         if not batch.is_in(self.alerts):
             offsets = range(-self._reach, self._reach + 1)
-            seen = self.table.read({day + ONE_DAY * n for day in days_in(arrivals, "received_on") for n in offsets})
-            self.alerts.append(self._new_pairs(old_and_new(seen, arrivals)), batch.marks)
+            days = {day + ONE_DAY * n for day in days_in(arrivals, "received_on") for n in offsets}
+            seen = self.table.read(days, narrow=WantedKeys(arrivals, "mirror_hash"))
+            self.alerts.append(self.new_pairs(old_and_new(seen, arrivals)), batch.marks)
             self.alerts.compact()
         self.table.append(arrivals, batch.marks)
 
-    def _new_pairs(self, arrivals: DataFrame) -> DataFrame:
-        """A pair is new if either of its postings is, so each is found in exactly one batch."""
+    def new_pairs(self, arrivals: DataFrame) -> DataFrame:
+        """The alerts in which either posting ``is_new``, so that each is found in exactly one batch.
+
+        Only new postings look for partners. The postings of a key with many comparisons are dealt
+        into pieces, and its new ones visit each piece.
+        """
         arrivals = checkpoint(
             candidate_groups(with_mirror_key(arrivals), MIRROR_KEY, having=f"{BOTH_WAYS} AND any(is_new)")
             .groupBy(*SEEN_ARRIVALS.columns, *MIRROR_KEY, "forward")
             .agg(F.expr("every(is_new) AS is_new"))
         )
+        spark, keys = arrivals.sparkSession, [*MIRROR_KEY, "forward", "day", "piece"]
+        pieces = f"least(ceil(double(count(*)) * count_if(is_new) / {HOT_KEY_ROWS.of(spark)}), count(*), {_MAX_PIECES})"
+        hot = checkpoint(arrivals.groupBy("mirror_hash").agg(F.expr(f"{pieces} AS pieces")).where("pieces > 1"))
+        hot_keys, tasks = hot.agg(F.count("*"), F.max("pieces")).first()
+        arrivals = join_lookup(arrivals, hot, ["mirror_hash"], size=hot_keys).fillna({"pieces": 1})
+
         # Joining by day too keeps postings that are far apart in time from ever being compared.
-        postings = arrivals.withColumn("day", each_day("received_on", F.date_add("received_on", self._reach)))
+        new = (
+            arrivals.where("is_new")
+            .withColumn("day", each_day(F.date_sub("received_on", self._reach), F.date_add("received_on", self._reach)))
+            .withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
+        )
         mirrors = arrivals.selectExpr(
             *MIRROR_KEY,
             "NOT forward AS forward",
             "received_on AS day",
-            "received_at AS reversal_received_at",
-            "is_new AS reversal_is_new",
+            "pmod(xxhash64(received_at), pieces) AS piece",
+            "received_at AS mirror_at",
+            "is_new AS mirror_is_new",
+        )
+        if tasks:
+            # Few rows can make many pairs, so Spark must not merge these partitions by their size.
+            tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            new, mirrors = new.repartition(tasks, *keys), mirrors.repartition(tasks, *keys)
+        delay = F.col("mirror_at") - F.col("received_at")
+        counts = (F.abs(delay) <= self.within) & F.expr("mirror_at > received_at OR (mirror_at < received_at AND NOT mirror_is_new)")
+        swapped = dict(zip(TERMS, (TERMS[1], TERMS[0], TERMS[3], TERMS[2])))
+        return join_on(new, mirrors, keys, "inner", counts).selectExpr(
+            *(f"IF(mirror_at > received_at, {own}, {other}) AS {own}" for own, other in swapped.items()),
+            "least(received_at, mirror_at) AS received_at",
+            "greatest(received_at, mirror_at) AS reversal_received_at",
         )
-        delay = F.col("reversal_received_at") - F.col("received_at")
-        in_time = (delay > timedelta(0)) & (delay <= self.within) & F.expr("is_new OR reversal_is_new")
-        pairs = join_on(postings, mirrors, [*MIRROR_KEY, "forward", "day"], "inner", in_time)
-        return pairs.select(*TERMS, "received_at", "reversal_received_at")

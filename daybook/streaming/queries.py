@@ -33,7 +33,7 @@ def stream_upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table after its files arrived out of order, with the file that won each row."""
     stream = AccountFileStream(Warehouse.temporary(spark).adopt(data_dir, [schemas.ACCOUNTS]))
     replay_files(stream, ArchivedDelivery(spark, data_dir), instalments=3)
-    return stream.table.read()
+    return stream.table.read().select(*schemas.ACCOUNTS.columns, "source_file_id")
 
 
 def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting once, from a feed that sends some again."""
     stream = DistinctPostings(Warehouse.temporary(spark))
     _replay(stream, data_dir)
-    return stream.table.read()
+    return stream.postings()
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

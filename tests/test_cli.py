@@ -24,7 +24,7 @@ def test_month_end_reproduces_the_worked_example(spark, tmp_path):
     inbox, location = write_files(tmp_path / "inbox", worked_example.FILES), tmp_path / "warehouse"
 
     assert run("month-end", warehouse=location, input=inbox, report_date="2018-02-01", output=tmp_path / "out") == 0
-    assert run("sql", warehouse=location, statement="SELECT * FROM dm_f101_round_f_v2", save_to=tmp_path / "copy") == 0
+    assert run("sql", warehouse=location, statement="SELECT * FROM dm.dm_f101_round_f_v2", save_to=tmp_path / "copy") == 0
     assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "copy"))), worked_example.REPORT)
 
 
@@ -37,7 +37,7 @@ def test_single_steps_on_adopted_tables_give_the_same_report(spark, small_dir, t
     run("balances", **store, first="2018-01-01", last="2018-01-31")
     run("form101", **store, report_dates="2018-02-01")
 
-    assert_matches_sql(Warehouse(spark, store["warehouse"]).sql("FROM dm_f101_round_f"), small_dir, sql.FORM101)
+    assert_matches_sql(Warehouse(spark, store["warehouse"]).sql("FROM dm.dm_f101_round_f"), small_dir, sql.FORM101)
 
 
 def test_table_travels_through_a_database_into_another_warehouse(spark, awkward_dir, tmp_path):
@@ -66,6 +66,21 @@ def test_refused_file_shows_in_the_exit_status(tmp_path):
     assert run("load", warehouse=tmp_path / "warehouse", input=inbox, table="md_account_d") == FILES_REFUSED
 
 
+def test_file_that_no_feed_takes_is_named_and_shows_in_the_exit_status(tmp_path, capsys):
+    inbox = write_files(tmp_path / "inbox", {"accounts.xlsx": "made up"})
+    assert run("check-files", warehouse=tmp_path / "warehouse", input=inbox) == FILES_REFUSED
+    assert run("append-postings", warehouse=tmp_path / "warehouse", input=inbox) == FILES_REFUSED
+    assert capsys.readouterr().out.count("accounts.xlsx") == 2
+
+
+def test_every_row_is_printed(warehouse, capsys):
+    for number in range(150):
+        warehouse.log.write(f"Start step {number}")
+    run("unfinished", warehouse=warehouse.root)
+
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 150
+
+
 def test_every_query_is_listed_and_documented_with_its_purpose(capsys):
     run("queries")
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -1,15 +1,19 @@
 """Loading real files from a folder. All file content, good and corrupted, is made up for the tests."""
 
+import gzip
 from decimal import Decimal
 
 import pytest
 
 from daybook.jobs import load
+from daybook.jobs.withdraw import withdraw_files
 from daybook.schemas import BALANCES, POSTINGS
 from daybook.sources import feeds
+from daybook.sources.archive import ArchivedDelivery
 from daybook.sources.deliveries import FolderDelivery
 from tests import worked_example
-from tests.building import jan, parse, write_files
+from tests.awkward import write_tables
+from tests.building import frame, jan, parse, write_files
 from tests.comparing import assert_same_rows, rows_of
 from tests.stopping import stopped_before_commit
 
@@ -58,8 +62,8 @@ def test_currencies_are_windows_1252_and_codes_stay_text(warehouse, deliver):
     result = load.load(warehouse, delivery, feeds.CURRENCY_FEED)
 
     assert rows_of(result.after) == [(1, jan(1), None, "036", "€˜é")]
-    verdicts = warehouse.table(load.FILE_LOG).read().select("file_id", "accepted", "first_bad_line", "reasons")
-    assert_same_rows(rows_of(verdicts), [(1, True, None, None), (2, False, 3, "encoding")])
+    verdicts = warehouse.table(load.FILE_LOG).read().select("file_id", "verdict", "first_bad_line", "reasons")
+    assert_same_rows(rows_of(verdicts), [(1, "accepted", None, None), (2, "refused", 3, "encoding")])
 
 
 def test_quarantine_keeps_bad_lines_unchanged_and_once(warehouse, deliver):
@@ -114,3 +118,80 @@ def test_file_without_any_bytes_is_refused_under_its_own_name(warehouse, deliver
 
     expected = [("ft_posting_f 7.csv", 7, "header"), ("ft_posting_f + 8.csv", 8, None)]
     assert_same_rows(rows_of(verdicts.select("file_name", "file_id", "reasons")), expected)
+
+
+def test_numbers_in_names_are_compared_one_by_one(warehouse, deliver):
+    names = {"20180402_10": "123", "20180402_2": "1234", "20180403": "1", "20180402": "12345", "20180402_10_1": "12"}
+    header = "on_date;account_rk;balance_out\n"
+    files = {
+        f"ft_balance_f_{name}.csv": header + "".join(f"1.1.2018;{account};{len(accounts)}\n" for account in accounts)
+        for name, accounts in names.items()
+    }
+    stored = load.load(warehouse, deliver(files), feeds.BALANCE_FEED).after
+
+    assert sorted(rows_of(stored.select("account_rk", "balance_out"))) == [(n, n) for n in range(1, 6)]
+
+
+def test_a_report_files_id_is_its_last_number(deliver):
+    ids = {"5_17.csv": 17, "dm_f101_round_f.csv": 0, "dm_f101_round_f.2.csv": 2, "5_-3.csv": -3}
+    lines = deliver(dict.fromkeys(ids, "chapter")).files(feeds.REPORT_FEED).lines
+    assert dict(rows_of(lines.select("file_name", "file_id"))) == ids
+
+
+def test_names_match_in_any_case_and_compressed_and_the_rest_is_logged_as_unclaimed(warehouse, deliver):
+    content = POSTING_HEADER + "1-1-2018;1;2;3"
+    files = {"ft_posting_f_1.csv.gz": gzip.compress(content.encode()), "FT_POSTING_F_2.CSV": content}
+    load.load_all(warehouse, deliver(files | {"postings_3.csv": content, "_SUCCESS": ""}))
+
+    assert warehouse.ledger().postings.count() == 2
+    verdicts = dict(rows_of(warehouse.table(load.FILE_LOG).read().select("file_name", "verdict")))
+    assert verdicts == dict.fromkeys(files, "accepted") | {"postings_3.csv": "unclaimed"}
+
+
+def test_a_bare_carriage_return_ends_no_line(warehouse, deliver):
+    delivery = deliver({"ft_posting_f.csv": POSTING_HEADER + "1-1-2018;1;2;3\r1-1-2018;1;2;4\n"})
+    verdicts = load.check_delivery(warehouse, delivery, [feeds.POSTING_FEED])
+    assert rows_of(verdicts.select("verdict", "data_lines", "first_reason")) == [("refused", 1, "shape")]
+
+
+def test_restored_files_read_back_as_they_were_archived(spark, tmp_path):
+    texts = ["\ufeffheader", "inner\rreturn", "trailing\r", "", "\ufeffé"]
+    archive = write_tables(tmp_path, {"inbound_lines": [(1, n, "ft_posting_f", text) for n, text in enumerate(texts, 1)]})
+    folder = ArchivedDelivery(spark, str(archive)).restore([feeds.POSTING_FEED])
+
+    lines = FolderDelivery(spark, folder).files(feeds.POSTING_FEED).lines.orderBy("line_no")
+    assert [row.line_bytes.decode() for row in lines.collect()] == texts
+
+
+def test_withdrawn_values_fall_back_across_loads_and_withdrawals(spark, warehouse, tmp_path):
+    def balances() -> list[tuple]:
+        return sorted(rows_of(warehouse.ledger().balances.drop("on_date")))
+
+    warehouse.table(BALANCES).overwrite(frame(spark, BALANCES, "2018-01-01;1;10;100"))
+    deliveries = {
+        "ft_balance_f_7.csv": "on_date;account_rk;currency_rk;balance_out\n1.1.2018;1;20;7\n1.1.2018;2;20;7",
+        "ft_balance_f_5.csv": "on_date;account_rk;balance_out\n1.1.2018;1;5\n2.1.2018;3;5",
+        "ft_balance_f_3.csv": "on_date;account_rk;currency_rk\n1.1.2018;2;30",
+    }
+    for name, content in deliveries.items():
+        load.load(warehouse, FolderDelivery(spark, write_files(tmp_path / name[:-4], {name: content})), feeds.BALANCE_FEED)
+    assert balances() == [(1, 20, 5), (2, 30, 7), (3, None, 5)]
+
+    withdraw_files(warehouse, ["ft_balance_f_7.csv"])
+    assert balances() == [(1, 10, 5), (2, 30, None), (3, None, 5)]
+    withdraw_files(warehouse, ["ft_balance_f_5.csv"])
+    assert balances() == [(1, 10, 100), (2, 30, None)]
+
+
+def test_withdrawal_takes_only_its_own_copy_of_a_posting_and_only_once(warehouse, deliver):
+    delivery = deliver({f"ft_posting_f_{number}.csv": POSTING_HEADER + "1-1-2018;1;2;3" for number in (1, 2)})
+    load.append_new_files(warehouse, delivery, feeds.POSTING_FEED)
+    with pytest.raises(LookupError, match="mistyped"):
+        withdraw_files(warehouse, ["ft_posting_f_2.csv", "mistyped.csv"])
+    states = []
+    for _ in range(2):
+        withdraw_files(warehouse, ["ft_posting_f_1.csv"])
+        states.append(warehouse.ledger_state())
+
+    assert warehouse.ledger().postings.where("received_at IS NOT NULL").count() == 1 and states[0] == states[1]
+    assert load.append_new_files(warehouse, delivery, feeds.POSTING_FEED).after.count() == 2

@@ -98,8 +98,8 @@ def test_overlaps_that_are_passed_over_are_reported(spark, warehouse):
 
     assert rows_of(marts.balances.read([jan(3)])) == [(jan(3), 1, 10, 600)]
     assert_same_rows(
-        rows_of(warehouse.table(PASSED_OVER).read().select("table_name", "key_rk", "data_actual_date", "hidden_from")),
-        [("md_account_d", 1, jan(1), jan(2)), ("md_exchange_rate_d", 20, jan(1), jan(2))],
+        rows_of(warehouse.table(PASSED_OVER).read().drop("from_date", "to_date", "data_actual_end_date")),
+        [("md_account_d", 1, jan(1), *[jan(2)] * 3), ("md_exchange_rate_d", 20, jan(1), *[jan(2)] * 3)],
     )
 
 

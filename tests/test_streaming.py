@@ -1,19 +1,26 @@
 """Streams give the batch result in any order of arrival, and across a stop inside a batch."""
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from daybook.jobs.load import FILE_LOG
+from daybook.jobs.load import FILE_LOG, append_new_files
+from daybook.ledger import Ledger
 from daybook.quarter import JANUARY
 from daybook.schemas import ACCOUNTS, BALANCES, RATES, RECEIVED_POSTINGS
+from daybook.sources.deliveries import FolderDelivery
+from daybook.sources.feeds import POSTING_FEED
+from daybook.storage.warehouse import Warehouse
 from daybook.streaming import sql
-from daybook.streaming.files import PostingFileStream
-from daybook.streaming.marts import BalanceStream
-from daybook.streaming.monitors import DebitBursts, DistinctPostings, ReversalAlerts
+from daybook.streaming.files import AccountFileStream, PostingFileStream
+from daybook.streaming.marts import BalanceStream, TurnoverStream
+from daybook.streaming.monitors import SEEN_ARRIVALS, DebitBursts, DistinctPostings, ReversalAlerts
 from tests.awkward import arrow_table
-from tests.building import jan, ledger_of, parse, write_files
+from tests.building import frame, jan, ledger_of, parse, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import stopped_before_commit
 
@@ -67,7 +74,7 @@ def test_shuffled_and_repeated_batches_change_neither_distinct_postings_nor_aler
     for query in [stream.start(inbox, files_per_batch=1) for stream in (distinct, reversals)]:
         query.awaitTermination()
 
-    assert_matches_sql(distinct.table.read(), awkward_dir, sql.STREAM_DISTINCT_POSTINGS)
+    assert_matches_sql(distinct.postings(), awkward_dir, sql.STREAM_DISTINCT_POSTINGS)
     assert_matches_sql(reversals.alerts.read(), awkward_dir, sql.STREAM_REVERSAL_ALERTS)
 
 
@@ -81,5 +88,75 @@ def test_files_are_loaded_and_recorded_once_across_a_stop(warehouse, tmp_path):
         stream.start(inbox).awaitTermination()
     stream.start(inbox).awaitTermination()
 
-    assert rows_of(stream.table.read()) == [(jan(9), 1, 2, None, None, 1)]
+    assert rows_of(stream.table.read().drop("received_at", "file_name")) == [(jan(9), 1, 2, None, None, 1)]
     assert_same_rows(rows_of(warehouse.table(FILE_LOG).read().select("file_id", "reasons")), [(1, None), (2, "date")])
+
+
+def test_a_stream_and_an_append_on_one_folder_load_each_file_once(spark, warehouse, tmp_path):
+    def stream(inbox: Path) -> None:
+        PostingFileStream(warehouse).start(inbox).awaitTermination()
+
+    def append(inbox: Path) -> None:
+        append_new_files(warehouse, FolderDelivery(spark, inbox), POSTING_FEED)
+
+    for number, take_in in enumerate([stream, append, stream]):
+        content = f"oper_date;credit_account_rk;debet_account_rk\n9-1-2018;1;{number}"
+        take_in(write_files(tmp_path / "inbox", {f"ft_posting_f_{number}.csv": content}))
+        assert sorted(row.debet_account_rk for row in warehouse.ledger().postings.collect()) == [*range(number + 1)]
+
+
+def rows_on_disk(warehouse: Warehouse, namespaces: str) -> int:
+    files = (file for name in namespaces.split() for file in Path(str(warehouse.root), name).rglob("*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@pytest.mark.parametrize(
+    ("make", "written"),
+    [
+        pytest.param(lambda ledger, warehouse: DebitBursts(warehouse), 2, id="bursts"),
+        pytest.param(TurnoverStream, 2, id="turnover"),
+        pytest.param(lambda ledger, warehouse: BalanceStream(ledger, warehouse, JANUARY), 2, id="balances"),
+    ],
+)
+def test_one_late_posting_writes_a_few_rows_and_reads_no_snapshot(spark, warehouse, make, written):
+    accounts = range(1, 601)
+    tables = {
+        ACCOUNTS: "\n".join(f"2018-01-01;2018-12-31;{account};30102;А;10;810" for account in accounts),
+        BALANCES: "\n".join(f"2017-12-31;{account};10;0" for account in accounts),
+    }
+    history = "\n".join(f"2018-01-{day};1;{account};1;1;2018-01-{day}T10:00" for day in (10, 11, 12) for account in accounts)
+    stream = make(ledger_of(spark, tables), warehouse)
+    stream.prepare()
+    stream.offer(frame(spark, RECEIVED_POSTINGS, history), 0)
+    before = rows_on_disk(warehouse, "dm state watch")
+
+    stream.ledger = Ledger({RATES: RATES.empty(spark)}.__getitem__)
+    stream.offer(frame(spark, RECEIVED_POSTINGS, "2018-01-10;1;7;1;1;2018-01-10T10:05"), 1)
+    assert before >= len(accounts) and rows_on_disk(warehouse, "dm state watch") - before == written
+
+
+def test_an_account_file_writes_only_its_winning_lines(spark, warehouse, tmp_path):
+    version = "2018-01-01;2018-12-31;{};{};А;10;810".format
+    warehouse.table(ACCOUNTS).overwrite(frame(spark, ACCOUNTS, "\n".join(version(n, "stored") for n in range(40))))
+    for name, accounts in (("5_10", [1]), ("5_9", [1, 2])):
+        lines = [";".join(ACCOUNTS.columns), *(version(account, name) for account in accounts)]
+        inbox = write_files(tmp_path / "inbox", {f"md_account_d_{name}.csv": "\n".join(lines)})
+        AccountFileStream(warehouse).start(inbox).awaitTermination()
+
+    numbers = rows_of(warehouse.ledger().accounts.orderBy("account_rk").select("account_number"))
+    assert numbers == [("stored",), ("5_10",), ("5_9",), *[("stored",)] * 37] and rows_on_disk(warehouse, "ds") == 42
+
+
+def test_a_hot_mirror_key_gives_exact_alerts_from_several_tasks(cramped, tmp_path):
+    times = [datetime(2018, 1, 9) + timedelta(minutes=minute) for minute in range(24)]
+    sides = [(1, 2, Decimal(5), Decimal(6)), (2, 1, Decimal(6), Decimal(5))]
+    rows = frame(cramped, SEEN_ARRIVALS, [(*sides[n % 2], time, jan(9), 0) for n, time in enumerate(times)])
+    stream = ReversalAlerts(Warehouse(cramped, tmp_path), within=timedelta(minutes=15))
+    pairs = stream.new_pairs(rows.withColumn("is_new", F.minute("received_at") % 3 == 0))
+
+    found = rows_of(pairs.select("*", F.spark_partition_id()))
+    expected = [
+        (*sides[a % 2], times[a], times[b]) for a in range(24) for b in range(a + 1, min(a + 16, 24), 2) if a * b % 3 == 0
+    ]
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert len({row[-1] for row in found}) > 4
