@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.accounts import balance_change, is_rouble, ledger_label, ledger_number, ledger_prefix
-from daybook.functions.dates import day_of, utc_now
+from daybook.functions.dates import day_of
 from daybook.functions.money import applied_rate, money, or_zero, totals
+from daybook.jobs.load import append_new_files
 from daybook.ledger import Ledger
-from daybook.operators.intervals import END, START, holds, overlaps, spread_over_days
+from daybook.operators.intervals import END, START, holds, latest, overlaps, spread_over_days
 from daybook.operators.skew import join_lookup
 from daybook.periods import Period
 from daybook.plans.balances import daily_balances, opening_balances
@@ -23,7 +24,10 @@ from daybook.plans.marts import Marts
 from daybook.plans.rates import RATE_KEY, RateOverlap, account_currencies, daily_rates
 from daybook.plans.turnover import ACCOUNT_DAY, account_turnover, daily_sums
 from daybook.quarter import FIRST_WORKING_DAY, JANUARY, MONTHS, OPENING_DAY, QUARTER
-from daybook.schemas import BALANCE_MART, FIGURES, POSTINGS, TOTALS, TURNOVER_MART
+from daybook.schemas import BALANCE_MART, FIGURES, POSTINGS, TEXT, TOTALS, TURNOVER_MART, Field
+from daybook.sources.archive import ArchivedDelivery
+from daybook.sources.feeds import POSTING_FEED
+from daybook.storage.warehouse import Warehouse
 
 _VERSION = ("account_rk", START)
 
@@ -94,10 +98,10 @@ def cast_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business day's last arrival, and how many arrival stamps lie ahead of the clock."""
-    ahead = F.count_if(F.col("received_at") > utc_now()).alias("stamped_in_future")
-    postings = Ledger.from_folder(spark, data_dir).postings
-    return postings.groupBy("oper_date").agg(F.max("received_at").alias("last_received_at"), ahead)
+    """The delivered postings as stored, each stamped with the UTC clock time of its load."""
+    warehouse = Warehouse.temporary(spark)
+    append_new_files(warehouse, ArchivedDelivery(spark, data_dir), POSTING_FEED)
+    return warehouse.ledger().postings
 
 
 def concat_message(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +144,7 @@ def signed_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def named_subqueries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January's rouble turnover by snapshot currency, with the library's plans composed in SQL."""
+    """All rouble turnover by snapshot currency, with the library's plans composed in SQL."""
     ledger = Ledger.from_folder(spark, data_dir)
     return spark.sql(
         """
@@ -151,7 +155,7 @@ def named_subqueries(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM per_account LEFT JOIN {currencies} USING (account_rk)
         GROUP BY currency_rk
         """,
-        turnover=account_turnover(ledger, JANUARY),
+        turnover=account_turnover(ledger, Period.covering(ledger.postings, "oper_date")),
         currencies=account_currencies(ledger.balances),
     )
 
@@ -195,9 +199,12 @@ def join_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_on_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those balances as the report stores them: padded ledger accounts, roubles to 8 places."""
-    stored = ledger_label().alias("ledger_account"), money(or_zero("balance_out_rub")).alias("balance_in")
-    return join_previous_day(spark, data_dir).select(*_VERSION, *stored)
+    """Every snapshot stored with its padded ledger account, and its exact rouble value rounded to 8 places."""
+    numbers = latest(Ledger.from_folder(spark, data_dir).accounts, ["account_rk"], ["account_number"])
+    exact = {"balance_out_rub": F.col("balance_out") * applied_rate("rate"), "ledger_account": ledger_label()}
+    table = Warehouse.temporary(spark).table(BALANCE_MART.like("dm_valued_snapshot_f", Field("ledger_account", TEXT)))
+    table.overwrite(join_rate_interval(spark, data_dir).join(numbers, "account_rk", "left").withColumns(exact))
+    return table.read()
 
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -217,11 +217,6 @@ DATE_SERIES = f"""
 
 CAST_TO_DATE = "SELECT oper_date, received_at::DATE AS received_on, count(*) AS postings FROM ft_posting_f GROUP BY ALL"
 
-CURRENT_TIME = """
-    SELECT oper_date, max(received_at) AS last_received_at,
-           count(*) FILTER (epoch(received_at) > epoch(now())) AS stamped_in_future
-    FROM ft_posting_f GROUP BY ALL"""
-
 CONCAT_MESSAGE = f"""
     SELECT {_VERSION}, account_number || ' from ' || data_actual_date || ' to ' || data_actual_end_date AS label
     FROM md_account_d"""
@@ -247,7 +242,7 @@ SIGNED_MOVEMENT = f"""
 NAMED_SUBQUERIES = f"""
     SELECT currency_rk, count(DISTINCT account_rk) AS accounts,
            {total(money("debet_amount * applied"))} AS debet_amount_rub
-    FROM {priced_sums(JANUARY)} GROUP BY ALL"""
+    FROM {priced_sums(None)} GROUP BY ALL"""
 
 LOOKUP_ACCOUNT_CURRENCY = f"SELECT DISTINCT account_rk, currency_rk FROM {priced_sums(None)}"
 
@@ -268,9 +263,9 @@ JOIN_PREVIOUS_DAY = f"""
     FROM md_account_d LEFT JOIN {opening(JANUARY)} USING (account_rk) WHERE {_VALID_ON(JANUARY.first)}"""
 
 CAST_ON_STORE = f"""
-    SELECT {_VERSION}, rpad(left(account_number, 5), 5, ' ') AS ledger_account,
-           coalesce(balance_out_rub, 0) AS balance_in
-    FROM ({JOIN_PREVIOUS_DAY})"""
+    SELECT on_date, account_rk, balance_out, {money("balance_out * applied")} AS balance_out_rub,
+           rpad(left(account_number, 5), 5, ' ') AS ledger_account
+    FROM {priced(GIVEN.balances, every_rate=True)} LEFT JOIN {newest(GIVEN.accounts)} USING (account_rk)"""
 
 RUNNING_BALANCE = f"SELECT * FROM {balances(JANUARY)} WHERE {within('on_date', JANUARY)}"
 

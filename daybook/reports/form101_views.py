@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.accounts import balance_change, ledger_number
+from daybook.functions.accounts import balance_change, ledger_label, ledger_number
+from daybook.functions.dates import is_one_of
 from daybook.functions.money import money, or_zero, totals
 from daybook.operators.intervals import overlaps
 from daybook.operators.skew import join_lookup
-from daybook.plans.form101 import form101, latest_chart, latest_versions, reported_versions
+from daybook.periods import Period
+from daybook.plans.form101 import form101, latest_chart, latest_versions, reported_versions, versions_by_period
 from daybook.plans.marts import Marts
 from daybook.schemas import FIGURES, REPORT_ROW, TOTALS
 
@@ -50,6 +54,33 @@ def double_counts(marts: Marts, chart: DataFrame) -> DataFrame:
     )
 
 
+def carry_breaks(marts: Marts, chart: DataFrame, months: Sequence[Period]) -> DataFrame:
+    """The accounts that make a report row open a month with another balance than it closed the one before.
+
+    The balance is the same on both sides, so only an account that the row counts more or less often
+    can do that. A row's ``difference`` adds up to its break.
+    """
+    openings = [month.first for month in months if month.eve in {other.last for other in months}]
+    row = ["from_date", "chapter", "ledger_account", "characteristic", "account_rk"]
+    versions = versions_by_period(marts.accounts, months).withColumn("number", ledger_number())
+    recounted = (
+        join_lookup(versions, chart.selectExpr("ledger_account AS number", "chapter"), ["number"])
+        .withColumns({"ledger_account": ledger_label(), "characteristic": F.col("char_type")})
+        .withColumn("opens", F.explode(F.lit([True, False])))
+        .withColumn("from_date", F.expr("IF(opens, from_date, to_date + 1)"))
+        .where(is_one_of("from_date", openings))
+        .groupBy(*row)
+        .agg(F.expr("count_if(NOT opens) AS times_before"), F.expr("count_if(opens) AS times_now"))
+        .where("times_now <> times_before")
+    )
+    carried = marts.balances([month.last for month in months]).selectExpr(
+        "on_date + 1 AS from_date", "account_rk", "balance_out_rub AS balance_rub"
+    )
+    difference = money(F.expr("int(times_now - times_before) * balance_rub")).alias("difference")
+    with_balances = recounted.join(carried.where("balance_rub <> 0"), ["from_date", "account_rk"])
+    return with_balances.select(*recounted.columns, "balance_rub", difference)
+
+
 def expected_closing_balance() -> Column:
     """What a report row's opening balance and turnover lead to; null for an unknown type."""
     net_debit = F.col("turn_deb_total") - F.col("turn_cre_total")

@@ -39,6 +39,12 @@ def form101_equation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return form101_views.equation_breaks(Marts.of(ledger, QUARTER).form101(ledger.chart, MONTHS))
 
 
+def form101_carry_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that make a report row open February or March with another balance than it last closed."""
+    ledger = Ledger.from_folder(spark, data_dir)
+    return form101_views.carry_breaks(Marts.of(ledger, QUARTER), ledger.chart, MONTHS)
+
+
 def form101_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """January's Form 101 totals with subtotals by first-order account and chapter."""
     ledger = Ledger.from_folder(spark, data_dir)

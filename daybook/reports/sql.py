@@ -20,7 +20,7 @@ from daybook.plans.sql import (
     turnover,
     versions_in_force,
 )
-from daybook.quarter import JANUARY, OPENING_DAY, QUARTER
+from daybook.quarter import JANUARY, MONTHS, OPENING_DAY, QUARTER
 from daybook.schemas import FIGURES, FORM101, MEASURES, REPORT_ROW, TOTALS
 from daybook.sources.feeds import REPORT_FEED
 from daybook.sources.sql import accepted, columns, delivered
@@ -204,3 +204,15 @@ REPORT_FILE_CHECKS = f"""
                {", ".join(f"coalesce({name}, 0) AS {name}" for name in MEASURES)}
         FROM {delivered(REPORT_FEED)})
     SELECT * FROM ({_RULE_ROWS}) WHERE difference <> 0"""
+
+FORM101_CARRY_BREAKS = f"""
+    WITH counted AS MATERIALIZED (
+        SELECT from_date, to_date, chapter, rpad(left(account_number, 5), 5, ' ') AS label, char_type, account_rk,
+               balance_in, balance_out
+        FROM {counted_versions(QUARTER, MONTHS)} LEFT JOIN md_ledger_account_s ON ledger_account = {LEDGER_NUMBER})
+    SELECT day AS from_date, chapter, label AS ledger_account, char_type AS characteristic, account_rk,
+           count(*) FILTER (side < 0) AS times_before, count(*) FILTER (side > 0) AS times_now,
+           max(balance) AS balance_rub, {total("side * balance")} AS difference
+    FROM (SELECT *, from_date AS day, 1 AS side, balance_in AS balance FROM counted
+          UNION ALL SELECT *, to_date + 1, -1, balance_out FROM counted)
+    WHERE day IN (DATE '2018-02-01', DATE '2018-03-01') GROUP BY 1, 2, 3, 4, 5 HAVING difference <> 0"""

@@ -12,17 +12,18 @@ from daybook import schemas
 from daybook.functions.dates import month_of
 from daybook.functions.money import totals
 from daybook.ledger import Ledger
-from daybook.operators.intervals import holds, latest
+from daybook.operators.intervals import latest
 from daybook.operators.sets import stack
 from daybook.operators.upsert import last_changes, upsert_columns, upsert_rows
 from daybook.periods import ONE_DAY, Period
 from daybook.plans.legs import legs
 from daybook.plans.turnover import daily_sums
-from daybook.quarter import FEBRUARY, FIRST_WORKING_DAY, JANUARY, MARCH, OPENING_DAY, QUARTER
+from daybook.quarter import FEBRUARY, FIRST_WORKING_DAY, MARCH, OPENING_DAY, QUARTER
 from daybook.schemas import ACCOUNTS, BALANCES, DATE, LONG, MONEY, POSTINGS, Field, TableSpec
 from daybook.sources import feeds
 from daybook.sources.archive import ArchivedDelivery
 from daybook.sources.deliveries import LINE_ORDER
+from daybook.storage.names import NAMING
 from daybook.storage.table import Table
 from daybook.storage.warehouse import Warehouse
 
@@ -74,9 +75,9 @@ def upsert_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The turnover mart filled with January's unconverted sums; its rouble columns stay null."""
+    """The turnover mart filled with all postings' unconverted sums; its rouble columns stay null."""
     table = Warehouse.temporary(spark).table(schemas.TURNOVER_MART)
-    table.append(daily_sums(Ledger.from_folder(spark, data_dir).postings.where(JANUARY.holds("oper_date"))))
+    table.append(daily_sums(Ledger.from_folder(spark, data_dir).postings))
     return table.read()
 
 
@@ -118,21 +119,27 @@ def replace_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts after the missing tables were created in a warehouse that had its detail layer."""
+    """Create the missing tables beside a detail layer, and give each one's columns and rows by its catalog name."""
     warehouse = Warehouse.temporary(spark).adopt(data_dir)
     specs = [*schemas.DETAIL_TABLES, *schemas.MARTS]
     warehouse.create(specs)
-    return stack(
-        warehouse.table(spec).read().selectExpr(f"'{spec.name}' AS table_name", "count(*) AS row_count")
-        for spec in specs
-    )
+
+    def described(name: str) -> DataFrame:
+        rows = warehouse.sql(f"TABLE {name}")
+        listed = F.lit(", ".join(map(" ".join, rows.dtypes))).alias("columns")
+        return rows.agg(F.lit(name).alias("table_name"), listed, F.count("*").alias("row_count"))
+
+    with NAMING:
+        return stack(described(f"{spec.namespace}.{spec.name}") for spec in specs)
 
 
 def clone_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new table like the account table, filled with the versions valid at the quarter's end."""
-    copy = Warehouse.temporary(spark).table(ACCOUNTS.like("md_account_open_d"))
+    """A new, empty table with the stored account table's declaration, then filled with all its versions."""
+    warehouse = Warehouse.temporary(spark).adopt(data_dir, [ACCOUNTS])
+    (original,) = warehouse.tables()
+    copy = warehouse.table(original.spec.like("md_account_copy_d"))
     copy.create()
-    copy.append(Ledger.from_folder(spark, data_dir).accounts.where(holds(QUARTER.last)))
+    copy.append(original.read())
     return copy.read()
 
 

@@ -1,8 +1,8 @@
 """What each function of the same name in ``queries`` returns, in DuckDB SQL, for the tests."""
 
 from daybook.plans.sql import daily_sums, legs, money, total, within
-from daybook.quarter import FEBRUARY, JANUARY, QUARTER
-from daybook.schemas import ACCOUNTS, DETAIL_TABLES, MARTS, POSTINGS
+from daybook.quarter import FEBRUARY, QUARTER
+from daybook.schemas import ACCOUNTS, DETAIL_TABLES, MARTS, POSTINGS, RECEIVED_POSTINGS
 from daybook.sources.feeds import ACCOUNT_FEED, BALANCE_FEED, POSTING_FEED
 from daybook.sources.sql import POSTING_HISTORY, columns, delivered, loaded
 
@@ -21,7 +21,7 @@ UPSERT_PARTIAL_COLUMNS = f"SELECT * FROM {loaded(BALANCE_FEED)}"
 INSERT_SELECT_COLUMNS = f"""
     SELECT on_date, account_rk, credit_amount, {money("NULL")} AS credit_amount_rub,
            debet_amount, {money("NULL")} AS debet_amount_rub
-    FROM {daily_sums()} WHERE {within("on_date", JANUARY)}"""
+    FROM {daily_sums()}"""
 
 TRUNCATE_RELOAD = "SELECT * FROM ft_balance_f WHERE on_date = DATE '2017-12-31'"
 
@@ -38,8 +38,9 @@ REPLACE_PERIOD = f"""
     FROM {legs(_KNOWN_OR_FEBRUARY)} WHERE {within("on_date", QUARTER)} GROUP BY ALL"""
 
 CREATE_TABLES = " UNION ALL ".join(
-    [f"SELECT '{spec.name}' AS table_name, count(*) AS row_count FROM {spec.name}" for spec in DETAIL_TABLES]
-    + [f"SELECT '{spec.name}', 0" for spec in MARTS]
+    f"""SELECT '{spec.namespace}.{spec.name}' AS table_name, '{spec.ddl}' AS columns, count(*) AS row_count
+        FROM {"range(0)" if spec in MARTS else spec.name}"""
+    for spec in (RECEIVED_POSTINGS, *DETAIL_TABLES[1:], *MARTS)
 )
 
-CLONE_SCHEMA = "SELECT * FROM md_account_d WHERE DATE '2018-03-31' BETWEEN data_actual_date AND data_actual_end_date"
+CLONE_SCHEMA = "SELECT * FROM md_account_d"

@@ -31,6 +31,7 @@ WITHOUT_SQL = {
     "approx_counterparties",
     "audit_log",
     "audit_sample",
+    "current_time",
     "explain_restated_figures",
     "ledger_activity_forecast",
     "posting_anomaly_scores",
@@ -45,7 +46,17 @@ SETTINGS = {
     "cramped": (
         "cramped",
         "awkward_dir",
-        ["load_balances", "correspondence_matrix", "account_statement", "unusual_amounts", "log_steps_to_restart"],
+        [
+            "load_balances",
+            "correspondence_matrix",
+            "account_statement",
+            "unusual_amounts",
+            "log_steps_to_restart",
+            "form101_carry_breaks",
+            "reversed_postings",
+            "trace_unknown_funds",
+            "stream_debit_bursts",
+        ],
     ),
 }
 
