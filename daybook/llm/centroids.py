@@ -13,6 +13,9 @@ _GRAPH_DEGREE = 16
 _SPLIT_STEPS = 4
 _REFINING_STEPS = 8
 
+# Two centroids are as good as one for a vector if they lie within this share of their distance from it.
+_TWIN_SHARE = 0.3
+
 
 def squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
     """All pairs by one matrix product, which is fast but loses digits for close pairs."""
@@ -69,8 +72,8 @@ def _bisected(vectors: np.ndarray, count: int) -> Iterator[np.ndarray]:
 def closure(vectors: np.ndarray, centroids: np.ndarray, replicas: int, ratio: float) -> Ragged:
     """The lists of each vector: its nearest centroid's, and others at most ``ratio`` times as far.
 
-    A centroid is skipped if it is closer to one already chosen than to the vector, because a query
-    that reaches one of the two lists will mostly reach the other as well.
+    A centroid is skipped if it is far closer to one already chosen than to the vector, because a
+    query that reaches one of the two lists will mostly reach the other as well.
     """
     options, distances = nearest(vectors, centroids, replicas)
     chosen = distances <= ratio**2 * distances[:, :1]
@@ -79,7 +82,7 @@ def closure(vectors: np.ndarray, centroids: np.ndarray, replicas: int, ratio: fl
         norms = (points**2).sum(axis=2)
         between = norms[:, :, None] + norms[:, None, :] - 2 * points @ points.transpose(0, 2, 1)
         for rank in range(1, options.shape[1]):
-            shadowed = chosen[rows, :rank] & (between[:, rank, :rank] < distances[rows, rank, None])
+            shadowed = chosen[rows, :rank] & (between[:, rank, :rank] < _TWIN_SHARE**2 * distances[rows, rank, None])
             chosen[rows, rank] &= ~shadowed.any(axis=1)
     return Ragged(options[chosen], offsets_of(chosen.sum(axis=1)))
 
@@ -87,9 +90,11 @@ def closure(vectors: np.ndarray, centroids: np.ndarray, replicas: int, ratio: fl
 class CentroidGraph:
     """Links each centroid with its nearest others, both ways, and with the next one so that all are connected."""
 
-    def __init__(self, centroids: np.ndarray) -> None:
+    def __init__(self, centroids: np.ndarray, sample: np.ndarray) -> None:
         self.centroids = centroids
         size = len(centroids)
+        homes, distances = (found.ravel() for found in nearest(sample, centroids, 1))
+        self._spreads = np.bincount(homes, distances, size) / np.maximum(np.bincount(homes, minlength=size), 1)
         nodes = np.arange(size)
         others = np.column_stack([nearest(centroids, centroids, _GRAPH_DEGREE + 1)[0], np.roll(nodes, 1)])
         sources, targets = np.divmod(np.union1d(nodes[:, None] * size + others, others * size + nodes[:, None]), size)
@@ -97,9 +102,12 @@ class CentroidGraph:
         self._entries = nodes[:: max(int(size**0.5), 1)]
 
     def lists_for(self, query: np.ndarray, ratio: float, min_lists: int) -> np.ndarray:
-        """The ``min_lists`` nearest centroids, and all that are at most ``ratio`` times as far as the nearest.
+        """The ``min_lists`` nearest centroids, and all that are at most ``ratio`` times as far as the second nearest.
 
-        The search spreads from every centroid that is within that reach of the best ones found so far.
+        The very nearest would be a poor yardstick, as the query itself or its copies may have drawn
+        it close. A list of near copies may have a far centroid and still near members, so a list is
+        also taken if its members are on average as near as those of the nearest centroid. The search
+        spreads from every centroid that is within reach of the best ones found so far.
         """
         seen, distances, expanded = self._entries[:0], np.empty(0), np.empty(0, bool)
         fresh = self._entries
@@ -108,7 +116,9 @@ class CentroidGraph:
             distances = np.append(distances, np.linalg.norm(self.centroids[fresh] - query, axis=1))
             expanded = np.append(expanded, np.zeros(len(fresh), bool))
             closest = np.sort(distances)[:min_lists]
-            in_reach = (distances <= closest[-1]) | (distances / ratio <= closest[0])
+            in_reach = (distances <= closest[-1]) | (distances / ratio <= closest[:2].max())
+            to_members = distances**2 + self._spreads[seen]
+            in_reach |= to_members <= to_members[distances.argmin()]
             fresh = np.setdiff1d(self._links.take(seen[in_reach & ~expanded]).values, seen)
             expanded |= in_reach
         return np.sort(seen[in_reach])

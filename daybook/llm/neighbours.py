@@ -42,8 +42,8 @@ class IndexSettings:
 
     sample_size: int = 20_000
     list_size: int = 48
-    replicas: int = 6
-    replica_ratio: float = 1.15
+    replicas: int = 4
+    replica_ratio: float = 1.1
     min_lists: int = 16
     target_recall: float = 0.97
     block_rows: int = 8192
@@ -67,7 +67,7 @@ class VectorIndex:
         vectors = vectors.where(F.size("embedding") == self.dimension)
         sample = self._sample(vectors)
         count = max(min(self.size // settings.list_size, len(sample) // _SAMPLES_PER_LIST), 1)
-        self.graph = CentroidGraph(balanced_centroids(sample, count))
+        self.graph = CentroidGraph(balanced_centroids(sample, count), sample)
         self.ratio = self._ratio_for_recall(sample)
         self.postings = stage(self._posted(vectors))
         counted = self.postings.groupBy("list").count().toArrow()
@@ -108,7 +108,7 @@ class VectorIndex:
         distances = np.sqrt(squared_distances(trials, centroids))
         closest = np.sort(distances, axis=1)[:, : settings.min_lists]
         with np.errstate(divide="ignore", invalid="ignore"):
-            ratios = np.where(distances <= closest[:, -1:], 1, distances / closest[:, :1])
+            ratios = np.where(distances <= closest[:, -1:], 1, distances / closest[:, :2].max(axis=1)[:, None])
         homes = closure(sample[truth.ravel()], centroids, settings.replicas, settings.replica_ratio)
         needed = np.minimum.reduceat(ratios[homes.owners // truth.shape[1], homes.values], homes.offsets[:-1])
         return float(np.quantile(needed, settings.target_recall, method="higher"))

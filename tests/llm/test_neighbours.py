@@ -83,9 +83,20 @@ def test_only_boundary_vectors_are_replicated_and_not_to_a_list_behind_another()
 
 def test_the_graph_finds_the_lists_within_the_ratio():
     points = np.random.default_rng(2).normal(size=(2050, 8))
-    graph = CentroidGraph(points[:2000])
+    graph = CentroidGraph(points[:2000], sample=points[:2000])
     for query in points[2000:]:
         distances = np.linalg.norm(graph.centroids - query, axis=1)
         wanted = np.union1d(np.flatnonzero(distances <= 1.3 * distances.min()), distances.argsort()[:8])
         assert np.isin(wanted, graph.lists_for(query, 1.3, 8)).mean() >= 0.85
         assert len(graph.lists_for(query, 1.3, 8)) <= len(wanted) < 100
+
+
+def test_vectors_of_many_dimensions_are_replicated_too():
+    vectors = np.random.default_rng(3).normal(size=(1000, 64))
+    assert closure(vectors, balanced_centroids(vectors, 20), replicas=4, ratio=1.1).lengths.mean() > 1.5
+
+
+def test_a_tight_list_is_read_although_its_centroid_is_out_of_ratio():
+    centroids = np.array([[1.0, 0], [0, 1], [-3, 0], [0, -30]])
+    graph = CentroidGraph(centroids, sample=np.array([[6.0, 0], [0, 6], [-3, 0], [0, -30]]))
+    assert graph.lists_for(np.zeros(2), 1.1, 2).tolist() == [0, 1, 2]
