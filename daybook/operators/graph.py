@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while size := 2 * edges.count():
         ends = "inline(array(struct(src AS node, dst AS other), struct(dst AS node, src AS other)))"
-        leaders = (
+        leaders = stage(
             edges.selectExpr(ends)
             .selectExpr("node", "explode(array(node, other)) AS member")
             .groupBy("node")
