@@ -86,7 +86,7 @@ def test_the_graph_finds_the_lists_within_the_ratio():
     graph = CentroidGraph(points[:2000], sample=points[:2000])
     for query in points[2000:]:
         distances = np.linalg.norm(graph.centroids - query, axis=1)
-        wanted = np.union1d(np.flatnonzero(distances <= 1.3 * distances.min()), distances.argsort()[:8])
+        wanted = np.union1d(np.flatnonzero(distances <= 1.3 * np.sort(distances)[1]), distances.argsort()[:8])
         assert np.isin(wanted, graph.lists_for(query, 1.3, 8)).mean() >= 0.85
         assert len(graph.lists_for(query, 1.3, 8)) <= len(wanted) < 100
 
