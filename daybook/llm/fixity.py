@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.skew import join_lookup
 from daybook.storage.scratch import stage
 
 
@@ -59,15 +60,14 @@ class FixityAudit:
         Among sound records, the version with the most replicas is ``good`` and the others are ``altered``;
         versions that tie for the most are ``disputed``.
         """
-        differing = self._compared(self._roots).where("NOT agree")
+        children = self._roots
         for nodes, width in reversed(self._levels):
-            parents = differing.select("file", F.col("node").alias("parent"))
-            children = nodes.withColumn("parent", F.expr(f"node DIV {width}")).join(parents, parents.columns, "left_semi")
-            differing = self._compared(children).where("NOT agree")
+            parents = stage(self._differing(children).withColumnRenamed("node", "parent"))
+            nodes = nodes.withColumn("parent", F.expr(f"node DIV {width}"))
+            children = join_lookup(nodes, parents, parents.columns, "left_semi")
 
         children = stage(children.distinct())
-        places = self._compared(children).where("NOT agree")
-        places = places.select("file", "node", F.explode(self._names()).alias("replica"))
+        places = self._differing(children).withColumn("replica", F.explode(self._names()))
         copies = places.join(children, places.columns, "left")
         versions = F.collect_list(F.when(F.col("sound"), F.col("digest"))).over(Window.partitionBy("file", "node"))
         status = """CASE
@@ -96,6 +96,9 @@ class FixityAudit:
     def _names(self) -> Column:
         return F.lit(self.replicas).cast("array<string>")
 
+    def _differing(self, nodes: DataFrame) -> DataFrame:
+        return self._compared(nodes).where("NOT agree").drop("agree")
+
     def _compared(self, nodes: DataFrame) -> DataFrame:
         in_all = F.size(F.collect_set("replica")) == len(self.replicas)
         return nodes.groupBy("file", "node").agg((in_all & (F.size(F.collect_set("digest")) == 1)).alias("agree"))

@@ -221,8 +221,9 @@ def learn_languages(
     chosen = examples.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40)).distinct()
 
     ship_library(examples.sparkSession)
-    words = chosen.select("lang", F.explode(F.split("text", r"[ \t-\r]+")).alias("word")).groupBy("lang", "word").count()
-    shards = words.withColumn("shard", F.pmod(F.hash("word"), F.lit(_TRAINING_SHARDS))).groupBy("lang", "shard")
+    words = chosen.select("lang", F.explode(F.split("text", r"[ \t-\r]+")).alias("word"))
+    shard = F.pmod(F.hash("word"), F.lit(_TRAINING_SHARDS))
+    shards = words.groupBy("lang", "word").count().withColumn("shard", shard).groupBy("lang", "shard")
     tallies: dict[str, np.ndarray] = {}
     for row in shards.applyInArrow(_tally, "lang string, slots binary, counts binary").collect():
         tally = tallies.setdefault(row.lang, np.zeros(_SCRIPT_COUNT + (1 << _BUCKET_BITS)))

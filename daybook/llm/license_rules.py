@@ -25,7 +25,7 @@ _SHORTHAND = {
 
 _RULES = {
     Kind("denial", 60, 0.0): r"""
-        -               (not|no longer|never) (licen[sc]ed|released|distributed|available) <under> (the |an? )?\w+( \w+)?
+        -               (not|no longer|never) (licen[sc]ed|released|available) <under> (the |an? )?\w+( \w+)?
         -               (is|are|was) not (yet )?in the public <domain>
         -               <incompatible|compatible> with (the )?(gnu )?[al]?gpl(v\d)?
         -               (driver s|drivers|driving|fishing|marriage) <license|licence>
@@ -121,7 +121,7 @@ _RULES = {
         epl-1           the accompanying program is provided under the terms of this <eclipse> public license
         gfdl            with no <invariant> sections no front cover texts and no back cover texts
         gpl-2           the licenses for most software are designed to take away your <freedom> to share and change it
-        gpl-3           the gnu general public license is a free <copyleft> license for software and other kinds of works
+        gpl-3           the gnu general public license is a free <copyleft> license for software and other kinds
         isc             for any purpose with or without <fee> is hereby granted provided that the above copyright notice
         json            the software shall be used for good not <evil>
         lgpl-3          this version of the gnu <lesser> general public license incorporates the terms and conditions

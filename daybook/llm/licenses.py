@@ -61,14 +61,18 @@ class Signature:
         gate = max(words, key=len)
         return cls(label, WATCHED, " ".join(f"<{word}>" if word == gate else re.escape(word) for word in words))
 
+    def compiled(self) -> re.Pattern[bytes]:
+        """A match consumes only the space before its words, so that places may overlap."""
+        words = _KEYWORDS.sub(r"(?:\1)", self.pattern)
+        return re.compile(f" (?=({words}) )".encode())
+
 
 class LicenseScanner:
     """Compiled signatures. Of equal detections, that of the earlier signature stands."""
 
     def __init__(self, signatures: Sequence[Signature]) -> None:
         self._signatures = list(signatures)
-        # A match consumes only the space before it, so that places may overlap.
-        self._regexes = [re.compile((" (?=(" + _KEYWORDS.sub(r"(?:\1)", s.pattern) + ") )").encode()) for s in signatures]
+        self._regexes = [signature.compiled() for signature in signatures]
         gated = defaultdict(list)
         for number, signature in enumerate(signatures):
             if not (gate := _KEYWORDS.search(signature.pattern)):

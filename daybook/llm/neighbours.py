@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import Ragged, offsets_of, ranges
+from daybook.llm.arrays import offsets_of, ranges
 from daybook.llm.centroids import CentroidGraph, balanced_centroids, closure, in_chunks, nearest, squared_distances
 from daybook.llm.tasks import share
 from daybook.storage.scratch import stage
@@ -32,8 +32,8 @@ _QUERIES_AT_ONCE = 256
 class IndexSettings:
     """How an index is built and searched.
 
-    The centroids are fitted to at most ``sample_size`` distinct vectors, the only ones that reach
-    the driver. There is one for every ``list_size`` rows, but no more than a sixteenth of that
+    The centroids are fitted to at most ``sample_size`` distinct vectors, the only ones that are
+    collected. There is one for every ``list_size`` rows, but no more than a sixteenth of that
     sample; beyond it the lists grow. A vector joins up to ``replicas`` lists, at most
     ``replica_ratio`` times as far as its nearest. The distance ratio for queries is the smallest
     that reaches ``target_recall`` within the sample. A task holds about ``block_rows`` postings,
@@ -183,21 +183,30 @@ def _probes(
 
 
 def _scan_block(probes: pa.Table, postings: pa.Table, k: int) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(probes) and len(postings):
-        postings, wanted = postings.sort_by("list"), probes["lists"].combine_chunks()
-        queries, vectors = _matrix(probes["embedding"]), _matrix(postings["embedding"])
-        homes, ids, lists = postings["list"].to_numpy(), postings["vec_id"].to_numpy(), wanted.flatten().to_numpy()
-        numbers, counts = np.unique(lists, return_counts=True)
-        askers = Ragged(wanted.value_parent_indices().to_numpy()[np.argsort(lists)], offsets_of(counts))
-        for place, (start, stop) in enumerate(np.searchsorted(homes, np.column_stack([numbers, numbers + 1]))):
-            for rows in in_chunks(askers.values[askers.offsets[place] : askers.offsets[place + 1]], stop - start):
-                query, member, score = _closest_pairs(queries[rows], vectors[start:stop], k)
-                found.append(_first_k(rows[query], ids[start + member], score, k))
-    query, vec_id, score = _first_k(*map(np.concatenate, zip(*found)), k)
+    nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    found = _scan_lists(probes, postings, k) if len(probes) and len(postings) else []
+    query, vec_id, score = _first_k(*map(np.concatenate, zip(nothing, *found)), k)
     return pa.table({"key": probes["key"].take(query), "vec_id": vec_id, "score": score})
 
 
+def _scan_lists(probes: pa.Table, postings: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The ``_first_k`` of each list for all the queries that want it."""
+    postings = postings.sort_by([("list", "ascending"), ("vec_id", "ascending")])
+    homes, ids, vectors = postings["list"].to_numpy(), postings["vec_id"].to_numpy(), _matrix(postings["embedding"])
+    is_copy = np.append(False, (homes[1:] == homes[:-1]) & (ids[1:] == ids[:-1]) & (vectors[1:] == vectors[:-1]).all(1))
+    homes, ids, vectors = homes[~is_copy], ids[~is_copy], vectors[~is_copy]
+
+    queries, wanted = _matrix(probes["embedding"]), probes["lists"].combine_chunks()
+    lists = wanted.flatten().to_numpy()
+    numbers, counts = np.unique(lists, return_counts=True)
+    askers = np.split(wanted.value_parent_indices().to_numpy()[np.argsort(lists)], np.cumsum(counts))
+    for number, asking in zip(numbers, askers):
+        start, stop = np.searchsorted(homes, [number, number + 1])
+        for rows in in_chunks(asking, stop - start):
+            query, member, score = _closest_pairs(queries[rows], vectors[start:stop], k)
+            yield _first_k(rows[query], ids[start + member], score, k)
+
+
 def _closest_pairs(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Screen by a matrix product, then measure exactly all pairs that rounding could place among the nearest."""
     rough = squared_distances(queries, vectors)

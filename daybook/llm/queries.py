@@ -33,7 +33,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, and the SHA-256 of its ids and of what they decode to."""
     coded = byte_bpe.round_trip(read_corpus(spark, data_dir, "documents"), byte_bpe.ByteBpe(BYTE_VOCABULARY))
-    return coded.select("doc_id", "n_tokens", *(F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")))
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return coded.select("doc_id", "n_tokens", *digests)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

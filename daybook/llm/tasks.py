@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -32,7 +33,11 @@ _SHIPPED_TO = WeakSet()
 
 def uri_of(spark: SparkSession, location: Location) -> str:
     """The location in the form that ``pyarrow.fs.FileSystem.from_uri`` takes on any machine."""
-    return quote(str(SharedPath(spark, location).absolute), safe=":/@")
+    return re.sub("^s3a:", "s3:", _hadoop_uri(SharedPath(spark, location)))
+
+
+def _hadoop_uri(path: SharedPath) -> str:
+    return quote(str(path.absolute), safe=":/@")
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -47,7 +52,7 @@ def ship_library(spark: SparkSession) -> None:
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         target = scratch_folder(spark, "code") / "daybook-modules.zip"
         target.publish(content.getvalue().to_pybytes())
-        spark.sparkContext.addPyFile(uri_of(spark, target))
+        spark.sparkContext.addPyFile(_hadoop_uri(target))
         _SHIPPED_TO.add(spark.sparkContext)
 
 

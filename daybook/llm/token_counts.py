@@ -146,8 +146,8 @@ class WordBpe:
         spelled = Ragged.of_bytes(distinct)
         symbols, last = self._inner[spelled.values], spelled.offsets[1:] - 1
         symbols[last] = self._final[spelled.values[last]]
-        merged = self._merges.apply(Ragged(symbols, spelled.offsets))
-        return as_list(Ragged(merged.values.astype(self.id_type), merged.offsets).take(places).joined(by_word).to_binary())
+        ids = self._merges.apply(Ragged(symbols, spelled.offsets)).take(places).joined(by_word)
+        return as_list(Ragged(ids.values.astype(self.id_type), ids.offsets).to_binary())
 
 
 def count_tokens(rows: DataFrame, tokenizer: WordBpe, limit: int, text: str = "text") -> DataFrame:

@@ -32,7 +32,7 @@ SPLIT_BYTES = 64 << 20
 
 _GZIP, _GZIP_MAGIC, _VERSION, _BLANK_LINE = 31, b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 _CHUNK, _WINDOW, _LONGEST_HEADER = 16 << 10, 1 << 20, 16 << 20
-_FIELD = re.compile(rb"\n([\w-]+):[ \t]*([^\r\n]*)")
+_FIELD = re.compile(r"\n([\w-]+):[ \t]*([^\r\n]*)")
 
 _RECORDS = """
     replica string, file string, offset long, length long, digest binary, sound boolean,
@@ -135,21 +135,24 @@ class WarcFile:
 
     def scan(self, start: int, stop: int) -> Iterator[Record]:
         """The records that begin from ``start`` to before ``stop``, each with the damaged bytes after it."""
-        covered = start
+        # What precedes the first record of a later range belongs to the range before.
+        record = self._next_record(start, stop if start else self._size)
+        if start and not record:
+            return
+        covered = record.offset if start else 0
         while True:
-            record = self._next_record(covered)
             found_at = record.offset if record else self._size
-            # What precedes the first record of a later range belongs to the range before.
-            if found_at > covered and (covered > start or not start):
+            if found_at > covered:
                 yield Record(covered, found_at - covered, self._digest(covered, found_at))
-            if found_at >= min(stop, self._size):
+            if not record or found_at >= stop:
                 return
             yield record
             covered = found_at + record.length
+            record = self._next_record(covered, self._size)
 
-    def _next_record(self, offset: int) -> Record | None:
+    def _next_record(self, offset: int, stop: int) -> Record | None:
         magic = _GZIP_MAGIC if self._gzipped else _VERSION
-        while offset < self._size:
+        while offset < min(stop, self._size):
             found = self._read(offset, _CHUNK).find(magic)
             if found >= 0 and (record := self._record_at(offset + found)):
                 return record
@@ -223,7 +226,7 @@ class _Content:
         return len(after) - len(self._tail)
 
     def _read_header(self) -> None:
-        self.fields = {key.decode().lower(): value.decode(errors="replace") for key, value in _FIELD.findall(self._head)}
+        self.fields = {name.lower(): value for name, value in _FIELD.findall(self._head.decode(errors="replace"))}
         self._block_left = int(self.fields.get("content-length", ""))
         if self._block_left < 0:
             raise ValueError("negative length")

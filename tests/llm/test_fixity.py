@@ -63,7 +63,7 @@ def test_a_record_may_be_longer_than_the_readers_window(pack):
 
 
 def test_written_pages_are_read_back(spark, tmp_path):
-    pages = [(1, "http://a/é", "<p>é\r\n\r\n</p>"), (1, "http://a/é", "<p>é\r\n\r\n</p>"), (None, None, None), (3, "a\nb", "")]
+    pages = [(1, "http://a/é", "<p>é\r\n\r\n</p>")] * 2 + [(None, None, None), (3, "a\nb", "")]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("record", F.lit("mine"))
     folder = tmp_path / "an archive"
     assert write_warc(pages, folder, datetime(2024, 5, 6)) == 4
@@ -107,7 +107,8 @@ def leaves_of(spark, rows):
 
 def test_roots_depend_on_order_but_not_on_repeats_or_other_files(spark):
     rows = [("a", "f", 0, b"x", True), ("a", "f", 9, None, None), ("b", "f", 0, None, None), ("b", "f", 9, b"x", True)]
-    others = [("a", "long", 900, b"x", True), (None, "f", 1, b"", True), ("a", None, 1, b"", True), ("a", "f", None, b"", True)]
+    others = [("a", "long", 900, b"x", True)]
+    others += [(None, "f", 1, b"", True), ("a", None, 1, b"", True), ("a", "f", None, b"", True)]
     alone, crowded = (
         sorted(FixityAudit(leaves_of(spark, leaves), "ab", range_bytes=8).roots().where("file = 'f'").collect())
         for leaves in (rows, rows * 2 + others)
@@ -116,5 +117,6 @@ def test_roots_depend_on_order_but_not_on_repeats_or_other_files(spark):
 
 
 def test_empty_archives_agree_on_nothing(spark, tmp_path):
-    assert write_warc(spark.createDataFrame([], "page_id long, url string, html string"), tmp_path / "a", datetime.min) == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert write_warc(pages, tmp_path / "a", datetime.min) == 0
     assert FixityAudit(read_records(spark, {"a": tmp_path / "a"}), ["a"]).report().collect() == []

@@ -24,7 +24,8 @@ def model(spark):
 
 def labelled(model, text: str, penalty: float = 20.0) -> tuple[str, float, list[tuple[str, str]]]:
     names, scores, spans = model.label(penalty, pa.array(["", text, "x"]))
-    return names[1].as_py(), scores[1], [(span["lang"], text[span["start"] : span["stop"]]) for span in spans[1].as_py()]
+    parts = [(span["lang"], text[span["start"] : span["stop"]]) for span in spans[1].as_py()]
+    return names[1].as_py(), scores[1], parts
 
 
 def test_held_out_accuracy(spark, medium_dir):
@@ -50,7 +51,8 @@ def test_only_texts_without_letters_are_undetermined(spark, corpus_dir):
 
 
 def test_spans_of_a_mixed_text(model):
-    parts = [("bb", prose(101, 20, "bb")), ("aa", prose(102, 90)), ("cc", prose(103, 10, "cc")), ("bb", prose(104, 9, "bb"))]
+    parts = [("bb", prose(101, 20, "bb")), ("aa", prose(102, 90))]
+    parts += [("cc", prose(103, 10, "cc")), ("bb", prose(104, 9, "bb"))]
     language, score, spans = labelled(model, " 42 — ".join(text for _, text in parts))
     assert spans == parts and language == "aa" and 0.5 < score < 0.8
     assert model.languages == ["aa", "bb", "cc"]

@@ -15,8 +15,8 @@ from tests.comparing import rows_of
 
 
 def vectors_of(spark, vectors, ids=None):
-    ids = pa.array(ids or range(len(vectors)), "int64")
-    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(list(vectors), pa.list_(pa.float64()))}))
+    ids, vectors = pa.array(ids or range(len(vectors)), "int64"), pa.array(list(vectors), pa.list_(pa.float64()))
+    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors}))
 
 
 def clustered(size: int, dimension: int = 16) -> np.ndarray:
@@ -54,8 +54,8 @@ def test_recall_with_a_small_sample_small_blocks_and_a_third_of_the_rows_equal(s
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {0: [1, 0], 5: [1, 0], 3: [0, 1], 2: [0, -1], 9: [1e30, 0]}
     unusable = [None, [], [0, -0.0], [1, None], [1, nan], [inf, 1], [-inf, 1], [1, 2, 3]]
-    vectors = [*usable.values(), [0, 1], [1, 0.5], *unusable]
-    table = vectors_of(spark, vectors, [*usable, 3, None, *range(100, 900, 100)])
+    vectors = [*usable.values(), *[[0, 1]] * 20, [1, 0.5], *unusable]
+    table = vectors_of(spark, vectors, [*usable, *[3] * 20, None, *range(100, 900, 100)])
     table = table.withColumns(dict.fromkeys(["list", "key", "score", "rank"], F.lit("mine")))
     found = sorted(rows_of(VectorIndex(table).search(table.where("vec_id % 100 = 0"), 10)))
     assert found == [(0, rank, other, dist([1, 0], usable[other])) for rank, other in enumerate([5, 2, 3, 9], 1)]

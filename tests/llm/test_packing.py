@@ -101,7 +101,8 @@ def test_null_and_repeated_rows_are_each_packed_whatever_other_columns_are_calle
     documents = documents_of(spark, ["a b", "a b", None, "a"], doc_id=[1, 1, None, None], source=[None] * 4)
     crowded = documents.withColumns(dict.fromkeys(["ids", "queue", "order", "offset", "doc_tokens"], F.lit("mine")))
     pieces = pack(crowded, word_bpe(), 16, 2).collect()
-    assert Counter((p.doc_id, p.source, p.length) for p in pieces) == {(1, "", 3): 2, (None, "", 1): 1, (None, "", 2): 1}
+    found = Counter((piece.doc_id, piece.source, piece.length) for piece in pieces)
+    assert found == {(1, "", 3): 2, (None, "", 1): 1, (None, "", 2): 1}
     assert_tiled(pieces, 16)
 
 

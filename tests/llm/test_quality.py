@@ -70,14 +70,16 @@ def test_line_rules(line):
     text = f"The first line.\n{line}\nThe last line."
     *failures, removed, cleaned = (column.tolist()[0] for column in QualityRules().measure(pa.array([text]))[5:])
     assert tuple(failures) == LINES[line]
-    assert (cleaned, removed) == (("The first line.\nThe last line.", measures(line)[1]) if any(failures) else (text, 0))
+    assert cleaned == ("The first line.\nThe last line." if any(failures) else text)
+    assert removed == (measures(line)[1] if any(failures) else 0)
 
 
 def test_a_document_goes_when_it_loses_too_much(spark):
     good = " ".join(f"w{number:03}." for number in range(60))
     texts = [f"{good}\n{'#' * 200}", f"{'#' * 201}\n{good}", prose(1, 50), prose(1, 49)]
     judged = judge_quality(documents_of(spark, texts)).select("base_failed", "kept", "clean_text")
-    assert rows_of(judged) == [(False, True, good), (False, False, good), (False, True, texts[2]), (True, False, texts[3])]
+    expected = [(False, True, good), (False, False, good), (False, True, texts[2]), (True, False, texts[3])]
+    assert rows_of(judged) == expected
 
 
 def test_verdicts_agree_with_the_labels(spark, medium_dir):

@@ -55,7 +55,8 @@ def test_no_link_is_lost_wherever_the_bits_differ(spark, distance, block_size):
     prints = np.array(list(prints), np.uint64).view(np.int64)
     links = rows_of(link_fingerprints(spark.createDataFrame(pa.table({"fingerprint": prints})), distance, block_size))
     nodes = prints.tolist()
-    assert classes(nodes, links) == classes(nodes, [pair for pair in combinations(nodes, 2) if is_near(*pair, distance)])
+    all_links = [pair for pair in combinations(nodes, 2) if is_near(*pair, distance)]
+    assert classes(nodes, links) == classes(nodes, all_links)
 
 
 def test_a_dense_class_gives_edges_in_proportion_to_its_members(spark):

@@ -62,7 +62,11 @@ def test_colliding_hash_prefixes_change_nothing(request, session):
     urls = [place(5) for _ in range(400)]
     expected = []
     for number, (host, path) in enumerate(urls):
-        fits = [(len(h + p), len(h), a, h + p) for h, p, a in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fits = [
+            (len(suffix + prefix), len(suffix), action, suffix + prefix)
+            for suffix, prefix, action in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
         *_, verdict, rule = max(fits, default=("review", None))
         expected.append((number, host, path, rule, verdict))
     pages = spark.createDataFrame(pages_of([f"http://{host}{path}" for host, path in urls]))
