@@ -65,7 +65,8 @@ def trace_unknown_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     flows = with_account_facts(_transfers(postings), known_lookup(accounts)).where("credit_known")
     flows = stage(flows.selectExpr(*_ENDS, "oper_date AS day", "debet_known").distinct())
     first_hop = flows.where("debet_known IS NULL").groupBy("dst").agg(F.min("day").alias("day"))
-    reached = graph.earliest_arrivals(flows.where("debet_known"), first_hop.selectExpr("dst AS node", "day", "1 AS hops"))
+    seeds = first_hop.selectExpr("dst AS node", "day", "1 AS hops")
+    reached = graph.earliest_arrivals(flows.where("debet_known"), seeds)
     return reached.selectExpr("node AS account_rk", "day AS first_reached", "hops")
 
 

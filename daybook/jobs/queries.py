@@ -296,9 +296,10 @@ def _table_change(spec: schemas.TableSpec, before: Ledger, after: Ledger) -> Dat
     """A table's rows in two states, the keys whose values differ, and the later state's control total."""
     states = old_and_new(before.table(spec), after.table(spec)).withColumn("is_changed", F.lit(False))
     if spec.key:
-        values = F.struct(*spec.value_columns)
-        states = states.withColumn("is_changed", values != F.lag(values).over(Window.partitionBy(*spec.key).orderBy("is_new")))
-    control = [total(schemas.CONTROL_COLUMNS[spec], "control_total", "is_new")] if spec in schemas.CONTROL_COLUMNS else []
+        values, in_order = F.struct(*spec.value_columns), Window.partitionBy(*spec.key).orderBy("is_new")
+        states = states.withColumn("is_changed", values != F.lag(values).over(in_order))
+    amount = schemas.CONTROL_COLUMNS.get(spec)
+    control = [total(amount, "control_total", "is_new")] if amount else []
     counts = {"rows_before": "NOT is_new", "rows_after": "is_new", "rows_changed": "is_changed"}
     counted = (F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items())
     return states.agg(F.lit(spec.name).alias("table_name"), *counted, *control)

@@ -112,13 +112,12 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     while (sources := WantedKeys(frontier, "node")).size:
         recent_size += sources.size
         if recent_size > MAX_PUSHED_KEYS and recent_size * _EDGES_PER_PRUNED_NODE >= edge_count:
-            reached = stack(recent).selectExpr("node AS dst", "day AS reached_on")
-            edges = join_lookup(edges, reached, ["dst"], "left_anti", size=recent_size, where=F.expr("reached_on <= edge_day"))
-            edges = stage(edges.sortWithinPartitions("node"))
+            edges = _without_spent(edges, stack(recent), recent_size)
             settled, recent, recent_size, edge_count = settled + recent, [frontier.limit(0)], 0, edges.count()
         elif len(recent) > _ITERATIONS_PER_CHECKPOINT:
             recent = [stage(_earliest(recent))]
-        taken = hubs.join(sources.pushed_into(edges), Lookup(frontier, sources.size, "inner", F.expr("edge_day >= day")))
+        in_time = Lookup(frontier, sources.size, "inner", F.expr("edge_day >= day"))
+        taken = hubs.join(sources.pushed_into(edges), in_time)
         offers = taken.selectExpr("dst AS node", "edge_day AS new_day", "hops + 1 AS new_hops")
         frontier = stage(
             stack([offers, *recent])
@@ -131,6 +130,13 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return _earliest(settled + recent)
 
 
+def _without_spent(edges: DataFrame, reached: DataFrame, size: int) -> DataFrame:
+    """Drop the edges whose target was reached by their day."""
+    reached = reached.selectExpr("node AS dst", "day AS reached_on")
+    useful = join_lookup(edges, reached, ["dst"], "left_anti", size=size, where=F.expr("reached_on <= edge_day"))
+    return stage(useful.sortWithinPartitions("node"))
+
+
 def _earliest(frontiers: list[DataFrame]) -> DataFrame:
     return stack(frontiers).groupBy("node").agg(F.min("day").alias("day"), F.min("hops").alias("hops"))
 

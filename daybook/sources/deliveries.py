@@ -75,6 +75,7 @@ class DeliveredFiles:
         split = ["path", "split_start"]
         text = text.withColumn("row_id", F.monotonically_increasing_id())
         in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *split)
+        file_id, after_id = (F.regexp_extract("file_name", feed.numbering, group) for group in (1, 2))
         splits = checkpoint(
             text.groupBy(*split, "depth", "source")
             .agg(
@@ -83,8 +84,8 @@ class DeliveredFiles:
                 F.min_by("line_bytes", "row_id").alias("line_bytes"),
             )
             .withColumn("file_name", F.expr(_ENTRY_NAME))
-            .withColumn("file_id", F.coalesce(F.regexp_extract("file_name", feed.numbering, 1).try_cast(LONG), F.lit(0)))
-            .withColumn("after_id", F.regexp_extract("file_name", feed.numbering, 2))
+            .withColumn("file_id", F.coalesce(file_id.try_cast(LONG), F.lit(0)))
+            .withColumn("after_id", after_id)
             .withColumn("file_suffix", F.expr(_PADDED_NUMBERS))
             .withColumn("line_no", F.sum("lines").over(in_file) - F.col("lines") + 1)
         )

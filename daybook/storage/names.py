@@ -68,9 +68,10 @@ class Names:
         return _OWNERS[self._spark.sparkContext][1]
 
     def _external(self, name: str, spec: TableSpec, kind: str, options: dict[str, str]) -> str:
-        name, settings = f"{self._database(_FILES)}.{name}", (f"{key} {_quoted(value)}" for key, value in options.items())
+        name = f"{self._database(_FILES)}.{name}"
+        settings = ", ".join(f"{key} {_quoted(value)}" for key, value in options.items())
         self._spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self._spark.sql(f"CREATE TABLE {name} ({spec.ddl}) USING {kind} OPTIONS ({', '.join(settings)})")
+        self._spark.sql(f"CREATE TABLE {name} ({spec.ddl}) USING {kind} OPTIONS ({settings})")
         return name
 
     def _view(self, namespace: str, name: str, statement: str, number: int) -> None:

@@ -25,7 +25,8 @@ def latest_rows(versions: str, columns: Sequence[str], key: Sequence[str]) -> st
     """The statement for a table's present rows, given the name of all their ``versions``."""
     listed, keys = ", ".join(columns), ", ".join(key)
     return f"""
-        SELECT {listed} FROM {versions} ANTI JOIN (SELECT {keys} FROM {versions} WHERE revision IS NOT NULL) USING ({keys})
+        SELECT {listed} FROM {versions}
+        ANTI JOIN (SELECT {keys} FROM {versions} WHERE revision IS NOT NULL) USING ({keys})
         WHERE revision IS NULL
         UNION ALL
         SELECT {listed} FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY abs(revision) DESC) AS age

@@ -28,7 +28,9 @@ from daybook.storage.scratch import checkpoint
 from daybook.storage.warehouse import Warehouse
 from daybook.streaming.consumer import Batch, Consumer, staged_by_account
 
-CLOSING_BALANCES = BALANCE_MART.like("dm_closing_balance_f", key=tuple(ACCOUNT_DAY), partition_by=(), sort_by=("account_rk",))
+CLOSING_BALANCES = BALANCE_MART.like(
+    "dm_closing_balance_f", key=tuple(ACCOUNT_DAY), partition_by=(), sort_by=("account_rk",)
+)
 RUNNING_FORM101 = FORM101.like("dm_f101_running_f", key=REPORT_ROW, partition_by=())
 
 
@@ -99,7 +101,8 @@ class RunningTotals(TurnoverConsumer):
         sums = checkpoint(self.valued(sums, posted, self.period))
         converted = sums.where(converts())
         if not batch.is_in(self.totals):
-            turnover = TURNOVER_MART.conform(stack([sums, rounding_differences(self.stored_like(converted), converted)]))
+            rounding = rounding_differences(self.stored_like(converted), converted)
+            turnover = TURNOVER_MART.conform(stack([sums, rounding]))
             changes = Marts(self.period, posted(self._accounts), BALANCE_MART.empty(self.warehouse.spark), turnover)
             self.add(self.compute(changes), posted, batch.marks)
         self.table.append(converted, batch.marks)

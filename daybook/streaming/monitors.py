@@ -161,7 +161,8 @@ class DebitBursts(Consumer):
     def _runs_near(self, slots: DataFrame) -> DataFrame:
         """The stored runs that come within a gap of the time that their account's new debits span."""
         spans = slots.groupBy("debet_account_rk").agg(
-            (F.min("first_at") - F.lit(self.gap)).alias("reach_from"), (F.max("last_at") + F.lit(self.gap)).alias("reach_to")
+            (F.min("first_at") - F.lit(self.gap)).alias("reach_from"),
+            (F.max("last_at") + F.lit(self.gap)).alias("reach_to"),
         )
         arrivals = Period.covering(slots.select(day_of("first_at").alias("day")), "day")
         open_days = [day for day in self.table.days() if (arrivals.first - day).days <= ceil(self.gap / ONE_DAY)]
@@ -250,9 +251,10 @@ class ReversalAlerts(Consumer):
             tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
             new, mirrors = new.repartition(tasks, *keys), mirrors.repartition(tasks, *keys)
         delay = F.col("mirror_at") - F.col("received_at")
-        counts = (F.abs(delay) <= self.within) & F.expr("mirror_at > received_at OR (mirror_at < received_at AND NOT mirror_is_new)")
+        # Of two new postings, the earlier one reports the pair.
+        reports = F.expr("mirror_at > received_at OR (mirror_at < received_at AND NOT mirror_is_new)")
         swapped = dict(zip(TERMS, (TERMS[1], TERMS[0], TERMS[3], TERMS[2])))
-        return join_on(new, mirrors, keys, "inner", counts).selectExpr(
+        return join_on(new, mirrors, keys, "inner", reports & (F.abs(delay) <= self.within)).selectExpr(
             *(f"IF(mirror_at > received_at, {own}, {other}) AS {own}" for own, other in swapped.items()),
             "least(received_at, mirror_at) AS received_at",
             "greatest(received_at, mirror_at) AS reversal_received_at",

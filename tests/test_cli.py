@@ -24,7 +24,7 @@ def test_month_end_reproduces_the_worked_example(spark, tmp_path):
     inbox, location = write_files(tmp_path / "inbox", worked_example.FILES), tmp_path / "warehouse"
 
     assert run("month-end", warehouse=location, input=inbox, report_date="2018-02-01", output=tmp_path / "out") == 0
-    assert run("sql", warehouse=location, statement="SELECT * FROM dm.dm_f101_round_f_v2", save_to=tmp_path / "copy") == 0
+    assert run("sql", warehouse=location, statement="FROM dm.dm_f101_round_f_v2", save_to=tmp_path / "copy") == 0
     assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "copy"))), worked_example.REPORT)
 
 
@@ -37,7 +37,8 @@ def test_single_steps_on_adopted_tables_give_the_same_report(spark, small_dir, t
     run("balances", **store, first="2018-01-01", last="2018-01-31")
     run("form101", **store, report_dates="2018-02-01")
 
-    assert_matches_sql(Warehouse(spark, store["warehouse"]).sql("FROM dm.dm_f101_round_f"), small_dir, sql.FORM101)
+    report = "SELECT * FROM dm.dm_f101_round_f"
+    assert_matches_sql(Warehouse(spark, store["warehouse"]).sql(report), small_dir, sql.FORM101)
 
 
 def test_table_travels_through_a_database_into_another_warehouse(spark, awkward_dir, tmp_path):

@@ -156,8 +156,8 @@ def test_a_bare_carriage_return_ends_no_line(warehouse, deliver):
 
 def test_restored_files_read_back_as_they_were_archived(spark, tmp_path):
     texts = ["\ufeffheader", "inner\rreturn", "trailing\r", "", "\ufeffé"]
-    archive = write_tables(tmp_path, {"inbound_lines": [(1, n, "ft_posting_f", text) for n, text in enumerate(texts, 1)]})
-    folder = ArchivedDelivery(spark, str(archive)).restore([feeds.POSTING_FEED])
+    write_tables(tmp_path, {"inbound_lines": [(1, n, "ft_posting_f", text) for n, text in enumerate(texts, 1)]})
+    folder = ArchivedDelivery(spark, str(tmp_path)).restore([feeds.POSTING_FEED])
 
     lines = FolderDelivery(spark, folder).files(feeds.POSTING_FEED).lines.orderBy("line_no")
     assert [row.line_bytes.decode() for row in lines.collect()] == texts
@@ -174,7 +174,8 @@ def test_withdrawn_values_fall_back_across_loads_and_withdrawals(spark, warehous
         "ft_balance_f_3.csv": "on_date;account_rk;currency_rk\n1.1.2018;2;30",
     }
     for name, content in deliveries.items():
-        load.load(warehouse, FolderDelivery(spark, write_files(tmp_path / name[:-4], {name: content})), feeds.BALANCE_FEED)
+        folder = write_files(tmp_path / name[:-4], {name: content})
+        load.load(warehouse, FolderDelivery(spark, folder), feeds.BALANCE_FEED)
     assert balances() == [(1, 20, 5), (2, 30, 7), (3, None, 5)]
 
     withdraw_files(warehouse, ["ft_balance_f_7.csv"])

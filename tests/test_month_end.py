@@ -85,7 +85,8 @@ def test_statements_and_lateness_of_loaded_files(spark, closed, tmp_path):
 
     (line,) = report("statements").where("account_rk = 1").collect()
     assert (line.oper_date, line.amount, line.balance_after) == (date(2018, 4, 10), 3, 123)
-    assert rows_of(report("lateness").select("late", "max_delay")) == [(1, (line.received_at.date() - line.oper_date).days)]
+    delay = line.received_at.date() - line.oper_date
+    assert rows_of(report("lateness").select("late", "max_delay")) == [(1, delay.days)]
 
 
 def test_every_report_can_be_planned_on_a_warehouse(closed):

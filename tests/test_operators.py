@@ -128,7 +128,8 @@ def test_a_long_chain_beside_a_hub_stores_little_more_than_its_frontiers(spark,
         return staged
 
     monkeypatch.setattr(graph, "stage", counting_stage)
-    reached = graph.earliest_arrivals(numbers(spark, "src dst day", hub + chain), numbers(spark, "node day hops", [(0, 0, 0)]))
+    edges = numbers(spark, "src dst day", hub + chain)
+    reached = graph.earliest_arrivals(edges, numbers(spark, "node day hops", [(0, 0, 0)]))
 
     expected = [(0, 0, 0), (100, 20, 1), (99, 30, 14), *((node, node - 1, node) for node in range(1, 13))]
     assert_same_rows(rows_of(reached), expected + [(leaf, 50, 1) for leaf in range(101, 1600)])

@@ -124,7 +124,7 @@ def test_one_late_posting_writes_a_few_rows_and_reads_no_snapshot(spark, warehou
         ACCOUNTS: "\n".join(f"2018-01-01;2018-12-31;{account};30102;А;10;810" for account in accounts),
         BALANCES: "\n".join(f"2017-12-31;{account};10;0" for account in accounts),
     }
-    history = "\n".join(f"2018-01-{day};1;{account};1;1;2018-01-{day}T10:00" for day in (10, 11, 12) for account in accounts)
+    history = "\n".join(f"2018-01-{day};1;{rk};1;1;2018-01-{day}T10:00" for day in (10, 11, 12) for rk in accounts)
     stream = make(ledger_of(spark, tables), warehouse)
     stream.prepare()
     stream.offer(frame(spark, RECEIVED_POSTINGS, history), 0)
@@ -156,7 +156,10 @@ def test_a_hot_mirror_key_gives_exact_alerts_from_several_tasks(cramped, tmp_pat
 
     found = rows_of(pairs.select("*", F.spark_partition_id()))
     expected = [
-        (*sides[a % 2], times[a], times[b]) for a in range(24) for b in range(a + 1, min(a + 16, 24), 2) if a * b % 3 == 0
+        (*sides[a % 2], times[a], times[b])
+        for a in range(24)
+        for b in range(a + 1, min(a + 16, 24), 2)
+        if a * b % 3 == 0
     ]
     assert_same_rows([row[:-1] for row in found], expected)
     assert len({row[-1] for row in found}) > 4
