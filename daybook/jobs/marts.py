@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
@@ -81,22 +81,26 @@ class MartBuilder:
     def opened_on(self) -> date | None:
         """The day on which the balance mart starts from the source system's balances."""
         day = self.balances.marks().get(_OPENED_ON)
-        return day and date.fromisoformat(day)
+        # A mart that was filled from elsewhere has no marks, and must not pass for an empty one.
+        return date.fromisoformat(day) if day else min(self.balances.days(), default=None)
 
     def is_closed(self, month: Period) -> bool:
         """Whether the month has its report, and its closing balances are stored."""
-        marks = self.balances.marks()
-        is_filled = marks.get(_OPENED_ON, "") < str(month.last) <= marks.get(_FILLED_THROUGH, "")
+        is_filled = str(self.opened_on) < str(month.last) <= self.balances.marks().get(_FILLED_THROUGH, "")
         return is_filled and str(month) in self.reports.marks()
 
     def build(self, opening_day: date, period: Period, report_dates: Sequence[date]) -> None:
         """The whole run from an emptied balance mart: opening balances, turnover, daily balances and Form 101."""
         self.warehouse.create(MARTS)
-        self.extend(period, report_dates, beside_turnover=[partial(self.open_balances, opening_day)])
+        run_together(
+            self.warehouse.spark, partial(self.open_balances, opening_day), partial(self.fill_turnover, period)
+        )
+        self.fill_balances(period)
+        self.fill_form101(report_dates)
 
-    def extend(self, period: Period, report_dates: Sequence[date], beside_turnover: Sequence[Callable] = ()) -> None:
+    def extend(self, period: Period, report_dates: Sequence[date]) -> None:
         """Turnover, daily balances and Form 101, going on from the stored balances of the period's eve."""
-        run_together(self.warehouse.spark, *beside_turnover, partial(self.fill_turnover, period))
+        self.fill_turnover(period)
         self.fill_balances(period)
         self.fill_form101(report_dates)
 
@@ -220,7 +224,7 @@ class MartBuilder:
 
     def _filled(self, period: Period) -> dict[str, str]:
         """The balance mart's mark once the period is filled, if that moves it on."""
-        through = self.balances.marks().get(_FILLED_THROUGH, "")
+        through = self.balances.marks().get(_FILLED_THROUGH) or str(self.opened_on or "")
         return {_FILLED_THROUGH: str(period.last)} if str(period.eve) <= through < str(period.last) else {}
 
     def _step(self, mart: str, *periods: Period) -> AbstractContextManager[None]:

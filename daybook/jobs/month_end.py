@@ -7,7 +7,7 @@ from datetime import date
 from daybook.jobs.exchange import export_form101, import_own_export
 from daybook.jobs.load import LoadResult, load_all
 from daybook.jobs.marts import MartBuilder
-from daybook.periods import Period
+from daybook.periods import Period, days_in
 from daybook.sources.deliveries import Delivery
 from daybook.storage.paths import Location
 from daybook.storage.warehouse import Warehouse
@@ -17,25 +17,35 @@ class MonthNotClosedError(RuntimeError):
     """There are no closing balances for a month to go on from."""
 
 
+class PostingsGoneError(RuntimeError):
+    """Closing a month again would wipe out turnover whose postings are no longer stored."""
+
+
 def close_month(warehouse: Warehouse, report_date: date, start_afresh: bool = False) -> None:
     """Store the marts and Form 101 for the month before ``report_date``, and leave other months as they are.
 
     The month opens from the stored balance mart, so the month before must be closed. Only a
     warehouse's first month opens from the source system's snapshot, which must then exist.
     ``start_afresh`` makes this month the first: it empties the balance mart and takes whatever
-    snapshot there is. Closing a month again doesn't reach the later ones; close those again too.
+    snapshot there is.
+
+    Closing a month again needs its postings, which a later load may have replaced. It doesn't
+    reach the later months, so close those again too.
     """
     month, marts = Period.reported_on(report_date), MartBuilder(warehouse.ledger(), warehouse)
     with warehouse.log.step(f"building the marts for {month}"):
-        if not start_afresh and _goes_on(marts, month):
-            marts.extend(month, [report_date])
-        elif not start_afresh and marts.opened_on == month.eve:
-            marts.reopen_balances()
-            marts.extend(month, [report_date])
-        elif start_afresh or not marts.ledger.balances.where(Period.of_day(month.eve).holds("on_date")).isEmpty():
+        if start_afresh:
             marts.build(month.eve, month, [report_date])
-        else:
-            raise MonthNotClosedError(f"no month is closed, and the source has no balances of {month.eve}")
+            return
+        is_first = not _goes_on(marts, month)
+        _require_postings(marts, month)
+        if is_first and marts.ledger.balances.where(Period.of_day(month.eve).holds("on_date")).isEmpty():
+            raise MonthNotClosedError(f"no earlier month is closed, and the source has no balances of {month.eve}")
+        if is_first and marts.opened_on:
+            marts.reopen_balances()
+        elif is_first:
+            marts.open_balances(month.eve)
+        marts.extend(month, [report_date])
 
 
 def run_month_end(
@@ -59,3 +69,10 @@ def _goes_on(marts: MartBuilder, month: Period) -> bool:
     if not marts.is_closed(previous := Period.reported_on(month.first)):
         raise MonthNotClosedError(f"{previous} is not closed")
     return True
+
+
+def _require_postings(marts: MartBuilder, month: Period) -> None:
+    if stored := set(marts.turnover.days()).intersection(month.days):
+        if gone := stored.difference(days_in(marts.ledger.postings.where(month.holds("oper_date")), "oper_date")):
+            days = ", ".join(map(str, sorted(gone)))
+            raise PostingsGoneError(f"no postings are left for {days}; load them, or first refill those days' turnover")

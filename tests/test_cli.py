@@ -27,6 +27,9 @@ def test_month_end_reproduces_the_worked_example(spark, tmp_path):
     assert run("sql", warehouse=location, statement="FROM dm.dm_f101_round_f_v2", save_to=tmp_path / "copy") == 0
     assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "copy"))), worked_example.REPORT)
 
+    assert run("close", warehouse=location, report_date="2018-02-01") == 0
+    assert_same_rows(rows_of(Warehouse(spark, location).sql("FROM dm.dm_f101_round_f")), worked_example.REPORT)
+
 
 def test_single_steps_on_adopted_tables_give_the_same_report(spark, small_dir, tmp_path):
     store = {"warehouse": tmp_path / "warehouse"}

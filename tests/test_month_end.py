@@ -6,7 +6,7 @@ import pytest
 
 from daybook.cli import main
 from daybook.jobs.marts import MartBuilder
-from daybook.jobs.month_end import MonthNotClosedError, close_month, run_month_end
+from daybook.jobs.month_end import MonthNotClosedError, PostingsGoneError, close_month, run_month_end
 from daybook.periods import Period
 from daybook.plans.queries import current_time
 from daybook.reporting import REPORTS, Books
@@ -54,9 +54,11 @@ def test_the_second_month_opens_from_the_stored_balances_and_keeps_the_first(clo
     assert closed.table(BALANCE_MART).days() == Period(date(2018, 2, 28), APRIL.last).days
 
 
-def test_closing_the_first_month_again_changes_nothing(closed):
+def test_closing_again_changes_nothing_and_fails_once_the_months_postings_are_replaced(closed):
     before = rows_of(MartBuilder(closed.ledger(), closed).stored_figures())
-    close_month(closed, APRIL.first)
+    close_month(closed, date(2018, 5, 1))
+    with pytest.raises(PostingsGoneError, match="2018-03-15"):
+        close_month(closed, APRIL.first)
     assert_same_rows(rows_of(MartBuilder(closed.ledger(), closed).stored_figures()), before)
 
 
