@@ -191,9 +191,10 @@ def _form101(args: Namespace) -> None:
 
 
 @_command("refresh", "warehouse", "input", "first", "last", "report-dates")
-def _refresh(args: Namespace) -> None:
+def _refresh(args: Namespace) -> int:
     """Load corrections and recompute the days and reports that they reach."""
-    restate.refresh_after_delivery(_warehouse(args), _delivery(args), _period(args), args.report_dates)
+    loads = restate.refresh_after_delivery(_warehouse(args), _delivery(args), _period(args), args.report_dates)
+    return _show_loads(loads, args)
 
 
 @_command("export", "warehouse", "output", "single-file")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.money import money, to_roubles
-from daybook.jobs.load import LoadResult, append_new_files, load
+from daybook.jobs.load import LoadResult, append_new_files, load, log_unclaimed
 from daybook.jobs.marts import MartBuilder
 from daybook.ledger import Ledger
 from daybook.operators.intervals import START, overlaps
@@ -81,12 +81,13 @@ def apply_corrections(warehouse: Warehouse, delivery: Delivery) -> dict[str, Loa
         partial(load if feed.table.key else append_new_files, warehouse, delivery, feed)
         for feed in DETAIL_FEEDS
     )
-    return {result.table_name: result for result in run_together(warehouse.spark, *loads)}
+    *results, _ = run_together(warehouse.spark, *loads, partial(log_unclaimed, warehouse, delivery, DETAIL_FEEDS))
+    return {result.table_name: result for result in results}
 
 
 def refresh_after_delivery(
     warehouse: Warehouse, delivery: Delivery, period: Period, report_dates: Sequence[date]
-) -> None:
+) -> list[LoadResult]:
     """Apply corrections, then make the marts of a built period equal to a fresh build.
 
     The state that the marts reflect is saved first. A rerun after a stop goes back to it, so
@@ -98,9 +99,10 @@ def refresh_after_delivery(
         run = {"marts_reflect": warehouse.ledger_state(), "finished": False}
         runs.add(run)
     with warehouse.log.step(f"refreshing the marts for {period}"):
-        apply_corrections(warehouse, delivery)
+        loads = apply_corrections(warehouse, delivery)
         refresh_marts(warehouse, run["marts_reflect"], period, report_dates)
     runs.add({"finished": True})
+    return list(loads.values())
 
 
 def refresh_marts(
