@@ -65,19 +65,22 @@ def test_a_dense_class_gives_edges_in_proportion_to_its_members(spark):
     assert len(links) < 10 * len(prints) and set(classes(prints, links).values()) == {3}
 
 
-def test_null_and_repeated_rows(spark):
+def test_null_and_repeated_rows_and_a_hot_text_when_nothing_is_broadcast(cramped):
     long, other = prose(1, 3000), prose(2, 60)
     assert 0 < (fingerprint(long) ^ fingerprint(long + " and some more")).bit_count() <= 4
     rows = [(5, long), (5, long), (None, long.upper()), (8, long + " and some more"), (8, other), (3, None), (2, " ")]
     rows += [(None, "alone"), (None, "alone")]
-    documents = documents_of(spark, [text for _, text in rows], doc_id=[number for number, _ in rows])
+    rows += [(number, "hot") for number in range(100, 200)]
+    documents = documents_of(cramped, [text for _, text in rows], doc_id=[number for number, _ in rows])
     documents = documents.withColumns(dict.fromkeys(["fingerprint", "class", "row", "text_hash"], F.lit("mine")))
 
     found = near_duplicate_classes(documents, 4, 4).select("doc_id", "component_id")
-    assert_same_rows(rows_of(found), [(5, 5), (5, 5), (None, 5), (8, 5), (8, 8), (3, 2), (2, 2), *[(None, None)] * 2])
+    expected = [(5, 5), (5, 5), (None, 5), (8, 5), (8, 8), (3, 2), (2, 2), *[(None, None)] * 2]
+    assert_same_rows(rows_of(found), expected + [(number, 100) for number in range(100, 200)])
     kept = drop_near_duplicates(documents, 4, 4)
     assert kept.columns == documents.columns
-    assert_same_rows(rows_of(kept.select("doc_id", "text")), [(5, long), (8, other), (2, " "), (None, "alone")])
+    expected = [(5, long), (8, other), (2, " "), (None, "alone"), (100, "hot")]
+    assert_same_rows(rows_of(kept.select("doc_id", "text")), expected)
 
 
 def test_no_documents_give_no_classes(spark):
