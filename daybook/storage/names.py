@@ -7,7 +7,8 @@ and dropping a name never touches data. The names belong to one warehouse at a t
 from __future__ import annotations
 
 from threading import RLock
-from weakref import WeakKeyDictionary
+
+from pyspark.sql import SparkSession
 
 from daybook.schemas import TableSpec
 from daybook.storage.audit_log import LOG
@@ -19,25 +20,32 @@ _FILES = "daybook_files"
 # Hold this from pointing the names at a warehouse until a statement has been resolved.
 NAMING = RLock()
 
-_OWNERS = WeakKeyDictionary()
-
 
 class Names:
-    """The catalog entries for the warehouse at ``root``."""
-
-    def __init__(self, root: SharedPath) -> None:
-        self._root, self._spark = root, root.spark
+    """The catalog entries for the warehouse at ``root``, kept up to date in the session that made them."""
 
-    def are_ours(self) -> bool:
-        owner = _OWNERS.get(self._spark.sparkContext)
-        return owner is not None and owner[0] == str(self._root.absolute)
+    _in_force: Names | None = None
 
-    def claim(self) -> None:
-        """Take the names over, dropping those of the warehouse that this application had named before."""
-        if not self.are_ours():
-            for name in _OWNERS.get(self._spark.sparkContext, (None, {}))[1]:
-                self._spark.sql(f"DROP VIEW IF EXISTS {name}")
-            _OWNERS[self._spark.sparkContext] = (str(self._root.absolute), {})
+    def __init__(self, root: SharedPath) -> None:
+        self._root, self._spark = root.absolute, root.spark
+        # The commit that each name shows.
+        self._shown: dict[str, int] = {}
+
+    @classmethod
+    def of(cls, root: SharedPath) -> Names | None:
+        """The names, if they belong to that warehouse."""
+        names = cls._in_application(root.spark)
+        return names if names and str(names._root) == str(root.absolute) else None
+
+    @classmethod
+    def claim(cls, root: SharedPath) -> None:
+        """Take the names over, dropping those that another warehouse or session has made."""
+        if (names := cls.of(root)) and names._spark is root.spark:
+            return
+        if previous := cls._in_application(root.spark):
+            for name in previous._shown:
+                root.spark.sql(f"DROP VIEW IF EXISTS {name}")
+        cls._in_force = cls(root)
 
     def show(self, table: RevisableTable) -> None:
         """Point a table's name at its present rows, unless it shows them already."""
@@ -58,14 +66,14 @@ class Names:
             self._spark.catalog.refreshTable(f"{_FILES}.log")
             return
         folder.make_folder()
-        files = self._external("log", LOG, "json", {"path": folder.escaped()})
+        files = self._external("log", LOG, "json", {"path": folder.absolute.escaped()})
         for name in (LOG.name, "logs"):
             self._view(LOG.namespace, name, f"SELECT * FROM {files}", 0)
 
-    @property
-    def _shown(self) -> dict[str, int]:
-        """The commit that each name shows."""
-        return _OWNERS[self._spark.sparkContext][1]
+    @classmethod
+    def _in_application(cls, spark: SparkSession) -> Names | None:
+        names = cls._in_force
+        return names if names and names._spark.sparkContext is spark.sparkContext else None
 
     def _external(self, name: str, spec: TableSpec, kind: str, options: dict[str, str]) -> str:
         name = f"{self._database(_FILES)}.{name}"
@@ -80,7 +88,7 @@ class Names:
 
     def _database(self, name: str) -> str:
         if not self._spark.catalog.databaseExists(name):
-            self._spark.sql(f"CREATE DATABASE {name} LOCATION {_quoted(str(self._root.absolute / '_catalog' / name))}")
+            self._spark.sql(f"CREATE DATABASE {name} LOCATION {_quoted(str(self._root / '_catalog' / name))}")
         return name
 
 

@@ -29,7 +29,6 @@ class Warehouse:
         self.spark = spark
         self.root = SharedPath(spark, location)
         self.log = AuditLog(self.folder_of(LOG), self._name_log)
-        self._names = Names(self.root)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -53,7 +52,7 @@ class Warehouse:
         The names follow this application's later writes; attach again to see those of others.
         """
         with NAMING:
-            self._names.claim()
+            Names.claim(self.root)
             self._name_log()
             for table in self.tables():
                 self._name_table(table.spec)
@@ -89,14 +88,14 @@ class Warehouse:
         return Ledger(lambda spec: self.table(_DECLARED[spec.name]).read(as_of=state[spec.name]))
 
     def _name_table(self, spec: TableSpec) -> None:
-        self._if_attached(lambda: self._names.show(self.table(_DECLARED.get(spec.name, spec))))
+        self._if_attached(lambda names: names.show(self.table(_DECLARED.get(spec.name, spec))))
 
     def _name_log(self) -> None:
-        self._if_attached(lambda: self._names.show_log(self.folder_of(LOG)))
+        self._if_attached(lambda names: names.show_log(self.folder_of(LOG)))
 
-    def _if_attached(self, update: Callable[[], None]) -> None:
+    def _if_attached(self, update: Callable[[Names], None]) -> None:
         # Asking first spares the warehouses that aren't attached from waiting for the lock.
-        if self._names.are_ours():
+        if Names.of(self.root):
             with NAMING:
-                if self._names.are_ours():
-                    update()
+                if names := Names.of(self.root):
+                    update(names)
