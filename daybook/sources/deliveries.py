@@ -58,12 +58,15 @@ class DeliveredFiles:
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> DeliveredFiles:
-        """From rows that have the columns of ``LINES``."""
-        first = lines.groupBy("file_name").agg(
-            F.min("line_no").alias("line_no"), F.min_by("line_bytes", "line_no").alias("line_bytes")
+        """From rows that have the columns of ``LINES``. Their text is read only where a header can be."""
+        starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+        size, latest_start = starts.agg(F.count("*"), F.max("line_no")).first()
+        headers = (
+            lines.where(F.col("line_no") <= F.lit(latest_start))
+            .groupBy("file_name")
+            .agg(F.min("line_no").alias("line_no"), F.min_by("line_bytes", "line_no").alias("line_bytes"))
         )
-        headers = checkpoint(first)
-        return cls(lines, headers, headers.count())
+        return cls(lines, headers, size)
 
     @classmethod
     def of_text(cls, text: DataFrame, feed: Feed) -> DeliveredFiles:
@@ -77,8 +80,10 @@ class DeliveredFiles:
         in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *split)
         file_id, after_id = (F.regexp_extract("file_name", feed.numbering, group) for group in (1, 2))
         splits = checkpoint(
-            text.groupBy(*split, "depth", "source")
+            text.groupBy(*split, "depth")
             .agg(
+                # With a set among them, Spark computes the aggregates by hash instead of sorting all lines.
+                F.collect_set("source")[0].alias("source"),
                 F.count("*").alias("lines"),
                 F.min("row_id").alias("first_row_id"),
                 F.min_by("line_bytes", "row_id").alias("line_bytes"),
