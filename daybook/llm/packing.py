@@ -25,9 +25,6 @@ from daybook.llm.tasks import Columns, slices, whole_text, with_computed
 from daybook.llm.token_counts import WordBpe
 from daybook.storage.scratch import stage
 
-# The sources with a share of their own and the largest ones get a queue each. All others share one.
-MAX_QUEUES = 255
-
 # A queue is sorted in stretches of about this many tokens, but in no more than 2^20 of them.
 _STRETCH_TOKENS = 1 << 16
 _MAX_STRETCH_BITS = 20
@@ -86,6 +83,7 @@ def pack(
     shares: Mapping[str, float] | None = None,
     min_run: int = 16,
     seed: int = 0,
+    max_queues: int = 255,
 ) -> DataFrame:
     """Cut the tokens of ``documents`` (``doc_id``, ``source``, ``text``) into pieces, and place each in a window.
 
@@ -93,6 +91,7 @@ def pack(
     name divide the rest by size, so by default each window mirrors the corpus. Shares decide when
     a token is used, never whether: each lies in exactly one piece, and only the last window isn't
     full. A source's documents are taken in an order that ``seed`` shuffles, whatever the partitioning.
+    The named and then the largest sources get up to ``max_queues`` queues, and all others share one more.
 
     A piece has ``doc_id``, ``source``, ``doc_tokens``, its ``start`` and ``length`` in the document,
     its ``sequence_id`` and ``offset``, and its ``ids`` as little-endian unsigned 32-bit integers.
@@ -102,8 +101,8 @@ def pack(
     like any other, each once. Other columns are ignored, and no documents give no pieces.
     """
     shares = dict(shares or {})
-    if min(window, min_run) < 1 or len(shares) > MAX_QUEUES or not all(0 <= share <= 1 for share in shares.values()):
-        raise ValueError(f"window and min_run must be positive, with at most {MAX_QUEUES} shares from 0 to 1")
+    if min(window, min_run) < 1 or len(shares) > max_queues or not all(0 <= share <= 1 for share in shares.values()):
+        raise ValueError(f"window and min_run must be positive, with at most {max_queues} shares from 0 to 1")
     id_type = np.promote_types(tokenizer.id_type, np.min_scalar_type(np.uint32(end_id))).str
     documents = documents.select(F.col("doc_id").cast("long"), whole_text("source").alias("source"), "text")
     encode = partial(_encode, tokenizer, end_id, id_type)
@@ -111,7 +110,7 @@ def pack(
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("ids"))), 1)
     tokens = stage(tokens.withColumn("order", order))
 
-    names, sizes = _queues(tokens, list(shares))
+    names, sizes = _queues(tokens, list(shares), max_queues)
     unnamed = np.where([name not in shares for name in [*names, None]], sizes, 0)
     by_size = max(0, 1 - sum(shares.values())) * unnamed / max(unnamed.sum(), 1)
     schedule = Schedule(sizes, by_size + [shares.get(name, 0) for name in [*names, None]], window, min_run)
@@ -144,12 +143,12 @@ def _encode(tokenizer: WordBpe, end_id: int, id_type: str, texts: pa.Array) -> C
     return ended.lengths, ended.to_binary()
 
 
-def _queues(tokens: DataFrame, named: list[str]) -> tuple[list[str], np.ndarray]:
+def _queues(tokens: DataFrame, named: list[str], most: int) -> tuple[list[str], np.ndarray]:
     """The sources with a queue of their own, and the tokens in each queue, the shared one last."""
     by_source = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("size"))
     ranked = by_source.orderBy(F.col("source").isin(named).desc(), F.desc("size"), "source")
-    own = dict(sorted(ranked.take(MAX_QUEUES)))
-    others = tokens.agg(F.sum("doc_tokens")).first()[0] - sum(own.values()) if len(own) == MAX_QUEUES else 0
+    own = dict(sorted(ranked.take(most)))
+    others = tokens.agg(F.sum("doc_tokens")).first()[0] - sum(own.values()) if len(own) == most else 0
     return list(own), np.array([*own.values(), others], np.int64)
 
 

@@ -90,9 +90,9 @@ def test_any_schedule_keeps_pace_with_the_windows(queues, progress):
     assert (schedule.cycle_of(everyone, before) == cycle)[after > before].all()
 
 
-def test_surplus_sources_share_a_queue(spark, monkeypatch):
-    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
-    pieces = pack(documents_of(spark, ["a b c"] * 9, source=list("abcdefghi")), word_bpe(), 8, 2).collect()
+def test_surplus_sources_share_a_queue(spark):
+    documents = documents_of(spark, ["a b c"] * 9, source=list("abcdefghi"))
+    pieces = pack(documents, word_bpe(), 8, 2, max_queues=2).collect()
     assert sum(mixtures(pieces), Counter()) == dict.fromkeys("abcdefghi", 4)
     assert_tiled(pieces, 8)
 

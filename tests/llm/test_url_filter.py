@@ -52,8 +52,8 @@ def test_odd_urls(spark, tmp_path):
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_colliding_hash_prefixes_change_nothing(request, session):
-    spark, draw = request.getfixturevalue(session), random.Random(1)
+def test_colliding_hash_prefixes_change_nothing(spark, cramped, session):
+    spark, draw = spark if session == "spark" else cramped, random.Random(1)
 
     def place(depth: int) -> tuple[str, str]:
         return ".".join(draw.choices("abc", k=draw.randint(2, depth))), "/" + "".join(draw.choices("xy/", k=depth))
