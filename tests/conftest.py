@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,16 +15,65 @@ from tests.awkward import AwkwardBank, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+_OUTCOME = pytest.StashKey[Future]()
+_SPARK_FIXTURES = {"spark", "cramped", "warehouse"}
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--exhaustive", action="store_true", help="compare every query on every set of tables")
     parser.addoption("--seed", type=int, default=1, help="the seed of the awkward tables")
 
 
-def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
-    """Start the SQL comparisons first and collect them last, so that they run while other tests do."""
-    waiting = [item for item in items if "comparisons" in item.fixturenames]
-    items[:] = waiting[:1] + [item for item in items if item not in waiting] + waiting[1:]
+def _parameters(item: pytest.Function) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _fixtures(item: pytest.Function) -> set[str]:
+    """The arguments that are no plain parameters."""
+    definitions = item._fixtureinfo.name2fixturedefs
+    plain = {name for name in _parameters(item) if definitions[name][-1].params is None}
+    return set(inspect.signature(item.obj).parameters) - plain
+
+
+def _runs_aside(item: pytest.Function) -> bool:
+    """A small Spark job leaves most cores idle, so tests that need no other fixtures than these run in threads."""
+    needed = _fixtures(item)
+    others = needed - _SPARK_FIXTURES - {"tmp_path", "data_root"}
+    is_plain = all(name.endswith("_dir") and name not in _parameters(item) for name in others)
+    is_bound = item.get_closest_marker("in_foreground") or hasattr(item.obj, "hypothesis")
+    return bool(needed & _SPARK_FIXTURES) and is_plain and not is_bound
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """One test of each folder comes first and starts that folder's threads. Their outcomes are collected last."""
+    items.sort(key=_runs_aside)
+    starters = {item.path.parent: item for item in reversed(items)}.values()
+    items.sort(key=lambda item: item not in starters)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+@pytest.fixture(scope="session")
+def threads(spark: SparkSession) -> Iterator[ThreadPoolExecutor]:
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(autouse=True)
+def start_tests_aside(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> None:
+    for item in request.session.items:
+        if item.path.parent == request.path.parent and _OUTCOME not in item.stash and _runs_aside(item):
+            folder = tmp_path_factory.mktemp("aside")
+            own = {"tmp_path": folder, "warehouse": Warehouse(request.getfixturevalue("spark"), folder / "ware house")}
+            fixtures = {name: own.get(name) or request.getfixturevalue(name) for name in _fixtures(item)}
+            item.stash[_OUTCOME] = request.getfixturevalue("threads").submit(item.obj, **fixtures, **_parameters(item))
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +84,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # On tables this small, the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1",
         }
     )
     session.sparkContext.setLogLevel("OFF")

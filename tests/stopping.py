@@ -2,23 +2,31 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
 import pytest
 
 from daybook.storage.table import Commit, Table
 
+# For each doomed table's folder, the commits that may still pass. Other tables are not affected.
+_COMMITS_LEFT: dict[str, int] = {}
+_PUBLISH = Table._publish
 
-@contextmanager
-def stopped_before_commit(victim: Table, after: int = 0) -> Iterator[None]:
-    """Expect the block to die when it commits rows to the table, once ``after`` such commits passed."""
-    publish, commits = Table._publish, count()
 
-    def publish_or_stop(table: Table, content: Commit, marks=None) -> None:
-        if str(table._data) == str(victim._data) and content.folders and next(commits) >= after:
+def _publish_or_stop(table: Table, content: Commit, marks=None) -> None:
+    if content.folders and (folder := str(table._data)) in _COMMITS_LEFT:
+        if not _COMMITS_LEFT[folder]:
             raise InterruptedError("stopped by the test")
-        publish(table, content, marks)
+        _COMMITS_LEFT[folder] -= 1
+    _PUBLISH(table, content, marks)
+
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Table, "_publish", publish_or_stop)
-        yield
+@contextmanager
+def stopped_before_commit(victim: Table, after: int = 0) -> Iterator[None]:
+    """Expect the block to die when it commits rows to the table, once ``after`` such commits passed."""
+    Table._publish = _publish_or_stop
+    _COMMITS_LEFT[str(victim._data)] = after
+    try:
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+    finally:
+        del _COMMITS_LEFT[str(victim._data)]

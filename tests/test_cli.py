@@ -13,7 +13,7 @@ from tests import worked_example
 from tests.building import write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
-pytestmark = pytest.mark.usefixtures("spark")
+pytestmark = [pytest.mark.usefixtures("spark"), pytest.mark.in_foreground]
 
 
 def run(command: str, **options: object) -> int:

@@ -6,8 +6,6 @@ tables, on empty tables and with every large-table path forced; ``--exhaustive``
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -38,58 +36,41 @@ WITHOUT_SQL = {
     "suggest_credit_accounts",
 }
 
-# For each setting: its session, its tables, and the queries that it takes by default.
+# The queries that each setting takes by default.
 SETTINGS = {
-    "awkward": ("spark", "awkward_dir", list(CASES)),
-    "sample": ("spark", "small_dir", ["job_load_all", "account_turnover_range", "account_balance_range", "form101"]),
-    "empty": ("spark", "empty_dir", ["job_files_to_report", "stream_account_balance", "account_flow_rank"]),
-    "cramped": (
-        "cramped",
-        "awkward_dir",
-        [
-            "load_balances",
-            "correspondence_matrix",
-            "account_statement",
-            "unusual_amounts",
-            "log_steps_to_restart",
-            "form101_carry_breaks",
-            "reversed_postings",
-            "trace_unknown_funds",
-            "stream_debit_bursts",
-        ],
-    ),
+    "awkward": list(CASES),
+    "sample": ["job_load_all", "account_turnover_range", "account_balance_range", "form101"],
+    "empty": ["job_files_to_report", "stream_account_balance", "account_flow_rank", "job_withdraw_files"],
+    "cramped": [
+        "load_balances",
+        "correspondence_matrix",
+        "account_statement",
+        "unusual_amounts",
+        "log_steps_to_restart",
+        "form101_carry_breaks",
+        "reversed_postings",
+        "trace_unknown_funds",
+        "stream_debit_bursts",
+    ],
 }
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "case" in metafunc.fixturenames:
         exhaustive = metafunc.config.getoption("exhaustive")
-        chosen = {setting: CASES if exhaustive else names for setting, (*_, names) in SETTINGS.items()}
+        chosen = {setting: CASES if exhaustive else names for setting, names in SETTINGS.items()}
         metafunc.parametrize("case", [(setting, name) for setting in chosen for name in chosen[setting]], ids="-".join)
 
 
-def compare(name: str, spark, data_dir: str) -> None:
+def test_query_matches_its_statement(case, spark, cramped, awkward_dir, small_dir, empty_dir):
+    setting, name = case
+    session = cramped if setting == "cramped" else spark
+    data_dir = {"sample": small_dir, "empty": empty_dir}.get(setting, awkward_dir)
     query, statement = CASES[name]
     if statement is None:
-        query(spark, data_dir).collect()
+        query(session, data_dir).collect()
     else:
-        assert_matches_sql(query(spark, data_dir), data_dir, statement)
-
-
-@pytest.fixture(scope="session")
-def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
-    """Start the selected comparisons a few at a time, since one small query leaves most cores idle."""
-    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (setting, name): pool.submit(compare, name, *map(request.getfixturevalue, SETTINGS[setting][:2]))
-        for setting, name in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-def test_query_matches_its_statement(case, comparisons):
-    comparisons[case].result()
+        assert_matches_sql(query(session, data_dir), data_dir, statement)
 
 
 def test_only_inexact_queries_lack_a_statement():

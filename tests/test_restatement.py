@@ -77,8 +77,8 @@ def test_each_kind_of_correction_is_traced_to_its_line(spark, loaded, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-def test_explanations_add_up_to_the_restatement(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_explanations_add_up_to_the_restatement(spark, awkward_dir, small_dir, tables):
+    data_dir = awkward_dir if tables == "awkward_dir" else small_dir
     moved = " OR ".join(f"{name} <> 0" for name in CHANGES)
     summed = queries.explain_restated_figures(spark, data_dir).groupBy(*REPORT_ROW).agg(*totals(*CHANGES))
 
