@@ -37,6 +37,7 @@ from daybook.schemas import (
     Field,
     TableSpec,
 )
+from daybook.settings import HOT_KEY_ROWS
 from daybook.storage.warehouse import Warehouse
 
 # For each filled range, the rates and account versions that a later-starting one overruled.
@@ -146,11 +147,13 @@ class MartBuilder:
             return
         with self._step("account_balance_f", period):
             entries = balance_entries(self.turnover.read(period.days), self.balances.read([period.eve]), period)
-            # Spans are spread evenly by account. Their days are many times more, and aren't shuffled again.
             rows = daily_balances(balance_spans(self.ledger.accounts, entries, period))
+            # Accounts are spread evenly already. Their days are shuffled only where that saves many tiny files.
+            is_small = self.ledger.accounts.count() <= HOT_KEY_ROWS.of(self.warehouse.spark)
+            marks = self._filled(period) | (marks or {})
             run_together(
                 self.warehouse.spark,
-                partial(self.balances.replace, rows, period.days, self._filled(period) | (marks or {}), shuffle=False),
+                partial(self.balances.replace, rows, period.days, marks, shuffle=is_small),
                 partial(self.list_passed_over, period),
             )
 

@@ -62,13 +62,16 @@ def passed_over(versions: DataFrame, key: str, period: Period) -> DataFrame:
         .withColumn("has_overlaps", F.max("is_hidden").over(by_key))
         .where("has_overlaps")
     )
-    pieces = without_overlaps(tangled.withColumn("used_actual_date", F.col(START)), key, ["used_actual_date"], period)
-    runs = merge_adjacent(pieces, key, ["used_actual_date"]).withColumnsRenamed({START: "first_day", END: "run_end"})
+    # Only the few keys with overlaps are spread over days, and all windows share one shuffle.
+    row = [key, START, END, "used_actual_date"]
     return (
-        tangled.where("is_hidden")
-        .join(runs, key)
-        .where(f"{START} < used_actual_date AND {END} >= first_day")
-        .selectExpr(key, START, END, "used_actual_date", "first_day", f"least(run_end, {END}) AS last_day")
+        spread_over_days(tangled, period)
+        .withColumn("used_actual_date", F.max(START).over(Window.partitionBy(key, "on_date")))
+        .where(f"{START} < used_actual_date")
+        .withColumn("run", F.date_sub("on_date", F.row_number().over(Window.partitionBy(*row).orderBy("on_date"))))
+        .groupBy(*row, "run")
+        .agg(F.min("on_date").alias("first_day"), F.max("on_date").alias("last_day"))
+        .drop("run")
     )
 
 

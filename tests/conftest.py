@@ -83,9 +83,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.driver.memory": "6g",
-            # On tables this small, the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g -XX:TieredStopAtLevel=1",
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
         }
     )
     session.sparkContext.setLogLevel("OFF")
