@@ -203,14 +203,18 @@ def _scan_lists(probes: pa.Table, postings: pa.Table, k: int) -> Iterator[tuple[
     for number, asking in zip(numbers, askers):
         start, stop = np.searchsorted(homes, [number, number + 1])
         for rows in in_chunks(asking, stop - start):
-            query, member, score = _closest_pairs(queries[rows], vectors[start:stop], k)
+            query, member, score = _closest_pairs(queries[rows], vectors[start:stop], ids[start:stop], k)
             yield _first_k(rows[query], ids[start + member], score, k)
 
 
-def _closest_pairs(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Screen by a matrix product, then measure exactly all pairs that rounding could place among the nearest."""
-    rough = squared_distances(queries, vectors)
-    cutoff = np.partition(rough, k - 1, axis=1)[:, k - 1, None] if len(vectors) > k else np.inf
+def _closest_pairs(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Screen by a matrix product, then measure exactly all pairs that rounding could place among the nearest ``ids``.
+
+    The vectors are sorted by id.
+    """
+    rough, firsts = squared_distances(queries, vectors), np.unique(ids, return_index=True)[1]
+    by_id = rough if len(firsts) == len(ids) else np.minimum.reduceat(rough, firsts, axis=1)
+    cutoff = np.partition(by_id, k - 1, axis=1)[:, k - 1, None] if len(firsts) > k else np.inf
     query, member = np.nonzero(rough <= cutoff + 1e-10 * (cutoff + (queries**2).sum(axis=1, keepdims=True)))
     pairs = in_chunks(np.arange(len(query)), vectors.shape[1])
     exact = [np.sqrt(((queries[query[some]] - vectors[member[some]]) ** 2).sum(axis=1)) for some in pairs]

@@ -61,6 +61,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert found == [(0, rank, other, dist([1, 0], usable[other])) for rank, other in enumerate([5, 2, 3, 9], 1)]
 
 
+def test_an_id_with_many_near_vectors_crowds_out_no_other(spark):
+    vectors = [[1.0, 0], *([1, step / 100] for step in range(1, 21)), [1, 1], [1, 2]]
+    table = vectors_of(spark, vectors, [0, *[7] * 20, 8, 9])
+    found = sorted(rows_of(VectorIndex(table).search(table.where("vec_id = 0"), 3)))
+    assert found == [(0, 1, 7, 0.01), (0, 2, 8, 1.0), (0, 3, 9, 2.0)]
+
+
 @pytest.mark.parametrize("vectors", [[], [None], [[1.0]]])
 def test_too_few_vectors_give_no_rows(spark, vectors):
     table = vectors_of(spark, vectors)
