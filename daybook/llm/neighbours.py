@@ -3,7 +3,8 @@
 Every vector is posted to the list of its nearest centroid, and one near a boundary to several. A
 query finds centroids in an in-memory graph and reads the lists that are not much further away
 than the nearest. Lists are laid end to end and cut into blocks of equal size, each of which is
-searched by one task, so even a list that holds a third of all rows is spread out.
+searched by one task, so even a list that holds a third of all rows is spread out. A block is
+shuffled only if some query wants it, and copied only as often as its own queries need.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from daybook.llm.arrays import offsets_of, ranges
 from daybook.llm.centroids import CentroidGraph, balanced_centroids, closure, in_chunks, nearest, squared_distances
 from daybook.llm.tasks import share
+from daybook.operators.skew import join_lookup
 from daybook.storage.scratch import stage
 
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
+_PROBES = "array<struct<block: long, lists: array<long>>>"
 _SAMPLES_PER_LIST = 16
 _TRIAL_QUERIES = 400
 _QUERIES_AT_ONCE = 256
@@ -69,7 +72,8 @@ class VectorIndex:
         count = max(min(self.size // settings.list_size, len(sample) // _SAMPLES_PER_LIST), 1)
         self.graph = CentroidGraph(balanced_centroids(sample, count), sample)
         self.ratio = self._ratio_for_recall(sample)
-        self.postings = stage(self._posted(vectors))
+        # The stored serial number deals a list's postings into blocks, even if they all have the same id.
+        self.postings = stage(self._posted(vectors).withColumn("serial", F.monotonically_increasing_id()))
         counted = self.postings.groupBy("list").count().toArrow()
         self.list_sizes = np.zeros(len(self.graph.centroids), np.int64)
         self.list_sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
@@ -86,10 +90,10 @@ class VectorIndex:
         queries = _usable(queries).where(F.size("embedding") == self.dimension)
         queries = stage(queries.withColumn("key", F.unhex(F.md5(F.to_json("embedding")))))
         # Equal queries are searched once, for one neighbour more, since each will drop itself.
-        found = self._candidates(queries.dropDuplicates(["key"]).drop("vec_id"), queries.count(), k + 1)
+        found = self._candidates(queries.dropDuplicates(["key"]).drop("vec_id"), k + 1)
         askers = queries.select("key", F.col("vec_id").alias("query_id"))
-        others = askers.join(stage(_best(found, "key", k + 1)), "key").where("vec_id <> query_id")
-        return _best(others, "query_id", k)
+        answers = join_lookup(askers, stage(_best(found, "key", k + 1)), ["key"], "inner")
+        return _best(answers.where("vec_id <> query_id"), "query_id", k)
 
     def _sample(self, vectors: DataFrame) -> np.ndarray:
         most, draw = self.settings.sample_size, F.pmod(F.xxhash64("embedding"), F.lit(1 << 40))
@@ -123,33 +127,49 @@ class VectorIndex:
 
         return vectors.mapInArrow(post, vectors.withColumn("list", F.lit(None).cast("long")).schema)
 
-    def _candidates(self, queries: DataFrame, query_count: int, k: int) -> DataFrame:
+    def _candidates(self, queries: DataFrame, k: int) -> DataFrame:
         """The ``k`` nearest of each query ``key`` in each block that holds some of its lists."""
-        spark, ratio, block_rows = queries.sparkSession, self.ratio, self.settings.block_rows
-        min_lists = max(self.settings.min_lists, k)
-        bounds = offsets_of(self.list_sizes)
-        index = share(spark, (self.graph, bounds))
+
+        def scan(probes: pa.Table, postings: pa.Table) -> pa.Table:
+            return _scan_block(probes, postings, k)
+
+        probes, postings = (rows.groupBy("block", "wave") for rows in self._dealt(queries, k))
+        return probes.cogroup(postings).applyInArrow(scan, "key binary, vec_id long, score double")
+
+    def _dealt(self, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """The queries and the postings that meet in each ``block`` and ``wave``.
+
+        The queries of a popular block are dealt into waves, each of which gets its own copy of it.
+        """
+        probes = stage(self._probed(queries, k)).select(*queries.columns, F.inline("probes"))
+        demand = stage(probes.groupBy("block").agg(F.ceil(F.count("*") / self.settings.block_rows).alias("waves")))
+        blocks = int(self.list_sizes.sum()) // self.settings.block_rows + 1
+        probes, postings = (
+            join_lookup(rows, demand, ["block"], "inner", size=blocks) for rows in (probes, self._in_blocks())
+        )
+        return (
+            probes.withColumn("wave", F.expr("pmod(xxhash64(key), waves)")).drop("waves"),
+            postings.withColumn("wave", F.expr("explode(sequence(0, waves - 1))")).drop("waves"),
+        )
+
+    def _probed(self, queries: DataFrame, k: int) -> DataFrame:
+        ratio, min_lists, block_rows = self.ratio, max(self.settings.min_lists, k), self.settings.block_rows
+        index = share(queries.sparkSession, (self.graph, offsets_of(self.list_sizes)))
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), _QUERIES_AT_ONCE):
                     yield _probes(batch.slice(start, _QUERIES_AT_ONCE), *index.value, ratio, min_lists, block_rows)
 
-        def scan(probes: pa.Table, postings: pa.Table) -> pa.Table:
-            return _scan_block(probes, postings, k)
+        return queries.mapInArrow(probe, queries.withColumn("probes", F.lit(None).cast(_PROBES)).schema)
 
+    def _in_blocks(self) -> DataFrame:
         # The layout has one row for each centroid.
-        layout = pa.table({"list": np.arange(len(self.list_sizes)), "start": bounds[:-1], "size": self.list_sizes})
-        block = F.expr(f"(start + pmod(xxhash64(vec_id, list), size)) DIV {block_rows}")
-        postings = self.postings.join(F.broadcast(spark.createDataFrame(layout)), "list")
-        # Many queries are dealt into waves, each of which gets its own copy of the blocks.
-        waves = query_count // block_rows + 1
-        wave = F.explode(F.sequence(F.lit(0), F.lit(waves - 1)))
-        postings = postings.select(*self.postings.columns, block.alias("block"), wave.alias("wave"))
-        probed = queries.selectExpr("*", "CAST(NULL AS long) AS block", "CAST(NULL AS array<long>) AS lists").schema
-        probes = queries.mapInArrow(probe, probed).withColumn("wave", F.pmod(F.hash("key"), F.lit(waves)))
-        together = probes.groupBy("block", "wave").cogroup(postings.groupBy("block", "wave"))
-        return together.applyInArrow(scan, "key binary, vec_id long, score double")
+        sizes = self.list_sizes
+        layout = pa.table({"list": np.arange(len(sizes)), "start": offsets_of(sizes)[:-1], "size": sizes})
+        postings = self.postings.join(F.broadcast(self.postings.sparkSession.createDataFrame(layout)), "list")
+        block = F.expr(f"(start + pmod(xxhash64(serial), size)) DIV {self.settings.block_rows}")
+        return postings.select("vec_id", "embedding", "list", block.alias("block"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -171,15 +191,17 @@ def _best(found: DataFrame, query: str, k: int) -> DataFrame:
 def _probes(
     queries: pa.RecordBatch, graph: CentroidGraph, bounds: np.ndarray, ratio: float, min_lists: int, block_rows: int
 ) -> pa.RecordBatch:
-    """Each query once for each ``block`` that it needs, with the ``lists`` that it wants there."""
+    """Add ``probes``: each ``block`` that a query needs, with the ``lists`` that it wants there."""
     wanted = [graph.lists_for(query, ratio, min_lists) for query in _matrix(queries["embedding"])]
     askers, lists = np.repeat(np.arange(len(wanted)), list(map(len, wanted))), np.concatenate(wanted)
     first = bounds[lists] // block_rows
     spanned = (bounds[lists + 1] - 1) // block_rows - first + 1
     askers, lists, blocks = np.repeat(askers, spanned), np.repeat(lists, spanned), ranges(first, spanned)
     starts = np.flatnonzero(np.diff(askers, prepend=-1) | np.diff(blocks, prepend=-1))
-    probes = queries.take(askers[starts]).append_column("block", pa.array(blocks[starts]))
-    return probes.append_column("lists", pa.ListArray.from_arrays(np.append(starts, len(lists)), lists))
+    fields = [pa.array(blocks[starts]), pa.ListArray.from_arrays(np.append(starts, len(lists)), lists)]
+    probes = pa.StructArray.from_arrays(fields, ["block", "lists"])
+    by_query = np.searchsorted(askers[starts], np.arange(len(queries) + 1))
+    return queries.append_column("probes", pa.ListArray.from_arrays(by_query, probes))
 
 
 def _scan_block(probes: pa.Table, postings: pa.Table, k: int) -> pa.Table:

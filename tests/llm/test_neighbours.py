@@ -51,6 +51,25 @@ def test_recall_with_a_small_sample_small_blocks_and_a_third_of_the_rows_equal(s
     assert recall(index.search(table.where("vec_id % 100 = 0"), 10).collect(), vectors) >= 0.9
 
 
+def test_a_block_is_copied_for_its_own_queries_only(spark):
+    table = vectors_of(spark, np.random.default_rng(4).uniform(1, 2, (4000, 2)))
+    index = VectorIndex(table, IndexSettings(list_size=16, min_lists=2, block_rows=40))
+    askers = table.selectExpr("vec_id AS key", "embedding")
+    # A copy of every block for each 40 queries would make a hundred copies.
+    probes, postings = index._dealt(askers, 2)
+    assert postings.count() < 5 * index.list_sizes.sum()
+    assert probes.groupBy("block", "wave").count().where("count > 80").isEmpty()
+    assert index._dealt(askers.where("key = 0"), 2)[1].count() < index.list_sizes.sum() / 10
+
+
+def test_one_row_that_is_a_third_of_the_table_fills_no_block_when_nothing_is_broadcast(cramped):
+    vectors = clustered(1200)
+    table = vectors_of(cramped, [*vectors, *[vectors[100]] * 600], [*range(1200), *[100] * 600])
+    index = VectorIndex(table, IndexSettings(block_rows=50))
+    assert index._in_blocks().groupBy("block").count().where("count > 100").isEmpty()
+    assert recall(index.search(table.where("vec_id % 100 = 0"), 10).collect(), vectors) >= 0.9
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {0: [1, 0], 5: [1, 0], 3: [0, 1], 2: [0, -1], 9: [1e30, 0]}
     unusable = [None, [], [0, -0.0], [1, None], [1, nan], [inf, 1], [-inf, 1], [1, 2, 3]]
