@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from daybook.llm.arrays import Ragged, offsets_of, ranges
 from daybook.llm.tasks import Columns, slices, whole_text, with_computed
 from daybook.llm.token_counts import WordBpe
+from daybook.operators.skew import HotKeys
 from daybook.storage.scratch import stage
 
 # A queue is sorted in stretches of about this many tokens, but in no more than 2^20 of them.
@@ -98,7 +99,8 @@ def pack(
 
     Each document ends with ``end_id``, which is all that a null or empty text has. A long one runs
     over many windows. A null source is the source ``""``. Rows with a null or repeated id are packed
-    like any other, each once. Other columns are ignored, and no documents give no pieces.
+    like any other, each once. Only those of an id with too many for one task are shuffled by their place
+    in the input. Other columns are ignored, and no documents give no pieces.
     """
     shares = dict(shares or {})
     if min(window, min_run) < 1 or len(shares) > max_queues or not all(0 <= share <= 1 for share in shares.values()):
@@ -108,7 +110,7 @@ def pack(
     encode = partial(_encode, tokenizer, end_id, id_type)
     tokens = with_computed(documents, whole_text("text"), encode, "doc_tokens long, ids binary").drop("text")
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("ids"))), 1)
-    tokens = stage(tokens.withColumn("order", order))
+    tokens = stage(tokens.withColumns({"order": order, "serial": F.monotonically_increasing_id()}))
 
     names, sizes = _queues(tokens, list(shares), max_queues)
     unnamed = np.where([name not in shares for name in [*names, None]], sizes, 0)
@@ -120,7 +122,7 @@ def pack(
             for part in slices(batch["ids"]):
                 yield _pieces(batch[part], schedule, id_type)
 
-    return _queued(tokens, names, sizes).mapInArrow(cut, _PIECES)
+    return _queued(_scattered(tokens), names, sizes).mapInArrow(cut, _PIECES)
 
 
 def assemble(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -152,6 +154,14 @@ def _queues(tokens: DataFrame, named: list[str], most: int) -> tuple[list[str],
     return list(own), np.array([*own.values(), others], np.int64)
 
 
+def _scattered(tokens: DataFrame) -> DataFrame:
+    """Give each row of a hot ``order`` one of its own, so that they don't all fall into one stretch."""
+    if not (crowds := HotKeys(tokens, ["order"])):
+        return tokens
+    usual, crowded = crowds.split(tokens)
+    return usual.unionByName(crowded.withColumn("order", F.shiftrightunsigned(F.xxhash64("order", "serial"), 1)))
+
+
 def _queued(tokens: DataFrame, names: list[str], sizes: np.ndarray) -> DataFrame:
     """Add each document's ``queue`` and its ``position`` there, in tokens.
 

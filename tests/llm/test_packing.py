@@ -106,6 +106,14 @@ def test_null_and_repeated_rows_are_each_packed_whatever_other_columns_are_calle
     assert_tiled(pieces, 16)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_very_many_copies_of_one_row_are_packed_by_several_tasks(cramped, doc_id):
+    documents = documents_of(cramped, ["a " * 999] * 600, doc_id=[doc_id] * 600, source=["web"] * 600)
+    pieces = pack(documents, word_bpe(), 4096, 2).drop("ids").withColumn("task", F.spark_partition_id()).collect()
+    assert sum(piece.length for piece in pieces) == 600_000 and len({piece.task for piece in pieces}) > 1
+    assert_tiled(pieces, 4096)
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack(documents_of(spark, []), word_bpe(), 16, 2).collect() == []
 
