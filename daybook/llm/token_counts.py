@@ -39,9 +39,23 @@ class Merges:
         if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(table))).any():
             raise ValueError("a pair must rank after the merges that make its two parts")
         self._pairs = pd.Index(self._key(left, right))
+        # A seam is the two unmerged symbols that meet where a pair's parts do.
+        first, last = np.tile(np.arange(len(made_at)), (2, 1))
+        for one, other, merged in table.tolist():
+            first[merged], last[merged] = first[one], last[other]
+        self._seams = pd.Index(self._key(last[left], first[right])).unique()
 
     def apply(self, sequences: Ragged) -> Ragged:
-        """Merge each of the non-empty sequences until it has no ranked pair left."""
+        """Merge each of the non-empty sequences of unmerged symbols until it has no ranked pair left.
+
+        No token can span two symbols that are no seam. So a sequence is cut there, with the same
+        result, and a very long one takes only as many steps as the longest of its parts.
+        """
+        is_seam = self._seams.get_indexer(self._key(sequences.values[:-1], sequences.values[1:])) >= 0
+        cuts = np.union1d(sequences.offsets, np.flatnonzero(~is_seam) + 1)
+        return self._in_steps(Ragged(sequences.values, cuts)).joined(np.searchsorted(cuts, sequences.offsets))
+
+    def _in_steps(self, sequences: Ragged) -> Ragged:
         symbols, lengths, rows = sequences.values.copy(), sequences.lengths, np.arange(len(sequences))
         # ranks[i] is the rank of symbols i and i + 1.
         ranks = self._ranks(symbols, np.roll(symbols, -1))

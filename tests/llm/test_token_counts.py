@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import random
 from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,12 @@ def test_ids_of_any_texts_equal_the_librarys(texts):
     assert own_ids(texts) == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("alphabet", [ascii_lowercase, "acgt", "!?-=*.", "日本語の", ["the", "ing", "a", "tion"]])
+def test_ids_of_a_very_long_pretoken_equal_the_librarys(alphabet):
+    text = "".join(random.Random(1).choices(alphabet, k=200_000))
+    assert own_ids([text]) == [library_ids(text)]
+
+
 def test_each_sequence_merges_its_own_lowest_pair_from_the_left():
     merges = Merges(np.array([(1, 1, 3), (0, 1, 4), (3, 3, 5)]))
     merged = merges.apply(Ragged(np.array([0, 1, 1, 0, 1, 1, 1, 1, 1, 1, 2]), np.array([0, 3, 5, 10, 11])))
