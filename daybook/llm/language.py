@@ -7,10 +7,9 @@ of language costs a penalty. Runs of one label are the text's spans.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +70,9 @@ _TRAINING_SHARDS = 4
 # The bytes of text in a batch, times the languages that score it.
 _BATCH_SCORES = 16 << 20
 
+# Viterbi starts at about this many places of a batch besides its texts' first words, at least so many words apart.
+_RUNS, _SHORTEST_RUN = 512, 32
+
 _PREDICTION = "lang_pred string, score double, spans array<struct<start: long, stop: long, lang: string>>"
 
 
@@ -167,31 +169,42 @@ class LanguageModel:
 def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
     """The Viterbi label of each row of ``scores``, for all the sequences between ``offsets`` at once.
 
-    The rows are laid out step by step with the longest sequence first, so the sequences that
-    reach a step are the first ones of the step before. A tie keeps the label, or takes the first.
+    A tie keeps the label, or takes the first.
+    """
+    scores, is_border = np.ascontiguousarray(scores.T), np.zeros(len(scores) + 1, bool)
+    is_border[offsets] = True
+
+    def extend(before: np.ndarray, places: np.ndarray) -> np.ndarray:
+        now = scores.take(places, axis=1) + np.maximum(before, -penalty)
+        return now - now.max(axis=0)
+
+    backwards = _recurrence(scores - scores.max(axis=0), extend, is_border)[:, ::-1]
+    best = backwards.argmax(axis=0, keepdims=True)
+
+    def trace(after: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return np.where(backwards[after, places] >= -penalty, after, best[:, places])
+
+    return _recurrence(best, trace, is_border[::-1])[0, ::-1]
+
+
+def _recurrence(
+    alone: np.ndarray, step: Callable[[np.ndarray, np.ndarray], np.ndarray], is_border: np.ndarray
+) -> np.ndarray:
+    """Columns of states, each the ``step`` from the one before, or as it is ``alone`` where a sequence begins.
+
+    Many runs go on side by side, some from the middle of a sequence as if it began there. A run
+    that enters the next one's stretch overwrites it until they agree, which is soon, as the penalty
+    limits what a path remembers. The result is that of a single run (Maleki and others, 2014).
     """
-    lengths = np.diff(offsets)
-    ranks = np.argsort(np.argsort(-lengths, kind="stable"))
-    steps = ranges(np.zeros_like(lengths), lengths)
-    bounds = offsets_of(np.bincount(steps))
-    places = bounds[steps] + np.repeat(ranks, lengths)
-    totals = np.empty(scores.shape[::-1], scores.dtype)
-    totals[:, places] = scores.T
-
-    before = np.zeros((len(totals), len(lengths)), scores.dtype)
-    for start, stop in pairwise(memoryview(bounds)):
-        now = totals[:, start:stop]
-        now += np.maximum(before[:, : stop - start], -penalty)
-        now -= np.maximum.reduce(now)
-        before = now
-
-    labels, may_stay, columns = totals.argmax(axis=0), totals >= -penalty, np.arange(len(scores))
-    after = labels[:0]
-    for stop, start in pairwise(memoryview(bounds)[::-1]):
-        going_on = slice(start, start + len(after))
-        np.copyto(labels[going_on], after, where=may_stay[after, columns[going_on]])
-        after = labels[start:stop]
-    return labels[places]
+    states, is_reached = alone.copy(), is_border[:-1].copy()
+    is_reached[:: max(len(is_reached) // _RUNS, _SHORTEST_RUN)] = True
+    places = np.flatnonzero(is_reached)
+    while len(places := places[~is_border[places + 1]] + 1):
+        now = step(states.take(places - 1, axis=1), places)
+        is_new = ~is_reached[places] | (now != states.take(places, axis=1)).any(axis=0)
+        states[:, places], is_reached[places] = now, True
+        places = places[is_new]
+    return states
 
 
 def _extents(words: Words, texts: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:

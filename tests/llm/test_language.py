@@ -90,3 +90,23 @@ def test_viterbi_paths_score_as_high_as_any(seed):
 
     for start, stop in pairwise(offsets):
         assert total(start, paths[start:stop]) == max(total(start, p) for p in product(range(3), repeat=stop - start))
+
+
+def viterbi_word_by_word(scores: np.ndarray, penalty: float) -> list[int]:
+    totals = [np.zeros(scores.shape[1])]
+    for row in scores:
+        totals.append(row + np.maximum(totals[-1], totals[-1].max() - penalty))
+    path = [totals[-1].argmax()]
+    for total in totals[:0:-1]:
+        path.append(path[-1] if total[path[-1]] >= total.max() - penalty else total.argmax())
+    return path[:0:-1]
+
+
+@pytest.mark.parametrize("penalty", [0, 3, 40, 10_000])
+@pytest.mark.parametrize("telling_words", [1, 0.01])
+def test_paths_of_long_texts_equal_those_found_word_by_word(penalty, telling_words):
+    draw = np.random.default_rng(penalty)
+    offsets = offsets_of(np.array([0, 31, 1, 3000, 0, 33, 500, 0]))
+    scores = draw.integers(-4, 1, (offsets[-1], 3)) * (draw.random((offsets[-1], 1)) < telling_words)
+    expected = [label for text in np.split(scores, offsets) for label in viterbi_word_by_word(text, penalty)]
+    assert best_paths(scores.astype(np.float32), offsets, penalty).tolist() == expected
