@@ -7,13 +7,14 @@ rest. Both lookup tables have rows of fixed width, so their row counts bound the
 
 from __future__ import annotations
 
+import sys
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.tasks import whole_text
-from daybook.operators.skew import join_lookup, join_on
+from daybook.operators.skew import join_lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -55,8 +56,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     precedence = F.struct(F.length(rule), F.length("suffix"), rule.alias("rule"), "blocks")
     winners = confirmed.groupBy(*urls.columns).agg(F.max(precedence).alias("winner"))
     verdict = F.when(F.col("winner.blocks"), BLOCK).when(~F.col("winner.blocks"), ALLOW).otherwise(default)
-    judged = join_on(urls, winners, urls.columns, nulls_match=True)
-    return judged.select(*urls.columns, "winner.rule", verdict.alias("verdict"))
+    return _with_winners(urls, winners).select(*urls.columns, "winner.rule", verdict.alias("verdict"))
+
+
+def _with_winners(urls: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add each page's ``winner``. The copies of a very frequent page are dealt over several tasks."""
+    page, key = F.struct(*urls.columns), F.xxhash64(*urls.columns).alias("key")
+    winners = winners.select(key, page.alias("page"), "winner")
+    # The winners grow with the pages, so their size has no bound.
+    return join_lookup(urls.select("*", key), winners, ["key"], size=sys.maxsize, where=page == F.col("page"))
 
 
 def _expressions(urls: DataFrame, depths: list[int], lengths: list[int]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -83,6 +84,15 @@ def test_null_and_repeated_rows_on_both_sides(spark):
     assert_same_rows(rows_of(judged), expected)
 
 
+def test_the_copies_of_a_very_frequent_page_are_judged_by_several_tasks(cramped):
+    pages = cramped.range(900, numPartitions=12)
+    pages = pages.selectExpr("bigint(NULL) AS page_id", "IF(id < 9, 'a', 'x://a/') AS url")
+    judged = judge_urls(pages, rules_of(cramped, [("a", "/", "block")])).withColumn("task", F.spark_partition_id())
+    rows = judged.collect()
+    assert Counter(row.verdict for row in rows) == {"allow": 9, "block": 891}
+    assert max(Counter(row.task for row in rows).values()) < 600
+
+
 def test_either_table_may_be_empty(spark):
     pages = spark.createDataFrame(pages_of(["x://a/b"]))
     assert rows_of(judge_urls(pages, rules_of(spark, []))) == [(0, "a", "/b", None, "allow")]
