@@ -9,10 +9,11 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from daybook.llm.arrays import code_points, offsets_of
+from daybook.llm.arrays import SPACE, Ragged, code_points, is_continuation, offsets_of
 
 # Each Unicode class that a pattern may use, with an ASCII member that patterns don't single out.
 _STAND_INS = {r"\p{L}": "x", r"\p{N}": "0", r"\s": "\t"}
@@ -33,6 +34,7 @@ class Splitter:
 
     def __init__(self, pattern: str) -> None:
         self._pattern = re.compile(_in_ascii(pattern).encode("ascii"))
+        self._capturing = re.compile(b"(%s)" % self._pattern.pattern)
         self._shadows = _shadows()
 
     def __call__(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
@@ -44,6 +46,17 @@ class Splitter:
         spans = [match.span() for start, stop in pairwise(bounds.tolist()) for match in find(shadow, start, stop)]
         return [joined[start:stop] for start, stop in spans], np.searchsorted([span[0] for span in spans], bounds)
 
+    def in_one_sweep(self, texts: Ragged) -> tuple[pa.Array, np.ndarray]:
+        """The same for rows of code points, with the pre-tokens in UTF-8. The pattern must match no space."""
+        points = np.insert(texts.values, texts.offsets[1:], SPACE)
+        parts, step = self._capturing.split(self._shadows[points].tobytes()), self._capturing.groups + 1
+        gaps, matches = (np.fromiter(map(len, parts[first:-1:step]), np.int64) for first in (0, 1))
+        bounds = offsets_of(np.column_stack([gaps, matches]).ravel())
+        utf8 = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+        in_bytes = np.append(np.flatnonzero(~is_continuation(utf8)), len(utf8))
+        pretokens = Ragged(utf8, in_bytes[bounds]).to_binary().take(2 * np.arange(len(matches)) + 1)
+        return pretokens, np.searchsorted(bounds[1::2], texts.offsets + np.arange(len(texts) + 1))
+
 
 def _in_ascii(pattern: str) -> str:
     def narrowed(part: re.Match) -> str:

@@ -14,11 +14,12 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from daybook.llm.arrays import Memo, Ragged, Words, as_list, factorize, offsets_of
+from daybook.llm.arrays import Memo, Ragged, Words, as_list, code_points, factorize, offsets_of
 from daybook.llm.pretokens import Splitter, vocabulary_path
 from daybook.llm.tasks import Columns, whole_text, with_computed
 
@@ -26,7 +27,6 @@ _NO_RANK = np.iinfo(np.int32).max
 
 # Combining marks begin here. The characters before them are normalised one by one.
 _FIRST_MARK = 0x300
-_NEEDS_CONTEXT = re.compile(f"[^\\0-{chr(_FIRST_MARK - 1)}]")
 
 
 class Merges:
@@ -105,6 +105,10 @@ def _byte_characters() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 32 else next(spare)) for byte in range(256)]
 
 
+def _points_of(texts: list[str]) -> Ragged:
+    return Ragged(code_points("".join(texts)), offsets_of(np.fromiter(map(len, texts), np.int64, len(texts))))
+
+
 class WordBpe:
     """A tokenizers ``.json`` file with a byte-level BPE that marks word ends and drops white space.
 
@@ -128,7 +132,7 @@ class WordBpe:
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._normalizer = Tokenizer.from_str(content).normalizer
-        self._normal_forms = [self._normalizer.normalize_str(chr(point)) for point in range(_FIRST_MARK)]
+        self._normal_forms = _points_of([self._normalizer.normalize_str(chr(point)) for point in range(_FIRST_MARK)])
         self._split = Splitter(steps[0]["pattern"]["Regex"])
         self.id_type = "<u2" if max(*ids.values(), *self._specials.values()) < 1 << 16 else "<u4"
 
@@ -153,10 +157,17 @@ class WordBpe:
         ids |= {special: np.array(number, self.id_type).tobytes() for special, number in self._specials.items()}
         return [b"".join(map(ids.get, word)) for word in parts]
 
+    def _normalized(self, words: list[str]) -> Ragged:
+        """The code points of each word's normal form: from a table, unless its characters may affect each other."""
+        points = _points_of(words)
+        by_table = self._normal_forms.take(np.minimum(points.values, _FIRST_MARK - 1)).joined(points.offsets)
+        needs_context = points.count(points.values >= _FIRST_MARK) > 0
+        in_context = _points_of([self._normalizer.normalize_str(words[n]) for n in np.flatnonzero(needs_context)])
+        return Ragged.of_bytes(pc.replace_with_mask(by_table.to_binary(), needs_context, in_context.to_binary()), "<u4")
+
     def _encode_ordinary(self, words: list[str]) -> list[bytes]:
-        normalize, forms, needs_context = self._normalizer.normalize_str, self._normal_forms, _NEEDS_CONTEXT.search
-        pretokens, by_word = self._split([normalize(w) if needs_context(w) else w.translate(forms) for w in words])
-        places, distinct = factorize(pa.array(pretokens, pa.large_string()))
+        pretokens, by_word = self._split.in_one_sweep(self._normalized(words))
+        places, distinct = factorize(pretokens)
         spelled = Ragged.of_bytes(distinct)
         symbols, last = self._inner[spelled.values], spelled.offsets[1:] - 1
         symbols[last] = self._final[spelled.values[last]]

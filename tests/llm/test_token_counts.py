@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daybook.llm import queries
-from daybook.llm.arrays import Memo, Ragged
+from daybook.llm.arrays import Memo, Ragged, code_points, offsets_of
+from daybook.llm.pretokens import Splitter
 from daybook.llm.token_counts import Merges, WordBpe, count_tokens
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, library_ids, texts_in, word_bpe
@@ -55,6 +56,16 @@ def test_ids_of_a_very_long_pretoken_equal_the_librarys(alphabet):
     assert own_ids([text]) == [library_ids(text)]
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.text() | st.text("aés' \u20031!𝒜"), max_size=6))
+def test_one_sweep_splits_as_text_by_text_does(texts):
+    split = Splitter(r"'(s|t)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    points = Ragged(code_points("".join(texts)), offsets_of(np.array([len(text) for text in texts], np.int64)))
+    (swept, swept_by_text), (pretokens, by_text) = split.in_one_sweep(points), split(texts)
+    assert [pretoken.decode() for pretoken in swept.to_pylist()] == pretokens
+    assert swept_by_text.tolist() == by_text.tolist()
+
+
 def test_each_sequence_merges_its_own_lowest_pair_from_the_left():
     merges = Merges(np.array([(1, 1, 3), (0, 1, 4), (3, 3, 5)]))
     merged = merges.apply(Ragged(np.array([0, 1, 1, 0, 1, 1, 1, 1, 1, 1, 2]), np.array([0, 3, 5, 10, 11])))
