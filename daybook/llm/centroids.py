@@ -87,19 +87,35 @@ def closure(vectors: np.ndarray, centroids: np.ndarray, replicas: int, ratio: fl
     return Ragged(options[chosen], offsets_of(chosen.sum(axis=1)))
 
 
+def _entries_near_all(near: np.ndarray) -> np.ndarray:
+    """Evenly spaced nodes, and as many more as it takes for each node to be one or have one among its ``near`` ones.
+
+    One entry for each connected component wouldn't do: a stray centroid between two clusters joins
+    them, but is too far from either for a search to cross it.
+    """
+    is_entry = np.zeros(len(near), bool)
+    is_entry[:: max(int(len(near) ** 0.5), 1)] = True
+    for node, others in enumerate(near):
+        is_entry[node] |= not is_entry[others].any()
+    return np.flatnonzero(is_entry)
+
+
 class CentroidGraph:
-    """Links each centroid with its nearest others, both ways, and with the next one so that all are connected."""
+    """Links each centroid with its nearest others, both ways, and with the next one so that all are connected.
+
+    A search starts at most one near link away from every centroid, so it enters even a cluster that lies apart.
+    """
 
     def __init__(self, centroids: np.ndarray, sample: np.ndarray) -> None:
         self.centroids = centroids
         size = len(centroids)
         homes, distances = (found.ravel() for found in nearest(sample, centroids, 1))
         self._spreads = np.bincount(homes, distances, size) / np.maximum(np.bincount(homes, minlength=size), 1)
-        nodes = np.arange(size)
-        others = np.column_stack([nearest(centroids, centroids, _GRAPH_DEGREE + 1)[0], np.roll(nodes, 1)])
+        nodes, near = np.arange(size), nearest(centroids, centroids, _GRAPH_DEGREE + 1)[0]
+        others = np.column_stack([near, np.roll(nodes, 1)])
         sources, targets = np.divmod(np.union1d(nodes[:, None] * size + others, others * size + nodes[:, None]), size)
         self._links = Ragged(targets, offsets_of(np.bincount(sources)))
-        self._entries = nodes[:: max(int(size**0.5), 1)]
+        self._entries = _entries_near_all(near)
 
     def lists_for(self, query: np.ndarray, ratio: float, min_lists: int) -> np.ndarray:
         """The ``min_lists`` nearest centroids, and all that are at most ``ratio`` times as far as the second nearest.

@@ -30,6 +30,9 @@ _SAMPLES_PER_LIST = 16
 _TRIAL_QUERIES = 400
 _QUERIES_AT_ONCE = 256
 
+# The factors by which a ratio is widened in turn, until the graph search reaches the wanted recall with it.
+_WIDENINGS = (1, 1.01, 1.02, 1.05, 1.1, 1.2, 1.5, 2, 4, 16)
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -38,9 +41,9 @@ class IndexSettings:
     The centroids are fitted to at most ``sample_size`` distinct vectors, the only ones that are
     collected. There is one for every ``list_size`` rows, but no more than a sixteenth of that
     sample; beyond it the lists grow. A vector joins up to ``replicas`` lists, at most
-    ``replica_ratio`` times as far as its nearest. The distance ratio for queries is the smallest
-    that reaches ``target_recall`` within the sample. A task holds about ``block_rows`` postings,
-    and at most about as many queries.
+    ``replica_ratio`` times as far as its nearest. The distance ratio for queries is raised until
+    the graph search reaches ``target_recall`` within the sample. A task holds about ``block_rows``
+    postings, and at most about as many queries.
     """
 
     sample_size: int = 20_000
@@ -103,7 +106,11 @@ class VectorIndex:
         return _matrix((sample if len(sample) else vectors.limit(1).toArrow())["embedding"])
 
     def _ratio_for_recall(self, sample: np.ndarray) -> float:
-        """Try queries within the sample, and see how far each must reach to find each true neighbour."""
+        """Try queries within the sample, and see how far each must reach to find each true neighbour.
+
+        The distances to all centroids give the ratio that a flawless search would need. It is widened until
+        the graph finds enough of the neighbours too, at worst to infinity, at which every list is read.
+        """
         settings, centroids = self.settings, self.graph.centroids
         trials = sample[:_TRIAL_QUERIES]
         truth = nearest(trials, sample, 11)[0][:, 1:]
@@ -114,8 +121,17 @@ class VectorIndex:
         with np.errstate(divide="ignore", invalid="ignore"):
             ratios = np.where(distances <= closest[:, -1:], 1, distances / closest[:, :2].max(axis=1)[:, None])
         homes = closure(sample[truth.ravel()], centroids, settings.replicas, settings.replica_ratio)
-        needed = np.minimum.reduceat(ratios[homes.owners // truth.shape[1], homes.values], homes.offsets[:-1])
-        return float(np.quantile(needed, settings.target_recall, method="higher"))
+        wanted = homes.owners // truth.shape[1], homes.values
+        needed = np.minimum.reduceat(ratios[wanted], homes.offsets[:-1])
+        least = float(np.quantile(needed, settings.target_recall, method="higher"))
+
+        def is_enough(ratio: float) -> bool:
+            is_read = np.zeros(distances.shape, bool)
+            for row, trial in zip(is_read, trials):
+                row[self.graph.lists_for(trial, ratio, settings.min_lists)] = True
+            return np.mean(homes.count(is_read[wanted]) > 0) >= settings.target_recall
+
+        return next(filter(is_enough, (least * factor for factor in _WIDENINGS)), np.inf)
 
     def _posted(self, vectors: DataFrame) -> DataFrame:
         settings, centroids = self.settings, share(vectors.sparkSession, self.graph.centroids)

@@ -51,6 +51,26 @@ def test_recall_with_a_small_sample_small_blocks_and_a_third_of_the_rows_equal(s
     assert recall(index.search(table.where("vec_id % 100 = 0"), 10).collect(), vectors) >= 0.9
 
 
+def test_recall_in_each_of_many_clusters_that_lie_apart(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    vectors = np.repeat(draw.normal(size=(60, 64)) * 3, 1000, axis=0) + draw.normal(size=(60_000, 64))
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    pq.write_table(table, tmp_path / "vectors.parquet")
+    table = spark.read.parquet(str(tmp_path / "vectors.parquet"))
+    found = VectorIndex(table).search(table.where("vec_id % 100 = 0"), 10).collect()
+    assert {row.query_id for row in found if row.vec_id // 1000 != row.query_id // 1000} == set()
+    assert recall(found, vectors) >= 0.97
+
+
+def test_the_ratio_makes_up_for_lists_that_the_graph_search_misses(spark):
+    draw = np.random.default_rng(6)
+    vectors = np.tile(draw.normal(size=(12, 32)) * 3, (400, 1)) + draw.normal(size=(4800, 32))
+    index = VectorIndex(vectors_of(spark, vectors), IndexSettings(list_size=16))
+    index.graph._entries = index.graph._entries[:1]
+    ratio, homes = index._ratio_for_recall(vectors), nearest(vectors[:120], index.graph.centroids, 1)[0].ravel()
+    assert np.mean([home in index.graph.lists_for(query, ratio, 16) for query, home in zip(vectors, homes)]) >= 0.95
+
+
 def test_a_block_is_copied_for_its_own_queries_only(spark):
     table = vectors_of(spark, np.random.default_rng(4).uniform(1, 2, (4000, 2)))
     index = VectorIndex(table, IndexSettings(list_size=16, min_lists=2, block_rows=40))
