@@ -8,6 +8,9 @@ which is cut into windows.
 Documents may be cut anywhere, so the state after any cycle follows from the queues' sizes alone.
 A task therefore starts with exactly the deficits that all earlier windows have left, without
 waiting for the tasks that fill them, and the result is that of a single sequential packer.
+
+Every task holds that schedule, so its queues are limited in number. Further sources take turns in
+a second round-robin within the last queue, for which their sizes stay in a DataFrame.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from daybook.llm.arrays import Ragged, offsets_of, ranges
 from daybook.llm.tasks import Columns, slices, whole_text, with_computed
 from daybook.llm.token_counts import WordBpe
-from daybook.operators.skew import HotKeys
+from daybook.operators.skew import HotKeys, join_lookup
 from daybook.storage.scratch import stage
 
 # A queue is sorted in stretches of about this many tokens, but in no more than 2^20 of them.
@@ -33,6 +36,11 @@ _MAX_STRETCH_BITS = 20
 # The share of a source that has none. It is served when the others have run dry.
 _LAST_IN_LINE = 1e-18
 
+# The largest ``order`` that a double can hold.
+_LAST_ORDER = np.nextafter(2.0**63, 0)
+
+# What waits in a queue: a whole document, or the part of it that its source sends in one turn.
+_RUNS = "doc_id long, source string, doc_tokens long, start long, length long, order long, ids binary"
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
 )
@@ -92,7 +100,8 @@ def pack(
     name divide the rest by size, so by default each window mirrors the corpus. Shares decide when
     a token is used, never whether: each lies in exactly one piece, and only the last window isn't
     full. A source's documents are taken in an order that ``seed`` shuffles, whatever the partitioning.
-    The named and then the largest sources get up to ``max_queues`` queues, and all others share one more.
+    The named and then the largest sources get up to ``max_queues`` queues. All others take turns
+    within one more, so each of them keeps its share too, at the cost of a second shuffle of their tokens.
 
     A piece has ``doc_id``, ``source``, ``doc_tokens``, its ``start`` and ``length`` in the document,
     its ``sequence_id`` and ``offset``, and its ``ids`` as little-endian unsigned 32-bit integers.
@@ -122,7 +131,17 @@ def pack(
             for part in slices(batch["ids"]):
                 yield _pieces(batch[part], schedule, id_type)
 
-    return _queued(_scattered(tokens), names, sizes).mapInArrow(cut, _PIECES)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["ids"]):
+                yield _turns(batch[part], schedule.cycles, min_run, id_type)
+
+    runs = _scattered(tokens).withColumns({"start": F.lit(0).cast("long"), "length": F.col("doc_tokens")})
+    if sizes[-1]:
+        has_queue = F.col("source").isin(names)
+        turns = stage(_within_sources(runs.where(~has_queue), seed).mapInArrow(deal, _RUNS))
+        runs = runs.where(has_queue).select(turns.columns).unionByName(turns)
+    return _queued(runs, names, sizes).mapInArrow(cut, _PIECES)
 
 
 def assemble(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -162,32 +181,66 @@ def _scattered(tokens: DataFrame) -> DataFrame:
     return usual.unionByName(crowded.withColumn("order", F.shiftrightunsigned(F.xxhash64("order", "serial"), 1)))
 
 
-def _queued(tokens: DataFrame, names: list[str], sizes: np.ndarray) -> DataFrame:
-    """Add each document's ``queue`` and its ``position`` there, in tokens.
+def _within_sources(documents: DataFrame, seed: int) -> DataFrame:
+    """Add each document's ``position`` in its source, and the source's ``size`` and ``phase`` from 0 to 1."""
+    sizes = stage(documents.groupBy("source").agg(F.sum("length").alias("size")))
+    bits = F.least(F.ceil(F.log2(F.expr(f"size DIV {_STRETCH_TOKENS} + 1"))), F.lit(_MAX_STRETCH_BITS)).cast("int")
+    placed = _positioned(join_lookup(documents, sizes, ["source"], "inner"), "source", bits)
+    return placed.withColumn("phase", F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 52)) / (1 << 52))
 
-    The leading bits of a document's ``order`` name its stretch of the queue, and a larger queue has
-    more stretches. Tokens are shuffled once, by stretch; only the stretches' totals meet by queue.
+
+def _turns(documents: pa.RecordBatch, cycles: int, min_run: int, id_type: str) -> pa.RecordBatch:
+    """Cut documents where a turn of their source ends, and ``order`` the runs by when that turn is due.
+
+    A source's credit grows evenly to its size. It starts with a part of one turn that its ``phase``
+    sets, or else all small sources would save up until the very end.
     """
+    begins, lengths, sizes, phases = (documents[name].to_numpy() for name in ("position", "length", "size", "phase"))
+    packets = np.maximum(sizes // cycles, min_run)
+    turns = (begins + lengths - 1) // packets - begins // packets + 1
+    doc = np.repeat(np.arange(len(documents)), turns)
+    sent = ranges(begins // packets, turns) * packets[doc]
+    packet = np.minimum(packets[doc], sizes[doc] - sent)
+    due = (sent + phases[doc] * packet) / sizes[doc]
+    first, stop = np.maximum(sent, begins[doc]), np.minimum(sent + packet, (begins + lengths)[doc])
+
+    ids = Ragged(Ragged.of_bytes(documents["ids"], id_type).values, offsets_of(stop - first))
+    placed = {"start": first - begins[doc], "length": ids.lengths, "order": (due * _LAST_ORDER).astype(np.int64)}
+    copied = {name: documents[name].take(doc) for name in ("doc_id", "source", "doc_tokens")}
+    return pa.record_batch(copied | placed | {"ids": ids.to_binary().cast(pa.binary())})
+
+
+def _queued(runs: DataFrame, names: list[str], sizes: np.ndarray) -> DataFrame:
+    """Add each run's ``queue`` and its ``position`` there."""
     place = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
     bits = F.lit([min(int(size // _STRETCH_TOKENS).bit_length(), _MAX_STRETCH_BITS) for size in sizes])
-    tokens = tokens.withColumn("queue", F.pmod(place - 1, F.lit(len(sizes))).cast("int"))
-    tokens = tokens.withColumn("stretch", F.call_function("shiftright", F.col("order"), 63 - bits[F.col("queue")]))
+    runs = runs.withColumn("queue", F.pmod(place - 1, F.lit(len(sizes))).cast("int"))
+    placed = _positioned(runs, "queue", bits[F.col("queue")])
+    return placed.select("doc_id", "source", "doc_tokens", "start", "length", "ids", "queue", "position")
+
+
+def _positioned(runs: DataFrame, queue: str, bits: Column) -> DataFrame:
+    """Add each run's ``position``, in tokens, among those that agree in the column ``queue``.
+
+    The leading ``bits`` of a run's ``order`` name its stretch of the queue, and a larger queue has
+    more stretches. Tokens are shuffled once, by stretch; only the stretches' totals meet by queue.
+    """
+    runs = runs.withColumn("stretch", F.call_function("shiftright", F.col("order"), 63 - bits))
 
     def tokens_before(*order: str, within: list[str]) -> Column:
         earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("doc_tokens").over(earlier), F.lit(0))
+        return F.coalesce(F.sum("length").over(earlier), F.lit(0))
 
-    keys = ["queue", "stretch"]
-    stretches = tokens.groupBy(*keys).agg(F.sum("doc_tokens").alias("doc_tokens"))
-    stretches = stretches.select(*keys, tokens_before("stretch", within=["queue"]).alias("stretch_start"))
-    position = F.col("stretch_start") + tokens_before("order", "doc_id", "ids", within=keys)
-    placed = tokens.join(stretches.hint("shuffle_hash"), keys)
-    return placed.select("doc_id", "source", "doc_tokens", "ids", "queue", position.alias("position"))
+    keys = [queue, "stretch"]
+    stretches = runs.groupBy(*keys).agg(F.sum("length").alias("length"))
+    stretches = stretches.select(*keys, tokens_before("stretch", within=[queue]).alias("stretch_start"))
+    position = F.col("stretch_start") + tokens_before("order", "doc_id", "ids", "start", "doc_tokens", within=keys)
+    return runs.join(stretches.hint("shuffle_hash"), keys).withColumn("position", position)
 
 
 def _pieces(documents: pa.RecordBatch, schedule: Schedule, id_type: str) -> pa.RecordBatch:
-    """Cut documents where a turn of their queue or a window ends."""
-    queues, begins, sizes = (documents[name].to_numpy() for name in ("queue", "position", "doc_tokens"))
+    """Cut documents, or runs of them, where a turn of their queue or a window ends."""
+    queues, begins, starts, sizes = (documents[name].to_numpy() for name in ("queue", "position", "start", "length"))
 
     # Probes no further apart than a queue's shortest turn fall into every turn that a document is part of.
     strides = schedule.shortest_turns[queues]
@@ -212,6 +265,6 @@ def _pieces(documents: pa.RecordBatch, schedule: Schedule, id_type: str) -> pa.R
     first, stop = np.maximum(first, sequence * window), np.minimum(stop, (sequence + 1) * window)
 
     ids = Ragged(Ragged.of_bytes(documents["ids"], id_type).values.astype("<u4"), offsets_of(stop - first))
-    placed = {"start": first - shift - begins[doc], "length": ids.lengths, "sequence_id": sequence}
+    placed = {"start": starts[doc] + first - shift - begins[doc], "length": ids.lengths, "sequence_id": sequence}
     copied = {name: documents[name].take(doc) for name in ("doc_id", "source", "doc_tokens")}
     return pa.record_batch(copied | placed | {"offset": first % window, "ids": ids.to_binary().cast(pa.binary())})

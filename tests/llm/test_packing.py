@@ -97,6 +97,41 @@ def test_surplus_sources_share_a_queue(spark):
     assert_tiled(pieces, 8)
 
 
+def assert_whole_and_in_order(pieces: list, texts: list[str]) -> None:
+    found = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        assert piece.start == len(found[piece.doc_id])
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert found == {number: [*library_ids(text), 2] for number, text in enumerate(texts)}
+
+
+def largest_drift(pieces: list) -> float:
+    """The most tokens by which any source is ahead of or behind its share at the end of any window."""
+    windows, sources = mixtures(pieces), {piece.source for piece in pieces}
+    sent = np.cumsum([[window[source] for source in sources] for window in windows], axis=0)
+    return np.abs(sent - np.outer(sent.sum(axis=1), sent[-1] / sent[-1].sum())).max()
+
+
+def test_each_of_three_hundred_sources_keeps_its_share(spark):
+    texts = ["a " * 399] * 300
+    documents = documents_of(spark, texts, source=[f"site{number}" for number in range(300)])
+    pieces = pack(documents, word_bpe(), 4096, 2).collect()
+    assert largest_drift(pieces) <= 32
+    assert_whole_and_in_order(pieces, texts)
+    assert_tiled(pieces, 4096)
+
+
+def test_sources_of_a_shared_queue_take_the_same_turns_in_any_partitioning(spark, cramped, monkeypatch):
+    texts = [prose(seed, 5 + seed % 40 if seed else 600) for seed in range(90)]
+    sources = [f"site{number % 7}" for number in range(90)]
+    alone = pack(documents_of(spark, texts, source=sources).coalesce(1), word_bpe(), 256, 2, max_queues=1).collect()
+    monkeypatch.setattr(packing, "_STRETCH_TOKENS", 100)
+    spread = pack(documents_of(cramped, texts, source=sources).repartition(5), word_bpe(), 256, 2, max_queues=1)
+    assert sorted(spread.collect()) == sorted(alone)
+    assert largest_drift(alone) <= 32
+    assert_whole_and_in_order(alone, texts)
+
+
 def test_null_and_repeated_rows_are_each_packed_whatever_other_columns_are_called(spark):
     documents = documents_of(spark, ["a b", "a b", None, "a"], doc_id=[1, 1, None, None], source=[None] * 4)
     crowded = documents.withColumns(dict.fromkeys(["ids", "queue", "order", "offset", "doc_tokens"], F.lit("mine")))
