@@ -7,17 +7,18 @@ of language costs a penalty. Runs of one label are the text's spans.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import Ragged, Words, code_points, factorize, is_continuation, offsets_of, ranges, terminated
 from daybook.llm.tasks import Columns, ship_library, slices, whole_text, with_computed
+from daybook.storage.scratch import stage
 
 UNDETERMINED = "und"
 
@@ -154,6 +155,27 @@ class LanguageModel:
         listed = pa.ListArray.from_arrays(spans.offsets, pa.StructArray.from_arrays(fields, ["start", "stop", "lang"]))
         return names.take(np.where(spans.lengths > 0, main, len(self.languages))), score, listed
 
+    def fit(self, texts: pa.Array) -> Columns:
+        """The mean log likelihood of each text's longest n-grams, over that of unseen ones.
+
+        Each word counts in the language that suits it best, so a mixed text fits as well as its
+        parts. Words of a script that no language uses don't count.
+        """
+        words = Words(texts)
+        kinds, distinct = factorize(words.spelled.to_binary())
+        if not (len(kinds) and self.languages):
+            return [np.zeros(len(texts))]
+        spellings = _Spellings(Ragged.of_bytes(distinct))
+        *_, buckets = spellings.grams()
+        starts, is_familiar = spellings.letters.offsets[:-1], self.uses_script.any(axis=1)[spellings.scripts]
+        best = np.add.reduceat(self.log_likelihoods.take(buckets, axis=0), starts).max(axis=1)
+        owners = Ragged(kinds, words.by_text).owners
+        likelihood, grams = (
+            np.bincount(owners, (by_word * is_familiar)[kinds], len(texts))
+            for by_word in (best, np.add.reduceat(buckets > 0, starts))
+        )
+        return [likelihood / np.maximum(grams, 1)]
+
     def _word_scores(self, spellings: _Spellings) -> np.ndarray:
         """Each word's log likelihood in each language, less that in its likeliest."""
         at_letters = sum(self.log_likelihoods.take(buckets, axis=0) for buckets in spellings.grams())
@@ -286,3 +308,49 @@ def identify_languages(
     """
     most_bytes = _BATCH_SCORES // max(len(model.languages), 4)
     return with_computed(rows, whole_text(text), partial(model.label, switch_penalty), _PREDICTION, most_bytes)
+
+
+def usual_fits(
+    examples: DataFrame, model: LanguageModel, texts_per_language: int = 3000, text: str = "text", label: str = "lang"
+) -> dict[str, float]:
+    """The fit that nine in ten new texts of each language reach, given the ``examples`` that taught the ``model``.
+
+    A model fits its own examples too well. So a second one learns from three quarters of a sample
+    like the first one's, and is tried on the rest. A language with no text to try is left out.
+    """
+    examples = examples.select(F.col(label).cast("string").alias("lang"), whole_text(text).alias("text"))
+    rate = _by_language(dict(zip(model.languages, texts_per_language / np.exp(model.log_priors))), "lang")
+    sample = stage(examples.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40)).distinct())
+    is_held_out = F.pmod(F.hash("text"), F.lit(4)) == 0
+    second = learn_languages(sample.where(~is_held_out), texts_per_language)
+    most_bytes = _BATCH_SCORES // max(len(second.languages), 4)
+    tried = with_computed(sample.where(is_held_out), F.col("text"), second.fit, "fit double", most_bytes)
+    return dict(tried.groupBy("lang").agg(F.percentile("fit", 0.1)).collect())
+
+
+def recognise_languages(
+    rows: DataFrame,
+    model: LanguageModel,
+    least_fits: Mapping[str, float],
+    switch_penalty: float = 20.0,
+    text: str = "text",
+) -> DataFrame:
+    """Add all that ``identify_languages`` does, each whole text's ``fit``, and whether it ``is_known``.
+
+    The score only compares the learned languages with each other, so gibberish can score high. A text
+    is known if it scores at all and reaches the fit that ``least_fits`` may ask of its main language.
+    """
+    judge = partial(_label_and_fit, model, switch_penalty)
+    most_bytes = _BATCH_SCORES // max(len(model.languages), 4)
+    judged = with_computed(rows, whole_text(text), judge, f"{_PREDICTION}, fit double", most_bytes)
+    least = F.coalesce(_by_language(least_fits, "lang_pred"), F.lit(0.0))
+    return judged.withColumn("is_known", (F.col("score") > 0) & (F.col("fit") >= least))
+
+
+def _label_and_fit(model: LanguageModel, switch_penalty: float, texts: pa.Array) -> Columns:
+    return *model.label(switch_penalty, texts), *model.fit(texts)
+
+
+def _by_language(values: Mapping[str, float], language: str) -> Column:
+    numbers = F.lit([float(value) for value in values.values()]).cast("array<double>")
+    return F.map_from_arrays(F.lit(list(values)).cast("array<string>"), numbers)[F.col(language)]

@@ -13,6 +13,9 @@ MAX_BIT_DISTANCE = 4
 # A text in two or three languages still reaches this; one in an unknown script doesn't.
 MIN_LANGUAGE_SCORE = 0.3
 
+# The part of its language's usual fit that a text must reach. Clean prose has over 0.7, random letters about 0.1.
+MIN_LANGUAGE_FIT = 0.6
+
 # Action, host and path.
 URL_RULES = (
     ("allow", "org", "/"),
