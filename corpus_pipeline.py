@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import recipe
-from daybook.llm.language import learn_languages, recognise_languages, usual_fits
+from daybook.llm.language import learn_with_usual_fits, recognise_languages
 from daybook.llm.packing import pack
 from daybook.llm.quality import judge_quality
 from daybook.llm.simhash import drop_near_duplicates
@@ -38,10 +38,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     script go because they fit far worse than the labelled texts do, though a close relative can still pass.
     If no document is labelled there is nothing to judge by, and all with letters stay.
     """
-    model = learn_languages(docs)
+    model, usual_fits = learn_with_usual_fits(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    least_fits = {name: recipe.MIN_LANGUAGE_FIT * fit for name, fit in usual_fits(docs, model).items()}
+    least_fits = {name: recipe.MIN_LANGUAGE_FIT * fit for name, fit in usual_fits.items()}
     judged = recognise_languages(_with_whole_row(docs), model, least_fits)
     kept = judged.where(F.col("is_known") & (F.col("score") >= recipe.MIN_LANGUAGE_SCORE))
     return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")

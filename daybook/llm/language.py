@@ -7,12 +7,14 @@ of language costs a penalty. Runs of one label are the text's spans.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +68,9 @@ _EVIDENCE_PER_LETTER = 3
 _LONGEST_GRAM = 4
 _BUCKET_BITS = 18
 _UNSEEN_SHARE = 0.01
-_TRAINING_SHARDS = 4
+
+# A fit lies between 0 and 18, so at this many decimals a language has a bounded number of different ones.
+_FIT_DECIMALS = 4
 
 # The bytes of text in a batch, times the languages that score it.
 _BATCH_SCORES = 16 << 20
@@ -246,39 +250,82 @@ def learn_languages(
     with a null label teach nothing, nor do texts without letters, and a label that has only such
     texts isn't learned. Without any examples the model calls everything ``und``.
     """
+    examples = _labelled(examples, text, label)
+    sizes = _sizes(examples)
+    rate = _by_language({name: min(texts_per_language / size, 1.0) for name, size in sizes.items()}, "lang")
+    chosen = examples.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40))
+    return _learned(_counted_words(chosen), sizes)
+
+
+def learn_with_usual_fits(
+    examples: DataFrame, text: str = "text", label: str = "lang"
+) -> tuple[LanguageModel, dict[str, float]]:
+    """Fit a model like that of ``learn_languages`` to every labelled text, and find its ``usual_fits``.
+
+    A model fits its own examples too well. So a second one learns from three quarters of the texts
+    and is tried on all the others. The words are counted once for both.
+    """
+    examples = _labelled(examples, text, label)
+    sizes, words = _sizes(examples), stage(_counted_words(examples))
+    second = _learned(words.withColumn("count", F.expr("count - held_out")).where("count > 0"), sizes)
+    return _learned(words, sizes), usual_fits(examples.where(_is_held_out()), second)
+
+
+def _labelled(examples: DataFrame, text: str, label: str) -> DataFrame:
     examples = examples.select(F.col(label).cast("string").alias("lang"), whole_text(text).alias("text"))
-    examples = examples.where("lang IS NOT NULL")
+    return examples.where("lang IS NOT NULL")
+
+
+def _sizes(examples: DataFrame) -> dict[str, int]:
     sizes = dict(examples.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{label} has more than {MAX_LANGUAGES} languages")
-    rates = F.lit([min(texts_per_language / size, 1.0) for size in sizes.values()]).cast("array<double>")
-    rate = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), rates)[F.col("lang")]
-    chosen = examples.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40)).distinct()
-
-    ship_library(examples.sparkSession)
-    words = chosen.select("lang", F.explode(F.split("text", r"[ \t-\r]+")).alias("word"))
-    shard = F.pmod(F.hash("word"), F.lit(_TRAINING_SHARDS))
-    shards = words.groupBy("lang", "word").count().withColumn("shard", shard).groupBy("lang", "shard")
-    tallies: dict[str, np.ndarray] = {}
-    for row in shards.applyInArrow(_tally, "lang string, slots binary, counts binary").collect():
-        tally = tallies.setdefault(row.lang, np.zeros(_SCRIPT_COUNT + (1 << _BUCKET_BITS)))
-        tally[np.frombuffer(row.slots, np.int32)] += np.frombuffer(row.counts)
-    return _fitted({name: tallies[name] for name in sorted(tallies) if tallies[name].any()}, sizes)
-
-
-def _tally(words: pa.Table) -> pa.Table:
-    """The non-zero counts of scripts and then of n-gram buckets among one language's counted words."""
-    scripts, grams = np.zeros(_SCRIPT_COUNT), np.zeros(1 << _BUCKET_BITS)
-    for batch in (batch[part] for batch in words.to_batches() for part in slices(batch["word"])):
-        spellings = _Spellings(terminated(batch["word"], " "))
-        # The root keeps a word that some junk repeats endlessly from taking over.
-        weights = np.ceil(np.sqrt(batch["count"].to_numpy())) * (spellings.sizes > 0)
-        scripts += np.bincount(spellings.scripts, weights, len(scripts))
-        for buckets in spellings.grams():
-            grams[1:] += np.bincount(buckets, weights[spellings.letters.owners], len(grams))[1:]
-    counts = np.append(scripts, grams)
-    slots = np.flatnonzero(counts).astype(np.int32)
-    return pa.table({"lang": words["lang"][:1], "slots": [slots.tobytes()], "counts": [counts[slots].tobytes()]})
+        raise ValueError(f"the examples have more than {MAX_LANGUAGES} languages")
+    return sizes
+
+
+def _is_held_out() -> Column:
+    return F.pmod(F.hash("text"), F.lit(4)) == 0
+
+
+def _counted_words(examples: DataFrame) -> DataFrame:
+    """Each word's ``count`` in a language's distinct texts, and how much of that is in ``held_out`` ones."""
+    return (
+        examples.distinct()
+        .withColumn("is_held_out", _is_held_out())
+        .select("lang", "is_held_out", F.explode(F.split("text", r"[ \t-\r]+")).alias("word"))
+        .groupBy("lang", "word")
+        .agg(F.count("*").alias("count"), F.count_if("is_held_out").alias("held_out"))
+    )
+
+
+def _learned(words: DataFrame, sizes: dict[str, int]) -> LanguageModel:
+    """Only the sums by bucket reach the driver, however many words there are."""
+    ship_library(words.sparkSession)
+    parts = words.select("lang", "word", "count").mapInArrow(_tally, "lang string, slot long, weight double")
+    sums = parts.groupBy("lang", "slot").agg(F.sum("weight").alias("weight")).toArrow()
+    tallies = {name: np.zeros(_SCRIPT_COUNT + (1 << _BUCKET_BITS)) for name in sums["lang"].unique().to_pylist()}
+    for name, tally in tallies.items():
+        own = sums.filter(pc.equal(sums["lang"], name))
+        tally[own["slot"].to_numpy()] = own["weight"].to_numpy()
+    return _fitted({name: tallies[name] for name in sorted(tallies)}, sizes)
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each language, the non-zero counts of scripts and then of n-gram buckets among a task's counted words."""
+    tallies = defaultdict(partial(np.zeros, _SCRIPT_COUNT + (1 << _BUCKET_BITS)))
+    for batch in (batch[part] for batch in batches for part in slices(batch["word"])):
+        for name in batch["lang"].unique().to_pylist():
+            words = batch.filter(pc.equal(batch["lang"], name))
+            scripts, grams = np.split(tallies[name], [_SCRIPT_COUNT])
+            spellings = _Spellings(terminated(words["word"], " "))
+            # The root keeps a word that some junk repeats endlessly from taking over.
+            weights = np.ceil(np.sqrt(words["count"].to_numpy())) * (spellings.sizes > 0)
+            np.add.at(scripts, spellings.scripts, weights)
+            for buckets in spellings.grams():
+                np.add.at(grams, buckets, weights[spellings.letters.owners] * (buckets > 0))
+    for name, tally in tallies.items():
+        slots = np.flatnonzero(tally)
+        yield pa.record_batch({"lang": pa.repeat(name, len(slots)), "slot": slots, "weight": tally[slots]})
 
 
 def _fitted(tallies: dict[str, np.ndarray], sizes: dict[str, int]) -> LanguageModel:
@@ -310,22 +357,15 @@ def identify_languages(
     return with_computed(rows, whole_text(text), partial(model.label, switch_penalty), _PREDICTION, most_bytes)
 
 
-def usual_fits(
-    examples: DataFrame, model: LanguageModel, texts_per_language: int = 3000, text: str = "text", label: str = "lang"
-) -> dict[str, float]:
-    """The fit that nine in ten new texts of each language reach, given the ``examples`` that taught the ``model``.
+def usual_fits(examples: DataFrame, model: LanguageModel, text: str = "text", label: str = "lang") -> dict[str, float]:
+    """The fit that nine in ten of each language's ``examples`` reach. The ``model`` should not have seen them.
 
-    A model fits its own examples too well. So a second one learns from three quarters of a sample
-    like the first one's, and is tried on the rest. A language with no text to try is left out.
+    Every labelled text is tried, and copies count once. A language with no text to try is left out.
     """
-    examples = examples.select(F.col(label).cast("string").alias("lang"), whole_text(text).alias("text"))
-    rate = _by_language(dict(zip(model.languages, texts_per_language / np.exp(model.log_priors))), "lang")
-    sample = stage(examples.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40)).distinct())
-    is_held_out = F.pmod(F.hash("text"), F.lit(4)) == 0
-    second = learn_languages(sample.where(~is_held_out), texts_per_language)
-    most_bytes = _BATCH_SCORES // max(len(second.languages), 4)
-    tried = with_computed(sample.where(is_held_out), F.col("text"), second.fit, "fit double", most_bytes)
-    return dict(tried.groupBy("lang").agg(F.percentile("fit", 0.1)).collect())
+    most_bytes = _BATCH_SCORES // max(len(model.languages), 4)
+    texts = _labelled(examples, text, label).distinct()
+    tried = with_computed(texts, F.col("text"), model.fit, "fit double", most_bytes)
+    return dict(tried.groupBy("lang").agg(F.percentile(F.round("fit", _FIT_DECIMALS), 0.1)).collect())
 
 
 def recognise_languages(

@@ -10,7 +10,7 @@ import pytest
 
 from daybook.llm import queries
 from daybook.llm.arrays import offsets_of
-from daybook.llm.language import best_paths, identify_languages, learn_languages
+from daybook.llm.language import best_paths, identify_languages, learn_languages, learn_with_usual_fits
 from tests.comparing import rows_of
 from tests.llm.corpus import SYLLABLES, documents_of, prose, table_of, texts_in
 
@@ -78,6 +78,17 @@ def test_without_examples_everything_is_undetermined(spark):
     assert rows_of(found.select("lang_pred", "score", "spans")) == [("und", 0.0, [])]
 
 
+def test_the_model_and_its_usual_fits_come_from_all_texts(spark):
+    texts = [prose(seed, 6) for seed in range(7000)]
+    documents = documents_of(spark, texts, lang=["aa"] * len(texts))
+    model, fits = learn_with_usual_fits(documents)
+
+    second = learn_languages(documents.where("pmod(hash(text), 4) > 0"), len(texts))
+    (tried,) = second.fit(pa.array({row.text for row in documents.where("pmod(hash(text), 4) = 0").collect()}))
+    assert fits == {"aa": pytest.approx(np.quantile(tried, 0.1), abs=1e-4)}
+    assert np.array_equal(model.log_likelihoods, learn_languages(documents, len(texts)).log_likelihoods)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_viterbi_paths_score_as_high_as_any(seed):
     draw = np.random.default_rng(seed)

@@ -57,3 +57,11 @@ def test_gibberish_and_an_unlearned_language_go_but_new_and_mixed_texts_stay(spa
     documents = documents_of(spark, taught + new, lang=labels + [None] * len(new))
     kept = corpus_pipeline.keep_known_languages(spark, documents, "")
     assert sorted(rows_of(kept.select("doc_id", "lang"))) == list(enumerate([*labels, "aa", "cc"]))
+
+
+def test_every_labelled_text_teaches_the_language_stage(spark):
+    # Made up for this test: many copies of one text, and a few whose letters occur nowhere else.
+    rare = [" ".join([letter * 6] * 20) for letter in "àáâãäåæçèéêëìíîïðñòó"]
+    texts = [prose(seed, 30) for seed in range(400)] + rare + [prose(0, 5)] * 12_000
+    kept = corpus_pipeline.keep_known_languages(spark, documents_of(spark, texts, lang=["aa"] * len(texts)), "")
+    assert kept.where(F.col("text").isin(rare)).count() == len(rare)
