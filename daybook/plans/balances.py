@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from daybook.functions.accounts import balance_change, has_known_type
 from daybook.functions.dates import each_day, each_of
 from daybook.functions.money import money, to_roubles
 from daybook.ledger import Ledger
+from daybook.operators.dealing import deal, tasks_for
 from daybook.operators.intervals import END, START, holds, with_run_start, without_overlaps
 from daybook.operators.sets import stack
 from daybook.operators.skew import join_on
@@ -28,6 +30,8 @@ from daybook.periods import ONE_DAY, Period
 from daybook.plans.rates import RATE_KEY, RateOverlap, daily_rates
 from daybook.schemas import BALANCE_AMOUNTS, BALANCE_MART
 
+_UNITS = ("", "_rub")
+
 
 def opening_balances(ledger: Ledger, day: date, overlap: RateOverlap = RateOverlap.LATEST) -> DataFrame:
     """The source system's balances of a day, with their rouble value at that day's rate."""
@@ -77,16 +81,16 @@ def enters_version(period: Period) -> Column:
     return F.expr(f"greatest(on_date, DATE '{period.first}') BETWEEN {START} AND {END}")
 
 
-def movement(unit: str) -> Column:
+def movement(unit: str, net_debit: Column | None = None) -> Column:
     """What an entry adds to its balance, in account currency for '' and in roubles for '_rub'."""
-    net_debit = F.expr(f"coalesce(debet_amount{unit}, 0) - coalesce(credit_amount{unit}, 0)")
+    net_debit = _net_debit(unit) if net_debit is None else net_debit
     return F.expr(f"coalesce(balance_out{unit}, 0)") + balance_change("char_type", net_debit)
 
 
 def balances_on(accounts: DataFrame, entries: DataFrame, period: Period, days: Collection[date]) -> DataFrame:
     """The balance mart's rows for a few days of the period, by plain sums and without a sort."""
     return BALANCE_MART.conform(
-        _booked(accounts, entries, period)
+        _booked(_netted(entries, accounts), account_runs(accounts, period), period)
         .withColumn("on_date", each_of(days))
         .where("on_date BETWEEN booked_on AND run_end")
         .groupBy("on_date", "account_rk")
@@ -94,13 +98,17 @@ def balances_on(accounts: DataFrame, entries: DataFrame, period: Period, days: C
     )
 
 
-def balance_spans(accounts: DataFrame, entries: DataFrame, period: Period, describe: Sequence[str] = ()) -> DataFrame:
+def balance_spans(
+    accounts: DataFrame, entries: DataFrame, period: Period, describe: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """The balances of every day of the period, as running sums over at most three rows a day.
 
     A balance can change only when a version starts or the account is posted to. So the result
     has one row for each such event, valid from ``first_day`` to ``last_day``, and idle days
     cost nothing. It also holds the rouble turnover of ``first_day``, and the version's
     ``char_type`` and ``describe`` columns.
+
+    By default there are so many ``tasks`` that each gets a bounded number of account-days.
     """
     # Within a day a version starts, then the balance is carried in, then turnover is added.
     tick = "3 * unix_date(booked_on) + CASE WHEN on_date IS NULL THEN 0 WHEN on_date < booked_on THEN 1 ELSE 2 END"
@@ -108,8 +116,12 @@ def balance_spans(accounts: DataFrame, entries: DataFrame, period: Period, descr
     so_far = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     repeated = """raise_error(concat('account ', account_rk, ' has repeated mart rows at ', on_date,
                                      '; rebuild them with only the latest of overlapping rates'))"""
+    tasks = tasks or tasks_for(accounts.sparkSession, accounts.count() * len(period.days))
+    by_account = partial(deal, keys=["account_rk"], tasks=tasks)
+    entries = by_account(_netted(entries, by_account(accounts)))
+    runs = by_account(account_runs(accounts, period, describe))
     return (
-        _booked(accounts, entries, period, describe)
+        _booked(entries, runs, period)
         .withColumn("tick", F.expr(tick))
         .withColumns(
             {
@@ -136,16 +148,25 @@ def daily_balances(spans: DataFrame) -> DataFrame:
     return spans.withColumn("on_date", each_day("first_day", "last_day"))
 
 
-def _booked(accounts: DataFrame, entries: DataFrame, period: Period, describe: Sequence[str] = ()) -> DataFrame:
-    """Entries with their version, as movements dated ``booked_on``; those without one are dropped.
+def _netted(entries: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Entries with their ``net_debit`` amounts, which spare the shuffle from carrying both sides.
 
     Each account also gets an empty entry without a date. It matches all of the account's
     versions, so that idle accounts have balances too.
     """
-    entries = stack([entries, accounts.select("account_rk").distinct()])
-    matches = F.isnull("on_date") | enters_version(period)
-    rows = join_on(entries, account_runs(accounts, period, describe), ["account_rk"], "inner", matches)
-    return rows.withColumns({"booked_on": F.greatest("on_date", START), **_movements()})
+    entries = stack([accounts.select("account_rk").distinct(), entries])
+    return entries.withColumns({f"net_debit{unit}": _net_debit(unit) for unit in _UNITS})
+
+
+def _booked(netted: DataFrame, runs: DataFrame, period: Period) -> DataFrame:
+    """Entries with their version, as movements dated ``booked_on``; those without one are dropped."""
+    rows = join_on(netted, runs, ["account_rk"], "inner", F.isnull("on_date") | enters_version(period))
+    movements = {f"balance_out{unit}": movement(unit, F.col(f"net_debit{unit}")) for unit in _UNITS}
+    return rows.withColumns({"booked_on": F.greatest("on_date", START), **movements})
+
+
+def _net_debit(unit: str) -> Column:
+    return F.expr(f"coalesce(debet_amount{unit}, 0) - coalesce(credit_amount{unit}, 0)")
 
 
 def _movements() -> dict[str, Column]:

@@ -24,6 +24,9 @@ BROADCAST_ROWS = Limit("spark.daybook.broadcastRows", 1_000_000)
 # A key with more rows than this is hot, and its rows are shared among several tasks.
 HOT_KEY_ROWS = Limit("spark.daybook.hotKeyRows", 250_000)
 
+# Steps that sort or sum a large table give each task about this many rows at most.
+TASK_ROWS = Limit("spark.daybook.taskRows", 2_000_000)
+
 SESSION_DEFAULTS = {
     # An amount that overflows its column must fail the job instead of becoming null.
     "spark.sql.ansi.enabled": "true",
