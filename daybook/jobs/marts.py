@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from functools import partial
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import is_one_of
 from daybook.functions.money import total
 from daybook.ledger import Ledger
+from daybook.operators.dealing import deal, tasks_for
 from daybook.operators.intervals import END, START, passed_over
 from daybook.operators.sets import stack
 from daybook.parallel import run_together
@@ -21,10 +22,11 @@ from daybook.plans.balances import balance_entries, balance_spans, daily_balance
 from daybook.plans.form101 import account_figures, balance_days, form101
 from daybook.plans.marts import Marts
 from daybook.plans.rates import RateOverlap
-from daybook.plans.turnover import account_turnover
+from daybook.plans.turnover import account_turnover, daily_sums_by_account
 from daybook.schemas import (
     ACCOUNTS,
     BALANCE_MART,
+    BALANCES,
     DATE,
     FIGURES,
     FORM101,
@@ -38,6 +40,7 @@ from daybook.schemas import (
     TableSpec,
 )
 from daybook.settings import HOT_KEY_ROWS
+from daybook.storage.buckets import Buckets
 from daybook.storage.warehouse import Warehouse
 
 # For each filled range, the rates and account versions that a later-starting one overruled.
@@ -77,6 +80,8 @@ class MartBuilder:
         self.turnover = warehouse.table(TURNOVER_MART)
         self.balances = warehouse.table(BALANCE_MART)
         self.reports = warehouse.table(FORM101)
+        self._buckets: Buckets | None = None
+        self._bucketed_days: set[date] | None = None
 
     @property
     def opened_on(self) -> date | None:
@@ -90,14 +95,32 @@ class MartBuilder:
         is_filled = str(self.opened_on) < str(month.last) <= self.balances.marks().get(_FILLED_THROUGH, "")
         return is_filled and str(month) in self.reports.marks()
 
+    @contextmanager
+    def sharing_shuffle(self, period: Period) -> Iterator[None]:
+        """Let the steps within share one shuffle by account, if the ledger has many accounts.
+
+        The first turnover step stores its days in buckets, which balances and reports then read as they lie.
+        """
+        spark, accounts = self.warehouse.spark, self.ledger.accounts.count()
+        if accounts > HOT_KEY_ROWS.of(spark):
+            tasks = tasks_for(spark, accounts * len(period.days)) or spark.sparkContext.defaultParallelism
+            self._buckets = Buckets(spark, "account_rk", tasks)
+        try:
+            yield
+        finally:
+            buckets, self._buckets, self._bucketed_days = self._buckets, None, None
+            if buckets:
+                buckets.close()
+
     def build(self, opening_day: date, period: Period, report_dates: Sequence[date]) -> None:
         """The whole run from an emptied balance mart: opening balances, turnover, daily balances and Form 101."""
         self.warehouse.create(MARTS)
-        run_together(
-            self.warehouse.spark, partial(self.open_balances, opening_day), partial(self.fill_turnover, period)
-        )
-        self.fill_balances(period)
-        self.fill_form101(report_dates)
+        with self.sharing_shuffle(period):
+            run_together(
+                self.warehouse.spark, partial(self.open_balances, opening_day), partial(self.fill_turnover, period)
+            )
+            self.fill_balances(period)
+            self.fill_form101(report_dates)
 
     def extend(self, period: Period, report_dates: Sequence[date]) -> None:
         """Turnover, daily balances and Form 101, going on from the stored balances of the period's eve."""
@@ -119,8 +142,7 @@ class MartBuilder:
 
     def fill_turnover(self, period: Period, overlap: RateOverlap = RateOverlap.LATEST) -> None:
         """Replace the period's days in the turnover mart, also those left without postings."""
-        with self._step("account_turnover_f", period):
-            self.turnover.replace(account_turnover(self.ledger, period, overlap), period.days)
+        self._store_turnover(self.ledger, period, period.days, overlap)
 
     def fill_turnover_days(self, days: Collection[date], overlap: RateOverlap = RateOverlap.LATEST) -> None:
         """Like ``fill_turnover``, for days that need not follow each other."""
@@ -128,8 +150,7 @@ class MartBuilder:
             return
         period = Period.spanning(days)
         ledger = self.ledger.with_table(POSTINGS, self.ledger.postings.where(is_one_of("oper_date", days)))
-        with self._step("account_turnover_f", period):
-            self.turnover.replace(account_turnover(ledger, period, overlap), days)
+        self._store_turnover(ledger, period, days, overlap)
 
     def fill_balance_day(self, day: date) -> None:
         """Roll the stored balances of the day before forward by the day's stored turnover."""
@@ -146,8 +167,10 @@ class MartBuilder:
         if not period.days:
             return
         with self._step("account_balance_f", period):
-            entries = balance_entries(self.turnover.read(period.days), self.balances.read([period.eve]), period)
-            rows = daily_balances(balance_spans(self.ledger.accounts, entries, period))
+            carried = self._like_buckets(self.balances.read([period.eve]))
+            entries = balance_entries(self._stored_turnover(period.days), carried, period)
+            tasks = self._buckets.count if self._buckets else None
+            rows = daily_balances(balance_spans(self.ledger.accounts, entries, period, tasks=tasks))
             # Accounts are spread evenly already. Their days are shuffled only where that saves many tiny files.
             is_small = self.ledger.accounts.count() <= HOT_KEY_ROWS.of(self.warehouse.spark)
             marks = self._filled(period) | (marks or {})
@@ -163,7 +186,7 @@ class MartBuilder:
         if not periods:
             return
         with self._step("f101_round_f", *periods):
-            turnover = self.turnover.read({day for period in periods for day in period.days})
+            turnover = self._stored_turnover({day for period in periods for day in period.days})
             figures = account_figures(turnover, self.balances.read(balance_days(periods)), periods)
             self._store_reports(form101(self.ledger.accounts, self.ledger.chart, figures, periods), periods)
 
@@ -222,6 +245,28 @@ class MartBuilder:
         ]
         self.warehouse.table(PASSED_OVER).replace(stack(parts), [period])
 
+    def _store_turnover(self, ledger: Ledger, period: Period, days: Collection[date], overlap: RateOverlap) -> None:
+        with self._step("account_turnover_f", period):
+            if self._buckets and self._bucketed_days is None:
+                ledger = ledger.with_table(BALANCES, self._like_buckets(ledger.balances))
+                summed = partial(daily_sums_by_account, tasks=self._buckets.count)
+                rows = self._like_buckets(account_turnover(ledger, period, overlap, summed))
+                self.turnover.replace(rows, days, shuffle=False, buckets=self._buckets)
+                self._bucketed_days = set(days)
+            else:
+                self.turnover.replace(account_turnover(ledger, period, overlap), days)
+                if self._bucketed_days:
+                    self._bucketed_days -= set(days)
+
+    def _stored_turnover(self, days: Collection[date]) -> DataFrame:
+        if not self._bucketed_days:
+            return self.turnover.read(days)
+        others = self._like_buckets(self.turnover.read(set(days) - self._bucketed_days))
+        return stack([others, self._buckets.read().where(is_one_of("on_date", set(days) & self._bucketed_days))])
+
+    def _like_buckets(self, rows: DataFrame) -> DataFrame:
+        return deal(rows, [self._buckets.key], self._buckets.count) if self._buckets else rows
+
     def _store_reports(self, rows: DataFrame, periods: Sequence[Period]) -> None:
         self.reports.replace(rows, periods, {str(period): "reported" for period in periods})
 

@@ -118,20 +118,22 @@ def refresh_marts(
 
     if stale["opening"]:
         marts.reopen_balances()
-    marts.fill_turnover_days(turnover_days)
-    if moved := stale["opening"] + turnover_days + stale["accounts"]:
-        marts.fill_balances(Period(min(moved), period.last))
-    first_change = min(moved + stale["chart"], default=date.max)
-    marts.fill_form101([day for day in report_dates if day > first_change])
+    with marts.sharing_shuffle(period):
+        marts.fill_turnover_days(turnover_days)
+        if moved := stale["opening"] + turnover_days + stale["accounts"]:
+            marts.fill_balances(Period(min(moved), period.last))
+        first_change = min(moved + stale["chart"], default=date.max)
+        marts.fill_form101([day for day in report_dates if day > first_change])
 
 
 def _stale_days(marts: MartBuilder, before: Ledger, period: Period) -> dict[str, list[date]]:
     """By cause, the days of the period on which something other than postings changed."""
     after, first_day = marts.ledger, F.lit(period.first)
     new_currencies = changed_rows(account_currencies(before.balances), account_currencies(after.balances))
+    moved_accounts = checkpoint(new_currencies.select("account_rk").distinct())
     revalued = [
         changed_rates(before.rates, after.rates, period),
-        marts.turnover.read(period.days).join(new_currencies, "account_rk", "left_semi"),
+        join_lookup(marts.turnover.read(period.days), moved_accounts, ["account_rk"], "left_semi"),
     ]
     versions = changed_rows(before.accounts, after.accounts).where(overlaps(period))
     causes = {

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.money import at_rate, money, to_roubles, total, totals
 from daybook.ledger import Ledger
-from daybook.operators.sets import old_and_new
+from daybook.operators.dealing import deal
+from daybook.operators.sets import old_and_new, stack
+from daybook.operators.skew import HotKeys
 from daybook.periods import Period
 from daybook.plans.legs import legs
 from daybook.plans.rates import RATE_KEY, RateOverlap, account_currencies, daily_rates
@@ -26,6 +30,19 @@ def daily_sums(postings: DataFrame) -> DataFrame:
     return legs(postings).groupBy(*ACCOUNT_DAY).agg(*totals(*SUMS))
 
 
+def daily_sums_by_account(postings: DataFrame, tasks: int) -> DataFrame:
+    """The rows of ``daily_sums`` with each account in one task, so that joins by account need no second shuffle.
+
+    The legs of busy accounts are summed by day before they meet there.
+    """
+    sides = legs(postings).select(*ACCOUNT_DAY, "is_debit", "amount")
+    if busy := HotKeys(sides, ["account_rk"]):
+        ordinary, many = busy.split(sides)
+        sides = stack([ordinary, many.groupBy(*ACCOUNT_DAY, "is_debit").agg(*totals("amount"))])
+    sums = total("amount", "credit_amount", where="NOT is_debit"), total("amount", "debet_amount", where="is_debit")
+    return deal(sides, ["account_rk"], tasks).groupBy(*ACCOUNT_DAY).agg(*sums)
+
+
 def valued(sums: DataFrame, ledger: Ledger, period: Period, overlap: RateOverlap = RateOverlap.LATEST) -> DataFrame:
     """Add ``currency_rk``, ``rate`` and the rouble amounts to daily sums within the period."""
     in_currency = sums.join(account_currencies(ledger.balances), "account_rk", "left")
@@ -61,7 +78,12 @@ def rounding_differences(earlier: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def account_turnover(ledger: Ledger, period: Period, overlap: RateOverlap = RateOverlap.LATEST) -> DataFrame:
+def account_turnover(
+    ledger: Ledger,
+    period: Period,
+    overlap: RateOverlap = RateOverlap.LATEST,
+    summed: Callable[[DataFrame], DataFrame] = daily_sums,
+) -> DataFrame:
     """The turnover mart's rows for a period: one for each account and day with postings."""
-    sums = daily_sums(ledger.postings.where(period.holds("oper_date")))
+    sums = summed(ledger.postings.where(period.holds("oper_date")))
     return TURNOVER_MART.conform(valued(sums, ledger, period, overlap))

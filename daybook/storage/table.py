@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.dates import is_one_of
 from daybook.schemas import TableSpec
+from daybook.storage.buckets import Buckets
 from daybook.storage.journal import Journal
 from daybook.storage.paths import SharedPath
 
@@ -142,7 +143,12 @@ class Table:
                     raise
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Partition], marks: Mapping | None = None, shuffle: bool = True
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition],
+        marks: Mapping | None = None,
+        shuffle: bool = True,
+        buckets: Buckets | None = None,
     ) -> None:
         """Make ``rows`` the content of ``partitions``, clearing those for which it has none.
 
@@ -151,7 +157,7 @@ class Table:
         partitions = list(partitions)
         cleared = self._partition_names(partitions)
         commit = self._current()
-        written = self._write(rows, shuffle)
+        written = self._write(rows, shuffle, buckets)
         if strays := {_partition_of(folder) for folder in written} - cleared:
             raise ValueError(f"rows for {self.spec.name} lie outside the replaced partitions: {strays}")
         kept = [folder for folder in commit.folders if _partition_of(folder) not in cleared]
@@ -178,7 +184,7 @@ class Table:
         found = self._data.names("/".join(["write=*", *self._partition_patterns()]))
         return [str(self._data / folder) for folder in found if folder not in in_use]
 
-    def _write(self, rows: DataFrame, shuffle: bool = True) -> list[str]:
+    def _write(self, rows: DataFrame, shuffle: bool = True, buckets: Buckets | None = None) -> list[str]:
         """Write rows to a new folder and return its partition folders."""
         name = f"write=w{uuid4().hex}"
         rows = self.spec.conform(rows)
@@ -187,7 +193,11 @@ class Table:
             rows = rows.hint("rebalance", *self.spec.partition_by)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
-        rows.write.parquet(str(self._data / name), partitionBy=list(self.spec.partition_by))
+        writer = rows.write.format("parquet").option("compression", "zstd").partitionBy(*self.spec.partition_by)
+        if buckets:
+            buckets.save(writer, str((self._data / name).absolute))
+        else:
+            writer.save(str(self._data / name))
         return self._data.names("/".join([name, *self._partition_patterns()]))
 
     def _scan(self, folders: list[str]) -> DataFrame:
