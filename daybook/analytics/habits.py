@@ -29,6 +29,9 @@ _TRAITS = {
 # The bank's habit weighs as much as this many postings of a pair's own.
 _PRIOR_POSTINGS = 10
 
+# In a lookup's size, this many counts in a map weigh as much as a row.
+_COUNTS_PER_ROW = 5
+
 
 def likely_credit_accounts(postings: DataFrame, accounts: DataFrame, before: date, places: int) -> DataFrame:
     """For each known account, the known accounts it paid most often, and of equals most recently."""
@@ -54,28 +57,40 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     for its size and its timing among the other postings of that pair, leaning on the whole bank
     where the pair has few. ``score`` is their sum.
     """
-    pattern = [*_PAIR, *_TRAITS]
     ledgers = versions_lookup(accounts.withColumn("ledger", ledger_prefix()), ["ledger"])
     traits = {name: F.expr(trait) for name, trait in _TRAITS.items()}
     described = stage(with_account_facts(postings, ledgers).withColumns(traits))
+    # A trait has some dozens of possible values, null among them, and no two of those have the same hash.
+    codes = {trait: f"hash({trait})" for trait in _TRAITS}
+    each_trait = ", ".join(f"'{trait}', {code}" for trait, code in codes.items())
     # Everything is learned from this table, whose size depends on the chart and not on the postings.
-    patterns = checkpoint(described.groupBy(*pattern).count())
-    size, everything = patterns.agg(F.count("*"), F.expr("coalesce(sum(count), 1)")).first()
-
-    counted = patterns.withColumn("n_pair", F.sum("count").over(Window.partitionBy(*_PAIR)))
-    for trait in _TRAITS:
-        in_pair = F.sum("count").over(Window.partitionBy(*_PAIR, trait))
-        in_bank = patterns.groupBy(trait).agg(F.sum("count").alias(f"n_{trait}"))
-        counted = join_lookup(counted.withColumn(f"n_pair_{trait}", in_pair), in_bank, [trait], nulls_match=True)
+    counts = stage(
+        described.selectExpr(*_PAIR, f"stack({len(codes)}, {each_trait}) AS (trait, code)")
+        .groupBy(*_PAIR, "trait", "code")
+        .count()
+    )
+    as_maps = [
+        F.expr(f"map_from_entries(collect_list(struct(code, count)) FILTER (WHERE trait = '{trait}')) AS by_{trait}")
+        for trait in _TRAITS
+    ]
+    pairs = counts.groupBy(*_PAIR).agg(F.expr(f"sum(count) DIV {len(codes)} AS n_pair"), *as_maps)
+    size = pairs.count() + counts.count() // _COUNTS_PER_ROW
+    in_bank = counts.groupBy("trait", "code").agg(F.sum("count")).collect()
+    everything = max(described.count(), 1)
 
     def surprise(trait: str) -> str:
-        others = f"n_pair_{trait} - 1 + {_PRIOR_POSTINGS} * n_{trait} / {everything}"
+        bank = ", ".join(f"int({code}), {count}L" for name, code, count in in_bank if name == trait) or "0, 0L"
+        others = f"by_{trait}[{codes[trait]}] - 1 + {_PRIOR_POSTINGS} * map({bank})[{codes[trait]}] / {everything}"
         return f"log2((n_pair - 1 + {_PRIOR_POSTINGS}) / ({others}))"
 
-    scores = counted.selectExpr(
-        *pattern,
-        f"log2({everything} / n_pair) AS pair_score",
-        f"{surprise('amount_band')} AS amount_score",
-        f"{surprise('timing')} AS timing_score",
-    ).selectExpr("*", "pair_score + amount_score + timing_score AS score")
-    return join_lookup(described, scores, pattern, size=size, nulls_match=True)
+    return (
+        join_lookup(described, pairs, _PAIR, size=size, nulls_match=True)
+        .selectExpr(
+            "*",
+            f"log2({everything} / n_pair) AS pair_score",
+            f"{surprise('amount_band')} AS amount_score",
+            f"{surprise('timing')} AS timing_score",
+        )
+        .selectExpr("*", "pair_score + amount_score + timing_score AS score")
+        .drop("n_pair", *(f"by_{trait}" for trait in _TRAITS))
+    )

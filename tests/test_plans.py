@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from daybook.analytics.habits import anomaly_scores
 from daybook.catalog import all_queries
 from daybook.ledger import Ledger
 from daybook.periods import Period
 from daybook.plans.marts import Marts
 from daybook.plans.turnover import account_turnover
 from daybook.quarter import MONTHS, QUARTER
-from daybook.schemas import POSTINGS
+from daybook.schemas import ACCOUNTS, POSTINGS, RECEIVED_POSTINGS
+from daybook.settings import BROADCAST_ROWS
 from tests import worked_example
 from tests.building import frame, jan
 
@@ -58,3 +60,19 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of, name):
 def test_marts_need_no_broadcast_no_python_and_no_single_task(cramped, small_dir, plan_of, name):
     plan = plan_of(all_queries()[name](cramped, small_dir))
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
+
+
+def test_postings_are_not_shuffled_for_their_scores_when_patterns_are_many(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.key, "50")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Made up for this test: every band of amounts with every kind of timing.
+    amounts = ["", 0, *(sign * round(10 ** (band / 2 - 0.25)) for band in range(1, 31) for sign in (1, -1))]
+    arrivals = [(day, f"{jan(day + late)} {hour}:00") for day in (7, 9) for late in (-1, 0, 1, 9) for hour in (12, 23)]
+    lines = [f"{jan(day)};1;1;;{amount};{arrival}" for amount in amounts for day, arrival in arrivals]
+    accounts = frame(session, ACCOUNTS, "2018-01-01;2018-12-31;1;30102;А;10;810")
+    scored = anomaly_scores(frame(session, RECEIVED_POSTINGS, "\n".join(lines)), accounts)
+
+    assert not any("received_at" in shuffle for shuffle in operators(plan_of(scored), "Exchange"))
+    assert len({(row.amount_band, row.timing) for row in scored.collect() if row.score > 0}) == len(lines)
+    assert scored.select("score").distinct().count() == 1
