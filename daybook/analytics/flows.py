@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import total
 from daybook.operators import graph
+from daybook.operators.sets import unseen
 from daybook.operators.skew import join_lookup
-from daybook.plans.legs import known_lookup, posted_accounts, with_account_facts
+from daybook.plans.legs import posted_accounts
 from daybook.storage.scratch import checkpoint, stage
 
 _ENDS = ("debet_account_rk AS src", "credit_account_rk AS dst")
@@ -62,11 +63,13 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
 
 def trace_unknown_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The known accounts that money from unknown ones could have reached, how soon and how directly."""
-    flows = with_account_facts(_transfers(postings), known_lookup(accounts)).where("credit_known")
-    flows = stage(flows.selectExpr(*_ENDS, "oper_date AS day", "debet_known").distinct())
-    first_hop = flows.where("debet_known IS NULL").groupBy("dst").agg(F.min("day").alias("day"))
+    flows = _transfers(postings).selectExpr(*_ENDS, "oper_date AS day")
+    known = accounts.selectExpr("account_rk AS node")
+    unknown = stage(unseen(flows, known.toDF("src")))
+    first_hop = join_lookup(flows, unknown, ["src"], "left_semi").groupBy("dst").agg(F.min("day").alias("day"))
     seeds = first_hop.selectExpr("dst AS node", "day", "1 AS hops")
-    reached = graph.earliest_arrivals(flows.where("debet_known"), seeds)
+    # A chain through an unknown account never beats the one that starts there, so those need to go only at the end.
+    reached = graph.earliest_arrivals(flows, seeds).join(known, "node", "left_semi")
     return reached.selectExpr("node AS account_rk", "day AS first_reached", "hops")
 
 

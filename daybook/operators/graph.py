@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.dealing import deal, tasks_for
 from daybook.operators.sets import stack
 from daybook.operators.skew import MAX_PUSHED_KEYS, HotKeys, Lookup, WantedKeys, join_lookup
 from daybook.storage.scratch import checkpoint, stage
@@ -104,8 +105,11 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     Edges are sorted by source, so a narrow frontier reads few of them. Now and then those that can
     improve no reached node are dropped, after which these nodes need not be looked at again.
     """
-    edges = edges.selectExpr("src AS node", "dst", "day AS edge_day")
-    edges = stage(edges.repartitionByRange("node", "dst").sortWithinPartitions("node"))
+    tasks = tasks_for(edges.sparkSession, edges.count())
+    # The input partition is part of the key, so that even the copies of one edge are shared among tasks.
+    edges = edges.selectExpr("src AS node", "dst", "day AS edge_day", "spark_partition_id() AS part")
+    edges = deal(edges, ["node", "dst", "part"], tasks, in_ranges=True)
+    edges = stage(edges.distinct().drop("part").sortWithinPartitions("node"))
     hubs, edge_count = HotKeys(edges, ["node"]), edges.count()
     frontier = stage(seeds.select("node", "day", "hops"))
     settled, recent, recent_size = [], [frontier], 0
